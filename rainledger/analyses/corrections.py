@@ -20,15 +20,11 @@ def keyless(feed: DataFrame) -> DataFrame:
     return with_calendar(feed).where(~has_key()).select(*feed.columns)
 
 
-def untouched(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The stored readings of days that no delivery replaces, keyless readings included."""
-    return lookup_join(with_calendar(stored), deliveries.select(*DAY_KEY), DAY_KEY, "left_anti")
-
-
 def apply_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The stored readings after :func:`current_deliveries` replace or add their days."""
-    columns = with_calendar(stored).columns
-    return untouched(stored, deliveries).select(*columns).union(deliveries.select(*columns))
+    stored = with_calendar(stored)
+    kept = lookup_join(stored, deliveries.select(*DAY_KEY), DAY_KEY, "left_anti")
+    return deliveries.select(*stored.columns).unionByName(kept)
 
 
 def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -36,15 +32,14 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     The action is 'kept', 'updated' or 'inserted'. The trail of an earlier merge is replaced.
     """
-    stored = with_calendar(stored.drop("delivery_id", "action"))
-    # Narrowed to the delivered days first, so that the stored keys are not all shuffled.
-    replaced = lookup_join(
-        stored.select(*DAY_KEY), deliveries.select(*DAY_KEY), DAY_KEY, "left_semi"
-    )
-    updates = replaced.distinct().withColumn("action", F.lit("updated"))
-    delivered = deliveries.join(updates, DAY_KEY, "left").fillna({"action": "inserted"})
-    kept = untouched(stored, deliveries).withColumns(
+    stored = with_calendar(stored).drop("year", "month", "delivery_id", "action")
+    updates = deliveries.select(*DAY_KEY, F.lit("updated").alias("action"))
+    marked = lookup_join(stored, updates, DAY_KEY, "left")
+
+    kept = marked.where(F.col("action").isNull()).withColumns(
         {"delivery_id": F.lit(None).cast("long"), "action": F.lit("kept")}
     )
-    columns = [*stored.drop("year", "month").columns, "delivery_id", "action"]
+    replaced_days = marked.select(*updates.columns).dropna().distinct()
+    delivered = deliveries.join(replaced_days, DAY_KEY, "left").fillna({"action": "inserted"})
+    columns = [*stored.columns, "delivery_id", "action"]
     return kept.select(*columns).union(delivered.select(*columns))

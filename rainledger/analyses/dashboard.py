@@ -1,16 +1,15 @@
 """The figures of the dashboard's pages, from the district-month summary.
 
 A page lets its reader choose a district, a year or a month, or leave each at 'all'. Every choice
-is computed ahead in one aggregation, with null for 'all'; :func:`choose` picks one out.
+is computed ahead in one aggregation, with null for 'all'; :func:`page_figures` picks one out.
 """
 
-from functools import reduce
 from itertools import combinations
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from rainledger.errors import UsageError
 from rainledger.functions.dates import month_name
 from rainledger.functions.numbers import exact_sum, percentage
 from rainledger.operators.columns import fill_zero, without_nan
@@ -36,11 +35,6 @@ def counted_months(summary: DataFrame) -> DataFrame:
     return without_nan(summary.where(has_key & F.col("month").between(1, 12)))
 
 
-def choose(figures: DataFrame, **choice: str | int | None) -> DataFrame:
-    """The rows of one choice, as in ``choose(trend, district="Eastport", month=None)``."""
-    return figures.where(reduce(and_, (F.col(k).eqNullSafe(v) for k, v in choice.items())))
-
-
 def filter_options(summary: DataFrame) -> DataFrame:
     """The districts and years that can be chosen, each with its position in its sorted list."""
     months = counted_months(summary)
@@ -182,6 +176,35 @@ def headline_figures(summary: DataFrame, threshold: float = HOT_CELSIUS) -> Data
     )
 
 
+# Each table of figures, and the filters that its page offers.
+PAGES = {
+    "filters": (filter_options, ()),
+    "overview/means": (overview_means, ("district", "year", "month")),
+    "temperature/hot_month_share": (hot_month_share, ("district",)),
+    "temperature/insights": (hot_month_insights, ("district",)),
+    "precipitation/trend": (precipitation_trend, ("district", "month")),
+    "precipitation/insights": (precipitation_insights, ("district", "month")),
+    "precipitation/wettest_districts": (wettest_districts, ()),
+    "precipitation/wettest_months": (wettest_month_by_district, ()),
+    "extreme_weather/days_by_year": (extreme_days_by_year, ("district", "month")),
+    "extreme_weather/insights": (extreme_days_insights, ("district", "month")),
+}
+
+
+def page_figures(summary: DataFrame, page: str, **choice: str | int | None) -> DataFrame:
+    """What one of the :data:`PAGES` shows for one choice. A filter that is not given is 'all'."""
+    if page not in PAGES:
+        raise UsageError(f"no page {page!r}; there are {', '.join(PAGES)}")
+    compute, filters = PAGES[page]
+    for name, value in choice.items():
+        if value is not None and name not in filters:
+            raise UsageError(f"{page} cannot be filtered by {name}")
+    figures = compute(summary)
+    for name in filters:
+        figures = figures.where(F.col(name).eqNullSafe(choice.get(name))).drop(name)
+    return figures
+
+
 def _total_rain() -> Column:
     return F.zeroifnull(exact_sum("precipitation_sum_mm"))
 

@@ -29,7 +29,7 @@ QUANTILE_MEASURES = (
 )
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # A sketched quantile is off by at most the reciprocal of this in rank.
-SKETCH_ACCURACY = 1000
+SKETCH_ACCURACY = 400
 
 
 def district_records(weather: DataFrame, locations: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def district_quantiles(
         )
 
     return (
-        with_location(dated(weather).select("location_id", *measures), districts(locations))
+        dated(with_location(weather, districts(locations)))
         .groupBy("district")
         .agg(F.array(*map(sketch, measures)).alias("rows"))
         .select("district", F.inline("rows"))

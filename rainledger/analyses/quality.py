@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.analyses.readings import DAY_KEY, MONTH_KEY, city_names, dated, keyed
+from rainledger.analyses.readings import (
+    DAY_KEY,
+    MONTH_KEY,
+    city_names,
+    dated,
+    has_key,
+    keyed,
+    with_calendar,
+)
 from rainledger.operators.columns import stack, without_nan
 from rainledger.operators.joins import lookup_join
 
@@ -20,6 +28,7 @@ PLAUSIBILITY_RULES = {
 
 # Sketches of 2^14 registers have a standard error of about 0.8%.
 SKETCH_BITS = 14
+SECONDS_PER_DAY = 86_400
 
 
 def exact_coverage(weather: DataFrame, locations: DataFrame) -> DataFrame:
@@ -91,7 +100,9 @@ def find_gaps(weather: DataFrame) -> DataFrame:
 def audit_readings(weather: DataFrame) -> DataFrame:
     """Per location and broken rule, how many readings were checked and how many broke it."""
     tallies = {
-        rule: F.struct(F.count(F.expr(test)).alias("checked"), F.count_if(F.expr(test)).alias("bad"))
+        rule: F.struct(
+            F.count(F.expr(test)).alias("checked"), F.count_if(F.expr(test)).alias("bad")
+        )
         for rule, test in PLAUSIBILITY_RULES.items()
     }
     rows = {
@@ -127,3 +138,33 @@ def audit_locations(weather: DataFrame, locations: DataFrame) -> DataFrame:
         F.zeroifnull("rows").alias("row_count"),
         "ids_with_name",
     )
+
+
+def audit_feed(feed: DataFrame) -> DataFrame:
+    """Per reported month: how often its days were resent or corrected, and how late they came.
+
+    That tells how long a month's figures should count as provisional. Deliveries without a key
+    are counted under a null year and month. A delay runs from the day to the UTC day of receipt.
+    """
+    copies = feed.groupBy("delivery_id", "received_at", "location_id", "date_str").count()
+    day = F.when(has_key(), F.col("obs_date"))
+    delay = F.floor(F.unix_seconds("received_at") / SECONDS_PER_DAY) - F.unix_date(day)
+    return (
+        with_calendar(copies)
+        .groupBy("location_id", day.alias("day"))
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("versions"),
+            F.min(delay).alias("first_delay"),
+            F.max(delay).alias("last_delay"),
+        )
+        .groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
+        .agg(
+            F.sum("versions").alias("deliveries"),
+            (F.sum("rows") - F.sum("versions")).alias("resent_rows"),
+            F.count("day").alias("location_days"),
+            F.count(F.when(F.col("versions") > 1, F.col("day"))).alias("corrected_days"),
+            F.avg("first_delay").alias("mean_first_delay_days"),
+            F.max("last_delay").alias("max_delay_days"),
+        )
+    )

@@ -80,13 +80,18 @@ def with_location(weather: DataFrame, locations: DataFrame, how: str = "inner")
 
 def enrich(weather: DataFrame, locations: DataFrame) -> DataFrame:
     """Every reading with its parsed date, its sunshine in hours and its location's attributes."""
-    prepared = with_calendar(without_nan(weather)).withColumn("sunshine_hours", sunshine_hours())
-    return with_location(prepared, locations, "left")
+    located = with_calendar(with_location(without_nan(weather), locations, "left"))
+    derived = ["obs_date", "year", "month", sunshine_hours().alias("sunshine_hours")]
+    return located.select(*weather.columns, *derived, *locations.drop("location_id").columns)
 
 
 def with_season(weather: DataFrame, locations: DataFrame) -> DataFrame:
-    """The dated readings of listed locations with ``city_name``, year, month and ``season``."""
-    named = with_location(dated(weather), city_names(locations))
+    """The dated readings of listed locations with ``city_name``, year, month and ``season``.
+
+    Defining this view reads nothing: adaptive execution picks the join, and splits a hot key,
+    once a query has said which rows it wants.
+    """
+    named = dated(weather).join(city_names(locations), "location_id")
     return named.withColumn("season", dates.season("month"))
 
 

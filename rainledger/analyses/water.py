@@ -1,13 +1,17 @@
-"""Evapotranspiration by season, and its balance against precipitation."""
+"""Precipitation, evapotranspiration and the balance between them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.analyses.readings import DAY_KEY, city_names, dated, keyed
 from rainledger.functions.dates import season, season_year
-from rainledger.functions.numbers import exact_ratio, exact_sum, rounded, value_count
+from rainledger.functions.numbers import exact_mean, exact_ratio, exact_sum, rounded, value_count
 from rainledger.operators.columns import complete_cases
 
+# The customary least amounts for a wet day and for a day of very heavy rain.
+WET_DAY_MM = 1.0
+HEAVY_RAIN_DAY_MM = 20.0
+
 
 def seasonal_evapotranspiration(weather: DataFrame, locations: DataFrame) -> DataFrame:
     """Mean evapotranspiration per district and season, all years pooled, to two places."""
@@ -64,6 +68,37 @@ def rolling_balance(weather: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def rainfall_indices(weather: DataFrame) -> DataFrame:
+    """Per location and year, how the rain was spread: a total hides both floods and droughts.
+
+    Five-day totals and dry spells stay within their year. A five-day total needs all five days,
+    and a day without a value ends a spell.
+    """
+    in_order = Window.partitionBy("location_id", "year").orderBy("day_number")
+    last_five = in_order.rangeBetween(-4, Window.currentRow)
+    five_day_total = F.when(F.count("*").over(last_five) == 5, F.sum("mm").over(last_five))
+    day, is_wet = F.col("day_number"), F.col("mm") >= WET_DAY_MM
+    follows_gap = ~F.lag(day).over(in_order).eqNullSafe(day - 1)
+    return (
+        keyed(complete_cases(weather, ["precipitation_sum"]))
+        .groupBy("location_id", "year", F.unix_date("obs_date").alias("day_number"))
+        .agg(exact_mean("precipitation_sum").cast("double").alias("mm"))
+        .withColumn("five_day_mm", five_day_total)
+        .withColumn("interruption", F.when(is_wet, day).when(follows_gap, day - 1))
+        .withColumn("dry_days_so_far", day - F.max("interruption").over(in_order))
+        .groupBy("location_id", "year")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.count_if(is_wet).alias("wet_days"),
+            F.count_if(F.col("mm") >= HEAVY_RAIN_DAY_MM).alias("heavy_rain_days"),
+            F.avg(F.when(is_wet, F.col("mm"))).alias("mean_wet_day_mm"),
+            F.max("mm").alias("max_1_day_mm"),
+            F.max("five_day_mm").alias("max_5_day_mm"),
+            F.max("dry_days_so_far").alias("longest_dry_spell"),
+        )
+    )
+
+
 def _daily_water(weather: DataFrame) -> DataFrame:
     """One row per location and day, which bounds any location's rows by the calendar."""
     complete = keyed(complete_cases(weather, ["precipitation_sum", "evapotranspiration"]))

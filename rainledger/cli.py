@@ -4,9 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from rainledger.errors import UsageError
 from rainledger.plans import (
     climate,
     dashboard,
@@ -21,7 +23,6 @@ from rainledger.plans import (
     warehouse,
 )
 from rainledger.session import build_session
-from rainledger.sources.binding import HeaderError
 
 PLAN_MODULES = (
     loading,
@@ -61,8 +62,11 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is inspect.Parameter.empty:
                 command.add_argument(parameter.name)
             else:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}")
-        command.add_argument("--save", metavar="FOLDER", help="keep the result as new Parquet table")
+                kind = int if int in get_args(parameter.annotation) else str
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind)
+        command.add_argument(
+            "--save", metavar="FOLDER", help="also write the result as Parquet"
+        )
         command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
     return parser
 
@@ -77,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         result = plan(spark, **arguments)
-    except (FileExistsError, HeaderError) as refusal:
+    except (FileExistsError, UsageError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
     if save:
         result.write.parquet(save)

@@ -26,9 +26,15 @@ class Folder:
     def exists(self) -> bool:
         return self._store.exists(self._location)
 
-    def url_path(self) -> str:
-        """The absolute path as it appears in the URLs of the files below it."""
-        return self._store.makeQualified(self._location).toUri().getRawPath()
+    def url(self) -> str:
+        return self._store.makeQualified(self._location).toString().rstrip("/")
+
+    def base_url_path(self) -> str:
+        """The URL path of this folder, or of the nearest one above a file or a pattern."""
+        location = self._store.makeQualified(self._location)
+        while not self._store.isDirectory(location):
+            location = location.getParent()
+        return location.toUri().getRawPath().rstrip("/")
 
     def mark(self, marker: str) -> None:
         """Leave an empty marker file in the folder."""
@@ -52,3 +58,15 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._store.delete(self._location, True)
+
+
+def require_new_folder(spark: SparkSession, output: str) -> None:
+    """Fail before any work is done if a result would land on an earlier one."""
+    if Folder(spark, output).exists():
+        raise FileExistsError(f"output folder exists already: {output}")
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Fail if replacing the output folder would take the job's input with it."""
+    if f"{Folder(spark, source).url()}/".startswith(f"{Folder(spark, output).url()}/"):
+        raise FileExistsError(f"output folder holds the input: {output}")

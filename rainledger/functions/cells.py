@@ -2,16 +2,20 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField
 
 from rainledger.functions import ColumnOrName, as_column
-from rainledger.functions.numbers import finite
 
 PADDING = " \t\r"
 
-# Spark's casts also take '1d', '0x1p3' and 'Infinity', so a cell's shape is checked first.
-INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
-NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_PAD = r"[ \t\r]*+"
+BLANK_PATTERN = rf"\A{_PAD}\z"
+INTEGER_PATTERN = rf"\A{_PAD}[+-]?[0-9]++{_PAD}\z"
+NUMBER_PATTERN = rf"\A{_PAD}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_PAD}\z"
+PLAIN_LINE_PATTERN = r"\A[0-9,./:+\- \t\r]*+\z"
+
+# A place keeps its name as it is written, even where that reads 'null'.
+NAME_COLUMNS = ("city_name", "district")
 
 
 def trimmed(text: ColumnOrName) -> Column:
@@ -19,25 +23,19 @@ def trimmed(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def is_blank(line: ColumnOrName) -> Column:
-    return trimmed(line) == ""
+def is_blank(text: ColumnOrName) -> Column:
+    return as_column(text).rlike(BLANK_PATTERN)
 
 
 def split_cells(line: ColumnOrName) -> Column:
-    """The line's untrimmed cells, empty ones included."""
+    """The line's cells with their padding, empty ones included."""
     return F.split(line, ",")
 
 
 def trimmed_cells(line: ColumnOrName) -> Column:
-    """All of the line's cells, trimmed. Where few are needed, :func:`cell_at` is cheaper."""
     return F.transform(split_cells(line), trimmed)
 
 
-def cell_at(cells: ColumnOrName, position: Column | int) -> Column:
-    """The trimmed cell at a position counted from 0, null beyond the end of the line."""
-    return trimmed(F.get(cells, position))
-
-
 def is_integer(cell: ColumnOrName) -> Column:
     return as_column(cell).rlike(INTEGER_PATTERN)
 
@@ -46,13 +44,25 @@ def is_number(cell: ColumnOrName) -> Column:
     return as_column(cell).rlike(NUMBER_PATTERN)
 
 
-def typed_cell(cell: ColumnOrName, data_type: DataType) -> Column:
-    """A trimmed cell as an integer, a finite double, or text other than '' and 'null'."""
-    cell = as_column(cell)
-    if isinstance(data_type, IntegralType):
-        return F.when(is_integer(cell), cell).try_cast(data_type)
-    if isinstance(data_type, DoubleType):
-        return finite(F.when(is_number(cell), cell).try_cast(data_type))
-    if isinstance(data_type, StringType):
-        return F.when(~cell.isin("", "null"), cell)
-    raise TypeError(f"cells cannot be read as {data_type.simpleString()}")
+def is_plain(line: ColumnOrName) -> Column:
+    """Whether a line holds only digits, padding and the punctuation of numbers, dates and times."""
+    return as_column(line).rlike(PLAIN_LINE_PATTERN)
+
+
+def typed_cell_sql(cell: str, field: StructField, in_plain_line: str = "false") -> str:
+    """SQL for a padded cell as an integer, a double, or trimmed text other than '' and 'null'.
+
+    It is SQL text so that stored views can share it. Spark's casts also take '1d', '0x1p3' and
+    'NaN', so a number's shape is checked first; in a line that :func:`is_plain`, the cast alone is
+    strict enough, and twice as fast. A double that overflows is left infinite.
+    """
+    if isinstance(field.dataType, StringType):
+        text = f"btrim({cell}, {PADDING!r})"
+        missing = "''" if field.name in NAME_COLUMNS else "'', 'null'"
+        return f"CASE WHEN {text} NOT IN ({missing}) THEN {text} END"
+    sql_type = field.dataType.simpleString()
+    if not isinstance(field.dataType, IntegralType | DoubleType):
+        raise TypeError(f"cells cannot be read as {sql_type}")
+    shape = NUMBER_PATTERN if isinstance(field.dataType, DoubleType) else INTEGER_PATTERN
+    fits = f"({in_plain_line} AND {cell} <> '') OR {cell} RLIKE r'{shape}'"
+    return f"try_cast(CASE WHEN {fits} THEN {cell} END AS {sql_type})"

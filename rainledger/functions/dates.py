@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions import ColumnOrName, as_column
 
-DATE_FORMAT = "M/d/yyyy"
-# The format alone would also take '001/2/2019', signed years and the year 0.
+# M/d/yyyy with nothing around it.
 DATE_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 # The two growing seasons and the months of the one that spans the turn of the year.
@@ -16,9 +15,13 @@ SEPTEMBER_TO_MARCH_MONTHS = (9, 10, 11, 12, 1, 2, 3)
 
 
 def parse_date(text: ColumnOrName) -> Column:
-    """The day that an M/d/yyyy text names, null for any other text or an impossible day."""
-    text = as_column(text)
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, DATE_FORMAT))
+    """The day that an M/d/yyyy text names, null for any other text or an impossible day.
+
+    Casting the reordered text is faster than ``to_date`` and ignores the session's parser policy.
+    """
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    reordered = F.concat(F.substring_index(text, "/", -1), F.lit("-"), month_and_day)
+    return F.when(as_column(text).rlike(DATE_PATTERN), reordered).try_cast("date")
 
 
 def starts_with_month(text: ColumnOrName, month: int) -> Column:

@@ -1,7 +1,5 @@
 """The cases that evapotranspiration models learn from, and their split."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,9 +99,3 @@ def _number_copies(df: DataFrame) -> DataFrame:
     chunks = small.union(large.repartition(*df.columns, "_first"))
     chunk_end = F.least("_last", F.col("_first") + _COPIES_PER_CHUNK - 1)
     return chunks.select(*df.columns, F.explode(F.sequence("_first", chunk_end)).alias("_copy"))
-
-
-def linear_prediction(intercept: Column | float, slopes: Sequence[Column | float]) -> Column:
-    """The value of a linear model with one slope per feature."""
-    terms = (F.col(feature) * slope for feature, slope in zip(FEATURES, slopes, strict=True))
-    return sum(terms, F.lit(intercept))

@@ -1,4 +1,4 @@
-"""The three evapotranspiration regressions as MLlib pipelines.
+"""The evapotranspiration regressions as MLlib pipelines.
 
 Each ``fit_`` function returns a ``PipelineModel`` that scores plain feature columns and can be
 saved, or ``None`` if there is no case to learn from.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.numbers import exact_mean, finite
 from rainledger.models.cases import FEATURES, LABEL, PREDICTION, SEED
+from rainledger.models.moments import Moments
 from rainledger.operators.columns import all_finite
 from rainledger.session import run_together
 from rainledger.workspace import materialize
@@ -67,6 +68,16 @@ def fit_linear(
     return Pipeline(stages=[*_scaling_stages(), regression]).fit(training)
 
 
+def fit_least_squares(training: DataFrame) -> PipelineModel | None:
+    """An unpenalised linear model that is fitted in one pass and scores as plain arithmetic."""
+    moments = Moments.of(training)
+    if not moments.count:
+        return None
+    fit = moments.least_squares()
+    terms = (f"{slope!r}D * {feature}" for slope, feature in zip(fit.slopes, FEATURES))
+    return PipelineModel([_deriving({PREDICTION: " + ".join([f"{fit.intercept!r}D", *terms])})])
+
+
 def fit_forest(
     training: DataFrame, trees: int = 100, depth: int = 10, seed: int = SEED
 ) -> PipelineModel | None:
@@ -131,6 +142,12 @@ def fill_gaps(readings: DataFrame, model: Transformer | None) -> DataFrame:
     return filled.select(*readings.columns, origin.alias("origin"), "et_value")
 
 
+def _deriving(expressions: Mapping[str, str]) -> SQLTransformer:
+    """A pipeline stage that adds one column for each SQL expression."""
+    selection = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
+    return SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__")
+
+
 def _assembler(columns: Iterable[str], output: str) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol=output, handleInvalid="keep")
 
@@ -156,8 +173,7 @@ def _fit_trees(
         return None
 
     bins = {f"_{name}_bin": _bin_number(name, edges[name]) for name in FEATURES}
-    selection = ", ".join(f"{number} AS {name}" for name, number in bins.items())
-    binner = SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__")
+    binner = _deriving(bins)
     cells = materialize(
         binner.transform(training)
         .groupBy(*bins)
@@ -169,8 +185,9 @@ def _fit_trees(
     laid_out = cells.repartition(tasks, *bins).sortWithinPartitions(*bins)
 
     assembler = _assembler(bins, _VECTOR)
-    weighted = estimator.setWeightCol("_weight").setMaxBins(TREE_BINS)
-    return PipelineModel([binner, assembler, weighted.fit(materialize(assembler.transform(laid_out)))])
+    vectors = materialize(assembler.transform(laid_out))
+    ensemble = estimator.setWeightCol("_weight").setMaxBins(TREE_BINS).fit(vectors)
+    return PipelineModel([binner, assembler, ensemble])
 
 
 def _bin_number(feature: str, edges: Sequence[float]) -> str:

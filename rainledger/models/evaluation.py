@@ -84,7 +84,10 @@ def linear_coefficients(spark: SparkSession, model: PipelineModel | None) -> Dat
     rows = []
     if model is not None:
         regression = model.stages[-1]
-        rows = [*zip(FEATURES, regression.coefficients.toArray()), (INTERCEPT, regression.intercept)]
+        rows = [
+            *zip(FEATURES, regression.coefficients.toArray()),
+            (INTERCEPT, regression.intercept),
+        ]
     impact = (
         F.when(F.col("feature") == INTERCEPT, "-")
         .when(F.col("coefficient") > 0, "Increases ET")

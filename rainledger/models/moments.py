@@ -96,6 +96,10 @@ class Moments:
             collected[value] = cls(matrix)
         return collected
 
+    @classmethod
+    def of(cls, cases: DataFrame) -> "Moments":
+        return cls.pooled(cls.by(cases, F.lit(True)).values())
+
     @classmethod
     def pooled(cls, parts: Iterable["Moments"]) -> "Moments":
         return cls(sum((part.sums for part in parts), np.zeros((len(_TERMS), len(_TERMS)))))

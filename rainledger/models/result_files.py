@@ -54,7 +54,9 @@ def importances(all_importances: DataFrame, model: str) -> DataFrame:
     return titled(all_importances.where(F.col("model") == model).select("feature", "importance"))
 
 
-def fixed_values(spark: SparkSession, fixed: Mapping[str, float | None], target: float) -> DataFrame:
+def fixed_values(
+    spark: SparkSession, fixed: Mapping[str, float | None], target: float
+) -> DataFrame:
     source = f"Mean over cases with observed ET below {target} mm"
     rows = [
         ("Shortwave Radiation", number_text(fixed["shortwave_radiation"]), "MJ/m²", source),

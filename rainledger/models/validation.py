@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rainledger.analyses.readings import dated, districts, with_location
 from rainledger.functions.dates import season
-from rainledger.models.cases import FEATURES, PREDICTION, complete_readings, linear_prediction
+from rainledger.models.cases import FEATURES, PREDICTION, complete_readings
+from rainledger.models.estimators import fit_least_squares, predict
 from rainledger.models.evaluation import error_metrics
 from rainledger.models.moments import Moments, pooled_sums, product_sums, solve_least_squares
 from rainledger.session import small_frame
@@ -20,12 +21,7 @@ MIXES = (0.0, 0.5, 1.0)
 
 def errors_by_district(cases: DataFrame, locations: DataFrame) -> DataFrame:
     """The errors of one least-squares model of all cases in each district; null is 'unknown'."""
-    prediction = F.lit(None).cast("double")
-    moments = Moments.pooled(Moments.by(cases, F.year("obs_date")).values())
-    if moments.count:
-        fit = moments.least_squares()
-        prediction = linear_prediction(fit.intercept, fit.slopes)
-    scored = with_location(cases.withColumn(PREDICTION, prediction), districts(locations), "left")
+    scored = with_location(predict(fit_least_squares(cases), cases), districts(locations), "left")
     return error_metrics(scored, ["district"]).drop("r2")
 
 
@@ -44,11 +40,11 @@ def hold_out_years(cases: DataFrame) -> DataFrame:
     # Years have four digits, so this table has fewer than 10,000 rows.
     fits = F.broadcast(small_frame(cases.sparkSession, rows, schema))
 
-    slopes = [F.col("slopes")[i] for i in range(len(FEATURES))]
+    terms = (F.col("slopes")[i] * F.col(feature) for i, feature in enumerate(FEATURES))
     scored = (
         cases.withColumn("year", F.year("obs_date"))
         .join(fits, "year")
-        .withColumn(PREDICTION, linear_prediction(F.col("intercept"), slopes))
+        .withColumn(PREDICTION, sum(terms, F.col("intercept")))
     )
     return error_metrics(scored, ["year", "training_cases"]).select(
         "year", "training_cases", F.col("cases").alias("validation_cases"), "rmse", "mae", "r2"

@@ -17,9 +17,8 @@ def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     of parsing. It does not do so for a generator's output, and filters on the other columns still
     reach the scan.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
     kept = [name for name in df.columns if name not in columns]
-    return df.select(*kept, F.inline(F.array(computed)))
+    return df.withColumns(dict(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def without_nan(df: DataFrame) -> DataFrame:
@@ -46,12 +45,6 @@ def pin_columns(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     return df.withColumns({name: F.lit(value).cast("double") for name, value in values.items()})
 
 
-def slice_by(df: DataFrame, **values: object) -> DataFrame:
-    """The rows equal to all given values; ``None`` leaves a column unrestricted."""
-    tests = [F.col(name) == value for name, value in values.items() if value is not None]
-    return df.where(reduce(and_, tests, F.lit(True)))
-
-
 def stack(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator that turns one row into several, each named in the column ``label``."""
     return F.inline(

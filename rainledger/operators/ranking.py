@@ -15,7 +15,7 @@ _INDEX_BITS = 33
 
 
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
-    """The first ``k`` rows in ``order``. Every task keeps its own ``k``; nothing is sorted whole."""
+    """The first ``k`` rows in ``order``. Every task keeps only its own best ``k``."""
     return df.orderBy(*order).limit(k)
 
 

@@ -12,6 +12,11 @@ def district_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.district_monthly_weather(*weather_and_locations(spark, data_dir))
 
 
+def wettest_month_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the month with the most millimetres, rather than hours, over all locations."""
+    return monthly.wettest_month(read_table(spark, data_dir, "weather_daily"), "precipitation_sum")
+
+
 def district_year_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each district's yearly heat, rain, radiation and extreme days, ranked by rain."""
     return monthly.yearly_scorecards(*weather_and_locations(spark, data_dir))
@@ -47,6 +52,11 @@ def rolling_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return water.rolling_balance(read_table(spark, data_dir, "weather_daily"))
 
 
+def rainfall_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each location's yearly wet days, heaviest rain and longest dry spell."""
+    return water.rainfall_indices(read_table(spark, data_dir, "weather_daily"))
+
+
 def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each district-month with the district's normal for that calendar month."""
     return climate.anomalies(read_table(spark, data_dir, "district_months"))

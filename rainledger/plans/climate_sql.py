@@ -26,6 +26,11 @@ SELECT location_id, coalesce(city_name, 'Location_' || location_id) AS district,
        total_precipitation_hours, mean_temperature
 FROM {month_totals(DATED)} LEFT JOIN locations USING (location_id)"""
 
+WETTEST_MONTH_BY_VOLUME = f"""
+SELECT year, month, {two_places("total")} AS total_precipitation_sum
+FROM (SELECT year, month, {exact_sum("precipitation_sum")} AS total FROM {DATED} GROUP BY ALL)
+WHERE total > 0 ORDER BY total DESC, year, month LIMIT 1"""
+
 DISTRICT_YEAR_SCORECARD = f"""
 WITH readings AS {IN_DISTRICTS},
 months AS (
@@ -62,7 +67,8 @@ FROM {READINGS} JOIN locations USING (location_id) WHERE temp_max IS NOT NULL GR
 
 HOT_SPELLS = f"""
 WITH hot AS (
-    SELECT location_id, obs_date, max(temp_mean) AS peak FROM {KEYED} GROUP BY ALL HAVING peak > 30),
+    SELECT location_id, obs_date, max(temp_mean) AS peak
+    FROM {KEYED} GROUP BY ALL HAVING peak > 30),
 marked AS (
     SELECT *, obs_date - lag(obs_date) OVER days IS DISTINCT FROM 1 AS begins
     FROM hot WINDOW days AS (PARTITION BY location_id ORDER BY obs_date)),
@@ -86,6 +92,25 @@ SELECT location_id, obs_date, (count(*) OVER recent)::INT AS day_count,
 FROM {_DAILY_WATER}
 WINDOW recent AS (PARTITION BY location_id ORDER BY obs_date RANGE INTERVAL 29 DAYS PRECEDING)"""
 
+RAINFALL_INDICES = f"""
+WITH days AS (
+    SELECT location_id, year, obs_date, {exact_mean("precipitation_sum")} AS mm
+    FROM {KEYED} WHERE precipitation_sum IS NOT NULL GROUP BY ALL),
+runs AS (
+    SELECT *, CASE WHEN count(*) OVER five = 5 THEN sum(mm) OVER five END AS five_day_mm,
+           obs_date - (row_number() OVER (
+               PARTITION BY location_id, year, mm < 1 ORDER BY obs_date))::INT AS run
+    FROM days WINDOW five AS (
+        PARTITION BY location_id, year ORDER BY obs_date RANGE INTERVAL 4 DAYS PRECEDING)),
+measured AS (
+    SELECT *, count(*) FILTER (mm < 1) OVER (PARTITION BY location_id, year, run) AS dry_run
+    FROM runs)
+SELECT location_id, year, count(*) AS day_count, count(*) FILTER (mm >= 1) AS wet_days,
+       count(*) FILTER (mm >= 20) AS heavy_rain_days, avg(mm) FILTER (mm >= 1) AS mean_wet_day_mm,
+       max(mm) AS max_1_day_mm, max(five_day_mm) AS max_5_day_mm,
+       max(dry_run)::INT AS longest_dry_spell
+FROM measured GROUP BY ALL"""
+
 MONTHLY_ANOMALIES = f"""
 WITH compared AS (
     SELECT *, avg(mean_temperature_c) OVER alike AS normal_temperature_c,

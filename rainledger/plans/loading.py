@@ -33,7 +33,7 @@ def weather_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFram
 def validate_weather_files(spark: SparkSession, weather_path: str, output: str) -> DataFrame:
     """Sort weather lines into valid and quarantined ones, and count them by file and status.
 
-    One pass fills three folders below ``output``: 'outcome=valid' with typed rows,
+    One pass fills three folders below ``output/lines``: 'outcome=valid' with typed rows,
     'outcome=quarantined' with the original text, and 'outcome=skipped' for headers and blanks.
     """
     is_valid = F.col("status") == "valid"
@@ -51,10 +51,10 @@ def validate_weather_files(spark: SparkSession, weather_path: str, output: str)
         outcome.alias("outcome"),
     )
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("outcome").parquet(output)
+    writer.partitionBy("outcome").parquet(f"{output}/lines")
     return (
         spark.read.schema(lines.schema)
-        .parquet(output)
+        .parquet(f"{output}/lines")
         .groupBy("file_name", "status")
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
     )

@@ -9,7 +9,7 @@ from rainledger.models.estimators import BOOSTED, CANDIDATES, FOREST
 from rainledger.models.study import Comparison
 from rainledger.sinks.files import read_csv, write_parquet, write_single_csv
 from rainledger.sources.tables import read_table, weather_and_locations
-from rainledger.workspace import materialize, new_folder
+from rainledger.workspace import materialize, new_folder, output_path
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +28,10 @@ def feature_correlations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Correlate each feature with May evapotranspiration and write the result as CSV."""
-    output = output or new_folder(spark, "correlations")
+    path = output_path(spark, output, "feature_correlations")
     table = evaluation.feature_correlations(_may_cases(spark, data_dir))
-    write_single_csv(table, output)
-    return read_csv(spark, output, table.schema)
+    write_single_csv(table, path)
+    return read_csv(spark, path, table.schema)
 
 
 def train_validation_split(
@@ -39,7 +39,7 @@ def train_validation_split(
 ) -> DataFrame:
     """Split the May cases 80 to 20, repeatably, and write the sizes as CSV."""
     split = cases.split_cases(_may_cases(spark, data_dir))
-    write_single_csv(result_files.split_sizes(split), output or new_folder(spark, "split-sizes"))
+    write_single_csv(result_files.split_sizes(split), output_path(spark, output, "split_sizes"))
     return split
 
 
@@ -49,17 +49,21 @@ def standardized_features(
     """Centre and scale the features of the May cases, and store the scaler for later rows."""
     may = _may_cases(spark, data_dir)
     scaler = estimators.fit_scaler(may)
-    estimators.store_model(scaler, output or new_folder(spark, "scaler"))
+    estimators.store_model(scaler, output_path(spark, output, "scaler"))
     return estimators.standardize(scaler, may)
 
 
 def linear_et_coefficients(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Fit the elastic net to all May cases and write its coefficients as CSV."""
-    model = estimators.fit_linear(materialize(_may_cases(spark, data_dir)))
+    """Fit the elastic net to all May cases and write its coefficients as CSV.
+
+    Fewer than two cases have no deviation to standardise by, and give no rows.
+    """
+    may = materialize(_may_cases(spark, data_dir))
+    model = estimators.fit_linear(may) if len(may.take(2)) == 2 else None
     table = evaluation.linear_coefficients(spark, model)
-    write_single_csv(table, output or new_folder(spark, "coefficients"))
+    write_single_csv(table, output_path(spark, output, "linear_coefficients"))
     return table
 
 
@@ -67,14 +71,14 @@ def forest_et_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train the random forest, write its validation errors as CSV and predict every May case."""
-    return _predictions(_may_cases(spark, data_dir), FOREST, output or new_folder(spark, "forest"))
+    return _predictions(spark, data_dir, FOREST, output)
 
 
 def boosted_et_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train boosted trees, write their validation errors as CSV and predict every May case."""
-    return _predictions(_may_cases(spark, data_dir), BOOSTED, output or new_folder(spark, "boosted"))
+    return _predictions(spark, data_dir, BOOSTED, output)
 
 
 def tree_feature_importances(
@@ -84,8 +88,8 @@ def tree_feature_importances(
     training = cases.split_cases(_may_cases(spark, data_dir)).where(cases.is_training())
     models = estimators.fit_all(training, {name: CANDIDATES[name] for name in (FOREST, BOOSTED)})
     table = evaluation.feature_importances(spark, models)
-    output = output or new_folder(spark, "importances")
-    write_single_csv(result_files.importances(table, FOREST), output)
+    path = output_path(spark, output, "forest_importances")
+    write_single_csv(result_files.importances(table, FOREST), path)
     return table
 
 
@@ -94,7 +98,7 @@ def et_model_comparison(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "model-comparison")
     comparison = Comparison.run(_may_cases(spark, data_dir))
     table = comparison.table()
-    write_single_csv(table, f"{output}/comparison")
+    write_single_csv(table, f"{output}/model_comparison")
     estimators.store_model(comparison.best_model, f"{output}/best_model")
     return table
 
@@ -117,7 +121,7 @@ def et_model_tuning(spark: SparkSession, data_dir: str, output: str | None = Non
     best = table.where("is_best").first()
     if best:
         model = estimators.fit_linear(may, best.penalty, best.mix)
-        estimators.store_model(model, output or new_folder(spark, "tuned-model"))
+        estimators.store_model(model, output_path(spark, output, "tuned_model"))
     return table
 
 
@@ -130,7 +134,7 @@ def et_gap_filling(spark: SparkSession, data_dir: str, output: str | None = None
     """Write all readings' evapotranspiration, with the gaps filled by a stored linear model."""
     output = output or new_folder(spark, "gap-filling")
     weather = read_table(spark, data_dir, "weather_daily")
-    trained = estimators.fit_linear(cases.complete_readings(weather).select(*cases.MEASURES))
+    trained = estimators.fit_least_squares(cases.complete_readings(weather))
     model = estimators.stored_copy(trained, f"{output}/model")
     filled = estimators.fill_gaps(cases.with_features(weather), model)
     shown = filled.select("location_id", "date_str", "origin", "et_value")
@@ -141,12 +145,12 @@ def _may_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.month_cases(read_table(spark, data_dir, "weather_daily"))
 
 
-def _predictions(may: DataFrame, model_name: str, output: str) -> DataFrame:
-    split = cases.split_cases(may)
-    model = CANDIDATES[model_name](split.where(cases.is_training()))
+def _predictions(spark: SparkSession, data_dir: str, name: str, output: str | None) -> DataFrame:
+    split = cases.split_cases(_may_cases(spark, data_dir))
+    model = CANDIDATES[name](split.where(cases.is_training()))
     scored = materialize(estimators.predict(model, split))
     errors = evaluation.error_metrics(scored.where(~cases.is_training()))
     errors = materialize(errors.select("rmse", "r2", "mae"))
-    log.info("%s on the validation cases: %s", model_name, errors.first().asDict())
-    write_single_csv(errors, output)
+    log.info("%s on the validation cases: %s", name, errors.first().asDict())
+    write_single_csv(errors, output_path(spark, output, "validation_errors"))
     return scored

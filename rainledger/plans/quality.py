@@ -29,3 +29,8 @@ def reading_plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which ids are missing, unlisted, silent or unnamed, and which share a name."""
     return quality.audit_locations(*weather_and_locations(spark, data_dir))
+
+
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per reported month how often deliveries were resent or corrected, and how late."""
+    return quality.audit_feed(read_table(spark, data_dir, "weather_feed"))

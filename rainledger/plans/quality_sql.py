@@ -1,6 +1,6 @@
 """SQL definitions of the results of :mod:`rainledger.plans.quality`."""
 
-from rainledger.plans.common_sql import DATED, KEYED, READINGS
+from rainledger.plans.common_sql import DATED, KEYED, READINGS, with_date
 
 YEARLY_COVERAGE = f"""
 SELECT year, count(*) AS row_count, count(DISTINCT location_id) AS location_count,
@@ -38,3 +38,20 @@ SELECT coalesce(w.location_id, l.location_id) AS location_id, city_name,
        coalesce(n, 0) AS row_count,
        nullif(count(city_name) OVER (PARTITION BY city_name), 0) AS ids_with_name
 FROM reported w FULL JOIN locations l ON w.location_id = l.location_id"""
+
+FEED_DELIVERY_AUDIT = f"""
+WITH keyed AS (
+    SELECT *, CASE WHEN location_id IS NOT NULL THEN obs_date END AS reported,
+           make_timestamp(epoch_us(received_at))::DATE - reported AS delay
+    FROM {with_date("weather_feed")}),
+compared AS (
+    SELECT *, count(DISTINCT delivery_id) OVER (PARTITION BY location_id, reported) AS versions,
+           reported IS NOT NULL AND row_number() OVER (
+               PARTITION BY location_id, reported ORDER BY received_at) = 1 AS is_first
+    FROM keyed)
+SELECT year(reported)::INT AS year, month(reported)::INT AS month,
+       count(DISTINCT delivery_id) AS deliveries, count(*) - deliveries AS resent_rows,
+       count(*) FILTER (is_first) AS location_days,
+       count(*) FILTER (is_first AND versions > 1) AS corrected_days,
+       avg(delay) FILTER (is_first) AS mean_first_delay_days, max(delay) AS max_delay_days
+FROM compared GROUP BY 1, 2"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger import text_reports
 from rainledger.analyses import monthly, temperature
+from rainledger.filesystem import require_apart, require_new_folder
 from rainledger.sinks.files import read_csv, write_csv, write_single_csv
 from rainledger.sources.raw_csv import open_csv
 from rainledger.sources.tables import table_path
@@ -23,7 +24,7 @@ def write_district_monthly_report(
     spark: SparkSession, weather_path: str, location_path: str, output: str
 ) -> DataFrame:
     """Write a text line of precipitation hours and mean temperature per location and month."""
-    text_reports.require_new_folder(spark, output)
+    require_new_folder(spark, output)
     weather = read_weather(open_csv(spark, weather_path), monthly.TOTALS_INPUT)
     names = read_location_names(open_csv(spark, location_path))
     figures = monthly.district_monthly_weather(weather, names)
@@ -34,7 +35,7 @@ def write_district_monthly_report(
 
 def write_wettest_month_report(spark: SparkSession, weather_path: str, output: str) -> DataFrame:
     """Write one text line on the month with the most precipitation hours over all locations."""
-    text_reports.require_new_folder(spark, output)
+    require_new_folder(spark, output)
     weather = read_weather(open_csv(spark, weather_path), ["date_str", "precipitation_hours"])
     wettest = materialize(monthly.wettest_month(weather))
     report = wettest.withColumn("report_line", text_reports.wettest_month_line())
@@ -44,13 +45,15 @@ def write_wettest_month_report(spark: SparkSession, weather_path: str, output: s
 
 def export_district_report(spark: SparkSession, report_path: str, output: str) -> DataFrame:
     """Convert a district-month text report into a CSV table with typed columns."""
+    require_new_folder(spark, output)
     table = text_reports.read_district_month_report(spark, report_path)
     write_csv(table, output)
     return read_csv(spark, output, table.schema)
 
 
 def write_radiation_share(spark: SparkSession, weather_path: str, output: str) -> DataFrame:
-    """Write one CSV file with each month's percentage of readings above 15 MJ/m²."""
+    """Replace ``output`` with a CSV file of each month's share of readings above 15 MJ/m²."""
+    require_apart(spark, weather_path, output)
     weather = read_measure(open_csv(spark, weather_path), "shortwave_radiation", RADIATION_HEADER)
     shares = monthly.high_radiation_share(weather).select("year", "month", "percentage")
     write_single_csv(shares, output, order=["year", "month"])
@@ -58,7 +61,8 @@ def write_radiation_share(spark: SparkSession, weather_path: str, output: str) -
 
 
 def write_hottest_month_weeks(spark: SparkSession, weather_path: str, output: str) -> DataFrame:
-    """Write one CSV file with the weekly maximum temperatures of each year's hottest month."""
+    """Replace ``output`` with a CSV file of the weekly maxima in each year's hottest month."""
+    require_apart(spark, weather_path, output)
     weather = read_measure(open_csv(spark, weather_path), "temp_max", MAX_TEMPERATURE_HEADER)
     weeks = temperature.weeks_of_hottest_months(temperature.weekly_temperatures(weather))
     weeks = materialize(weeks)

@@ -14,7 +14,7 @@ from rainledger.sources.raw_csv import open_csv
 from rainledger.sources.tables import read_table, table_path, weather_and_locations
 from rainledger.sources.weather_csv import read_weather_by_header
 from rainledger.thresholds import LOW_ET_MM
-from rainledger.workspace import materialize, new_folder
+from rainledger.workspace import materialize, new_folder, output_path
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +51,8 @@ def low_et_profile(spark: SparkSession, data_dir: str, output: str | None = None
     may = cases.month_cases(read_table(spark, data_dir, "weather_daily"))
     profile = materialize(scenarios.low_profile(may))
     means = dict(profile.select("measure", "mean_value").collect())
-    output = output or new_folder(spark, "fixed-values")
-    write_single_csv(result_files.fixed_values(spark, means, LOW_ET_MM), output)
+    path = output_path(spark, output, "fixed_values")
+    write_single_csv(result_files.fixed_values(spark, means, LOW_ET_MM), path)
     return profile
 
 
@@ -73,7 +73,8 @@ def what_if_predictions(spark: SparkSession, data_dir: str, output: str | None =
     forest = estimators.fit_forest(split.where(cases.is_training()))
     fitted = estimators.predict(forest, split, "fitted_et")
     scored = materialize(scenarios.what_if(fitted, forest, scenarios.fixed_values(split)))
-    write_csv(result_files.valid_combinations(scored), output or new_folder(spark, "combinations"))
+    path = output_path(spark, output, "valid_combinations")
+    write_csv(result_files.valid_combinations(scored), path)
     return scored.withColumnsRenamed(scenarios.FIXED_NAMES).select(
         "location_id",
         "obs_date",
@@ -91,7 +92,7 @@ def what_if_profile(spark: SparkSession, data_dir: str, output: str | None = Non
     may, model = _cases_and_linear_model(spark, data_dir)
     scored = scenarios.what_if(may, model, scenarios.fixed_values(may))
     profile = materialize(scenarios.what_if_profile(scored))
-    write_single_csv(profile, output or new_folder(spark, "what-if-statistics"))
+    write_single_csv(profile, output_path(spark, output, "what_if_statistics"))
     return profile
 
 
@@ -104,7 +105,7 @@ def recommended_conditions(
     advice = materialize(scenarios.recommend(scored, model))
     r2 = evaluation.evaluate(model, may).r2
     report = result_files.final_report(spark, advice.first(), estimators.LINEAR, r2, LOW_ET_MM)
-    write_single_csv(report, output or new_folder(spark, "recommendation"))
+    write_single_csv(report, output_path(spark, output, "final_report"))
     return advice
 
 

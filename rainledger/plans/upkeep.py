@@ -10,13 +10,13 @@ from rainledger.sinks.files import write_parquet
 from rainledger.sources.tables import read_table
 from rainledger.stores.archive import WeatherArchive
 from rainledger.stores.monthly_totals import MonthlyTotals
-from rainledger.workspace import materialize, new_folder
+from rainledger.workspace import materialize, new_folder, output_path
 
 
 def daily_consolidation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one row per location and day, merging repeated and conflicting readings."""
     days = readings.consolidate_days(read_table(spark, data_dir, "weather_daily"))
-    return write_parquet(days, output or new_folder(spark, "consolidated-days"))
+    return write_parquet(days, output_path(spark, output, "consolidated_days"))
 
 
 def weather_archive_by_year(
@@ -28,6 +28,16 @@ def weather_archive_by_year(
     return archive.reconciliation()
 
 
+def weather_archive_corrections(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Archive the readings, apply the feed in place to the years it touches, and count again."""
+    archive = WeatherArchive(spark, output or new_folder(spark, "archive"))
+    archive.load(read_table(spark, data_dir, "weather_daily"))
+    archive.apply(read_table(spark, data_dir, "weather_feed"))
+    return archive.reconciliation()
+
+
 def weather_corrections_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -54,7 +64,7 @@ def summary_incremental_refresh(
 ) -> DataFrame:
     """Store monthly totals per location, then redo only the months that the feed touches."""
     weather = read_table(spark, data_dir, "weather_daily")
-    totals = MonthlyTotals(spark, output or new_folder(spark, "monthly-totals"))
+    totals = MonthlyTotals(spark, output_path(spark, output, "monthly_totals"))
     if not totals.is_built():
         totals.build(weather)
     totals.refresh(weather, read_table(spark, data_dir, "weather_feed"))

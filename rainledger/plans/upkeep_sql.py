@@ -35,6 +35,17 @@ UNION ALL
 SELECT {WEATHER_COLUMNS}, obs_date, delivery_id, 'inserted'
 FROM winners ANTI JOIN stored USING (location_id, obs_date)"""
 
+WEATHER_ARCHIVE_CORRECTIONS = f"""
+WITH stored AS (
+    SELECT obs_date, precipitation_sum AS mm FROM ({WEATHER_CORRECTIONS_MERGE})
+    UNION ALL
+    SELECT NULL, precipitation_sum FROM {with_date("weather_feed")}
+    WHERE location_id IS NULL OR obs_date IS NULL)
+SELECT year(obs_date)::INT AS year, count(*) AS row_count, min(obs_date) AS first_date,
+       max(obs_date) AS last_date,
+       {exact_total("CASE WHEN isfinite(mm) THEN mm END")} AS total_precipitation_mm
+FROM stored GROUP BY 1"""
+
 SUMMARY_INCREMENTAL_REFRESH = f"""
 WITH touched AS (
     SELECT DISTINCT location_id, year(obs_date) AS year, month(obs_date) AS month, true AS hit

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketches are kept per month or district; the stock limit of 128 groups would sort every row.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A long-running stream would otherwise keep every batch's checkpoint files.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

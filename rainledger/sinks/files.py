@@ -27,7 +27,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_single_csv(df: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> None:
-    """Replace ``path`` with one sorted CSV file. Only for results that do not grow with the data."""
+    """Replace ``path`` with one sorted CSV file. Only for results of a bounded size."""
     write_csv(df.repartition(1).sortWithinPartitions(*order) if order else df.coalesce(1), path)
 
 

@@ -42,11 +42,16 @@ class PeriodTable:
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """All rows, or those of some periods; the files of other periods are not opened."""
         rows = read_stored(self.spark, self.path, self.schema).select(*self.schema.names)
-        return rows if periods is None else rows.where(self._within(periods))
+        return rows if periods is None else rows.where(self.within(periods))
 
     def periods_of(self, rows: DataFrame) -> set[Period]:
         return {tuple(row) for row in rows.select(*self.period).distinct().collect()}
 
+    def within(self, periods: Collection[Period]) -> Column:
+        """Whether a row lies in one of the periods."""
+        labels = ["-".join(map(str, period)) for period in periods]
+        return F.concat_ws("-", *self.period).isin(labels)
+
     def load(self, rows: DataFrame) -> None:
         """Replace the periods that occur in ``rows``, which must not derive from this table."""
         self.recover()
@@ -103,10 +108,6 @@ class PeriodTable:
             for path in folder.glob(pattern)
         }
 
-    def _within(self, periods: Collection[Period]) -> Column:
-        labels = ["-".join(map(str, period)) for period in periods]
-        return F.concat_ws("-", *self.period).isin(labels)
-
 
 class BatchLog:
     """An append-only Parquet table fed by a stream.

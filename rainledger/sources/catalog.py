@@ -1,20 +1,23 @@
 """Databases and external tables in the session's catalog. Declaring changes no file."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-# Unquoted, padded cells under one header line per file; a cell that does not fit is null.
+from rainledger.errors import UsageError
+from rainledger.functions.cells import typed_cell_sql
+from rainledger.schemas import struct_of
+
+# Unquoted cells under one header line per file, in files anywhere below the table's folder.
 RAW_CSV_OPTIONS = {
     "header": "true",
     "mode": "PERMISSIVE",
     "quote": "",
     "lineSep": "\n",
-    "nullValue": "null",
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
+    "recursiveFileLookup": "true",
     # Lines that ran together can hold more cells than the parser allows by default.
     "maxColumns": "1000000",
 }
@@ -24,12 +27,11 @@ class Database:
     """A database in the catalog, created at ``location`` unless it exists."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
+        if not re.fullmatch(r"\w+", name, re.ASCII):
+            raise UsageError(f"a database name may hold only letters, digits and '_': {name!r}")
         self.spark = spark
         self.name = name
-        spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            {"name": name, "location": location},
-        )
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :folder", {"folder": location})
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{table}"
@@ -38,7 +40,7 @@ class Database:
         return self.spark.table(self.qualified(table))
 
     def table_names(self) -> list[str]:
-        listed = self.spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": self.name})
+        listed = self.spark.sql(f"SHOW TABLES IN {self.name}")
         return sorted(row.tableName for row in listed.collect() if not row.isTemporary)
 
     def declare(
@@ -58,9 +60,23 @@ class Database:
         return self.table(table)
 
     def declare_csv(self, table: str, folder: str, schema: StructType) -> DataFrame:
-        """Declare a typed table over a folder of raw CSV files, with columns bound by position."""
-        options = {**RAW_CSV_OPTIONS, "recursiveFileLookup": "true"}
-        return self.declare(table, folder, schema, "csv", options)
+        """Declare a typed table over a folder of raw CSV files, with columns bound by position.
+
+        Spark's own CSV typing lets 'NaN' through, and one such cell spoils a mean. So the external
+        table ``<table>_cells`` holds the text, and ``table`` is a view that types it.
+        """
+        texts = struct_of(**dict.fromkeys(schema.names, StringType()))
+        self.declare(f"{table}_cells", folder, texts, "csv", RAW_CSV_OPTIONS)
+        name, columns = self.qualified(table), ", ".join(map(_typed_column, schema))
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM {name}_cells")
+        return self.table(table)
+
+
+def _typed_column(field: StructField) -> str:
+    value = typed_cell_sql(field.name, field)
+    if field.dataType == DoubleType():
+        value = f"nullif(nullif({value}, double('inf')), double('-inf'))"
+    return f"{value} AS {field.name}"
 
 
 def load_check(table: DataFrame, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Column types inferred from every cell of a CSV input, with the evidence for each."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from rainledger.functions.cells import (
+    is_blank,
     is_integer,
     is_number,
     split_cells,
@@ -14,10 +16,11 @@ from rainledger.functions.cells import (
     trimmed_cells,
 )
 from rainledger.session import small_frame
-from rainledger.sources.binding import typed_columns
+from rainledger.sources.binding import positions_in, with_typed_columns
 from rainledger.sources.raw_csv import RawCsv
 
-SPARK_TYPES = {"integer": LongType(), "double": DoubleType(), "string": StringType()}
+# From the widest to the narrowest: a column takes the first type that one of its cells needs.
+SPARK_TYPES = {"string": StringType(), "double": DoubleType(), "integer": LongType()}
 EVIDENCE_SCHEMA = (
     "position int, header_name string, column_name string, inferred_type string, "
     "empty_cells bigint, text_cells bigint"
@@ -41,23 +44,25 @@ def infer_table(source: RawCsv, names: list[str]) -> InferredTable:
     first_header = source.headers().agg(trimmed_cells(F.min_by("line", "file_name")))
     header = first_header.first()[0] or []
     lines = source.data_lines().where(~_repeats(header))
-    cells = lines.select(F.slice(split_cells("line"), 1, len(header)).alias("cells"))
 
-    tallies = {row.position: row for row in _tally(cells).collect()}
-    line_count = tallies[0].present if tallies else 0
+    tallies = [Counter() for _ in header]
+    for position, kind, count in _count_kinds(lines, len(header)).collect():
+        tallies[position][kind] = count
+
     fields, evidence = [], []
-    for position, header_name in enumerate(header):
-        tally = tallies.get(position)
-        filled, integers, texts = (tally.filled, tally.integers, tally.texts) if tally else (0, 0, 0)
-        kind = "string" if texts or not filled else "integer" if integers == filled else "double"
+    for position, (header_name, tally) in enumerate(zip(header, tallies)):
+        inferred = next((kind for kind in SPARK_TYPES if tally[kind]), "string")
+        # Every line has a first cell, so its tally also counts the lines.
+        empty_cells = tallies[0].total() - tally.total() + tally["empty"]
         name = names[position] if position < len(names) else None
-        fields.append(StructField(name or f"column_{position}", SPARK_TYPES[kind]))
-        evidence.append((position, header_name, name, kind, line_count - filled, texts))
+        fields.append(StructField(name or f"column_{position}", SPARK_TYPES[inferred]))
+        evidence.append((position, header_name, name, inferred, empty_cells, tally["string"]))
 
-    typed = typed_columns("cells", StructType(fields))
+    schema = StructType(fields)
+    typed = with_typed_columns(lines, schema, positions_in(schema, schema.names))
     return InferredTable(
-        rows=cells.select(*(column.alias(name) for name, column in typed.items())),
-        evidence=small_frame(cells.sparkSession, evidence, EVIDENCE_SCHEMA),
+        rows=typed.select(*schema.names),
+        evidence=small_frame(lines.sparkSession, evidence, EVIDENCE_SCHEMA),
     )
 
 
@@ -68,17 +73,13 @@ def _repeats(header: list[str]) -> Column:
     return F.col("line").contains(header[0]) & (trimmed_cells("line") == F.lit(header))
 
 
-def _tally(cells: DataFrame) -> DataFrame:
-    """Counts of each kind of cell, in one row per header position."""
-    cell = F.col("cell")
-    return (
-        cells.select(F.posexplode("cells").alias("position", "cell"))
-        .withColumn("cell", trimmed(cell))
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("present"),
-            F.count_if(cell != "").alias("filled"),
-            F.count_if(is_integer(cell)).alias("integers"),
-            F.count_if(~cell.isin("", "NaN") & ~is_number(cell)).alias("texts"),
-        )
+def _count_kinds(lines: DataFrame, width: int) -> DataFrame:
+    """How many cells of each kind stand at each of the first ``width`` positions."""
+    kind = (
+        F.when(~F.col("cell").contains(".") & is_integer("cell"), "integer")
+        .when(is_number("cell") | (trimmed("cell") == "NaN"), "double")
+        .when(is_blank("cell"), "empty")
+        .otherwise("string")
     )
+    cells = F.posexplode(F.slice(split_cells("line"), 1, width)).alias("position", "cell")
+    return lines.select(cells).groupBy("position", kind).count()

@@ -102,9 +102,10 @@ class TextFiles(RawCsv):
         )
 
     def _file_name(self) -> Column:
-        """The file's path below the input folder, or its whole URL if the input is no folder."""
-        folder = Folder(self._spark, self._path).url_path()
-        return F.substring_index("_metadata.file_path", f"{folder}/", -1).alias("file_name")
+        """The file's path below the input folder."""
+        folder = Folder(self._spark, self._path).base_url_path()
+        encoded = F.substring_index("_metadata.file_path", f"{folder}/", -1)
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def open_csv(spark: SparkSession, path: str) -> RawCsv:

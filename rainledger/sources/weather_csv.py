@@ -2,56 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.cells import cell_at, is_blank, split_cells
+from rainledger.functions.cells import is_blank
 from rainledger.functions.dates import parse_date
 from rainledger.operators.ranking import latest_per_key
 from rainledger.schemas import LOCATIONS, PLAIN_NAMES, WEATHER
-from rainledger.sources.binding import (
-    Header,
-    read_by_position,
-    read_cells,
-    typed_columns,
-    with_types,
-)
+from rainledger.sources.binding import Header, positions_in, read_columns, with_typed_columns
 from rainledger.sources.raw_csv import RawCsv
 
 # A line must reach precipitation_hours, the last cell that the monthly report needs.
 MIN_CELLS = WEATHER.names.index("precipitation_hours") + 1
 
 
-def read_weather(source: RawCsv, columns: Sequence[str] | None = None) -> DataFrame:
+def read_weather(source: RawCsv, columns: Sequence[str] = tuple(WEATHER.names)) -> DataFrame:
     """Every data line as a typed row, bound by position. A bad cell is null and spoils no other."""
-    return read_by_position(source, WEATHER, columns)
+    return read_columns(source, WEATHER, positions_in(WEATHER, columns))
 
 
 def read_weather_by_header(source: RawCsv, columns: Sequence[str]) -> DataFrame:
     """The named columns, found under their export headers or their plain names."""
     exported = {plain: header for header, plain in PLAIN_NAMES.items()}
     headers = {name: Header.named(name, exported.get(name, name)) for name in columns}
-    return with_types(read_cells(source, headers), WEATHER)
+    return read_columns(source, WEATHER, headers)
 
 
 def read_measure(source: RawCsv, measure: str, header_fragment: str) -> DataFrame:
     """The date text and one measure, whose header must be the only one to hold the fragment."""
     date_position = WEATHER.names.index("date_str")
     columns = {"date_str": date_position, measure: Header.containing(header_fragment)}
-    return with_types(read_cells(source, columns), WEATHER)
+    return read_columns(source, WEATHER, columns)
 
 
 def read_locations(source: RawCsv, columns: Sequence[str] = tuple(LOCATIONS.names)) -> DataFrame:
     """One row per ``location_id``, from its last line with a name in the newest file."""
-    # A name stays as it is written, even where it reads 'null'.
-    name = cell_at("_cells", LOCATIONS.names.index("city_name"))
-    usable = (
-        source.numbered_lines()
-        .where(F.col("line_no") != 1)
-        .withColumn("_cells", split_cells("line"))
-        .withColumns({**typed_columns("_cells", LOCATIONS), "city_name": name})
-        .where(F.col("location_id").isNotNull() & (F.col("city_name") != ""))
-    )
+    lines = source.numbered_lines().where(F.col("line_no") != 1)
+    entries = with_typed_columns(lines, LOCATIONS, positions_in(LOCATIONS, columns))
+    usable = entries.where(F.col("location_id").isNotNull() & (F.col("city_name") != ""))
     order = ["file_name", "line_no"]
     return latest_per_key(usable.select(*columns, *order), ["location_id"], order).drop(*order)
 
@@ -61,29 +49,27 @@ def read_location_names(source: RawCsv) -> DataFrame:
     return read_locations(source, ["location_id", "city_name"])
 
 
-def with_parsed_line(lines: DataFrame) -> DataFrame:
-    """Add the typed weather columns, ``obs_date`` and ``cell_count`` to each ``line``."""
-    split = lines.withColumn("_cells", split_cells("line"))
-    typed = split.withColumns({**typed_columns("_cells", WEATHER), "cell_count": F.size("_cells")})
-    return typed.withColumn("obs_date", parse_date("date_str")).drop("_cells")
-
+def parse_lines(lines: DataFrame, columns: Sequence[str] = tuple(WEATHER.names)) -> DataFrame:
+    """Add typed columns, ``obs_date`` and the ``fault``, if any, that leaves a line without a key.
 
-def key_fault() -> Column:
-    """Why a parsed line cannot be placed at a location and day; null if it can."""
-    return (
+    ``columns`` must include the id and the date text.
+    """
+    typed = with_typed_columns(lines, WEATHER, positions_in(WEATHER, columns))
+    fault = (
         F.when(F.col("cell_count") < MIN_CELLS, "short")
         .when(F.col("location_id").isNull(), "bad_id")
         .when(F.col("obs_date").isNull(), "bad_date")
     )
+    return typed.withColumn("obs_date", parse_date("date_str")).withColumn("fault", fault)
 
 
 def validate_lines(source: RawCsv) -> DataFrame:
     """Every line, parsed, with its ``status``: 'valid' or the first reason why it is not."""
     status = F.coalesce(
         F.when(F.col("line_no") == 1, "header").when(is_blank("line"), "blank"),
-        key_fault(),
+        "fault",
         F.when(F.col("temp_mean").isNull(), "bad_temperature"),
         F.when(F.col("precipitation_hours").isNull(), "bad_precipitation"),
         F.lit("valid"),
     )
-    return with_parsed_line(source.numbered_lines()).withColumn("status", status)
+    return parse_lines(source.numbered_lines()).withColumn("status", status)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
-from rainledger.analyses.corrections import apply_deliveries, current_deliveries
+from rainledger.analyses.corrections import apply_deliveries, current_deliveries, keyless
 from rainledger.analyses.readings import dated, with_calendar
 from rainledger.functions.numbers import exact_sum
 from rainledger.operators.columns import without_nan
@@ -21,22 +21,22 @@ ARCHIVE = extended(WEATHER, obs_date=DateType(), year=IntegerType())
 
 
 class WeatherArchive:
-    """``folder/readings``, divided by year, and ``folder/quarantine`` for rows without a date."""
+    """``folder/readings``, divided by year, and ``folder/quarantine`` for rows that fit no year."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._table = PeriodTable(spark, f"{folder}/readings", ARCHIVE, ["year"])
         self._quarantine = f"{folder}/quarantine"
 
-    def load(self, weather: DataFrame, export: str = "main") -> None:
-        """Replace the years that occur in ``weather``, and the undated rows of that ``export``."""
+    def load(self, weather: DataFrame, source: str = "export") -> None:
+        """Replace the years that occur in ``weather``, and the undated rows of that ``source``."""
         rows = with_calendar(without_nan(weather))
-        undated = rows.where(F.col("obs_date").isNull()).select(*WEATHER.names)
+        undated = rows.where(F.col("obs_date").isNull())
         run_together(
             self._spark,
             [
                 partial(self._table.load, dated(rows)),
-                partial(write_parquet, undated, f"{self._quarantine}/export={export}"),
+                partial(self._quarantine_from, source, undated),
             ],
         )
 
@@ -45,8 +45,12 @@ class WeatherArchive:
         rows = dated(without_nan(weather)).where(F.col("year").isin(list(years)))
         self._table.update({(year,) for year in years}, lambda stored: rows)
 
-    def apply(self, feed: DataFrame) -> None:
-        """Replace or add the days that a feed delivers, rewriting only their years."""
+    def apply(self, feed: DataFrame, source: str = "feed") -> None:
+        """Replace or add the days that a feed delivers, rewriting only their years.
+
+        The archive keeps no versions, so feeds must be applied in the order of their receipt.
+        """
+        self._quarantine_from(source, keyless(feed))
         deliveries = materialize(without_nan(current_deliveries(feed)))
         years = self._table.periods_of(deliveries)
         self._table.update(years, lambda stored: apply_deliveries(stored, deliveries))
@@ -70,3 +74,6 @@ class WeatherArchive:
                 exact_sum("precipitation_sum").cast("double").alias("total_precipitation_mm"),
             )
         )
+
+    def _quarantine_from(self, source: str, rows: DataFrame) -> None:
+        write_parquet(rows.select(*WEATHER.names), f"{self._quarantine}/source={source}")

@@ -43,23 +43,37 @@ class MonthlyTotals:
         self._folder.mark(_BUILT)
 
     def refresh(self, weather: DataFrame, feed: DataFrame) -> None:
-        """Redo the location-months that ``feed`` touches, from ``weather`` with the feed applied."""
+        """Redo the location-months that ``feed`` touches, from ``weather`` with the feed applied.
+
+        ``feed`` must hold every delivery that ``weather`` does not reflect yet.
+        """
         deliveries = materialize(current_deliveries(feed.select(*TOTALS_INPUT, *VERSION)))
-        self.redo(deliveries, apply_deliveries(weather.select(*TOTALS_INPUT), deliveries))
+        months = _months_of(deliveries)
+        affected = materialize(self._readings_in(months, weather))
+        self._replace(months, apply_deliveries(affected, deliveries))
 
     def redo(self, touched: DataFrame, readings: DataFrame) -> None:
-        """Recompute the location-months that occur in ``touched`` from the current ``readings``.
+        """Redo the location-months that occur in ``touched`` from readings that are current."""
+        months = _months_of(touched)
+        self._replace(months, self._readings_in(months, readings))
 
-        A month is rebuilt rather than adjusted, so a repeat changes nothing, and a month that is
-        left without usable readings disappears.
-        """
-        months = materialize(touched.select(*MONTH_KEY).distinct())
-        affected = lookup_join(keyed(readings), months, MONTH_KEY, "left_semi")
-        redone = location_month_totals(affected).withColumn("refreshed", F.lit(True))
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _readings_in(self, months: DataFrame, readings: DataFrame) -> DataFrame:
+        """The months' readings. If those are stored by year, the other years are not read."""
+        in_their_years = self._table.within(self._table.periods_of(months))
+        nearby = keyed(readings).where(in_their_years)
+        return lookup_join(nearby, months, MONTH_KEY, "left_semi").select(*TOTALS_INPUT, "obs_date")
+
+    def _replace(self, months: DataFrame, readings: DataFrame) -> None:
+        """Rebuild rather than adjust: a repeat changes nothing, and an emptied month disappears."""
+        redone = location_month_totals(readings).withColumn("refreshed", F.lit(True))
         self._table.update(
             self._table.periods_of(months),
             lambda stored: stored.join(months, MONTH_KEY, "left_anti").unionByName(redone),
         )
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+
+def _months_of(readings: DataFrame) -> DataFrame:
+    return materialize(readings.select(*MONTH_KEY).distinct())

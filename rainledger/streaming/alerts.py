@@ -85,7 +85,9 @@ class DeliveryScoring(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         distinct = batch.dropDuplicates(["delivery_id"])
-        scored = predict(self.model, _unlogged(distinct, ["delivery_id"], self.predictions, batch_id))
+        scored = predict(
+            self.model, _unlogged(distinct, ["delivery_id"], self.predictions, batch_id)
+        )
         flagged = scored.withColumn("below_target", F.col(PREDICTION) < self.target)
         self.predictions.append(flagged, batch_id)
 

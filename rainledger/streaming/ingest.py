@@ -1,12 +1,15 @@
 """Taking up weather CSV files as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from rainledger.schemas import WEATHER, extended, struct_of
+from rainledger.session import run_together
 from rainledger.sinks.partitioned import BatchLog
-from rainledger.sources.weather_csv import key_fault, with_parsed_line
+from rainledger.sources.weather_csv import parse_lines
 from rainledger.streaming.job import StreamJob
 
 ACCEPTED = extended(WEATHER, obs_date=DateType(), file_name=StringType())
@@ -22,9 +25,15 @@ class FileIngest(StreamJob):
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", REJECTED)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_line(batch).withColumn("fault", key_fault())
-        self.readings.append(parsed.where(F.col("fault").isNull()), batch_id)
-        self.quarantine.append(parsed.where(F.col("fault").isNotNull()), batch_id)
+        accepted = parse_lines(batch).where(F.col("fault").isNull())
+        rejected = parse_lines(batch, ["location_id", "date_str"]).dropna(subset="fault")
+        run_together(
+            self.spark,
+            [
+                partial(self.readings.append, accepted, batch_id),
+                partial(self.quarantine.append, rejected, batch_id),
+            ],
+        )
 
     def result(self) -> DataFrame:
         """Per file, the lines in either output and the days that the accepted ones span."""

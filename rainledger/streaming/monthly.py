@@ -1,6 +1,7 @@
 """Figures per calendar month, all locations pooled, kept current as readings stream in."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.analyses.monthly import high_radiation_share
 from rainledger.analyses.temperature import weekly_temperatures, weeks_of_hottest_months
@@ -8,6 +9,9 @@ from rainledger.sinks.files import write_parquet
 from rainledger.sinks.partitioned import read_stored
 from rainledger.streaming.job import StreamJob
 
+STATE_PARTITIONS = 8
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class _CalendarFigures(StreamJob):
     """A streaming aggregation whose state the calendar bounds; each batch rewrites the result."""
@@ -15,6 +19,16 @@ class _CalendarFigures(StreamJob):
     output_mode = "complete"
     schema: str
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start with few partitions, since each has a state store to commit after every batch."""
+        settings = stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, min(int(usual), STATE_PARTITIONS))
+        try:
+            return super().start(stream, interval)
+        finally:
+            settings.set(_PARTITIONS, usual)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         write_parquet(batch, f"{self.folder}/figures")
 

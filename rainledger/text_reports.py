@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainledger.filesystem import Folder
 from rainledger.functions.dates import year_month
 
 # The two report layouts: a key, a tab and a value.
@@ -29,12 +28,6 @@ def wettest_month_line() -> Column:
     return F.format_string(WETTEST_MONTH_FORMAT, "month", "year", "total_precipitation_hours")
 
 
-def require_new_folder(spark: SparkSession, path: str) -> None:
-    """Fail before any work is done if a report would land on an earlier one."""
-    if Folder(spark, path).exists():
-        raise FileExistsError(f"output folder exists already: {path}")
-
-
 def write_report(report: DataFrame, path: str) -> None:
     """Write the ``report_line`` column as UTF-8 text into a folder that must not exist yet."""
     report.select("report_line").write.mode("errorifexists").text(path)

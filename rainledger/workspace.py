@@ -31,6 +31,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rainledger/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job's result ``name`` goes: below ``output``, beside whatever else is there."""
+    return f"{output}/{name}" if output else new_folder(spark, name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from a reliable checkpoint of it."""
     shared_folder(df.sparkSession)

@@ -27,3 +27,14 @@ every_plan = pytest.mark.parametrize("plan, sql", list(defined_plans()))
 @every_plan
 def test_on_sample_tables(spark, sample_dir, plan, sql):
     assert_matches_sql(plan(spark, sample_dir), sql, sample_dir)
+
+
+@every_plan
+def test_on_odd_tables_without_broadcasts(spark, configure, odd_dir, plan, sql):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_matches_sql(plan(spark, odd_dir), sql, odd_dir)
+
+
+@every_plan
+def test_on_empty_tables(spark, empty_dir, plan, sql):
+    assert_matches_sql(plan(spark, empty_dir), sql, empty_dir)

@@ -6,9 +6,11 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from rainledger.errors import UsageError
+from rainledger.filesystem import require_new_folder
 from rainledger.plans import (
     climate,
     dashboard,
@@ -80,9 +82,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     try:
+        if save:
+            require_new_folder(spark, save)
         result = plan(spark, **arguments)
-    except (FileExistsError, UsageError) as refusal:
+    except (FileExistsError, FileNotFoundError, UsageError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("PATH_"):
+            raise
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

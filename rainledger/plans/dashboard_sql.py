@@ -27,8 +27,10 @@ SELECT district, year, month, min(temp_min) AS min_temperature_c,
        avg(evapotranspiration) AS avg_evapotranspiration_mm
 FROM {IN_DISTRICTS} GROUP BY ALL"""
 
-DASHBOARD_HEADLINES = f"""
-WITH lines AS (SELECT * REPLACE (unnest([district, NULL]) AS district) FROM ({OVERVIEW_CSV_LOAD})),
+
+def _headlines(summary: str) -> str:
+    return f"""
+WITH lines AS (SELECT * REPLACE (unnest([district, NULL]) AS district) FROM ({summary})),
 wettest AS (
     SELECT district, month FROM lines GROUP BY district, month
     QUALIFY row_number() OVER (PARTITION BY district ORDER BY {_RAIN} DESC, month DESC) = 1)
@@ -37,6 +39,10 @@ SELECT r.district, count(*) AS months, avg(r.mean_temperature_c) AS mean_tempera
        g.month AS wettest_month, sum(extreme_weather_days)::BIGINT AS extreme_days
 FROM lines r JOIN wettest g ON {_SAME_DISTRICT} GROUP BY r.district, g.month"""
 
+
+DASHBOARD_FROM_READINGS = _headlines(DISTRICT_MONTH_SUMMARY)
+DASHBOARD_REFRESH = _headlines(OVERVIEW_CSV_LOAD)
+
 FILTER_OPTIONS = f"""
 SELECT 'district' AS dimension, district AS value, row_number() OVER (ORDER BY district) AS position
 FROM {COUNTED_MONTHS} GROUP BY district

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger import text_reports
 from rainledger.analyses import monthly, temperature
+from rainledger.analyses.readings import MONTH_KEY
 from rainledger.filesystem import require_apart, require_new_folder
 from rainledger.sinks.files import read_csv, write_csv, write_single_csv
 from rainledger.sources.raw_csv import open_csv
@@ -29,7 +30,7 @@ def write_district_monthly_report(
     names = read_location_names(open_csv(spark, location_path))
     figures = monthly.district_monthly_weather(weather, names)
     report = materialize(figures).withColumn("report_line", text_reports.district_month_line())
-    text_reports.write_report(report, output)
+    text_reports.write_report(report.orderBy(*MONTH_KEY), output)
     return report
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rainledger.filesystem import Folder
 from rainledger.functions import ColumnOrName
 
 # RFC 4180 quoting, with the white space around names left as it is.
@@ -47,7 +48,8 @@ def save_text_table(df: DataFrame, name: str, path: str) -> DataFrame:
 
     Overwriting also clears files that a stopped run left behind, which drop-and-create would not.
     """
-    writer = df.write.mode("overwrite").format("csv").options(path=path, **LOSSLESS_OPTIONS)
+    url = Folder(df.sparkSession, path).url()
+    writer = df.write.mode("overwrite").format("csv").options(path=url, **LOSSLESS_OPTIONS)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
 

@@ -1,13 +1,13 @@
 """Databases and external tables in the session's catalog. Declaring changes no file."""
 
 import re
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from rainledger.errors import UsageError
+from rainledger.filesystem import Folder
 from rainledger.functions.cells import typed_cell_sql
 from rainledger.schemas import struct_of
 
@@ -31,7 +31,8 @@ class Database:
             raise UsageError(f"a database name may hold only letters, digits and '_': {name!r}")
         self.spark = spark
         self.name = name
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :folder", {"folder": location})
+        folder = Folder(spark, location).url()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :folder", {"folder": folder})
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{table}"
@@ -49,14 +50,20 @@ class Database:
         path: str,
         schema: StructType,
         file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        **options: str,
     ) -> DataFrame:
-        """Declare an external table over the files at ``path`` unless it exists, and read it."""
-        catalog, name = self.spark.catalog, self.qualified(table)
-        if catalog.tableExists(name):
-            catalog.refreshTable(name)
+        """Declare an external table over the files at ``path``, or point it there, and read it.
+
+        The catalog would seek a relative path in its warehouse, and read a missing one as empty.
+        """
+        files, name = Folder(self.spark, path), self.qualified(table)
+        if not files.exists():
+            raise FileNotFoundError(f"no files for table {table}: {path}")
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": files.url()})
+            self.spark.catalog.refreshTable(name)
         else:
-            catalog.createTable(name, path, file_format, schema, **(options or {}))
+            self.spark.catalog.createTable(name, files.url(), file_format, schema, **options)
         return self.table(table)
 
     def declare_csv(self, table: str, folder: str, schema: StructType) -> DataFrame:
@@ -66,7 +73,7 @@ class Database:
         table ``<table>_cells`` holds the text, and ``table`` is a view that types it.
         """
         texts = struct_of(**dict.fromkeys(schema.names, StringType()))
-        self.declare(f"{table}_cells", folder, texts, "csv", RAW_CSV_OPTIONS)
+        self.declare(f"{table}_cells", folder, texts, "csv", **RAW_CSV_OPTIONS)
         name, columns = self.qualified(table), ", ".join(map(_typed_column, schema))
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM {name}_cells")
         return self.table(table)

@@ -78,7 +78,7 @@ def test_text_files_read_like_their_line_table(spark, configure, inputs, view, s
             reports_sql.HOTTEST_MONTH_WEEKLY_MAX,
         ),
         (loading.validate_weather_files, ["weather_lines"], loading_sql.WEATHER_LINE_VALIDATION),
-        (dashboard.publish_dashboard, ["overview_lines"], dashboard_sql.DASHBOARD_HEADLINES),
+        (dashboard.publish_dashboard, ["overview_lines"], dashboard_sql.DASHBOARD_REFRESH),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -109,7 +109,7 @@ def small_export(tmp_path):
 
 def test_district_report_lines(spark, small_export, tmp_path):
     reports.write_district_monthly_report(spark, *small_export, str(tmp_path / "out"))
-    assert sorted(written_lines(tmp_path / "out")) == [
+    assert written_lines(tmp_path / "out") == [
         "Alder - 2020-01\tTotal Precipitation: 10.00 hours, Mean Temperature: 27.00°C",
         "Location_99 - 2020-02\tTotal Precipitation: 16.00 hours, Mean Temperature: 30.00°C",
     ]

@@ -5,7 +5,6 @@ import importlib
 import pytest
 
 from rainledger.cli import PLAN_MODULES
-from rainledger.plans import dashboard, dashboard_sql
 from tests.comparing import assert_matches_sql
 
 
@@ -16,9 +15,6 @@ def defined_plans():
             plan = getattr(module, name.lower(), None)
             if name.isupper() and getattr(plan, "__module__", None) == module.__name__:
                 yield pytest.param(plan, sql, id=name.lower())
-    yield pytest.param(
-        dashboard.dashboard_refresh, dashboard_sql.DASHBOARD_HEADLINES, id="dashboard_refresh"
-    )
 
 
 every_plan = pytest.mark.parametrize("plan, sql", list(defined_plans()))

@@ -1,5 +1,6 @@
 """Stored tables: reruns, partial replacement and stops in mid-write."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -73,6 +74,17 @@ def test_a_result_table_replaces_leftovers_and_is_exported_in_order(spark, tmp_p
     assert written_lines(tmp_path / "export") == ["Cedar\t9.0", "Alder\t25.0", "Birch, North\t25.0"]
 
 
+def test_catalog_jobs_follow_relative_changed_and_missing_paths(
+    spark, empty_dir, odd_dir, tmp_path
+):
+    output = os.path.relpath(tmp_path)
+    assert warehouse.temperate_cities_table(spark, empty_dir, output).count() == 0
+    assert warehouse.temperate_cities_table(spark, os.path.relpath(odd_dir), output).count() == 10
+    assert len(written_lines(tmp_path / "table")) == 10
+    with pytest.raises(FileNotFoundError):
+        warehouse.temperate_cities_table(spark, str(tmp_path / "nowhere"), output)
+
+
 def test_the_season_view_holds_the_dated_readings_of_listed_places(spark, tmp_path):
     weather = [reading(1, "9/1/2020"), reading(1, "?"), reading(2, "9/1/2020")]
     data_dir = write_tables(tmp_path, weather_daily=weather, locations=[place(1, "Alder")])

@@ -60,6 +60,12 @@ class OwnFolder(Folder):
         self._store.delete(self._location, True)
 
 
+def require_input(spark: SparkSession, path: str) -> None:
+    """Fail for a missing input where Spark would read it as empty."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"input does not exist: {path}")
+
+
 def require_new_folder(spark: SparkSession, output: str) -> None:
     """Fail before any work is done if a result would land on an earlier one."""
     if Folder(spark, output).exists():

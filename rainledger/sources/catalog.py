@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from rainledger.errors import UsageError
-from rainledger.filesystem import Folder
+from rainledger.filesystem import Folder, require_input
 from rainledger.functions.cells import typed_cell_sql
 from rainledger.schemas import struct_of
 
@@ -52,18 +52,15 @@ class Database:
         file_format: str = "parquet",
         **options: str,
     ) -> DataFrame:
-        """Declare an external table over the files at ``path``, or point it there, and read it.
-
-        The catalog would seek a relative path in its warehouse, and read a missing one as empty.
-        """
-        files, name = Folder(self.spark, path), self.qualified(table)
-        if not files.exists():
-            raise FileNotFoundError(f"no files for table {table}: {path}")
+        """Declare an external table over the files at ``path``, or point it there, and read it."""
+        require_input(self.spark, path)
+        # The catalog would look for a relative path in its warehouse.
+        name, url = self.qualified(table), Folder(self.spark, path).url()
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": files.url()})
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": url})
             self.spark.catalog.refreshTable(name)
         else:
-            self.spark.catalog.createTable(name, files.url(), file_format, schema, **options)
+            self.spark.catalog.createTable(name, url, file_format, schema, **options)
         return self.table(table)
 
     def declare_csv(self, table: str, folder: str, schema: StructType) -> DataFrame:

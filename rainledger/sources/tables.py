@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger import schemas
+from rainledger.filesystem import require_input
 
 TABLES = {
     "weather_daily": schemas.WEATHER,
@@ -35,6 +36,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a table as a stream that takes up each of its files once."""
+    require_input(spark, table_path(data_dir, name))
     # A file stream refuses the plain path of a single file, but not a pattern that matches it.
     pattern = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)

@@ -157,3 +157,8 @@ def test_csv_files_are_taken_up_once_as_they_arrive(spark, tmp_path):
     assert FileIngest(spark, output).quarantine.read().collect() == [
         ("b.csv", "1,1/1/2020", "short")
     ]
+
+
+def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.stream_latest_readings(spark, str(tmp_path))

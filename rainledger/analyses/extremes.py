@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.analyses.readings import DAY_KEY, dated, districts, keyed, with_location
+from rainledger.analyses.readings import (
+    DAY_KEY,
+    dated,
+    districts,
+    keyed,
+    pooled_by_date,
+    with_location,
+)
 from rainledger.functions.numbers import finite, is_finite, value_count
 from rainledger.functions.weather import is_extreme
 from rainledger.operators.columns import complete_cases, stack
@@ -31,6 +38,10 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # A sketched quantile is off by at most the reciprocal of this in rank.
 SKETCH_ACCURACY = 400
 
+# Two extreme days belong to one storm if they are no further apart than this.
+STORM_DISTANCE_KM = 50.0
+STORM_GAP_DAYS = 1
+
 
 def district_records(weather: DataFrame, locations: DataFrame) -> DataFrame:
     """Each district's record readings; the earliest day and then the smallest id win ties."""
@@ -129,12 +140,16 @@ def sweep_thresholds(
             F.count_distinct("location_id").alias("location_count"),
         )
     )
-    grid = per_pair(keyed(weather).select("year").distinct())
+    days = pooled_by_date(weather.dropna(subset="location_id"), rows=F.count("*"))
+    grid = per_pair(days.select("year").distinct())
     return fill_grid(grid, counts, zeros=["extreme_rows", "location_days", "location_count"])
 
 
 def find_storms(
-    weather: DataFrame, locations: DataFrame, distance_km: float = 50.0, gap_days: int = 1
+    weather: DataFrame,
+    locations: DataFrame,
+    distance_km: float = STORM_DISTANCE_KM,
+    gap_days: int = STORM_GAP_DAYS,
 ) -> DataFrame:
     """One row per storm: extreme days chained by nearness in place and in date."""
     places = complete_cases(locations, ["latitude", "longitude"])

@@ -36,11 +36,10 @@ def exact_coverage(weather: DataFrame, locations: DataFrame) -> DataFrame:
 
     A month's reported days are the bits of one integer, so months are shuffled instead of days.
     """
-    day_bit = F.expr("shiftleft(1L, dayofmonth(obs_date))")
     return (
         dated(weather)
         .groupBy(*MONTH_KEY)
-        .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(day_bit)).alias("days"))
+        .agg(F.count("*").alias("rows"), F.bit_count(_reported_days()).alias("days"))
         .groupBy("location_id", "year")
         .agg(F.sum("rows").alias("rows"), F.sum("days").alias("days"))
         .withColumn("days", F.when(F.col("location_id").isNotNull(), F.col("days")).otherwise(0))
@@ -82,11 +81,25 @@ def estimated_coverage(weather: DataFrame) -> DataFrame:
 
 
 def find_gaps(weather: DataFrame) -> DataFrame:
-    """The runs of days without a reading between two reported days of one location."""
-    days = keyed(weather).select(*DAY_KEY).distinct()
+    """The runs of days without a reading between two reported days of one location.
+
+    Reported days are shuffled as monthly bit sets, and only the ends of their runs are sorted.
+    """
+    reported, day = F.col("reported"), F.col("day")
+    after_a_report = F.getbit(F.shiftleft(reported, 1), day) == 1
+    before_a_report = F.getbit(F.shiftright(reported, 1), day) == 1
     previous = F.lag("obs_date").over(Window.partitionBy("location_id").orderBy("obs_date"))
+    run_ends = (
+        keyed(weather)
+        .groupBy(*MONTH_KEY)
+        .agg(_reported_days().alias("reported"))
+        .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
+        .where((F.getbit(reported, day) == 1) & ~(after_a_report & before_a_report))
+        .withColumn("obs_date", F.make_date("year", "month", "day"))
+    )
     return (
-        days.withColumn("previous", previous)
+        run_ends.withColumn("previous", previous)
+        .where(~after_a_report)
         .select(
             "location_id",
             F.date_add("previous", 1).alias("gap_start"),
@@ -97,6 +110,11 @@ def find_gaps(weather: DataFrame) -> DataFrame:
     )
 
 
+def _reported_days() -> Column:
+    """Aggregate over one month: an integer whose bit n is set if day n has a reading."""
+    return F.bit_or(F.expr("shiftleft(1L, dayofmonth(obs_date))"))
+
+
 def audit_readings(weather: DataFrame) -> DataFrame:
     """Per location and broken rule, how many readings were checked and how many broke it."""
     tallies = {

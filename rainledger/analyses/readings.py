@@ -52,6 +52,15 @@ def keyed(weather: DataFrame) -> DataFrame:
     return with_calendar(weather).where(has_key())
 
 
+def pooled_by_date(weather: DataFrame, **figures: Column) -> DataFrame:
+    """Partial figures per real date, all locations pooled, for a later sum by month or year.
+
+    Grouping by the text comes first, so each date is parsed a few times and not once per reading.
+    """
+    key = "obs_date" if "obs_date" in weather.columns else "date_str"
+    return dated(weather.groupBy(key).agg(*(f.alias(name) for name, f in figures.items())))
+
+
 def in_month(weather: DataFrame, month: int) -> DataFrame:
     """The readings of one calendar month of any year. Other months' dates are never parsed."""
     return dated(weather.where(dates.starts_with_month("date_str", month)))

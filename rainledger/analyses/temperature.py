@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.analyses.readings import DAY_KEY, city_names, dated, districts, keyed
+from rainledger.analyses.readings import (
+    DAY_KEY,
+    city_names,
+    dated,
+    districts,
+    keyed,
+    pooled_by_date,
+)
 from rainledger.functions.dates import week_of_month
 from rainledger.functions.numbers import (
     above,
-    exact_mean,
     exact_ratio,
     exact_sum,
     finite,
@@ -55,9 +61,10 @@ def _city_means(weather: DataFrame, locations: DataFrame) -> DataFrame:
 def hottest_months(weather: DataFrame) -> DataFrame:
     """Each year's earliest month with the highest mean daily maximum, all locations pooled."""
     means = (
-        dated(weather.where(is_finite("temp_max")))
+        pooled_by_date(weather, total=exact_sum("temp_max"), values=value_count("temp_max"))
         .groupBy("year", "month")
-        .agg(exact_mean("temp_max").alias("mean"))
+        .agg(exact_ratio(F.sum("total"), F.sum("values")).alias("mean"))
+        .dropna()
     )
     hottest = top_per_group(means, ["year"], [F.desc("mean"), "month"])
     return hottest.select("year", "month", F.col("mean").cast("double").alias("avg_max_temp"))

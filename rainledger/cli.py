@@ -64,11 +64,11 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is inspect.Parameter.empty:
                 command.add_argument(parameter.name)
             else:
-                kind = int if int in get_args(parameter.annotation) else str
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind)
-        command.add_argument(
-            "--save", metavar="FOLDER", help="also write the result as Parquet"
-        )
+                option = f"--{parameter.name.replace('_', '-')}"
+                kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+                note = None if parameter.default is None else "default: %(default)s"
+                command.add_argument(option, type=kind, default=parameter.default, help=note)
+        command.add_argument("--save", metavar="FOLDER", help="also write the result as Parquet")
         command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
     return parser
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainledger.analyses import climate, monthly, temperature, water
 from rainledger.models.zones import assign_zones
 from rainledger.sources.tables import read_table, weather_and_locations
+from rainledger.thresholds import HOT_CELSIUS
 
 
 def district_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +38,12 @@ def city_temperature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return temperature.rank_cities(*weather_and_locations(spark, data_dir))
 
 
-def hot_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every run of three or more days above 30 °C at one location."""
-    return temperature.find_hot_spells(read_table(spark, data_dir, "weather_daily"))
+def hot_spells(
+    spark: SparkSession, data_dir: str, threshold: float = HOT_CELSIUS, min_days: int = 3
+) -> DataFrame:
+    """Find every run of consecutive hot days at one location."""
+    weather = read_table(spark, data_dir, "weather_daily")
+    return temperature.find_hot_spells(weather, threshold, min_days)
 
 
 def seasonal_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +51,9 @@ def seasonal_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return water.seasonal_balance(read_table(spark, data_dir, "weather_daily"))
 
 
-def rolling_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track drought from each location's water gained and lost over the last 30 days."""
-    return water.rolling_balance(read_table(spark, data_dir, "weather_daily"))
+def rolling_water_balance(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Track drought from each location's water gained and lost over the preceding days."""
+    return water.rolling_balance(read_table(spark, data_dir, "weather_daily"), days)
 
 
 def rainfall_indices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +71,6 @@ def district_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.warming_trends(read_table(spark, data_dir, "district_months"))
 
 
-def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the districts into four climate zones by their long-run means."""
-    return assign_zones(read_table(spark, data_dir, "district_months"))
+def climate_zones(spark: SparkSession, data_dir: str, zones: int = 4) -> DataFrame:
+    """Group the districts into climate zones by their long-run means."""
+    return assign_zones(read_table(spark, data_dir, "district_months"), zones)

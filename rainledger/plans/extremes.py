@@ -26,6 +26,11 @@ def extreme_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return extremes.sweep_thresholds(read_table(spark, data_dir, "weather_daily"))
 
 
-def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge extreme days within 50 km and a day of each other, so that one storm counts once."""
-    return extremes.find_storms(*weather_and_locations(spark, data_dir))
+def storm_systems(
+    spark: SparkSession,
+    data_dir: str,
+    distance_km: float = extremes.STORM_DISTANCE_KM,
+    gap_days: int = extremes.STORM_GAP_DAYS,
+) -> DataFrame:
+    """Merge extreme days at neighbouring places and dates, so that one storm counts once."""
+    return extremes.find_storms(*weather_and_locations(spark, data_dir), distance_km, gap_days)

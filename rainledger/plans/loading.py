@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.analyses import readings
+from rainledger.analyses.monthly import summarize_district_months
+from rainledger.filesystem import require_new_folder
 from rainledger.schemas import WEATHER
 from rainledger.sources import weather_csv
 from rainledger.sources.inference import infer_table
@@ -81,11 +83,14 @@ def overview_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_csv_files(
     spark: SparkSession, weather_path: str, location_path: str, data_dir: str
 ) -> DataFrame:
-    """Turn weather and location CSV files into the Parquet tables of a new data folder."""
+    """Make a new data folder from CSV files: readings, locations and their monthly summary."""
+    require_new_folder(spark, data_dir)
     weather = weather_csv.read_weather(open_csv(spark, weather_path))
     locations = weather_csv.read_locations(open_csv(spark, location_path))
     weather.write.parquet(table_path(data_dir, "weather_daily"))
     locations.write.parquet(table_path(data_dir, "locations"))
+    summary = summarize_district_months(*weather_and_locations(spark, data_dir))
+    summary.write.parquet(table_path(data_dir, "district_months"))
     return read_table(spark, data_dir, "weather_daily")
 
 

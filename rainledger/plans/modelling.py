@@ -2,6 +2,7 @@
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.models import cases, estimators, evaluation, result_files, validation
@@ -103,6 +104,13 @@ def et_model_comparison(spark: SparkSession, data_dir: str, output: str | None =
     return table
 
 
+def score_readings(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Predict every reading's evapotranspiration with a model that another job has stored."""
+    readings = cases.with_features(read_table(spark, data_dir, "weather_daily"))
+    scored = estimators.predict(PipelineModel.load(model_path), readings)
+    return scored.select("location_id", "date_str", *cases.MEASURES, cases.PREDICTION)
+
+
 def et_errors_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which districts one common linear model fits well or badly."""
     locations = read_table(spark, data_dir, "locations")

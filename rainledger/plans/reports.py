@@ -12,6 +12,7 @@ from rainledger.sinks.files import read_csv, write_csv, write_single_csv
 from rainledger.sources.raw_csv import open_csv
 from rainledger.sources.tables import table_path
 from rainledger.sources.weather_csv import read_location_names, read_measure, read_weather
+from rainledger.thresholds import HIGH_RADIATION_MJ
 from rainledger.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -52,11 +53,13 @@ def export_district_report(spark: SparkSession, report_path: str, output: str) -
     return read_csv(spark, output, table.schema)
 
 
-def write_radiation_share(spark: SparkSession, weather_path: str, output: str) -> DataFrame:
-    """Replace ``output`` with a CSV file of each month's share of readings above 15 MJ/m²."""
+def write_radiation_share(
+    spark: SparkSession, weather_path: str, output: str, threshold: float = HIGH_RADIATION_MJ
+) -> DataFrame:
+    """Replace ``output`` with a CSV file of each month's share of high-radiation readings."""
     require_apart(spark, weather_path, output)
     weather = read_measure(open_csv(spark, weather_path), "shortwave_radiation", RADIATION_HEADER)
-    shares = monthly.high_radiation_share(weather).select("year", "month", "percentage")
+    shares = monthly.high_radiation_share(weather, threshold).select("year", "month", "percentage")
     write_single_csv(shares, output, order=["year", "month"])
     return read_csv(spark, output, shares.schema)
 

@@ -19,16 +19,18 @@ from rainledger.workspace import materialize, new_folder, output_path
 log = logging.getLogger(__name__)
 
 
-def run_study(spark: SparkSession, weather_path: str, output: str) -> DataFrame:
+def run_study(
+    spark: SparkSession, weather_path: str, output: str, month: int = MAY, target: float = LOW_ET_MM
+) -> DataFrame:
     """From CSV files: compare three models, recommend conditions and write ten result files."""
     weather = read_weather_by_header(open_csv(spark, weather_path), cases.INPUT_COLUMNS)
-    may = materialize(in_month(weather, MAY))
-    rows_by_year = dict(may.groupBy("year").count().collect())
-    log.info("%d May readings from %s", sum(rows_by_year.values()), sorted(rows_by_year))
-    for measure in cases.month_profile(may).collect():
+    readings = materialize(in_month(weather, month))
+    by_year = dict(readings.groupBy("year").count().collect())
+    log.info("%d readings of month %d, from %s", sum(by_year.values()), month, sorted(by_year))
+    for measure in cases.month_profile(readings, month).collect():
         log.info("before cleaning: %s", measure.asDict())
 
-    study = Study.run(cases.month_cases(may))
+    study = Study.run(cases.month_cases(readings, month), target)
     study.write(output)
     return study.outcome()
 

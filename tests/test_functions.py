@@ -1,4 +1,4 @@
-"""Column expressions, on values worked out by hand."""
+"""Column expressions, on values worked out by hand. The bad ones are made up for the tests."""
 
 import math
 import random

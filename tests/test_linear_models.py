@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
+from rainledger.functions.numbers import finite
 from rainledger.models import cases, estimators, evaluation
 from rainledger.models.cases import FEATURES, FREE_FEATURES, LABEL, MEASURES, PINNED_FEATURES
 from rainledger.plans import modelling, scenarios, streams
@@ -77,7 +78,7 @@ def test_coefficients_minimise_the_elastic_net_objective(spark, filled_dir, tmp_
     assert [row["feature"] for row in written] == [*FEATURES, "Intercept"]
 
 
-def test_metrics_equal_mllib_s_evaluator(spark, sample_dir):
+def test_metrics_equal_those_of_the_regression_evaluator(spark, sample_dir):
     may = cases.month_cases(read_table(spark, sample_dir, "weather_daily"))
     model = estimators.fit_linear(may)
     score = evaluation.evaluate(model, may)
@@ -210,6 +211,15 @@ def test_gaps_are_filled_where_all_features_are_known(spark, filled_dir):
     assert_same_rows(modelling.et_gap_filling(spark, filled_dir).collect(), expected)
 
 
+def test_a_stored_model_scores_later_readings(spark, odd_dir, tmp_path):
+    filled = modelling.et_gap_filling(spark, odd_dir, str(tmp_path))
+    scored = modelling.score_readings(spark, odd_dir, str(tmp_path / "model"))
+    unobserved = scored.where(finite(LABEL).isNull()).select(cases.PREDICTION)
+    assert_same_rows(
+        unobserved.collect(), filled.where("origin <> 'observed'").select("et_value").collect()
+    )
+
+
 def test_baseline_scenario(spark, filled_dir):
     may = fitting.may_cases(filled_dir)
     typical, low = may[list(MEASURES)].mean(), may[may[LABEL] < 1.5][list(FREE_FEATURES)].mean()

@@ -230,10 +230,13 @@ def test_inferred_types_are_offered_as_a_view(spark, tmp_path):
 
 def test_imported_files_form_a_data_folder(spark, inputs, tmp_path):
     folders = (str(inputs / name) for name in ("weather_lines", "location_lines"))
-    weather = loading.import_csv_files(spark, *folders, str(tmp_path))
-    names = read_table(spark, str(tmp_path), "locations").select("location_id", "city_name")
+    data_dir = str(tmp_path / "data")
+    weather = loading.import_csv_files(spark, *folders, data_dir)
+    names = read_table(spark, data_dir, "locations").select("location_id", "city_name")
+    summary = read_table(spark, data_dir, "district_months")
     assert_matches_sql(weather, loading_sql.WEATHER_CSV_TYPED_LOAD, str(inputs / "tables"))
     assert_matches_sql(names, loading_sql.LOCATION_LOOKUP_LOAD, str(inputs / "tables"))
+    assert_matches_sql(summary, dashboard_sql.DISTRICT_MONTH_SUMMARY, data_dir)
 
 
 def test_declared_tables_type_cells_as_the_jobs_do_and_change_no_file(spark, inputs, tmp_path):

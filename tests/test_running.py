@@ -26,6 +26,11 @@ def test_help_lists_every_command():
     assert all(name in listing for name in cli.commands())
 
 
+def test_options_are_typed_and_keep_their_defaults():
+    arguments = cli.build_parser().parse_args(["hot-spells", "data", "--threshold", "32.5"])
+    assert (arguments.threshold, arguments.min_days) == (32.5, 3)
+
+
 def test_a_report_is_written_once_and_then_refused(spark, tmp_path, capsys):
     line = weather_line(1, "1/2/2020", precipitation_hours=3)
     weather = write_files(tmp_path / "in", {"a.csv": [WEATHER_HEADER, line]})
@@ -45,7 +50,7 @@ def stand_in_session(master: str, **settings: str) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_the_cluster_s_folder_is_used_where_it_names_one():
+def test_the_folder_that_the_cluster_names_is_used():
     session = stand_in_session("yarn", **{CHECKPOINT_SETTING: "hdfs:///shared/"})
     assert shared_folder(session) == "hdfs:///shared"
 

@@ -41,7 +41,7 @@ def linear_r2(training, validation):
 @pytest.mark.parametrize(
     "plan", [modelling.forest_et_predictions, modelling.boosted_et_predictions]
 )
-def test_held_out_accuracy_is_close_to_a_linear_fit_s(spark, sample_dir, tmp_path, plan):
+def test_held_out_accuracy_is_close_to_that_of_a_linear_fit(spark, sample_dir, tmp_path, plan):
     rows = plan(spark, sample_dir, str(tmp_path)).toPandas()
     training, validation = rows[rows.dataset == "training"], rows[rows.dataset == "validation"]
     assert len(rows) == len(fitting.may_cases(sample_dir))
@@ -158,7 +158,7 @@ def test_the_earliest_model_wins_ties(r2, best):
     ) == best
 
 
-def test_the_steps_tell_this_run_s_results(may):
+def test_the_steps_tell_the_results_of_this_run(may):
     study = Study.run(may, candidates={FOREST: partial(estimators.fit_forest, trees=5)})
     outcome, steps = study.outcome().first(), study.steps().collect()
     assert [step.step for step in steps] == list(range(1, 8))

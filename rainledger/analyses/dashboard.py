@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rainledger.errors import UsageError
 from rainledger.functions.dates import month_name
 from rainledger.functions.numbers import exact_sum, percentage
-from rainledger.operators.columns import fill_zero, without_nan
+from rainledger.operators.columns import without_nan
 from rainledger.operators.joins import fill_grid
 from rainledger.operators.profiling import distinct_count, distinct_values
 from rainledger.operators.ranking import arg_max, arg_min, top_k, top_per_group, with_position
@@ -216,7 +216,7 @@ def _yearly(months: DataFrame, *filters: str) -> GroupedData:
 
 
 def _yearly_precipitation(months: DataFrame) -> DataFrame:
-    filled = fill_zero(months, ["precipitation_hours_h", "precipitation_sum_mm"])
+    filled = months.fillna(0, ["precipitation_hours_h", "precipitation_sum_mm"])
     return _yearly(filled, "district", "month").agg(
         F.avg("precipitation_hours_h").alias("precipitation_hours"),
         F.avg("precipitation_sum_mm").alias("precipitation_sum_mm"),

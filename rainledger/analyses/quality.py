@@ -95,7 +95,7 @@ def find_gaps(weather: DataFrame) -> DataFrame:
         .agg(_reported_days().alias("reported"))
         .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
         .where((F.getbit(reported, day) == 1) & ~(after_a_report & before_a_report))
-        .withColumn("obs_date", F.make_date("year", "month", "day"))
+        .withColumn("obs_date", F.date_add(F.make_date("year", "month", F.lit(1)), day - 1))
     )
     return (
         run_ends.withColumn("previous", previous)

@@ -19,7 +19,7 @@ from rainledger.functions.numbers import (
     exact_ratio,
     exact_sum,
     finite,
-    is_finite,
+    is_summable,
     rounded,
     value_count,
 )
@@ -46,7 +46,7 @@ def coolest_first() -> list[Column]:
 
 def _city_means(weather: DataFrame, locations: DataFrame) -> DataFrame:
     return (
-        weather.where(is_finite("temp_max"))
+        weather.where(is_summable("temp_max"))
         .groupBy("location_id")
         .agg(F.count("*").alias("readings"), exact_sum("temp_max").alias("total"))
         .join(city_names(locations), "location_id")

@@ -15,6 +15,8 @@ from rainledger.functions import ColumnOrName, as_column
 
 # Divided by a count, this type leaves the quotient 16 decimal places.
 EXACT_TYPE = "decimal(28,6)"
+# Larger values are fill values, such as 9.97e36. One of them would overflow its group's total.
+LARGEST_SUMMAND = 1e18
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -33,13 +35,18 @@ def above(value: ColumnOrName, limit: Column | float) -> Column:
     return (value > limit) & (value < math.inf)
 
 
+def is_summable(value: ColumnOrName) -> Column:
+    """Whether a value takes part in exact sums and means."""
+    return F.abs(value) < LARGEST_SUMMAND
+
+
 def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of the finite values, null without any.
+    """Aggregate: the decimal sum of the summable values, null without any.
 
     Whole units and millionths are added up apart. Both are integers, so their order does not
     matter, and both stay in primitive buffers, which is several times faster than adding decimals.
     """
-    value = finite(value)
+    value = F.when(is_summable(value), as_column(value))
     units = F.rint(value)
     millionths = F.rint((value - units) * 1e6).cast("long")
     fraction = F.sum(millionths).cast("decimal(19,0)") * F.lit(Decimal("0.000001"))
@@ -47,8 +54,8 @@ def exact_sum(value: ColumnOrName) -> Column:
 
 
 def value_count(value: ColumnOrName) -> Column:
-    """Aggregate: the number of finite values."""
-    return F.count_if(is_finite(value))
+    """Aggregate: the number of summable values."""
+    return F.count_if(is_summable(value))
 
 
 def exact_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
@@ -57,7 +64,7 @@ def exact_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
 
 
 def exact_mean(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal mean of the finite values, null without any."""
+    """Aggregate: the decimal mean of the summable values, null without any."""
     return exact_ratio(exact_sum(value), value_count(value))
 
 

@@ -28,7 +28,7 @@ BOOSTED = "Gradient Boosted Trees"
 
 PENALTY = 0.01
 MIX = 0.5
-# Trees split a feature only between this many quantile bins, which is also MLlib's default.
+# Trees split a feature only between this many bins, which is also MLlib's default.
 TREE_BINS = 32
 
 _RAW_VECTOR = "_raw_features"
@@ -166,10 +166,8 @@ def _fit_trees(
     as one row with the cases' count and mean label. There are at most 32^5 cells, so the cases are
     read twice and the hundreds of passes that follow cost the same for any size of table.
     """
-    shares = [i / TREE_BINS for i in range(1, TREE_BINS)]
-    edges = training.agg(*(F.percentile_approx(name, shares).alias(name) for name in FEATURES))
-    edges = edges.first().asDict()
-    if None in edges.values():
+    edges = _bin_edges(training)
+    if not edges:
         return None
 
     bins = {f"_{name}_bin": _bin_number(name, edges[name]) for name in FEATURES}
@@ -178,6 +176,7 @@ def _fit_trees(
         binner.transform(training)
         .groupBy(*bins)
         .agg(F.count("*").alias("_weight"), exact_mean(LABEL).cast("double").alias(LABEL))
+        .dropna()
     )
     # Every task sends a full set of histograms, so tasks should grow slower than the cells.
     tasks = math.ceil(math.sqrt(cells.count()) / 16)
@@ -190,6 +189,13 @@ def _fit_trees(
     return PipelineModel([binner, assembler, ensemble])
 
 
+def _bin_edges(training: DataFrame) -> dict[str, list[float]]:
+    """Quantiles of each feature's distinct values, so that a much repeated one uses up no bins."""
+    values = training.unpivot([], list(FEATURES), "feature", "value").distinct()
+    shares = [i / TREE_BINS for i in range(1, TREE_BINS)]
+    return dict(values.groupBy("feature").agg(F.percentile_approx("value", shares)).collect())
+
+
 def _bin_number(feature: str, edges: Sequence[float]) -> str:
     """SQL for the number of distinct edges that lie below the feature's value."""
     distinct = sorted(set(edges))

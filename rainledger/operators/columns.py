@@ -35,11 +35,6 @@ def complete_cases(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.where(all_finite(names))
 
 
-def fill_zero(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count a missing or non-finite value in the named columns as 0."""
-    return df.withColumns({name: F.coalesce(finite(name), F.lit(0)) for name in names})
-
-
 def pin_columns(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     """Hold numeric columns at constant values."""
     return df.withColumns({name: F.lit(value).cast("double") for name, value in values.items()})

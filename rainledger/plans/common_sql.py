@@ -3,6 +3,8 @@
 The definitions favour plainness over speed and expect every table as a view under its own name.
 """
 
+from pyspark.sql.types import StructType
+
 from rainledger.schemas import DISTRICT_MONTHS, WEATHER
 
 WEATHER_COLUMNS = ", ".join(WEATHER.names)
@@ -74,7 +76,7 @@ def with_date(table: str) -> str:
     return f"(SELECT *, {real_date('date_str')} AS obs_date FROM {table})"
 
 
-def _nan_as_null(schema) -> str:
+def _nan_as_null(schema: StructType) -> str:
     doubles = (field.name for field in schema if field.dataType.simpleString() == "double")
     return ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in doubles)
 

@@ -22,6 +22,11 @@ def weather_csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_csv.read_weather(open_csv(spark, table_path(data_dir, "weather_lines")))
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read any unquoted CSV files under plain column names, with types inferred from all cells."""
+    return infer_table(open_csv(spark, path)).rows
+
+
 def weather_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the weather files' column types and show what keeps a column from being numeric.
 

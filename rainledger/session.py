@@ -12,12 +12,9 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Settings that hold at any size. Memory, partition counts and the broadcast limit are the
-# cluster's to choose.
+# No result depends on these. Memory, partition counts and the broadcast limit are the cluster's
+# to choose.
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketches are kept per month or district; the stock limit of 128 groups would sort every row.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A long-running stream would otherwise keep every batch's checkpoint files.

@@ -1,11 +1,12 @@
 """Column types inferred from every cell of a CSV input, with the evidence for each."""
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from rainledger.functions.cells import (
     is_blank,
@@ -15,6 +16,7 @@ from rainledger.functions.cells import (
     trimmed,
     trimmed_cells,
 )
+from rainledger.schemas import PLAIN_NAMES
 from rainledger.session import small_frame
 from rainledger.sources.binding import positions_in, with_typed_columns
 from rainledger.sources.raw_csv import RawCsv
@@ -35,33 +37,33 @@ class InferredTable:
     evidence: DataFrame
 
 
-def infer_table(source: RawCsv, names: list[str]) -> InferredTable:
-    """Type the columns of the first file's header and call them ``names``, in order.
+def infer_table(source: RawCsv, names: Sequence[str] | None = None) -> InferredTable:
+    """Type the columns of the first file's header. One cell of text makes a column a string.
 
-    One cell of text makes a column a string. Copies of the header in mid-file are left out, and
-    columns beyond ``names`` are called by their position.
+    The columns take ``names`` in order, or else their headers, less an export's units. Copies of
+    the header in mid-file are left out.
     """
     first_header = source.headers().agg(trimmed_cells(F.min_by("line", "file_name")))
     header = first_header.first()[0] or []
     lines = source.data_lines().where(~_repeats(header))
+    named = dict(enumerate(names or (PLAIN_NAMES.get(text, text) for text in header)))
 
     tallies = [Counter() for _ in header]
     for position, kind, count in _count_kinds(lines, len(header)).collect():
         tallies[position][kind] = count
 
-    fields, evidence = [], []
-    for position, (header_name, tally) in enumerate(zip(header, tallies)):
+    schema, evidence = StructType(), []
+    for position, (text, tally) in enumerate(zip(header, tallies)):
         inferred = next((kind for kind in SPARK_TYPES if tally[kind]), "string")
         # Every line has a first cell, so its tally also counts the lines.
-        empty_cells = tallies[0].total() - tally.total() + tally["empty"]
-        name = names[position] if position < len(names) else None
-        fields.append(StructField(name or f"column_{position}", SPARK_TYPES[inferred]))
-        evidence.append((position, header_name, name, inferred, empty_cells, tally["string"]))
+        empty = tallies[0].total() - tally.total() + tally["empty"]
+        schema.add(f"column_{position}", SPARK_TYPES[inferred])
+        evidence.append((position, text, named.get(position), inferred, empty, tally["string"]))
 
-    schema = StructType(fields)
     typed = with_typed_columns(lines, schema, positions_in(schema, schema.names))
+    columns = (F.col(name).alias(named.get(i, name)) for i, name in enumerate(schema.names))
     return InferredTable(
-        rows=typed.select(*schema.names),
+        rows=typed.select(*columns),
         evidence=small_frame(lines.sparkSession, evidence, EVIDENCE_SCHEMA),
     )
 

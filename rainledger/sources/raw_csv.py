@@ -7,8 +7,9 @@ lines from here and type the cells themselves.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rainledger import schemas
 from rainledger.filesystem import Folder
@@ -18,6 +19,7 @@ from rainledger.sources.tables import FILES_PER_BATCH
 from rainledger.workspace import materialize
 
 # With a separator that no export holds, the CSV reader returns whole lines, less each header.
+# It logs that the header is not called 'line', which is harmless.
 _WHOLE_LINES = {"header": True, "sep": "\x1f\x1e\x1d", "quote": "", "lineSep": "\n"}
 
 
@@ -89,7 +91,7 @@ class TextFiles(RawCsv):
             "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
         )
 
-    def _whole_lines(self, reader) -> DataFrame:
+    def _whole_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         lines = reader.schema("line string").options(**_WHOLE_LINES).csv(self._path)
         return lines.select(self._file_name(), "line")
 

@@ -29,9 +29,9 @@ def elastic_net(cases: pd.DataFrame, penalty=0.01, mix=0.5) -> tuple[np.ndarray,
     x, y = design(cases)[:, 1:], cases[LABEL].to_numpy()
     mean, deviation = x.mean(axis=0), x.std(axis=0, ddof=1)
     z, b, step = (x - mean) / deviation, np.zeros(len(FEATURES)), 0.15
+    gram, target, ridge = z.T @ z / len(y), z.T @ y / len(y), penalty * (1 - mix) / y.std()
     for _ in range(3000):
-        gradient = z.T @ (z @ b - y + y.mean()) / len(y) + penalty * (1 - mix) * b / y.std()
-        b -= step * gradient
+        b -= step * (gram @ b - target + ridge * b)
         b = np.sign(b) * np.maximum(np.abs(b) - step * penalty * mix, 0)
     return b, lambda rows: y.mean() + (design(rows)[:, 1:] - mean) / deviation @ b
 

@@ -76,6 +76,11 @@ def test_exact_means_round_halves_away_from_zero(spark, values, mean):
     assert column(spark, values, "double").agg(rounded).first()[0] == mean
 
 
+def test_a_fill_value_does_not_take_its_group_with_it(spark):
+    values = column(spark, [1.0, 2.0, 9.96921e36], "double")
+    assert values.agg(numbers.exact_sum("v"), numbers.exact_mean("v")).first() == (3, 1.5)
+
+
 def test_a_mean_just_below_a_half_is_not_rounded_twice(spark):
     total, count = F.lit(Decimal("27004999999.9")), F.lit(10**9).cast("long")
     assert spark.range(1).select(

@@ -228,6 +228,13 @@ def test_inferred_types_are_offered_as_a_view(spark, tmp_path):
     assert_same_rows(view.collect(), [(1, "1/1/2020", None, 3.0, None), (2, "x", None, 3.5, None)])
 
 
+def test_any_file_can_be_read_with_inferred_types(spark, tmp_path):
+    content = ["date,temperature_2m_max (°C),gauge no.", "1/1/2020,31,7", "1/2/2020,31.5,"]
+    table = loading.read_csv_inferred(spark, write_files(tmp_path, {"a.csv": content}))
+    assert table.dtypes == [("date_str", "string"), ("temp_max", "double"), ("gauge no.", "bigint")]
+    assert table.collect() == [("1/1/2020", 31.0, 7), ("1/2/2020", 31.5, None)]
+
+
 def test_imported_files_form_a_data_folder(spark, inputs, tmp_path):
     folders = (str(inputs / name) for name in ("weather_lines", "location_lines"))
     data_dir = str(tmp_path / "data")

@@ -85,6 +85,15 @@ def test_every_extreme_day_is_alerted_once(run_with_a_crash, odd_dir):
     assert set(map(tuple, alerts)) < extreme
 
 
+def test_a_calm_correction_withdraws_no_alert(spark, tmp_path):
+    arrive(tmp_path, "locations", [])
+    for delivery_id, level in enumerate([60.0, 0.0]):
+        measures = {"precipitation_sum": level, "wind_gusts": level}
+        arrive(tmp_path, "weather_feed", [delivery(delivery_id, 0, 7, "1/1/2020", **measures)])
+        alerts = streams.stream_extreme_day_alerts(spark, str(tmp_path), str(tmp_path / "out"))
+        assert [alert[2:] for alert in alerts.collect()] == [("Location_7", 0, 60.0, 60.0)]
+
+
 def test_every_may_delivery_is_scored_once(run_with_a_crash, odd_dir):
     scored = run_with_a_crash(streams.stream_et_scoring, DeliveryScoring, "weather_feed")
     scored = scored.orderBy("delivery_id").toPandas()

@@ -15,6 +15,7 @@ from rainledger.models.study import Study
 from rainledger.plans import modelling, scenarios
 from rainledger.plans.common_sql import IS_COMPLETE
 from rainledger.plans.reports_sql import DATED_LINES
+from rainledger.session import run_together
 from rainledger.sources.tables import read_table
 from tests import fitting
 from tests.building import frame, reading, written_rows
@@ -32,6 +33,22 @@ def may(spark, sample_dir):
     return cases.month_cases(read_table(spark, sample_dir, "weather_daily"))
 
 
+@pytest.fixture(scope="module")
+def full_runs(spark, sample_dir, tmp_path_factory):
+    """Each full-size job's result and output folder. They run side by side to save time."""
+    plans = [
+        modelling.forest_et_predictions,
+        modelling.boosted_et_predictions,
+        modelling.et_model_comparison,
+        modelling.tree_feature_importances,
+        scenarios.what_if_predictions,
+        scenarios.evapotranspiration_study,
+    ]
+    folders = [tmp_path_factory.mktemp(plan.__name__) for plan in plans]
+    runs = [partial(plan, spark, sample_dir, str(folder)) for plan, folder in zip(plans, folders)]
+    return dict(zip(plans, zip(run_together(spark, runs), folders)))
+
+
 def linear_r2(training, validation):
     predicted = fitting.design(validation) @ fitting.least_squares(training)
     return fitting.metrics(validation[LABEL], predicted)[2]
@@ -41,36 +58,39 @@ def linear_r2(training, validation):
 @pytest.mark.parametrize(
     "plan", [modelling.forest_et_predictions, modelling.boosted_et_predictions]
 )
-def test_held_out_accuracy_is_close_to_that_of_a_linear_fit(spark, sample_dir, tmp_path, plan):
-    rows = plan(spark, sample_dir, str(tmp_path)).toPandas()
+def test_held_out_accuracy_is_close_to_that_of_a_linear_fit(sample_dir, full_runs, plan):
+    result, output = full_runs[plan]
+    rows = result.toPandas()
     training, validation = rows[rows.dataset == "training"], rows[rows.dataset == "validation"]
     assert len(rows) == len(fitting.may_cases(sample_dir))
     rmse, mae, r2 = fitting.metrics(validation[LABEL], validation.predicted_et)
     assert r2 >= linear_r2(training, validation) - 0.05
     assert rows.groupby(list(FEATURES)).predicted_et.nunique().max() == 1
-    (reported,) = written_rows(tmp_path / "validation_errors")
+    (reported,) = written_rows(output / "validation_errors")
     assert [float(reported[name]) for name in ("rmse", "mae", "r2")] == pytest.approx(
         [rmse, mae, r2]
     )
 
 
 @pytest.mark.slow
-def test_the_best_of_three_models_is_marked_and_stored(spark, sample_dir, may, tmp_path):
-    rows = modelling.et_model_comparison(spark, sample_dir, str(tmp_path)).collect()
+def test_the_best_of_three_models_is_marked_and_stored(may, full_runs):
+    result, output = full_runs[modelling.et_model_comparison]
+    rows = result.collect()
     assert [row.model for row in rows] == [LINEAR, FOREST, BOOSTED]
     assert all(
         row.mae <= row.rmse and 0.15 < row.validation_cases / row.cases < 0.25 for row in rows
     )
     (best,) = (row for row in rows if row.is_best)
     assert best.r2 == max(row.r2 for row in rows)
-    stored = PipelineModel.load(str(tmp_path / "best_model"))
+    stored = PipelineModel.load(str(output / "best_model"))
     held_out = cases.split_cases(may).where(~cases.is_training())
     assert evaluation.evaluate(stored, held_out).r2 == pytest.approx(best.r2, abs=1e-4)
 
 
 @pytest.mark.slow
-def test_importances_add_up_and_favour_the_related_feature(spark, sample_dir, tmp_path):
-    table = modelling.tree_feature_importances(spark, sample_dir, str(tmp_path)).toPandas()
+def test_importances_add_up_and_favour_the_related_feature(sample_dir, full_runs):
+    result, output = full_runs[modelling.tree_feature_importances]
+    table = result.toPandas()
     observed = fitting.may_cases(sample_dir)
     related = observed[list(FEATURES)].corrwith(observed[LABEL]).abs()
     assert set(table.model) == {FOREST, BOOSTED}
@@ -78,13 +98,14 @@ def test_importances_add_up_and_favour_the_related_feature(spark, sample_dir, tm
         assert ranking.importance.sum() == pytest.approx(1, abs=1e-3)
         assert ranking.sort_values("position").importance.is_monotonic_decreasing
         assert ranking.position[related.idxmax()] < ranking.position[related.idxmin()]
-    written = [row["Feature"] for row in written_rows(tmp_path / "forest_importances")]
+    written = [row["Feature"] for row in written_rows(output / "forest_importances")]
     assert written == list(table[table.model == FOREST].sort_values("position").feature)
 
 
 @pytest.mark.slow
-def test_what_if_predictions_depend_on_the_free_features_alone(spark, sample_dir, tmp_path):
-    rows = scenarios.what_if_predictions(spark, sample_dir, str(tmp_path)).toPandas()
+def test_what_if_predictions_depend_on_the_free_features_alone(spark, sample_dir, full_runs):
+    result, output = full_runs[scenarios.what_if_predictions]
+    rows = result.toPandas()
     observed = fitting.may_cases(sample_dir)
     assert len(rows) == len(observed)
     assert list(rows.fixed_temp.unique()) == pytest.approx(
@@ -93,13 +114,14 @@ def test_what_if_predictions_depend_on_the_free_features_alone(spark, sample_dir
     assert fitting.metrics(rows[LABEL], rows.fitted_et)[2] >= linear_r2(observed, observed) - 0.05
     assert rows.predicted_et.between(rows[LABEL].min(), rows[LABEL].max()).all()
     assert rows.groupby(list(FREE_FEATURES)).predicted_et.nunique().max() == 1
-    written = spark.read.csv(str(tmp_path / "valid_combinations"), header=True)
+    written = spark.read.csv(str(output / "valid_combinations"), header=True)
     assert written.count() == rows.below_target.sum() == (rows.predicted_et < 1.5).sum() > 0
 
 
 @pytest.mark.slow
-def test_the_study_from_lines_to_ten_files(spark, sample_dir, tmp_path):
-    (outcome,) = scenarios.evapotranspiration_study(spark, sample_dir, str(tmp_path)).collect()
+def test_the_study_from_lines_to_ten_files(spark, sample_dir, full_runs):
+    result, output = full_runs[scenarios.evapotranspiration_study]
+    (outcome,) = result.collect()
     sql = f"""
     SELECT *, sunshine_duration / 3600 AS sunshine_hours
     FROM {DATED_LINES} WHERE month = 5 AND {IS_COMPLETE}"""
@@ -109,7 +131,7 @@ def test_the_study_from_lines_to_ten_files(spark, sample_dir, tmp_path):
         (len(observed), len(low), low.temp_mean.mean(), low.shortwave_radiation.mean())
     )
     assert outcome.r2 >= linear_r2(observed, observed) - 0.05
-    tables = {path.name: spark.read.csv(str(path), header=True) for path in tmp_path.iterdir()}
+    tables = {path.name: spark.read.csv(str(path), header=True) for path in output.iterdir()}
     assert {name: table.count() for name, table in tables.items()} == {
         "feature_correlations": 5,
         "split_sizes": 3,

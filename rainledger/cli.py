@@ -61,11 +61,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(plan=plan)
         _, *parameters = inspect.signature(plan).parameters.values()
         for parameter in parameters:
+            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
             if parameter.default is inspect.Parameter.empty:
-                command.add_argument(parameter.name)
+                command.add_argument(parameter.name, type=kind)
             else:
                 option = f"--{parameter.name.replace('_', '-')}"
-                kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
                 note = None if parameter.default is None else "default: %(default)s"
                 command.add_argument(option, type=kind, default=parameter.default, help=note)
         command.add_argument("--save", metavar="FOLDER", help="also write the result as Parquet")

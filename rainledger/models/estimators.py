@@ -11,7 +11,13 @@ from functools import partial
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +25,7 @@ from rainledger.functions.numbers import exact_mean, finite
 from rainledger.models.cases import FEATURES, LABEL, PREDICTION, SEED
 from rainledger.models.moments import Moments
 from rainledger.operators.columns import all_finite
+from rainledger.operators.joins import lookup_join
 from rainledger.session import run_together
 from rainledger.workspace import materialize
 
@@ -31,6 +38,7 @@ MIX = 0.5
 # Trees split a feature only between this many bins, which is also MLlib's default.
 TREE_BINS = 32
 
+_BINS = [f"_{name}_bin" for name in FEATURES]
 _RAW_VECTOR = "_raw_features"
 _VECTOR = "_features"
 _COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION}
@@ -118,6 +126,21 @@ def predict(model: Transformer | None, df: DataFrame, name: str = PREDICTION) ->
     return model.transform(df).select(*df.columns, prediction.alias(name))
 
 
+def predict_by_cell(model: Transformer | None, cases: DataFrame) -> DataFrame:
+    """:func:`predict` for many complete cases that fall into few cells, as with pinned features.
+
+    Walking a hundred trees costs far more than a lookup, so an ensemble scores each cell once.
+    """
+    *preparation, last = getattr(model, "stages", [model])
+    if not isinstance(last, RandomForestRegressionModel | GBTRegressionModel):
+        return predict(model, cases)
+    binner, assembler = preparation
+    binned = binner.transform(cases)
+    cells = last.transform(assembler.transform(binned.select(*_BINS).distinct()))
+    scores = materialize(cells.select(*_BINS, PREDICTION))
+    return lookup_join(binned, scores, _BINS).select(*cases.columns, PREDICTION)
+
+
 def store_model(model: PipelineModel | None, path: str) -> None:
     """Keep a model at ``path`` for ``PipelineModel.load``, in place of an earlier one."""
     if model is not None:
@@ -170,20 +193,19 @@ def _fit_trees(
     if not edges:
         return None
 
-    bins = {f"_{name}_bin": _bin_number(name, edges[name]) for name in FEATURES}
-    binner = _deriving(bins)
+    binner = _deriving({b: _bin_number(name, edges[name]) for b, name in zip(_BINS, FEATURES)})
     cells = materialize(
         binner.transform(training)
-        .groupBy(*bins)
+        .groupBy(*_BINS)
         .agg(F.count("*").alias("_weight"), exact_mean(LABEL).cast("double").alias(LABEL))
         .dropna()
     )
     # Every task sends a full set of histograms, so tasks should grow slower than the cells.
     tasks = math.ceil(math.sqrt(cells.count()) / 16)
     # A fixed layout gives a retried task, and a second run, the same bootstrap samples.
-    laid_out = cells.repartition(tasks, *bins).sortWithinPartitions(*bins)
+    laid_out = cells.repartition(tasks, *_BINS).sortWithinPartitions(*_BINS)
 
-    assembler = _assembler(bins, _VECTOR)
+    assembler = _assembler(_BINS, _VECTOR)
     vectors = materialize(assembler.transform(laid_out))
     ensemble = estimator.setWeightCol("_weight").setMaxBins(TREE_BINS).fit(vectors)
     return PipelineModel([binner, assembler, ensemble])

@@ -20,7 +20,7 @@ from rainledger.models.cases import (
     PREDICTION,
     complete_readings,
 )
-from rainledger.models.estimators import predict
+from rainledger.models.estimators import predict, predict_by_cell
 from rainledger.operators.columns import pin_columns
 from rainledger.operators.profiling import describe_measures
 from rainledger.thresholds import LOW_ET_MM
@@ -93,7 +93,7 @@ def what_if(
 ) -> DataFrame:
     """Every case scored with the ``fixed`` values put in; no rows if one of them is unknown."""
     pinned = pin_columns(cases, fixed).where(F.lit(None not in fixed.values()))
-    return predict(model, pinned).withColumn("below_target", F.col(PREDICTION) < target)
+    return predict_by_cell(model, pinned).withColumn("below_target", F.col(PREDICTION) < target)
 
 
 def what_if_profile(scored: DataFrame) -> DataFrame:

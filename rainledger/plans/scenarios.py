@@ -101,7 +101,10 @@ def what_if_profile(spark: SparkSession, data_dir: str, output: str | None = Non
 def recommended_conditions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Recommend May rain, sunshine and wind by the linear model and write the report as CSV."""
+    """Recommend May rain, sunshine and wind by the linear model and write the report as CSV.
+
+    The model learns from all cases, so the report's R² is not a held-out one as in the study.
+    """
     may, model = _cases_and_linear_model(spark, data_dir)
     scored = scenarios.what_if(may, model, scenarios.fixed_values(may))
     advice = materialize(scenarios.recommend(scored, model))

@@ -20,11 +20,21 @@ def daily_consolidation(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def weather_archive_by_year(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str = "export"
 ) -> DataFrame:
-    """Archive the readings by year and count, per year, what was stored or quarantined."""
+    """Archive the readings by year and count, per year, what was stored or quarantined.
+
+    Archived years that the readings lack stay as they are, as do other sources' quarantined rows.
+    """
     archive = WeatherArchive(spark, output or new_folder(spark, "archive"))
-    archive.load(read_table(spark, data_dir, "weather_daily"))
+    archive.load(read_table(spark, data_dir, "weather_daily"), source)
+    return archive.reconciliation()
+
+
+def reload_archive_year(spark: SparkSession, data_dir: str, output: str, year: int) -> DataFrame:
+    """Replace one year of the archive in ``output`` with the data folder's readings of it."""
+    archive = WeatherArchive(spark, output)
+    archive.reload_years(read_table(spark, data_dir, "weather_daily"), [year])
     return archive.reconciliation()
 
 
@@ -34,7 +44,7 @@ def weather_archive_corrections(
     """Archive the readings, apply the feed in place to the years it touches, and count again."""
     archive = WeatherArchive(spark, output or new_folder(spark, "archive"))
     archive.load(read_table(spark, data_dir, "weather_daily"))
-    archive.apply(read_table(spark, data_dir, "weather_feed"))
+    archive.apply(read_table(spark, data_dir, "weather_feed"), source="feed")
     return archive.reconciliation()
 
 

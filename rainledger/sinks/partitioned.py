@@ -18,7 +18,7 @@ _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, which is empty until something has been written there."""
     if not Folder(spark, path).exists():
         return small_frame(spark, [], schema)

@@ -45,10 +45,11 @@ class WeatherArchive:
         rows = dated(without_nan(weather)).where(F.col("year").isin(list(years)))
         self._table.update({(year,) for year in years}, lambda stored: rows)
 
-    def apply(self, feed: DataFrame, source: str = "feed") -> None:
+    def apply(self, feed: DataFrame, source: str) -> None:
         """Replace or add the days that a feed delivers, rewriting only their years.
 
         The archive keeps no versions, so feeds must be applied in the order of their receipt.
+        ``source`` names the feed in the quarantine, where a repeat replaces its own rows only.
         """
         self._quarantine_from(source, keyless(feed))
         deliveries = materialize(without_nan(current_deliveries(feed)))

@@ -1,12 +1,12 @@
 """Figures per calendar month, all locations pooled, kept current as readings stream in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rainledger.analyses.monthly import high_radiation_share
 from rainledger.analyses.temperature import weekly_temperatures, weeks_of_hottest_months
-from rainledger.sinks.files import write_parquet
-from rainledger.sinks.partitioned import read_stored
+from rainledger.sinks.partitioned import PeriodTable
 from rainledger.streaming.job import StreamJob
 
 STATE_PARTITIONS = 8
@@ -14,11 +14,18 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class _CalendarFigures(StreamJob):
-    """A streaming aggregation whose state the calendar bounds; each batch rewrites the result."""
+    """A streaming aggregation whose state the calendar bounds.
+
+    Each batch writes the whole result anew; the last one stays readable until that is done.
+    """
 
     output_mode = "complete"
     schema: str
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.figures = PeriodTable(spark, f"{folder}/figures", StructType.fromDDL(self.schema))
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start with few partitions, since each has a state store to commit after every batch."""
         settings = stream.sparkSession.conf
@@ -30,10 +37,10 @@ class _CalendarFigures(StreamJob):
             settings.set(_PARTITIONS, usual)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        write_parquet(batch, f"{self.folder}/figures")
+        self.figures.load(batch)
 
     def result(self) -> DataFrame:
-        return read_stored(self.spark, f"{self.folder}/figures", self.schema)
+        return self.figures.read()
 
 
 class RadiationShare(_CalendarFigures):

@@ -112,12 +112,13 @@ def test_a_stop_that_drops_a_partition_loses_no_rows(spark, archive, monkeypatch
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(PeriodTable, "_publish", drop_partition_and_stop)
-        archive.apply(feed)
-    archive.apply(feed)
+        archive.apply(feed, "first")
+    archive.apply(feed, "first")
     assert rainfall(archive) == [(2018, 1, 1.0), (2019, 1, 7.0), (2019, 2, 3.0)]
 
     for location_id in (3, 4):
-        archive.apply(frame(spark, "weather_feed", [delivery(2, 0, location_id, "1/1/2019")]))
+        later = frame(spark, "weather_feed", [delivery(2, 0, location_id, "1/1/2019")])
+        archive.apply(later, f"later_{location_id}")
     assert archive.read([2019]).count() == 4
 
 

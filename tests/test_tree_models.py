@@ -166,6 +166,13 @@ def test_a_second_fit_and_a_stored_copy_predict_alike(may, tmp_path, name):
     )
 
 
+@pytest.mark.parametrize("name", SMALL_MODELS)
+def test_scoring_by_cell_equals_scoring_each_case(may, name):
+    model = SMALL_MODELS[name](may)
+    by_cell = estimators.predict_by_cell(model, may)
+    assert_same_rows(by_cell.collect(), estimators.predict(model, may).collect())
+
+
 def test_labels_have_no_say_in_the_split(may):
     relabelled = may.withColumn(LABEL, -F.col(LABEL))
     assert_same_rows(*(cases.split_cases(df).drop(LABEL).collect() for df in (may, relabelled)))

@@ -69,8 +69,10 @@ def fit_linear(
         **_COLUMNS,
         regParam=penalty,
         elasticNetParam=mix,
-        maxIter=100,
+        # This solver iterates on the cases' sums, so full convergence costs no further pass.
         solver="normal",
+        maxIter=2000,
+        tol=1e-12,
         standardization=False,
     )
     return Pipeline(stages=[*_scaling_stages(), regression]).fit(training)

@@ -16,6 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.errors import UsageError
 from rainledger.operators.components import connected_components
 from rainledger.operators.joins import lookup_join
 from rainledger.workspace import materialize
@@ -40,9 +41,9 @@ def with_cluster(events: DataFrame, day: str, distance_km: float, gap_days: int)
     on the sphere and their dates in the column ``day`` differ by at most ``gap_days``.
     """
     if not MIN_DISTANCE_KM <= distance_km <= math.pi * EARTH_RADIUS_KM:
-        raise ValueError(f"distance_km must lie between {MIN_DISTANCE_KM} and half the equator")
+        raise UsageError(f"distance_km must lie between {MIN_DISTANCE_KM} and half the equator")
     if gap_days < 0:
-        raise ValueError("gap_days must not be negative")
+        raise UsageError("gap_days must not be negative")
     reach = 2 * math.sin(distance_km / (2 * EARTH_RADIUS_KM))
     side = 0.999 * reach / math.sqrt(3)
 
@@ -118,7 +119,7 @@ def _farthest_squared(p: Column, q: Column) -> Column:
     return reduce(add, (span**2 for span in spans))
 
 
-def _judge(pairs: DataFrame, reach: float, as_points: bool) -> DataFrame:
+def _decide(pairs: DataFrame, reach: float, as_points: bool) -> DataFrame:
     """Mark pairs as ``linked``, or list the sub-cubes that leave them ``open``; drop the rest."""
     certain = _nearest_squared if as_points else _farthest_squared
     linked = F.exists("a_boxes", lambda p: F.exists("b_boxes", lambda q: certain(p, q) <= reach**2))
@@ -130,8 +131,8 @@ def _judge(pairs: DataFrame, reach: float, as_points: bool) -> DataFrame:
         )
 
     still_open = F.when(~F.col("linked"), F.flatten(F.transform("a_boxes", in_reach)))
-    judged = pairs.withColumn("linked", linked).select("a", "b", "linked", still_open.alias("open"))
-    return judged.where(F.col("linked") | (F.size("open") > 0))
+    tested = pairs.withColumn("linked", linked).select("a", "b", "linked", still_open.alias("open"))
+    return tested.where(F.col("linked") | (F.size("open") > 0))
 
 
 def _links(points: DataFrame, side: float, reach: float, gap_days: int) -> DataFrame:
@@ -139,9 +140,9 @@ def _links(points: DataFrame, side: float, reach: float, gap_days: int) -> DataF
     pairs = _neighbours(_boxes(points, side, 0), gap_days)
     found = []
     for depth in count(1):
-        judged = materialize(_judge(pairs, reach, as_points=depth > _MAX_DEPTH))
-        found.append(judged.where("linked").select("a", "b"))
-        undecided = judged.select("a", "b", F.inline("open"))
+        tested = materialize(_decide(pairs, reach, as_points=depth > _MAX_DEPTH))
+        found.append(tested.where("linked").select("a", "b"))
+        undecided = tested.select("a", "b", F.inline("open"))
         if undecided.isEmpty():
             return reduce(DataFrame.union, found)
         finer = _boxes(points, side, depth).drop("_day")

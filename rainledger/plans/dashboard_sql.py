@@ -1,6 +1,12 @@
 """SQL definitions of the results of :mod:`rainledger.plans.dashboard`."""
 
-from rainledger.plans.common_sql import COUNTED_MONTHS, IN_DISTRICTS, exact_total, rows_where
+from rainledger.plans.common_sql import (
+    COUNTED_MONTHS,
+    IN_DISTRICTS,
+    exact_mean,
+    exact_total,
+    rows_where,
+)
 from rainledger.plans.loading_sql import OVERVIEW_CSV_LOAD
 
 _RAIN = exact_total("coalesce(precipitation_sum_mm, 0)")
@@ -18,7 +24,7 @@ _SAME_CHOICE = f"{_SAME_DISTRICT} AND g.month IS NOT DISTINCT FROM r.month"
 
 DISTRICT_MONTH_SUMMARY = f"""
 SELECT district, year, month, min(temp_min) AS min_temperature_c,
-       max(temp_max) AS max_temperature_c, avg(temp_mean) AS mean_temperature_c,
+       max(temp_max) AS max_temperature_c, {exact_mean("temp_mean")} AS mean_temperature_c,
        avg(wind_speed) AS avg_wind_speed_kmh,
        {exact_total("precipitation_sum")} AS precipitation_sum_mm,
        {exact_total("precipitation_hours")} AS precipitation_hours_h,

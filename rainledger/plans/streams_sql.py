@@ -14,14 +14,14 @@ from rainledger.plans.common_sql import (
 )
 
 STREAM_WEATHER_FILE_INGEST = f"""
-WITH judged AS (
+WITH parsed AS (
     SELECT file_name, CASE WHEN len(f) >= 14 AND {integer("f[1]")} IS NOT NULL
                            THEN {real_date("f[2]")} END AS accepted_day
     FROM {data_cells("weather_lines")})
 SELECT file_name, count(accepted_day) AS accepted_lines,
        count(*) - count(accepted_day) AS rejected_lines,
        min(accepted_day) AS first_date, max(accepted_day) AS last_date
-FROM judged GROUP BY file_name"""
+FROM parsed GROUP BY file_name"""
 
 STREAM_LATEST_READINGS = (
     f"SELECT {WEATHER_COLUMNS}, obs_date, delivery_id FROM {CURRENT_DELIVERIES}"

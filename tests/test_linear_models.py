@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.numbers import finite
 from rainledger.models import cases, estimators, evaluation
 from rainledger.models.cases import FEATURES, FREE_FEATURES, LABEL, MEASURES, PINNED_FEATURES
+from rainledger.models.moments import Moments
 from rainledger.plans import modelling, scenarios, streams
 from rainledger.plans.common_sql import IN_DISTRICTS, IS_COMPLETE, READINGS, SEASON
 from rainledger.sources.tables import read_table
@@ -78,6 +79,15 @@ def test_coefficients_minimise_the_elastic_net_objective(spark, filled_dir, tmp_
     assert [row["feature"] for row in written] == [*FEATURES, "Intercept"]
 
 
+def test_both_elastic_net_solvers_agree_on_nearly_collinear_features(spark, sample_dir):
+    may = cases.month_cases(read_table(spark, sample_dir, "weather_daily"))
+    outlier = spark.range(12_000).select(*(F.lit(1.0).alias(name) for name in MEASURES))
+    skewed = may.select(*MEASURES).union(outlier)
+    *_, scaler, regression = estimators.fit_linear(skewed).stages
+    slopes = regression.coefficients.toArray() / scaler.std.toArray()
+    assert list(slopes) == pytest.approx(Moments.of(skewed).elastic_net(0.01, 0.5).slopes, abs=1e-5)
+
+
 def test_metrics_equal_those_of_the_regression_evaluator(spark, sample_dir):
     may = cases.month_cases(read_table(spark, sample_dir, "weather_daily"))
     model = estimators.fit_linear(may)

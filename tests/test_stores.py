@@ -95,9 +95,9 @@ def test_the_season_view_holds_the_dated_readings_of_listed_places(spark, tmp_pa
 
 def test_reloading_a_year_leaves_the_other_years_files_alone(spark, archive, tmp_path):
     files = set(tmp_path.glob("readings/year=2018/*"))
-    archive.reload_years(
-        frame(spark, "weather_daily", [rain(5, "2/2/2019", 9.0), rain(5, "2/2/2018", 9.0)]), [2019]
-    )
+    rows = [rain(5, "2/2/2019", 9.0), rain(5, "2/2/2018", 9.0)]
+    data_dir = write_tables(tmp_path / "data", weather_daily=rows)
+    upkeep.reload_archive_year(spark, data_dir, str(tmp_path), 2019)
     assert rainfall(archive) == [(2018, 1, 1.0), (2019, 5, 9.0)]
     assert files and files == set(tmp_path.glob("readings/year=2018/*"))
     assert archive.read([2019]).count() == archive.quarantined().count() == 1

@@ -25,7 +25,7 @@ from rainledger.llm.batches import Columns, gathered, map_groups
 from rainledger.llm.bisection import least_where
 from rainledger.llm.corpus import group_key, quality_labels
 from rainledger.llm.grouping import stored
-from rainledger.llm.text_statistics import quality_measures, text_counts
+from rainledger.llm.text_statistics import MEASURES, text_counts
 from rainledger.operators.joins import lookup_join
 from rainledger.operators.ranking import top_per_group
 from rainledger.workspace import materialize
@@ -49,8 +49,7 @@ class QualityRule:
 
     def reach(self) -> Column:
         """Where the measure of the column ``counts`` lies: 0 at strictest, 1 at loosest."""
-        measure = quality_measures(F.col("counts"))[self.measure]
-        return (measure - self.strictest) / (self.loosest - self.strictest)
+        return (F.expr(MEASURES[self.measure]) - self.strictest) / (self.loosest - self.strictest)
 
     def cutoff(self, reach: Column) -> Column:
         return self.strictest + reach * (self.loosest - self.strictest)

@@ -6,40 +6,39 @@ regression keeps the few rules that matter, and these are compiled into one colu
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm.corpus import bounded_sample, quality_labels
-from rainledger.llm.text_statistics import quality_measures, text_counts
-from rainledger.llm.trees import Condition, Leaf, leaves_of
+from rainledger.llm.lasso import fit_lasso
+from rainledger.llm.text_statistics import MEASURES, text_counts
+from rainledger.llm.trees import Leaf, leaves_of
 from rainledger.operators.columns import with_computed
 from rainledger.workspace import materialize
 
-Rule = tuple[Condition, ...]
-
 GOOD_SCORE = 0.7
 
 
 @dataclass(frozen=True)
 class RuleEnsemble:
-    """A text's log-odds of being good are the intercept plus the weights of the rules it meets."""
+    """A text's log-odds of being good are the intercept plus the weights of the rules it meets.
+
+    A rule is an SQL condition on the ``MEASURES``, so a model can be read, and stored as JSON.
+    """
 
     intercept: float
-    weights: Mapping[Rule, float]
+    weights: Mapping[str, float]
 
-    def probability(self, measures: Mapping[str, Column]) -> Column:
-        terms = (
-            F.when(_holds(rule, measures), weight).otherwise(0.0)
-            for rule, weight in self.weights.items()
-        )
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+    def probability(self) -> Column:
+        terms = (f"if({rule}, {weight!r}D, 0D)" for rule, weight in self.weights.items())
+        log_odds = " + ".join([f"{self.intercept!r}D", *terms])
+        return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and its ``score`` from 0 to 1, which depends on the text alone.
@@ -53,16 +52,8 @@ class RuleEnsemble:
         scored = self._scored(docs, F.struct("*"))
         return scored.where(F.col("score") >= min_score).select("carried.*")
 
-    def __str__(self) -> str:
-        strongest = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
-        rules = (f"{weight:+.3f} if {' and '.join(map(str, rule))}" for rule, weight in strongest)
-        return "\n".join([f"{self.intercept:+.3f}", *rules])
-
     def _scored(self, docs: DataFrame, carried: Column) -> DataFrame:
-        counted = docs.select(carried.alias("carried"), text_counts().alias("counts"))
-        measures = quality_measures(F.col("counts"))
-        score = self.probability({name: F.col(name) for name in measures})
-        return with_computed(counted, measures).select("carried", score.alias("score"))
+        return _measured(docs, carried).select("carried", self.probability().alias("score"))
 
 
 def fit_rule_ensemble(
@@ -85,7 +76,6 @@ def fit_rule_ensemble(
     if good in (0, total):
         return without_rules
 
-    measures = {name: F.col(name) for name in examples.columns if name != "label"}
     forest = RandomForestClassifier(
         numTrees=trees,
         maxDepth=depth,
@@ -93,45 +83,46 @@ def fit_rule_ensemble(
         minInstancesPerNode=2,
         featureSubsetStrategy="0.5",
         seed=0,
-    ).fit(_vectors(examples, measures.values()))
-    rules = rules_of(leaves_of(forest, list(measures)))
-    if not rules:
-        return without_rules
-
-    # Unstandardised, the penalty weighs more on rules that few examples meet, as the paper advises.
-    lasso = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, standardization=False, tol=1e-5
-    ).fit(_vectors(examples, (_holds(rule, measures) for rule in rules)))
-    weights = zip(rules, lasso.coefficients.toArray().tolist())
-    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
+    ).fit(examples.withColumn("features", array_to_vector(F.array(*MEASURES))))
+    rules = rules_of(leaves_of(forest, list(MEASURES)))
+    return _weigh(rules, examples, penalty) if rules else without_rules
 
 
-def rules_of(leaves: Iterable[Leaf]) -> list[Rule]:
-    """The distinct paths from a root to any node, each with one bound per feature and side."""
+def rules_of(leaves: Iterable[Leaf]) -> list[str]:
+    """The distinct paths from a root to any node as SQL conditions, the shortest first."""
     paths = {leaf.path[: step + 1] for leaf in leaves for step in range(len(leaf.path))}
     # Further down a path, a bound on the same side of the same feature is always tighter.
-    bounds = ({(step.feature, step.above): step for step in path} for path in paths)
-    return sorted({tuple(sorted(tightest.values())) for tightest in bounds})
+    bounds = ({(step.feature, step.above): step.sql() for step in path} for path in paths)
+    rules = {(len(tightest), " AND ".join(sorted(tightest.values()))) for tightest in bounds}
+    return [rule for _, rule in sorted(rules)]
+
+
+def _measured(docs: DataFrame, carried: Column) -> DataFrame:
+    counted = docs.select(carried.alias("carried"), text_counts().alias("counts"))
+    return with_computed(counted, {name: F.expr(sql) for name, sql in MEASURES.items()})
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """The labels are sampled first, so only the chosen texts are measured."""
     chosen = F.broadcast(bounded_sample(quality_labels(labels), "doc_id", limit))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
-    counted = materialize(labelled.select("doc_id", "quality", text_counts().alias("counts")))
-    measures = quality_measures(F.col("counts"))
+    measured = _measured(labelled, F.struct("doc_id", F.col("quality").alias("label")))
+    examples = measured.select("carried.*", *MEASURES)
     # Repeated ids cannot lift the bound, and the order makes the fit the same on any cluster.
-    return (
-        counted.orderBy("doc_id", "counts")
-        .limit(limit)
-        .select(F.col("quality").alias("label"), *(v.alias(name) for name, v in measures.items()))
-    )
-
-
-def _holds(rule: Rule, measures: Mapping[str, Column]) -> Column:
-    return reduce(and_, (condition.holds(measures[condition.feature]) for condition in rule))
-
-
-def _vectors(examples: DataFrame, features: Iterable[Column]) -> DataFrame:
-    values = F.array(*(feature.cast("double") for feature in features))
-    return examples.select("label", array_to_vector(values).alias("features"))
+    return examples.orderBy(*examples.columns).limit(limit)
+
+
+def _weigh(rules: Sequence[str], examples: DataFrame, penalty: float) -> RuleEnsemble:
+    met = F.expr(f"array({', '.join(rules)})").alias("met")
+    table = examples.groupBy(met).agg(F.count("*"), F.sum("label")).toArrow()
+    patterns, counts, good = (column.to_numpy() for column in table.columns)
+    patterns = np.stack(patterns)
+    order = np.lexsort(patterns.T)
+    patterns, counts, good = patterns[order], counts[order], good[order]
+
+    # Of rules that divide the examples alike, or as each other's negation, the shortest stays.
+    divisions = [column.tobytes() for column in (patterns ^ patterns[0]).T]
+    distinct = [index for index, own in enumerate(divisions) if divisions.index(own) == index]
+    intercept, weights = fit_lasso(patterns[:, distinct].astype(float), counts, good, penalty)
+    weighted = zip(distinct, weights.tolist())
+    return RuleEnsemble(intercept, {rules[index]: weight for index, weight in weighted if weight})

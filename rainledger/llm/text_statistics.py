@@ -5,7 +5,6 @@ import string
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from rainledger.llm.batches import as_bytes, text_function
 from rainledger.llm.corpus import text_or_empty
@@ -26,6 +25,27 @@ COUNTS = (*_CHARACTER_COUNTS, *_WORD_COUNTS, *_LINE_COUNTS)
 
 REPEAT_WINDOW_WORDS = 3
 
+# Each ratio's numerator and denominator.
+_RATIOS = {
+    "word_length": ("word_chars", "n_words"),
+    "words_per_line": ("n_words", "n_lines"),
+    "sentence_marks_per_word": ("n_sentence_marks", "n_words"),
+    "symbol_share": ("n_symbols", "word_chars"),
+    "punctuation_share": ("n_punctuation", "word_chars"),
+    "capital_share": ("n_capitals", "word_chars"),
+    "digit_share": ("n_digits", "word_chars"),
+    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "top_word_share": ("n_top_word", "n_words"),
+    "doubled_word_share": ("n_doubled_words", "n_words"),
+    "repeat_word_share": ("n_repeat_words", "n_words"),
+    "dup_line_share": ("n_dup_lines", "n_lines"),
+}
+# The measures of quality, as SQL over a column ``counts`` of text_counts. A ratio of nothing is 0.
+MEASURES = {
+    "words": "double(counts.n_words)",
+    **{name: f"counts.{a} / greatest(counts.{b}, 1)" for name, (a, b) in _RATIOS.items()},
+}
+
 _BYTE_CLASSES = np.array(
     [[value in members for value in range(256)] for members in _CHARACTER_COUNTS.values()], np.int64
 )
@@ -42,29 +62,6 @@ def text_counts(text: str = "text") -> Column:
     return text_function(_count_all, text_or_empty(text), f"struct<{fields}>")
 
 
-def quality_measures(counts: Column) -> dict[str, Column]:
-    """Ratios of a :func:`text_counts` struct, by name. A ratio of nothing is 0."""
-
-    def ratio(part: str, whole: str) -> Column:
-        return counts[part] / F.greatest(counts[whole], F.lit(1))
-
-    return {
-        "words": counts["n_words"].cast("double"),
-        "word_length": ratio("word_chars", "n_words"),
-        "words_per_line": ratio("n_words", "n_lines"),
-        "sentence_marks_per_word": ratio("n_sentence_marks", "n_words"),
-        "symbol_share": ratio("n_symbols", "word_chars"),
-        "punctuation_share": ratio("n_punctuation", "word_chars"),
-        "capital_share": ratio("n_capitals", "word_chars"),
-        "digit_share": ratio("n_digits", "word_chars"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
-        "top_word_share": ratio("n_top_word", "n_words"),
-        "doubled_word_share": ratio("n_doubled_words", "n_words"),
-        "repeat_word_share": ratio("n_repeat_words", "n_words"),
-        "dup_line_share": ratio("n_dup_lines", "n_lines"),
-    }
-
-
 def _count_all(texts: pa.Array) -> pa.Array:
     rows = [
         (*_count_characters(data), *_count_words(data), *_count_lines(data))

@@ -24,8 +24,11 @@ from rainledger.llm.words import Words
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# How byte-level vocabularies split a text before merging.
-BYTE_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level vocabularies split a text before merging. Their own pattern has no bound on a run
+# of white space, but the regex engine gives up at a million characters of it.
+BYTE_SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,500000}(?!\S)|\s+"
+)
 
 # A worker remembers the ids of about this many words; rarer ones are encoded when they come.
 REMEMBERED_WORDS = 1_000_000

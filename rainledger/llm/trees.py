@@ -2,13 +2,10 @@
 
 import re
 from collections.abc import Sequence
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.sql import Column
-
-Values = TypeVar("Values", Column, np.ndarray)
 
 # The three kinds of line in MLlib's description of an ensemble, where indentation shows nesting.
 _TREE = re.compile(r"Tree \d+ \(weight (\S+)\):")
@@ -21,11 +18,11 @@ class Condition(NamedTuple):
     above: bool
     threshold: float
 
-    def holds(self, values: Values) -> Values:
+    def holds(self, values: np.ndarray) -> np.ndarray:
         return values > self.threshold if self.above else values <= self.threshold
 
-    def __str__(self) -> str:
-        return f"{self.feature} {'>' if self.above else '<='} {self.threshold:.4g}"
+    def sql(self) -> str:
+        return f"{self.feature} {'>' if self.above else '<='} {self.threshold!r}D"
 
 
 class Leaf(NamedTuple):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.analyses.dashboard import counted_months
-from rainledger.functions.numbers import EXACT_TYPE, exact_mean, rounded
+from rainledger.functions.numbers import exact_mean, excess_over_mean, mean_of, tally
 from rainledger.operators.joins import lookup_join
 from rainledger.workspace import materialize
 
@@ -22,17 +22,16 @@ def anomalies(summary: DataFrame) -> DataFrame:
     """Every district-month set against that district's normal for the same calendar month."""
     months = counted_months(summary)
     normals = months.groupBy("district", "month").agg(
-        exact_mean("mean_temperature_c").alias("normal_heat"),
-        exact_mean("precipitation_sum_mm").cast("double").alias("normal_precipitation_mm"),
+        tally("mean_temperature_c").alias("normal_heat"),
+        exact_mean("precipitation_sum_mm").alias("normal_precipitation_mm"),
     )
-    excess = F.col("mean_temperature_c").try_cast(EXACT_TYPE) - F.col("normal_heat")
     share = F.try_divide(100 * F.col("precipitation_sum_mm"), "normal_precipitation_mm")
     return lookup_join(months, materialize(normals), ["district", "month"]).select(
         "district",
         "year",
         "month",
-        F.col("normal_heat").cast("double").alias("normal_temperature_c"),
-        rounded(excess).alias("temperature_anomaly_c"),
+        mean_of("normal_heat").alias("normal_temperature_c"),
+        excess_over_mean("mean_temperature_c", "normal_heat").alias("temperature_anomaly_c"),
         "normal_precipitation_mm",
         share.alias("precipitation_pct_of_normal"),
     )
@@ -67,5 +66,5 @@ def warming_trends(summary: DataFrame) -> DataFrame:
 
 def district_profiles(summary: DataFrame) -> DataFrame:
     """The long-run means of the districts that have all five."""
-    means = (exact_mean(name).cast("double").alias(name) for name in PROFILE_MEASURES)
+    means = (exact_mean(name).alias(name) for name in PROFILE_MEASURES)
     return counted_months(summary).groupBy("district").agg(*means).dropna()

@@ -14,73 +14,60 @@ from rainledger.analyses.readings import (
     pooled_by_date,
 )
 from rainledger.functions.dates import week_of_month
-from rainledger.functions.numbers import (
-    above,
-    exact_ratio,
-    exact_sum,
-    finite,
-    is_summable,
-    rounded,
-    value_count,
-)
+from rainledger.functions.numbers import above, finite, is_finite, mean_of, pooled, tally
 from rainledger.operators.ranking import top_k, top_per_group, with_position
 from rainledger.thresholds import HOT_CELSIUS
 
 
 def most_temperate_cities(weather: DataFrame, locations: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` cities with the lowest mean daily maximum, compared at two decimal places."""
-    means = _city_means(weather, locations)
-    shown = means.select("city_name", rounded("avg_max_temperature").alias("avg_max_temperature"))
-    return top_k(shown, coolest_first(), k)
+    mean = mean_of("heat", places=2).alias("avg_max_temperature")
+    return top_k(_city_heat(weather, locations).select("city_name", mean), coolest_first(), k)
 
 
 def rank_cities(weather: DataFrame, locations: DataFrame) -> DataFrame:
     """All cities with their ``position`` from coolest to hottest, by the unrounded mean."""
-    ranked = with_position(_city_means(weather, locations), coolest_first())
-    return ranked.withColumn("avg_max_temperature", F.col("avg_max_temperature").cast("double"))
+    means = _city_heat(weather, locations).select(
+        "city_name",
+        F.col("heat.count").alias("readings"),
+        mean_of("heat").alias("avg_max_temperature"),
+    )
+    return with_position(means, coolest_first())
 
 
 def coolest_first() -> list[Column]:
     return [F.asc("avg_max_temperature"), F.asc_nulls_last("city_name")]
 
 
-def _city_means(weather: DataFrame, locations: DataFrame) -> DataFrame:
+def _city_heat(weather: DataFrame, locations: DataFrame) -> DataFrame:
     return (
-        weather.where(is_summable("temp_max"))
+        weather.where(is_finite("temp_max"))
         .groupBy("location_id")
-        .agg(F.count("*").alias("readings"), exact_sum("temp_max").alias("total"))
+        .agg(tally("temp_max").alias("heat"))
         .join(city_names(locations), "location_id")
         .groupBy("city_name")
-        .agg(
-            F.sum("readings").alias("readings"),
-            exact_ratio(F.sum("total"), F.sum("readings")).alias("avg_max_temperature"),
-        )
+        .agg(pooled("heat").alias("heat"))
     )
 
 
 def hottest_months(weather: DataFrame) -> DataFrame:
     """Each year's earliest month with the highest mean daily maximum, all locations pooled."""
     means = (
-        pooled_by_date(weather, total=exact_sum("temp_max"), values=value_count("temp_max"))
+        pooled_by_date(weather, heat=tally("temp_max"))
         .groupBy("year", "month")
-        .agg(exact_ratio(F.sum("total"), F.sum("values")).alias("mean"))
+        .agg(mean_of(pooled("heat")).alias("avg_max_temp"))
         .dropna()
     )
-    hottest = top_per_group(means, ["year"], [F.desc("mean"), "month"])
-    return hottest.select("year", "month", F.col("mean").cast("double").alias("avg_max_temp"))
+    return top_per_group(means, ["year"], [F.desc("avg_max_temp"), "month"])
 
 
 def weekly_temperatures(weather: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Total, count and peak of the daily maximum per week of a month. Also works on a stream."""
+    """Tally and peak of the daily maximum per week of a month. Also works on a stream."""
     week = week_of_month("obs_date").alias("week_of_month")
     return (
         dated(weather)
         .groupBy(*by, "year", "month", week)
-        .agg(
-            exact_sum("temp_max").alias("total"),
-            value_count("temp_max").alias("values"),
-            F.max(finite("temp_max")).alias("peak"),
-        )
+        .agg(tally("temp_max").alias("heat"), F.max(finite("temp_max")).alias("peak"))
     )
 
 
@@ -92,9 +79,9 @@ def weeks_of_hottest_months(weeks: DataFrame, by: Sequence[str] = ()) -> DataFra
     """
     year = Window.partitionBy(*by, "year")
     month = year.orderBy("month").rangeBetween(Window.currentRow, Window.currentRow)
-    mean = exact_ratio(F.sum("total").over(month), F.sum("values").over(month))
     return (
-        weeks.withColumn("mean", mean)
+        weeks.withColumn("heat", pooled("heat", month))
+        .withColumn("mean", mean_of("heat"))
         .withColumn("place", F.rank().over(year.orderBy(F.desc("mean"), "month")))
         .where((F.col("place") == 1) & F.col("mean").isNotNull())
         .select(
@@ -102,7 +89,7 @@ def weeks_of_hottest_months(weeks: DataFrame, by: Sequence[str] = ()) -> DataFra
             "year",
             "month",
             "week_of_month",
-            F.col("mean").cast("double").alias("avg_max_temp"),
+            F.col("mean").alias("avg_max_temp"),
             F.col("peak").alias("weekly_max_temperature"),
         )
     )
@@ -114,11 +101,7 @@ def weeks_of_hottest_district_months(weather: DataFrame, locations: DataFrame) -
         weekly_temperatures(weather, ["location_id"])
         .join(districts(locations), "location_id")
         .groupBy("district", "year", "month", "week_of_month")
-        .agg(
-            F.sum("total").alias("total"),
-            F.sum("values").alias("values"),
-            F.max("peak").alias("peak"),
-        )
+        .agg(pooled("heat").alias("heat"), F.max("peak").alias("peak"))
     )
     return weeks_of_hottest_months(weeks, ["district"])
 

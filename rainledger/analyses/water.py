@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rainledger.analyses.readings import DAY_KEY, city_names, dated, keyed
 from rainledger.functions.dates import season, season_year
-from rainledger.functions.numbers import exact_mean, exact_ratio, exact_sum, rounded, value_count
+from rainledger.functions.numbers import exact_mean, mean_of, pooled, tally
 from rainledger.operators.columns import complete_cases
 
 # The customary least amounts for a wet day and for a day of very heavy rain.
@@ -15,17 +15,13 @@ HEAVY_RAIN_DAY_MM = 20.0
 
 def seasonal_evapotranspiration(weather: DataFrame, locations: DataFrame) -> DataFrame:
     """Mean evapotranspiration per district and season, all years pooled, to two places."""
-    mean = exact_ratio(F.sum("total"), F.sum("values"))
     return (
         dated(weather)
         .groupBy("location_id", season("month").alias("season"))
-        .agg(
-            exact_sum("evapotranspiration").alias("total"),
-            value_count("evapotranspiration").alias("values"),
-        )
+        .agg(tally("evapotranspiration").alias("loss"))
         .join(city_names(locations), "location_id")
         .groupBy(F.col("city_name").alias("district"), "season")
-        .agg(rounded(mean).alias("avg_evapotranspiration"))
+        .agg(mean_of(pooled("loss"), places=2).alias("avg_evapotranspiration"))
     )
 
 
@@ -82,7 +78,7 @@ def rainfall_indices(weather: DataFrame) -> DataFrame:
     return (
         keyed(complete_cases(weather, ["precipitation_sum"]))
         .groupBy("location_id", "year", F.unix_date("obs_date").alias("day_number"))
-        .agg(exact_mean("precipitation_sum").cast("double").alias("mm"))
+        .agg(exact_mean("precipitation_sum").alias("mm"))
         .withColumn("five_day_mm", five_day_total)
         .withColumn("interruption", F.when(is_wet, day).when(follows_gap, day - 1))
         .withColumn("dry_days_so_far", day - F.max("interruption").over(in_order))

@@ -2,21 +2,26 @@
 
 A floating-point sum depends on the order in which tasks finish, which can flip a rounding or a
 tie from one run to the next. Totals that are rounded or ranked are therefore exact decimals of
-the measures taken to six places.
+the measures taken to six places, and become doubles only at the end.
+
+A *tally* is such a sum with its count. Tallies of small groups can be pooled into larger ones.
 """
 
 import math
-from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from rainledger.functions import ColumnOrName, as_column
 
 # Divided by a count, this type leaves the quotient 16 decimal places.
 EXACT_TYPE = "decimal(28,6)"
-# Larger values are fill values, such as 9.97e36. One of them would overflow its group's total.
-LARGEST_SUMMAND = 1e18
+
+# Whole units are summed as three limbs of this many bits, which no number of rows overflows.
+_LIMB_BITS = 21
+# Values from here on, such as the fill value 9.97e36, fit no integer and are summed as doubles,
+# in this unit so that even the largest of them have a finite mean.
+_HUGE = 2.0**62
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -35,37 +40,83 @@ def above(value: ColumnOrName, limit: Column | float) -> Column:
     return (value > limit) & (value < math.inf)
 
 
-def is_summable(value: ColumnOrName) -> Column:
-    """Whether a value takes part in exact sums and means."""
-    return F.abs(value) < LARGEST_SUMMAND
+def tally(name: str) -> Column:
+    """Aggregate: the sum and the number of a column's finite values.
 
+    Whole units and millionths are added up apart. They are integers, so their order does not
+    matter, and they stay in primitive buffers, which is several times faster than adding decimals.
+    """
+    ordinary = f"if(abs({name}) < {_HUGE!r}D, {name}, null)"
+    units, limb = f"bigint(rint({ordinary}))", 1 << _LIMB_BITS
+    low, middle, high, millionths = (
+        f"cast(sum({part}) AS decimal(19,0))"
+        for part in (
+            f"{units} % {limb}",
+            f"{units} div {limb} % {limb}",
+            f"{units} div {limb**2}",
+            f"bigint(rint(({ordinary} - rint({ordinary})) * 1e6))",
+        )
+    )
+    whole = f"cast(({high} * {limb} + {middle}) * {limb} + {low} AS decimal(31,0))"
+    is_number = f"abs({name}) < double('inf')"
+    huge = f"sum(if(abs({name}) >= {_HUGE!r}D AND {is_number}, {name} / {_HUGE!r}D, 0D))"
+    return F.expr(
+        f"struct(coalesce({whole} + {millionths} * 0.000001, 0) AS exact, "
+        f"{huge} AS huge, count_if({is_number}) AS count)"
+    )
 
-def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of the summable values, null without any.
 
-    Whole units and millionths are added up apart. Both are integers, so their order does not
-    matter, and both stay in primitive buffers, which is several times faster than adding decimals.
-    """
-    value = F.when(is_summable(value), as_column(value))
-    units = F.rint(value)
-    millionths = F.rint((value - units) * 1e6).cast("long")
-    fraction = F.sum(millionths).cast("decimal(19,0)") * F.lit(Decimal("0.000001"))
-    return F.sum(units).try_cast("decimal(21,0)") + fraction
+def pooled(name: str, window: WindowSpec | None = None) -> Column:
+    """Aggregate, or with ``window`` a window function: the tally of a column of tallies."""
+    sums = {field: F.sum(f"{name}.{field}") for field in ("exact", "huge", "count")}
+    return F.struct(*((s.over(window) if window else s).alias(field) for field, s in sums.items()))
 
 
-def value_count(value: ColumnOrName) -> Column:
-    """Aggregate: the number of summable values."""
-    return F.count_if(is_summable(value))
+def total_of(tallied: ColumnOrName, places: int | None = None) -> Column:
+    """A tally's sum as a double, rounded if ``places`` are given; null without any value."""
+    tallied = as_column(tallied)
+    exact = tallied["exact"] if places is None else F.round(tallied["exact"], places)
+    return F.when(tallied["count"] > 0, exact.cast("double") + tallied["huge"] * _HUGE)
+
+
+def mean_of(tallied: ColumnOrName, places: int | None = None) -> Column:
+    """A tally's mean as a double, rounded if ``places`` are given; null without any value."""
+    tallied = as_column(tallied)
+    huge_part = F.try_divide(tallied["huge"], tallied["count"]) * _HUGE
+    return exact_ratio(tallied["exact"], tallied["count"], places) + huge_part
+
 
+def excess_over_mean(value: ColumnOrName, tallied: ColumnOrName, places: int = 2) -> Column:
+    """How far a value lies above a tally's mean, rounded only once."""
+    value, tallied = as_column(value), as_column(tallied)
+    mean = F.try_divide(tallied["exact"].try_cast(EXACT_TYPE), tallied["count"])
+    exact = F.when(tallied["huge"] == 0, rounded(value.try_cast(EXACT_TYPE) - mean, places))
+    return F.coalesce(exact, value - mean_of(tallied))
 
-def exact_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """``total / count`` as a decimal in which equal fractions are equal; null for a count of 0."""
-    return F.try_divide(as_column(total).try_cast(EXACT_TYPE), count)
 
+def exact_sum(name: str, places: int | None = None) -> Column:
+    """Aggregate: the sum of all finite values, null without any."""
+    return total_of(tally(name), places)
 
-def exact_mean(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal mean of the summable values, null without any."""
-    return exact_ratio(exact_sum(value), value_count(value))
+
+def exact_mean(name: str, places: int | None = None) -> Column:
+    """Aggregate: the mean of all finite values, null without any."""
+    return mean_of(tally(name), places)
+
+
+def value_count(value: ColumnOrName) -> Column:
+    """Aggregate: the number of finite values."""
+    return F.count_if(is_finite(value))
+
+
+def exact_ratio(total: ColumnOrName, count: ColumnOrName, places: int | None = None) -> Column:
+    """``total / count`` divided and rounded as decimals, so that equal fractions are equal.
+
+    It is null for a count of 0. A total of 10^22 or more is divided as a double.
+    """
+    total = as_column(total)
+    ratios = (F.try_divide(total.try_cast(kind), count) for kind in (EXACT_TYPE, "double"))
+    return F.coalesce(*(r.cast("double") if places is None else rounded(r, places) for r in ratios))
 
 
 def rounded(value: ColumnOrName, places: int = 2) -> Column:
@@ -78,4 +129,4 @@ def percentage(part: ColumnOrName, whole: ColumnOrName, places: int | None = Non
     hundredfold = as_column(part) * 100
     if places is None:
         return F.try_divide(hundredfold, whole)
-    return rounded(exact_ratio(hundredfold, whole), places)
+    return exact_ratio(hundredfold, whole, places)

@@ -4,6 +4,7 @@ import math
 import random
 from datetime import date
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,12 +60,12 @@ def test_nan_and_infinity_are_never_above_a_limit(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_exact_sum_equals_decimal_arithmetic(spark, partitions):
+def test_a_tally_equals_decimal_arithmetic(spark, partitions):
     rng = random.Random(1)
     exact = [Decimal(rng.randint(-(10**12), 10**12)) / 10**6 for _ in range(2000)]
     values = [*map(float, exact), 117000000500055.0, None, math.nan, math.inf]
-    total = column(spark, values, "double").repartition(partitions).agg(numbers.exact_sum("v"))
-    assert total.first()[0] == sum(exact) + 117000000500055
+    tallied = column(spark, values, "double").repartition(partitions).agg(numbers.tally("v"))
+    assert tallied.first()[0] == (sum(exact) + 117000000500055, 0, 2001)
 
 
 @pytest.mark.parametrize(
@@ -72,20 +73,30 @@ def test_exact_sum_equals_decimal_arithmetic(spark, partitions):
     [([1.0, 1.01], 1.01), ([-1.0, -1.01], -1.01), ([1.004999], 1.0), ([None, math.nan], None)],
 )
 def test_exact_means_round_halves_away_from_zero(spark, values, mean):
-    rounded = numbers.rounded(numbers.exact_mean("v"))
+    rounded = numbers.exact_mean("v", places=2)
     assert column(spark, values, "double").agg(rounded).first()[0] == mean
 
 
-def test_a_fill_value_does_not_take_its_group_with_it(spark):
-    values = column(spark, [1.0, 2.0, 9.96921e36], "double")
-    assert values.agg(numbers.exact_sum("v"), numbers.exact_mean("v")).first() == (3, 1.5)
+@pytest.mark.parametrize("large", [1e18, 2.0**62, -9.96921e36, 1.7e308])
+def test_every_finite_value_counts(spark, large):
+    figures = (numbers.exact_sum("v"), numbers.exact_mean("v"), numbers.value_count("v"))
+    values = column(spark, [1.0, 2.0, large, large], "double")
+    assert values.agg(*figures).first() == (2 * large, large / 2, 4)
+
+
+def test_large_values_cancel_in_any_order_and_across_groups(spark):
+    orders = [order for large in (1e16, 9.97e36) for order in permutations([large, 1.0, -large])]
+    rows = [(i, j // 2, value) for i, order in enumerate(orders) for j, value in enumerate(order)]
+    values = small_frame(spark, rows, "i int, part int, v double").coalesce(1)
+    parts = values.groupBy("i", "part").agg(numbers.tally("v").alias("t"))
+    directly = values.groupBy("i").agg(numbers.exact_sum("v"))
+    in_steps = parts.groupBy("i").agg(numbers.total_of(numbers.pooled("t")))
+    assert {total for _, total in directly.union(in_steps).collect()} == {1.0}
 
 
 def test_a_mean_just_below_a_half_is_not_rounded_twice(spark):
     total, count = F.lit(Decimal("27004999999.9")), F.lit(10**9).cast("long")
-    assert spark.range(1).select(
-        numbers.rounded(numbers.exact_ratio(total, count))
-    ).first()[0] == 27.0
+    assert spark.range(1).select(numbers.exact_ratio(total, count, places=2)).first()[0] == 27.0
 
 
 @pytest.mark.parametrize("rest_of_line", ["", ",letters"])

@@ -6,6 +6,7 @@ A vocabulary file is read where the job is started and broadcast, so executors n
 import base64
 import os
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +33,11 @@ BYTE_SPLIT_PATTERN = (
 
 # A worker remembers the ids of about this many words; rarer ones are encoded when they come.
 REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
+
+_TEXTS_PER_CALL = 256
+_WORDS_PER_LINE = 64
+_MARKS = ".,;:!?"
+_IDS = pa.list_(pa.int32())
 
 
 def read_vocabulary(path: str | None, default_name: str) -> str:
@@ -41,65 +46,116 @@ def read_vocabulary(path: str | None, default_name: str) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_text("utf-8")
 
 
-class WordEncoder:
-    """A ``tokenizers`` vocabulary whose tokens never span or depend on white space.
-
-    With such a vocabulary the ids of a text are those of its words in a row. Encoding each
-    distinct word once gives the same ids as encoding the text, many times faster.
-    """
+class TextEncoder:
+    """Any ``tokenizers`` vocabulary, applied to whole texts without special tokens."""
 
-    def __init__(self, path: str | None = None):
-        self._definition = read_vocabulary(path, WORD_VOCABULARY)
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-        whole, *words = Tokenizer.from_str(self._definition).encode_batch(
-            [" one\ntwo three", "one", "two", "three"], add_special_tokens=False
-        )
-        if whole.ids != [token for word in words for token in word.ids]:
-            raise UsageError("the vocabulary must encode each word alone and drop white space")
+    def __init__(self, definition: str):
+        self._definition = definition
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text among them."""
-        spelled = self._spell(words.vocabulary).take(words.codes)
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.offsets]
-
-    def count(self, words: Words) -> np.ndarray:
-        lengths = self._spell(words.vocabulary).value_lengths().to_numpy()
-        return np.diff(offsets_of(lengths[words.codes])[words.offsets])
+        ids = self._encode_each(words.texts.to_pylist())
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark gives a task one core; the library would otherwise take all of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        ids = []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += (encoding.ids for encoding in encodings)
+        return pa.array(ids, _IDS)
+
+
+class WordEncoder(TextEncoder):
+    """A vocabulary that marks the ends of words, drops white space and splits off punctuation.
+
+    With such a vocabulary the ids of a text are those of its words in a row. Encoding each
+    distinct word once gives the same ids as encoding the text, many times faster.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], _IDS)
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        parts = _split_off_marks(words.vocabulary.cast(pa.string())).dictionary_encode()
+        stem_then_mark = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        halves = self._spell(parts.dictionary).take(stem_then_mark)
+        spelled = pa.ListArray.from_arrays(halves.offsets[::2], halves.values).take(words.codes)
+        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.offsets]
 
-    def _spell(self, vocabulary: pa.Array) -> pa.ListArray:
-        """The ids of each of these distinct words."""
-        vocabulary = vocabulary.cast(pa.string())
-        wanted = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
+    def _spell(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of these words, from memory where possible."""
+        wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
 
-        new_words = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        starts = range(0, len(new_words), _WORDS_PER_CALL)
-        new_ids = [self._encode_each(new_words.slice(start, _WORDS_PER_CALL)) for start in starts]
-        ids = pa.concat_arrays([self._ids, *new_ids])
+        is_plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        plain, mixed = (np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain))
+        plain_ids = self._encode_plain(distinct.take(plain).to_pylist())
+        mixed_ids = self._encode_each(distinct.take(mixed).to_pylist())
+        ids, new = pa.concat_arrays([self._ids, plain_ids, mixed_ids]), np.append(plain, mixed)
+        places[new] = np.arange(len(self._words), len(ids))
         if len(self._words) < REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+            self._words, self._ids = pa.concat_arrays([self._words, distinct.take(new)]), ids
         return ids.take(places)
 
-    def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+    def _encode_plain(self, words: list[str]) -> pa.ListArray:
+        """Encode words of letters in lines, which halves the cost, and cut at the word ends.
+
+        Every word has at least one end. Should there be more ends than words, each goes alone.
+        """
+        starts = range(0, len(words), _WORDS_PER_LINE)
+        ids = self._encode_each([" ".join(words[i : i + _WORDS_PER_LINE]) for i in starts]).values
+        ends = np.flatnonzero(np.isin(ids.to_numpy(), self._word_end_ids)) + 1
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+
+    @cached_property
+    def _word_end_ids(self) -> np.ndarray:
+        suffix, tokens = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        return np.array([number for token, number in tokens.items() if token.endswith(suffix)])
+
+
+def load_encoder(path: str | None = None) -> TextEncoder:
+    """The encoder of a ``tokenizers`` file: word by word if that gives the same ids."""
+    definition = read_vocabulary(path, WORD_VOCABULARY)
+    tokenizer = Tokenizer.from_str(definition)
+    probe = " \n".join(f"Word{mark}" for mark in _MARKS)
+    parts = [part for mark in _MARKS for part in ("Word", mark)]
+    whole, *apart = (tokenizer.encode(t, add_special_tokens=False).ids for t in (probe, *parts))
+    marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+    by_word = marks_ends and whole == list(chain.from_iterable(apart))
+    return WordEncoder(definition) if by_word else TextEncoder(definition)
 
 
 def token_count(spark: SparkSession, vocabulary: str | None = None) -> Column:
-    """The number of ids that a :class:`WordEncoder` gives the column ``text``."""
-    encoder = spark.sparkContext.broadcast(WordEncoder(vocabulary))
-    return text_function(
-        lambda texts: pa.array(encoder.value.count(Words.of(texts))), text_or_empty(), "long"
-    )
+    """The number of ids that a ``tokenizers`` vocabulary gives the column ``text``."""
+    encoder = spark.sparkContext.broadcast(load_encoder(vocabulary))
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(encoder.value.encode(Words.of(texts))[1]), pa.int64())
+
+    return text_function(count, text_or_empty(), "long")
+
+
+def _split_off_marks(words: pa.Array) -> pa.Array:
+    """All words without a closing mark that follows an ASCII letter, then those marks or ''."""
+    stems, lasts = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+    ends_in_letter = pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1))
+    has_mark = pc.and_(ends_in_letter, pc.is_in(lasts, pa.array(list(_MARKS))))
+    return pa.concat_arrays([pc.if_else(has_mark, stems, words), pc.if_else(has_mark, lasts, "")])
 
 
 class ByteEncoder:

@@ -45,6 +45,7 @@ class Words:
     Text ``i`` consists of ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``.
     """
 
+    texts: pa.Array
     vocabulary: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
@@ -57,7 +58,7 @@ class Words:
         # White space at either end of a text is split off as an empty word.
         blanks = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
         lengths = np.diff(offsets - np.searchsorted(blanks, offsets))
-        return cls(encoded.dictionary, np.delete(codes, blanks), offsets_of(lengths))
+        return cls(texts, encoded.dictionary, np.delete(codes, blanks), offsets_of(lengths))
 
     @property
     def lengths(self) -> np.ndarray:

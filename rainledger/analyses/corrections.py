@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rainledger.analyses.readings import DAY_KEY, has_key, keyed, with_calendar
 from rainledger.operators.joins import lookup_join
-from rainledger.operators.ranking import latest_per_key
+from rainledger.operators.ranking import latest_per_key, with_position
+from rainledger.schemas import FEED
 
 VERSION = ["received_at", "delivery_id"]
 
@@ -20,17 +21,38 @@ def keyless(feed: DataFrame) -> DataFrame:
     return with_calendar(feed).where(~has_key()).select(*feed.columns)
 
 
-def apply_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The stored readings after :func:`current_deliveries` replace or add their days."""
-    stored = with_calendar(stored)
-    kept = lookup_join(stored, deliveries.select(*DAY_KEY), DAY_KEY, "left_anti")
-    return deliveries.select(*stored.columns).unionByName(kept)
+def undelivered(weather: DataFrame) -> DataFrame:
+    """Give readings that have no version a null one, which every delivery supersedes."""
+    absent = (name for name in VERSION if name not in weather.columns)
+    return weather.withColumns({name: F.lit(None).cast(FEED[name].dataType) for name in absent})
+
+
+def with_validity(deliveries: DataFrame) -> DataFrame:
+    """Add each distinct delivery's ``version``, ``valid_from``, ``valid_to`` and ``is_current``.
+
+    One day may have any number of deliveries, so they are placed in one global order instead of a
+    window per day. A version is a place counted from the day's first, and ends at the next place.
+    """
+    placed = with_position(deliveries, [*DAY_KEY, *VERSION], "_place")
+    firsts = placed.groupBy(*DAY_KEY).agg(F.min("_place").alias("_first"))
+    successors = placed.select(
+        *DAY_KEY, (F.col("_place") - 1).alias("_place"), F.col("received_at").alias("valid_to")
+    )
+    linked = lookup_join(placed, firsts, DAY_KEY).join(successors, [*DAY_KEY, "_place"], "left")
+    return linked.select(
+        *deliveries.columns,
+        (F.col("_place") - F.col("_first") + 1).alias("version"),
+        F.col("received_at").alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
 
 
 def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """:func:`apply_deliveries` with a trail: each row's ``delivery_id`` and ``action``.
+    """The stored readings after :func:`current_deliveries` replace or add their days.
 
-    The action is 'kept', 'updated' or 'inserted'. The trail of an earlier merge is replaced.
+    Each row shows its ``delivery_id`` and an ``action`` of 'kept', 'updated' or 'inserted'. The
+    trail of an earlier merge is replaced.
     """
     stored = with_calendar(stored).drop("year", "month", "delivery_id", "action")
     updates = deliveries.select(*DAY_KEY, F.lit("updated").alias("action"))

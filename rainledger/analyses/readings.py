@@ -1,5 +1,7 @@
 """Placing daily readings in time and space: the steps that most analyses start with."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from rainledger.functions.numbers import finite
 from rainledger.functions.weather import district_label, sunshine_hours
 from rainledger.operators.columns import with_computed, without_nan
 from rainledger.operators.joins import lookup_join
+from rainledger.schemas import WEATHER
 
 DAY_KEY = ["location_id", "obs_date"]
 MONTH_KEY = ["location_id", "year", "month"]
@@ -94,14 +97,23 @@ def enrich(weather: DataFrame, locations: DataFrame) -> DataFrame:
     return located.select(*weather.columns, *derived, *locations.drop("location_id").columns)
 
 
-def with_season(weather: DataFrame, locations: DataFrame) -> DataFrame:
-    """The dated readings of listed locations with ``city_name``, year, month and ``season``.
+def with_season_sql(weather: str, locations: str, busy_ids: Sequence[int], salts: int) -> str:
+    """A query for the readings of listed locations with their city, month, year, season and date.
 
-    Defining this view reads nothing: adaptive execution picks the join, and splits a hot key,
-    once a query has said which rows it wants.
+    Month and year are what the date text spells, real or not. The join spreads the days of the
+    ``busy_ids`` over ``salts`` tasks; should other ids become busy, its rows are still right.
     """
-    named = dated(weather).join(city_names(locations), "location_id")
-    return named.withColumn("season", dates.season("month"))
+    is_busy = f"location_id IN ({', '.join(map(str, busy_ids)) or 'null'})"
+    parts = dates.date_text_parts_sql("date_str")
+    return f"""
+        SELECT {", ".join(WEATHER.names)}, city_name,
+               {parts["month"]} AS month, {parts["year"]} AS year,
+               {dates.season_sql(parts["month"])} AS season,
+               {dates.parse_date_sql("date_str")} AS obs_date
+        FROM (SELECT *, if({is_busy}, pmod(hash(date_str), {salts}), 0) AS salt FROM {weather})
+        JOIN (SELECT location_id, city_name,
+                     explode(sequence(0, if({is_busy}, {salts - 1}, 0))) AS salt FROM {locations})
+        USING (location_id, salt)"""
 
 
 def consolidate_days(weather: DataFrame) -> DataFrame:
@@ -113,9 +125,8 @@ def consolidate_days(weather: DataFrame) -> DataFrame:
 def describe_date_texts(weather: DataFrame) -> DataFrame:
     """Every distinct date text, read once by its pattern alone and once against the calendar."""
     texts = weather.dropna(subset="date_str").groupBy("date_str").count()
-    read = texts.withColumns(
-        {**dates.date_text_parts("date_str"), "obs_date": dates.parse_date("date_str")}
-    )
+    parts = dates.date_text_parts_sql("date_str")
+    read = texts.withColumns({f"text_{part}": F.expr(sql) for part, sql in parts.items()})
     return with_calendar(read).select(
         "date_str",
         F.col("count").alias("row_count"),

@@ -4,11 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+import rainledger
 from rainledger.errors import UsageError
 from rainledger.filesystem import require_new_folder
 from rainledger.plans import (
@@ -41,20 +43,22 @@ PLAN_MODULES = (
 )
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = PLAN_MODULES) -> dict[str, Callable[..., DataFrame]]:
     return {
         name.replace("_", "-"): plan
-        for module in PLAN_MODULES
+        for module in modules
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    package: ModuleType = rainledger, modules: Sequence[ModuleType] = PLAN_MODULES
+) -> argparse.ArgumentParser:
     """A plan's required parameters become positional arguments, and the others options."""
-    parser = argparse.ArgumentParser(prog="rainledger", description="Weather analytics on Spark.")
+    parser = argparse.ArgumentParser(package.__name__, description=package.__doc__.splitlines()[0])
     subparsers = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for name, plan in commands().items():
+    for name, plan in commands(modules).items():
         description = inspect.getdoc(plan)
         summary = description.splitlines()[0].replace("%", "%%")
         command = subparsers.add_parser(name, help=summary, description=description)
@@ -73,8 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    parser = parser or build_parser()
     arguments = vars(parser.parse_args(argv))
     plan, save, show = (arguments.pop(name) for name in ("plan", "save", "show"))
     logging.basicConfig(format="%(message)s")

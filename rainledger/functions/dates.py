@@ -14,14 +14,19 @@ APRIL_TO_AUGUST = "April-August"
 SEPTEMBER_TO_MARCH_MONTHS = (9, 10, 11, 12, 1, 2, 3)
 
 
-def parse_date(text: ColumnOrName) -> Column:
-    """The day that an M/d/yyyy text names, null for any other text or an impossible day.
+def parse_date(text: str) -> Column:
+    """The day that an M/d/yyyy column names, null for any other text or an impossible day."""
+    return F.expr(parse_date_sql(text))
+
+
+def parse_date_sql(text: str) -> str:
+    """:func:`parse_date` as SQL text, so that stored views can share it.
 
     Casting the reordered text is faster than ``to_date`` and ignores the session's parser policy.
     """
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    reordered = F.concat(F.substring_index(text, "/", -1), F.lit("-"), month_and_day)
-    return F.when(as_column(text).rlike(DATE_PATTERN), reordered).try_cast("date")
+    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+    reordered = f"concat(substring_index({text}, '/', -1), '-', {month_and_day})"
+    return f"try_cast(CASE WHEN {text} RLIKE r'{DATE_PATTERN}' THEN {reordered} END AS date)"
 
 
 def starts_with_month(text: ColumnOrName, month: int) -> Column:
@@ -30,18 +35,14 @@ def starts_with_month(text: ColumnOrName, month: int) -> Column:
     return text.startswith(f"{month}/") | text.startswith(f"{month:02d}/")
 
 
-def date_text_parts(text: ColumnOrName) -> dict[str, Column]:
+def date_text_parts_sql(text: str) -> dict[str, str]:
     """Month, day and year as the digits around the slashes spell them, with no calendar check."""
 
-    def digits(pattern: str) -> Column:
-        return F.regexp_extract(text, pattern, 1).try_cast("int")
+    def digits(pattern: str) -> str:
+        return f"try_cast(regexp_extract({text}, r'{pattern}', 1) AS int)"
 
-    month = digits(r"\A([0-9]+)/")
-    return {
-        "text_month": month,
-        "text_day": F.when(month.isNotNull(), digits(r"\A[0-9]+/([0-9]+)/")),
-        "text_year": digits(r"/([0-9]+)\z"),
-    }
+    month, day, year = map(digits, (r"\A([0-9]+)/", r"\A[0-9]+/([0-9]+)/", r"/([0-9]+)\z"))
+    return {"month": month, "day": f"if({month} IS NULL, null, {day})", "year": year}
 
 
 def week_of_month(day: ColumnOrName) -> Column:
@@ -55,6 +56,12 @@ def season(month: ColumnOrName) -> Column:
     return F.when(spans_new_year, SEPTEMBER_TO_MARCH).otherwise(APRIL_TO_AUGUST)
 
 
+def season_sql(month: str) -> str:
+    """:func:`season` as SQL text."""
+    spans_new_year = f"{month} IN {SEPTEMBER_TO_MARCH_MONTHS}"
+    return f"if({spans_new_year}, '{SEPTEMBER_TO_MARCH}', '{APRIL_TO_AUGUST}')"
+
+
 def season_year(day: ColumnOrName) -> Column:
     """The year in which the day's season began."""
     return F.year(day) - (F.month(day) <= 3).cast("int")

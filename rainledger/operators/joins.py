@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainledger.functions import ColumnOrName
+
 FACT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 # Keys above this share of the rows are spread over all tasks. There can be 200 of them at most;
@@ -42,10 +44,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     Only the lookup rows of hot keys are copied. The salt is the number of the input partition: it
     also separates identical rows, and a retried task gives its rows the same salt again.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    is_hot = key_hash.isin(hot_keys(facts, key_hash))
 
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
@@ -53,6 +54,15 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_keys(facts: DataFrame, key: ColumnOrName) -> list:
+    """A short list of non-null keys that includes all above ``HOT_KEY_SHARE`` of the rows."""
+    return facts.select(key).toDF("key").dropna().freqItems(["key"], HOT_KEY_SHARE).first()[0]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def measured_bytes(df: DataFrame) -> int:
     """The size of a flat table in memory, from its rows rather than its compressed files."""
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _CELL_BYTES * len(df.columns))

@@ -47,14 +47,15 @@ def with_cluster(events: DataFrame, day: str, distance_km: float, gap_days: int)
     reach = 2 * math.sin(distance_km / (2 * EARTH_RADIUS_KM))
     side = 0.999 * reach / math.sqrt(3)
 
-    points = events.withColumns({**_unit_vector(), "_day": F.unix_date(day)})
+    points = events.withColumns({**unit_vector(), "_day": F.unix_date(day)})
     points = materialize(points.withColumn("node", _node_id(side)))
     labels = materialize(connected_components(_links(points, side, reach, gap_days)))
     labelled = lookup_join(points, labels, ["node"], "left")
     return labelled.select(*events.columns, F.coalesce("component", "node").alias("cluster"))
 
 
-def _unit_vector() -> dict[str, Column]:
+def unit_vector() -> dict[str, Column]:
+    """The ``latitude`` and ``longitude`` as a point ``x``, ``y``, ``z`` on the unit sphere."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     return {
         "x": F.cos(latitude) * F.cos(longitude),

@@ -48,6 +48,10 @@ FROM lines r JOIN wettest g ON {_SAME_DISTRICT} GROUP BY r.district, g.month"""
 
 DASHBOARD_FROM_READINGS = _headlines(DISTRICT_MONTH_SUMMARY)
 DASHBOARD_REFRESH = _headlines(OVERVIEW_CSV_LOAD)
+PUBLISHED_SUMMARY_DASHBOARD = f"""
+SELECT district, months AS months_written, months AS months_read, mean_temperature_c,
+       total_precipitation_mm, extreme_days
+FROM ({DASHBOARD_FROM_READINGS})"""
 
 FILTER_OPTIONS = f"""
 SELECT 'district' AS dimension, district AS value, row_number() OVER (ORDER BY district) AS position

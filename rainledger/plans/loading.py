@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from rainledger.analyses import readings
 from rainledger.analyses.monthly import summarize_district_months
-from rainledger.filesystem import require_new_folder
+from rainledger.filesystem import Folder, require_new_folder
 from rainledger.schemas import WEATHER
 from rainledger.sources import weather_csv
+from rainledger.sources.catalog import open_database
 from rainledger.sources.inference import infer_table
 from rainledger.sources.raw_csv import open_csv
 from rainledger.sources.summary_csv import read_district_months
@@ -27,13 +28,20 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return infer_table(open_csv(spark, path)).rows
 
 
-def weather_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_csv_schema_inference(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
     """Infer the weather files' column types and show what keeps a column from being numeric.
 
-    The data are offered under plain names and the inferred types as the view 'weather_inferred'.
+    The data are offered under plain names and the inferred types as 'weather_inferred': a view for
+    this session and, with an ``output`` folder, also a lasting table in its database.
     """
     table = infer_table(open_csv(spark, table_path(data_dir, "weather_lines")), WEATHER.names)
     table.rows.createOrReplaceTempView(INFERRED_VIEW)
+    if output and table.rows.columns:
+        name = open_database(spark, output, database).qualified(INFERRED_VIEW)
+        path = Folder(spark, f"{output}/{INFERRED_VIEW}").url()
+        table.rows.write.mode("overwrite").option("path", path).saveAsTable(name)
     return table.evidence
 
 

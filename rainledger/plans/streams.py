@@ -60,7 +60,7 @@ def stream_high_radiation_share(
 ) -> DataFrame:
     """Keep each month's share of high-radiation readings current."""
     job = RadiationShare(spark, output or new_folder(spark, "radiation-stream"))
-    return job.catch_up(stream_table(spark, data_dir, "weather_daily"))
+    return job.catch_up(stream_table(job.spark, data_dir, "weather_daily"))
 
 
 def stream_hottest_month_weeks(
@@ -68,7 +68,7 @@ def stream_hottest_month_weeks(
 ) -> DataFrame:
     """Keep each year's hottest month and its weekly maxima current."""
     job = HottestMonthWeeks(spark, output or new_folder(spark, "hottest-month-stream"))
-    return job.catch_up(stream_table(spark, data_dir, "weather_daily"))
+    return job.catch_up(stream_table(job.spark, data_dir, "weather_daily"))
 
 
 def stream_et_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

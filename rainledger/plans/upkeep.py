@@ -1,14 +1,18 @@
 """Batch jobs that build and correct stored tables."""
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.analyses import corrections, readings
+from rainledger.errors import UsageError
+from rainledger.filesystem import require_input
 from rainledger.session import run_together
 from rainledger.sinks.files import write_parquet
 from rainledger.sources.tables import read_table
 from rainledger.stores.archive import WeatherArchive
+from rainledger.stores.history import ReadingHistory
 from rainledger.stores.monthly_totals import MonthlyTotals
 from rainledger.workspace import materialize, new_folder, output_path
 
@@ -41,13 +45,44 @@ def reload_archive_year(spark: SparkSession, data_dir: str, output: str, year: i
 def weather_archive_corrections(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Archive the readings, apply the feed in place to the years it touches, and count again."""
+    """Apply the feed to the archive, beside earlier corrections, and count its years again.
+
+    The readings are archived first only if there is no archive yet.
+    """
     archive = WeatherArchive(spark, output or new_folder(spark, "archive"))
-    archive.load(read_table(spark, data_dir, "weather_daily"))
-    archive.apply(read_table(spark, data_dir, "weather_feed"), source="feed")
+    if not archive.is_loaded():
+        archive.load(read_table(spark, data_dir, "weather_daily"))
+    archive.apply(read_table(spark, data_dir, "weather_feed"))
+    return archive.reconciliation()
+
+
+def settle_archive(spark: SparkSession, output: str) -> DataFrame:
+    """Work all corrections into the archive's year files, for readers of plain Parquet."""
+    require_input(spark, output)
+    archive = WeatherArchive(spark, output)
+    archive.settle()
     return archive.reconciliation()
 
 
+def reading_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Add the feed to a stored history and list every version with the time it was current."""
+    history = ReadingHistory(spark, output or new_folder(spark, "history"))
+    history.add(read_table(spark, data_dir, "weather_feed"))
+    return history.read()
+
+
+def readings_as_of(spark: SparkSession, history: str, instant: str) -> DataFrame:
+    """Give the readings of a stored history as they stood at an ISO instant, by default in UTC."""
+    require_input(spark, history)
+    try:
+        moment = datetime.fromisoformat(instant)
+    except ValueError as error:
+        raise UsageError(f"not an ISO date and time: {instant}") from error
+    return ReadingHistory(spark, history).as_of(moment.replace(tzinfo=moment.tzinfo or timezone.utc))
+
+
 def weather_corrections_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -73,9 +108,8 @@ def summary_incremental_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store monthly totals per location, then redo only the months that the feed touches."""
-    weather = read_table(spark, data_dir, "weather_daily")
     totals = MonthlyTotals(spark, output_path(spark, output, "monthly_totals"))
     if not totals.is_built():
-        totals.build(weather)
-    totals.refresh(weather, read_table(spark, data_dir, "weather_feed"))
+        totals.build(read_table(spark, data_dir, "weather_daily"))
+    totals.refresh(read_table(spark, data_dir, "weather_feed"))
     return totals.read()

@@ -39,7 +39,7 @@ WEATHER_ARCHIVE_CORRECTIONS = f"""
 WITH stored AS (
     SELECT obs_date, precipitation_sum AS mm FROM ({WEATHER_CORRECTIONS_MERGE})
     UNION ALL
-    SELECT NULL, precipitation_sum FROM {with_date("weather_feed")}
+    SELECT DISTINCT ON (delivery_id) NULL, precipitation_sum FROM {with_date("weather_feed")}
     WHERE location_id IS NULL OR obs_date IS NULL)
 SELECT year(obs_date)::INT AS year, count(*) AS row_count, min(obs_date) AS first_date,
        max(obs_date) AS last_date,
@@ -53,3 +53,11 @@ WITH touched AS (
 SELECT totals.*, hit IS NOT NULL AS refreshed
 FROM {month_totals(f"({WEATHER_CORRECTIONS_MERGE})")} totals
 LEFT JOIN touched USING (location_id, year, month)"""
+
+READING_VERSION_HISTORY = f"""
+SELECT delivery_id, {WEATHER_COLUMNS}, obs_date, row_number() OVER in_order AS version,
+       received_at AS valid_from, lead(received_at) OVER in_order AS valid_to,
+       lead(received_at) OVER in_order IS NULL AS is_current
+FROM (SELECT DISTINCT ON (delivery_id) * FROM {with_date("weather_feed")})
+WHERE location_id IS NOT NULL AND obs_date IS NOT NULL
+WINDOW in_order AS (PARTITION BY location_id, obs_date ORDER BY received_at, delivery_id)"""

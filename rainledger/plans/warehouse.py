@@ -1,17 +1,18 @@
 """Jobs that work through the catalog: declared inputs, stored result tables and exports."""
 
-import hashlib
 import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.analyses import readings, temperature, water
+from rainledger.filesystem import Folder
+from rainledger.operators.joins import hot_keys, shuffle_partitions
 from rainledger.operators.ranking import preview
 from rainledger.schemas import LOCATIONS, WEATHER
 from rainledger.session import run_together
 from rainledger.sinks.files import export_tab_separated, save_text_table, write_raw_files
-from rainledger.sources.catalog import Database, load_check
+from rainledger.sources.catalog import Database, load_check, open_database
 from rainledger.sources.tables import read_table, table_path
 from rainledger.workspace import new_folder
 
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 
 SEASON_VIEW = "weather_with_season"
 
+_WEATHER_TABLE, _LOCATION_TABLE = "weather_daily", "location_register"
+_PLACED = "_PLACED"
+
 
 def declare_csv_tables(
     spark: SparkSession,
@@ -31,7 +35,7 @@ def declare_csv_tables(
 
     The database lives in ``output``. What exists already is kept, so the job can be repeated.
     """
-    db = _open_database(spark, output, database)
+    db = open_database(spark, output, database, weather_folder, location_folder)
     tables = {
         "weather_raw": db.declare_csv("weather_raw", weather_folder, WEATHER),
         "locations": db.declare_csv("locations", location_folder, LOCATIONS),
@@ -47,16 +51,20 @@ def declare_csv_tables(
 def weather_catalog_setup(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Place the data folder's raw files in one folder per table and declare tables over them."""
+    """Place the data folder's raw files in one folder per table and declare tables over them.
+
+    The files are placed once. A rerun leaves them, and any that were added, as they are.
+    """
     output = output or new_folder(spark, "catalog")
     folders = {"weather_lines": f"{output}/weather", "location_lines": f"{output}/locations"}
-    run_together(
-        spark,
-        [
-            partial(write_raw_files, read_table(spark, data_dir, name), folder)
-            for name, folder in folders.items()
-        ],
-    )
+
+    def place_once(table: str) -> None:
+        folder = Folder(spark, folders[table])
+        if not folder.is_marked(_PLACED):
+            write_raw_files(read_table(spark, data_dir, table), folder.path)
+            folder.mark(_PLACED)
+
+    run_together(spark, [partial(place_once, table) for table in folders])
     return declare_csv_tables(spark, *folders.values(), output, database)
 
 
@@ -65,7 +73,7 @@ def temperate_cities_table(
 ) -> DataFrame:
     """Store and export the ten cities with the lowest mean daily maximum temperature."""
     output = output or new_folder(spark, "temperate-cities")
-    db = _open_database(spark, output, database)
+    db = open_database(spark, output, database, data_dir)
     cities = temperature.most_temperate_cities(*_declare_inputs(db, data_dir))
     stored = save_text_table(cities, db.qualified("temperate_cities"), f"{output}/table")
     export_tab_separated(stored, f"{output}/export", temperature.coolest_first())
@@ -77,27 +85,39 @@ def seasonal_evapotranspiration_table(
 ) -> DataFrame:
     """Store and export mean evapotranspiration per district and season.
 
-    The readings with their city, year, month and season are offered as the view
-    'weather_with_season', which costs no copy of them.
+    The readings behind it are offered as the view 'weather_with_season' in the same database.
     """
     output = output or new_folder(spark, "seasonal-evapotranspiration")
-    db = _open_database(spark, output, database)
-    weather, locations = _declare_inputs(db, data_dir)
-    readings.with_season(weather, locations).createOrReplaceTempView(SEASON_VIEW)
-    means = water.seasonal_evapotranspiration(weather, locations)
-    stored = save_text_table(means, db.qualified("seasonal_evapotranspiration"), f"{output}/table")
+    db = open_database(spark, output, database, data_dir)
+    means = water.seasonal_evapotranspiration(*_declare_inputs(db, data_dir))
+    name = db.qualified("seasonal_evapotranspiration")
+    store = partial(save_text_table, means, name, f"{output}/table")
+    stored, _ = run_together(spark, [store, partial(_offer_seasons, db)])
     export_tab_separated(stored, f"{output}/export", ["district", "season"])
     return stored
 
 
-def _open_database(spark: SparkSession, output: str, name: str | None) -> Database:
-    """By default a database is named after its folder, so that only a rerun meets it again."""
-    name = name or f"weather_{hashlib.sha256(output.encode()).hexdigest()[:12]}"
-    return Database(spark, name, f"{output}/database")
+def weather_with_season_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Keep the readings with their city, month, year and season as 'weather_with_season'.
+
+    It is a view in the database: it outlasts the session, copies nothing and is never out of date.
+    """
+    db = open_database(spark, output or new_folder(spark, "seasons"), database, data_dir)
+    _declare_inputs(db, data_dir)
+    return _offer_seasons(db)
+
+
+def _offer_seasons(db: Database) -> DataFrame:
+    busy_ids = hot_keys(db.table(_WEATHER_TABLE), "location_id")
+    tables = map(db.qualified, (_WEATHER_TABLE, _LOCATION_TABLE))
+    query = readings.with_season_sql(*tables, busy_ids, shuffle_partitions(db.spark))
+    return db.replace_view(SEASON_VIEW, query)
 
 
 def _declare_inputs(db: Database, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
-        db.declare("weather_daily", table_path(data_dir, "weather_daily"), WEATHER),
-        db.declare("location_register", table_path(data_dir, "locations"), LOCATIONS),
+        db.declare(_WEATHER_TABLE, table_path(data_dir, "weather_daily"), WEATHER),
+        db.declare(_LOCATION_TABLE, table_path(data_dir, "locations"), LOCATIONS),
     )

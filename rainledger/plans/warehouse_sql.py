@@ -4,10 +4,12 @@ from rainledger.plans.common_sql import (
     DATED,
     READINGS,
     SEASON,
+    WEATHER_COLUMNS,
     data_cells,
     exact_sum,
     integer,
     two_places,
+    with_date,
 )
 
 
@@ -32,3 +34,10 @@ SELECT city_name AS district, {SEASON} AS season,
        {two_places(exact_sum("evapotranspiration"), "count(evapotranspiration)")}
            AS avg_evapotranspiration
 FROM {DATED} JOIN locations USING (location_id) GROUP BY 1, 2"""
+
+WEATHER_WITH_SEASON_TABLE = rf"""
+SELECT {WEATHER_COLUMNS}, city_name,
+       try_cast(regexp_extract(date_str, '\A([0-9]+)/', 1) AS INT) AS month,
+       try_cast(regexp_extract(date_str, '/([0-9]+)\z', 1) AS INT) AS year,
+       if(month IN (9, 10, 11, 12, 1, 2, 3), 'September-March', 'April-August') AS season, obs_date
+FROM {with_date("weather_daily")} JOIN locations USING (location_id)"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -58,6 +59,9 @@ LOCATIONS = struct_of(
 )
 
 FEED = StructType([*struct_of(delivery_id=LongType(), received_at=TimestampType()), *WEATHER])
+DATED_FEED = extended(FEED, obs_date=DateType(), year=IntegerType(), month=IntegerType())
+
+GAUGE_READINGS = StructType([*struct_of(gauge_id=LongType()), *WEATHER])
 
 DISTRICT_MONTHS = struct_of(
     district=StringType(),

@@ -34,6 +34,16 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for these settings, which concurrent jobs thus never see."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != str(value):
+            own.conf.set(key, str(value))
+    return own
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

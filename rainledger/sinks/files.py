@@ -32,7 +32,7 @@ def write_single_csv(df: DataFrame, path: str, order: Sequence[ColumnOrName] = (
     write_csv(df.repartition(1).sortWithinPartitions(*order) if order else df.coalesce(1), path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_csv` wrote."""
     return spark.read.schema(schema).options(header=True, **LOSSLESS_OPTIONS).csv(path)
 
@@ -60,9 +60,10 @@ def export_tab_separated(df: DataFrame, path: str, order: Sequence[ColumnOrName]
 
 
 def write_raw_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Replace ``path`` with the CSV files that numbered lines came from, one subfolder per file.
+    """Write the CSV files that numbered lines came from below ``path``, one subfolder per file.
 
     A long file is cut into pieces that each start with its header, so no task writes it alone.
+    Other files in the folder stay.
     """
     piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
     is_header = F.col("line_no") == 1
@@ -78,7 +79,7 @@ def write_raw_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PE
         .sortWithinPartitions("file_name", "piece", "line_no")
         .select("file_name", "piece", "line")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name", "piece")
         .text(path)
     )

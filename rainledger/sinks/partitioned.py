@@ -14,11 +14,12 @@ from rainledger.session import small_frame
 Period = tuple[int, ...]
 
 _STAGING = "_staging"
+_EMPTIED = "_emptied"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``, which is empty until something has been written there."""
     if not Folder(spark, path).exists():
         return small_frame(spark, [], schema)
@@ -49,24 +50,38 @@ class PeriodTable:
 
     def within(self, periods: Collection[Period]) -> Column:
         """Whether a row lies in one of the periods."""
-        labels = ["-".join(map(str, period)) for period in periods]
-        return F.concat_ws("-", *self.period).isin(labels)
+        labels = ", ".join(repr("-".join(map(str, period))) for period in periods) or "''"
+        return F.expr(f"concat_ws('-', {', '.join(self.period)}) IN ({labels})")
+
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).exists()
+
+    def stored_periods(self) -> set[Period]:
+        return self._periods_below(Folder(self.spark, self.path))
 
     def load(self, rows: DataFrame) -> None:
         """Replace the periods that occur in ``rows``, which must not derive from this table."""
         self.recover()
         self._write(rows.hint("rebalance", *self.period), self.path)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add files to the periods of ``rows``. A stop can leave some of them added."""
+        writer = rows.select(*self.schema.names).hint("rebalance", *self.period).write
+        # Under an attempt id of its own, the commit does not take up what a stopped one left.
+        writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        writer.partitionBy(*self.period).mode("append").parquet(self.path)
+
     def update(self, periods: Collection[Period], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``periods`` with ``change`` of them; leave the other periods alone.
 
         Spark drops a partition before it moves the new one in, and a stop in between would lose
-        it. So the new rows are staged first, and the next writer finishes what was staged.
+        it. So the new rows, and the periods left without any, are staged first, and the next
+        writer finishes what was staged.
         """
         self.recover()
         if not periods:
             return
-        stored = self._stored_periods(Folder(self.spark, self.path)) & set(periods)
+        stored = self.stored_periods() & set(periods)
         rows = change(self.read(stored)).hint("rebalance", *self.period)
         if not stored:
             self._write(rows, self.path)
@@ -74,11 +89,10 @@ class PeriodTable:
 
         staged = OwnFolder(self.spark, f"{self.path}/{_STAGING}/{uuid.uuid4().hex}")
         self._write(rows, staged.path)
-        emptied = stored - self._stored_periods(staged)
+        for period in stored - self._periods_below(staged):
+            staged.child(_EMPTIED).mark(self._subfolder(period))
         staged.mark(_READY)
         self._publish(staged)
-        for period in emptied:
-            self._empty(period)
         staged.unmark(_READY)
         staged.remove()
 
@@ -91,17 +105,21 @@ class PeriodTable:
 
     def _publish(self, staged: Folder) -> None:
         self._write(self.spark.read.schema(self.schema).parquet(staged.path), self.path)
+        for period in self._periods_below(staged.child(_EMPTIED)):
+            self._empty(period)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         writer = rows.select(*self.schema.names).write.partitionBy(*self.period)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
     def _empty(self, period: Period) -> None:
-        folder = "/".join(f"{name}={value}" for name, value in zip(self.period, period))
         no_rows = small_frame(self.spark, [], self.schema).drop(*self.period)
-        no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._subfolder(period)}")
+
+    def _subfolder(self, period: Period) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.period, period))
 
-    def _stored_periods(self, folder: Folder) -> set[Period]:
+    def _periods_below(self, folder: Folder) -> set[Period]:
         pattern = "/".join(f"{name}=*" for name in self.period)
         return {
             tuple(int(part.partition("=")[2]) for part in path.split("/")[-len(self.period) :])

@@ -1,5 +1,7 @@
 """Databases and external tables in the session's catalog. Declaring changes no file."""
 
+import hashlib
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from rainledger.filesystem import Folder, require_input
 from rainledger.functions.cells import typed_cell_sql
 from rainledger.schemas import struct_of
 
+log = logging.getLogger(__name__)
+
 # Unquoted cells under one header line per file, in files anywhere below the table's folder.
 RAW_CSV_OPTIONS = {
     "header": "true",
@@ -52,13 +56,17 @@ class Database:
         file_format: str = "parquet",
         **options: str,
     ) -> DataFrame:
-        """Declare an external table over the files at ``path``, or point it there, and read it."""
+        """Declare an external table over the files at ``path`` unless it exists, and read it.
+
+        An existing table keeps its location, wherever that is.
+        """
         require_input(self.spark, path)
         # The catalog would look for a relative path in its warehouse.
         name, url = self.qualified(table), Folder(self.spark, path).url()
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": url})
             self.spark.catalog.refreshTable(name)
+            if (location := self._location_of(name)) != url:
+                log.warning("%s exists and stays at %s; %s is not read", name, location, url)
         else:
             self.spark.catalog.createTable(name, url, file_format, schema, **options)
         return self.table(table)
@@ -75,6 +83,26 @@ class Database:
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM {name}_cells")
         return self.table(table)
 
+    def replace_view(self, view: str, query: str) -> DataFrame:
+        """Keep a query in the database, where later sessions find it by name, and read it."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+        return self.table(view)
+
+    def _location_of(self, name: str) -> str | None:
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        return Folder(self.spark, details["Location"]).url() if "Location" in details else None
+
+
+def open_database(spark: SparkSession, output: str, name: str | None, *inputs: str) -> Database:
+    """The database of a job's ``output`` folder.
+
+    By default it is named after the job's folders, so that only a rerun meets it again.
+    """
+    folders = "\n".join(Folder(spark, path).url() for path in (output, *inputs))
+    name = name or f"weather_{hashlib.sha256(folders.encode()).hexdigest()[:12]}"
+    log.info("using the database %s", name)
+    return Database(spark, name, f"{output}/database")
+
 
 def _typed_column(field: StructField) -> str:
     value = typed_cell_sql(field.name, field)

@@ -15,12 +15,20 @@ from rainledger import schemas
 from rainledger.filesystem import Folder
 from rainledger.functions.cells import is_blank
 from rainledger.operators.joins import lookup_join
+from rainledger.operators.partitions import first_row_of_each_partition, with_fixed_partitions
+from rainledger.session import session_with
 from rainledger.sources.tables import FILES_PER_BATCH
 from rainledger.workspace import materialize
 
 # With a separator that no export holds, the CSV reader returns whole lines, less each header.
 # It logs that the header is not called 'line', which is harmless.
 _WHOLE_LINES = {"header": True, "sep": "\x1f\x1e\x1d", "quote": "", "lineSep": "\n"}
+# Under these settings every file is a partition of its own.
+_FILE_BY_FILE = {
+    "spark.sql.files.maxPartitionBytes": 1 << 40,
+    "spark.sql.files.openCostInBytes": 1 << 40,
+    "spark.sql.files.maxPartitionNum": (1 << 31) - 1,
+}
 
 
 class RawCsv(ABC):
@@ -64,8 +72,10 @@ class TextFiles(RawCsv):
         self._path = path
 
     def headers(self) -> DataFrame:
-        first_splits = self._splits().where(F.col("split_start") == 0)
-        return first_splits.groupBy("file_name").agg(F.min_by("line", "row_id").alias("line"))
+        """Each file gets a task that stops after one line, so only the start of it is read."""
+        lines = self._splits(session_with(self._spark, _FILE_BY_FILE))
+        firsts = materialize(first_row_of_each_partition(lines))
+        return firsts.where(F.col("split_start") == 0).select("file_name", "line")
 
     def data_lines(self) -> DataFrame:
         return self._whole_lines(self._spark.read)
@@ -78,33 +88,33 @@ class TextFiles(RawCsv):
     def numbered_lines(self) -> DataFrame:
         """Number lines within their split, then add the lengths of the file's earlier splits.
 
-        Both steps must see the same splits, so this is the one view that checkpoints its input.
+        A first pass counts the lines of every split, and only those counts are kept.
         """
-        lines = materialize(self._splits())
+        lines = with_fixed_partitions(self._splits(self._spark))
         splits = lines.groupBy("file_name", "split_start").agg(
             F.count("*").alias("length"), F.max("row_id").alias("last_id")
         )
         last_line_no = F.sum("length").over(Window.partitionBy("file_name").orderBy("split_start"))
         shift = (last_line_no - F.col("last_id")).alias("shift")
-        shifts = splits.select("file_name", "split_start", shift)
+        shifts = materialize(splits.select("file_name", "split_start", shift))
         return lookup_join(lines, shifts, ["file_name", "split_start"]).select(
             "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
         )
 
     def _whole_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         lines = reader.schema("line string").options(**_WHOLE_LINES).csv(self._path)
-        return lines.select(self._file_name(), "line")
+        return lines.select(self.file_name(), "line")
 
-    def _splits(self) -> DataFrame:
-        return self._spark.read.text(self._path, lineSep="\n").select(
-            self._file_name(),
+    def _splits(self, spark: SparkSession) -> DataFrame:
+        return spark.read.text(self._path, lineSep="\n").select(
+            self.file_name(),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line"),
         )
 
-    def _file_name(self) -> Column:
-        """The file's path below the input folder."""
+    def file_name(self) -> Column:
+        """For a scan of these files: each row's file, as its path below the input folder."""
         folder = Folder(self._spark, self._path).base_url_path()
         encoded = F.substring_index("_metadata.file_path", f"{folder}/", -1)
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -9,6 +9,7 @@ TABLES = {
     "weather_daily": schemas.WEATHER,
     "locations": schemas.LOCATIONS,
     "weather_feed": schemas.FEED,
+    "gauge_daily": schemas.GAUGE_READINGS,
     "district_months": schemas.DISTRICT_MONTHS,
     "weather_lines": schemas.LINES,
     "location_lines": schemas.LINES,

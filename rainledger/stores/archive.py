@@ -5,62 +5,76 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import StructType
 
-from rainledger.analyses.corrections import apply_deliveries, current_deliveries, keyless
-from rainledger.analyses.readings import dated, with_calendar
+from rainledger.analyses.corrections import VERSION, current_deliveries, undelivered
+from rainledger.analyses.readings import DAY_KEY, dated, with_calendar
+from rainledger.filesystem import Folder
 from rainledger.functions.numbers import exact_sum
 from rainledger.operators.columns import without_nan
-from rainledger.schemas import WEATHER, extended
+from rainledger.schemas import DATED_FEED, WEATHER
 from rainledger.session import run_together
 from rainledger.sinks.files import write_parquet
-from rainledger.sinks.partitioned import PeriodTable, read_stored
-from rainledger.workspace import materialize
+from rainledger.sinks.keyed import KeyedTable
+from rainledger.sinks.partitioned import read_stored
+from rainledger.stores.quarantine import FeedQuarantine
 
-ARCHIVE = extended(WEATHER, obs_date=DateType(), year=IntegerType())
+# The version is null for a row of an export, and that of its delivery for a corrected one.
+ARCHIVE = StructType([DATED_FEED[name] for name in (*WEATHER.names, "obs_date", *VERSION, "year")])
+
+_LOADED = "_LOADED"
 
 
 class WeatherArchive:
-    """``folder/readings``, divided by year, and ``folder/quarantine`` for rows that fit no year."""
+    """``folder/readings``, divided by year, and quarantines for the rows that fit no year."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._table = PeriodTable(spark, f"{folder}/readings", ARCHIVE, ["year"])
-        self._quarantine = f"{folder}/quarantine"
+        self._folder = Folder(spark, folder)
+        self._table = KeyedTable(spark, f"{folder}/readings", ARCHIVE, DAY_KEY, VERSION, ["year"])
+        self._undated = f"{folder}/quarantine"
+        self._keyless = FeedQuarantine(spark, f"{folder}/feed_quarantine")
+
+    def is_loaded(self) -> bool:
+        """Whether a :meth:`load` has run to its end."""
+        return self._folder.is_marked(_LOADED)
 
     def load(self, weather: DataFrame, source: str = "export") -> None:
         """Replace the years that occur in ``weather``, and the undated rows of that ``source``."""
         rows = with_calendar(without_nan(weather))
-        undated = rows.where(F.col("obs_date").isNull())
+        undated = rows.where(F.col("obs_date").isNull()).select(*WEATHER.names)
         run_together(
             self._spark,
             [
-                partial(self._table.load, dated(rows)),
-                partial(self._quarantine_from, source, undated),
+                partial(self._table.load, undelivered(dated(rows))),
+                partial(write_parquet, undated, f"{self._undated}/source={source}"),
             ],
         )
+        self._folder.mark(_LOADED)
 
     def reload_years(self, weather: DataFrame, years: Collection[int]) -> None:
         """Make exactly these years equal to ``weather``; a year that it lacks becomes empty."""
         rows = dated(without_nan(weather)).where(F.col("year").isin(list(years)))
-        self._table.update({(year,) for year in years}, lambda stored: rows)
+        self._table.replace({(year,) for year in years}, undelivered(rows))
 
-    def apply(self, feed: DataFrame, source: str) -> None:
-        """Replace or add the days that a feed delivers, rewriting only their years.
+    def apply(self, feed: DataFrame) -> None:
+        """Replace or add the days that a feed delivers, without rewriting any other row.
 
-        The archive keeps no versions, so feeds must be applied in the order of their receipt.
-        ``source`` names the feed in the quarantine, where a repeat replaces its own rows only.
+        The later delivery of a day wins, so feeds may be applied in any order and more than once.
         """
-        self._quarantine_from(source, keyless(feed))
-        deliveries = materialize(without_nan(current_deliveries(feed)))
-        years = self._table.periods_of(deliveries)
-        self._table.update(years, lambda stored: apply_deliveries(stored, deliveries))
+        correct = partial(self._table.upsert, without_nan(current_deliveries(feed)))
+        run_together(self._spark, [correct, partial(self._keyless.add_from, feed)])
+
+    def settle(self) -> None:
+        """Rewrite the corrected years, after which ``folder/readings`` alone is up to date."""
+        self._table.settle()
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         return self._table.read(None if years is None else {(year,) for year in years})
 
     def quarantined(self) -> DataFrame:
-        return read_stored(self._spark, self._quarantine, WEATHER).select(*WEATHER.names)
+        undated = read_stored(self._spark, self._undated, WEATHER).select(*WEATHER.names)
+        return undated.union(self._keyless.read().select(*WEATHER.names))
 
     def reconciliation(self) -> DataFrame:
         """Rows, date range and precipitation of each stored year; null is the quarantine."""
@@ -72,9 +86,6 @@ class WeatherArchive:
                 F.count("*").alias("row_count"),
                 F.min("obs_date").alias("first_date"),
                 F.max("obs_date").alias("last_date"),
-                exact_sum("precipitation_sum").cast("double").alias("total_precipitation_mm"),
+                exact_sum("precipitation_sum").alias("total_precipitation_mm"),
             )
         )
-
-    def _quarantine_from(self, source: str, rows: DataFrame) -> None:
-        write_parquet(rows.select(*WEATHER.names), f"{self._quarantine}/source={source}")

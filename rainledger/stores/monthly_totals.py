@@ -1,16 +1,18 @@
 """Stored monthly totals per location that follow corrections without a full rebuild."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructType
 
-from rainledger.analyses.corrections import VERSION, apply_deliveries, current_deliveries
-from rainledger.analyses.monthly import TOTALS_INPUT, location_month_totals
-from rainledger.analyses.readings import MONTH_KEY, keyed
+from rainledger.analyses.corrections import VERSION, current_deliveries, undelivered
+from rainledger.analyses.monthly import location_month_totals
+from rainledger.analyses.readings import DAY_KEY, MONTH_KEY, keyed
 from rainledger.filesystem import Folder
-from rainledger.operators.joins import lookup_join
-from rainledger.schemas import struct_of
-from rainledger.sinks.partitioned import PeriodTable
+from rainledger.schemas import DATED_FEED, struct_of
+from rainledger.session import run_together
+from rainledger.sinks.keyed import KeyedTable
 from rainledger.workspace import materialize
 
 MONTHLY_TOTALS = struct_of(
@@ -23,15 +25,24 @@ MONTHLY_TOTALS = struct_of(
     refreshed=BooleanType(),
 )
 
+_DAY_COLUMNS = (*DAY_KEY, "precipitation_hours", "temp_mean", *VERSION, "year", "month")
+_DAYS = StructType([DATED_FEED[name] for name in _DAY_COLUMNS])
 _BUILT = "_BUILT"
 
 
 class MonthlyTotals:
-    """One row per location and month in ``folder``; ``refreshed`` marks those that were redone."""
+    """One row per location and month in ``folder/totals``; ``refreshed`` marks those redone.
+
+    ``folder/days`` keeps the two measures behind them, by month. So a refresh reads only the months
+    that it touches, and writes only the days and totals that change.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Folder(spark, folder)
-        self._table = PeriodTable(spark, folder, MONTHLY_TOTALS, ["year"])
+        self._days = KeyedTable(spark, f"{folder}/days", _DAYS, DAY_KEY, VERSION)
+        self._totals = KeyedTable(
+            spark, f"{folder}/totals", MONTHLY_TOTALS, MONTH_KEY, period=["year"]
+        )
 
     def is_built(self) -> bool:
         """Whether a :meth:`build` has run to its end."""
@@ -39,41 +50,23 @@ class MonthlyTotals:
 
     def build(self, weather: DataFrame) -> None:
         """Store the totals of all the readings."""
-        self._table.load(location_month_totals(weather).withColumn("refreshed", F.lit(False)))
+        totals = location_month_totals(weather).withColumn("refreshed", F.lit(False))
+        store_days = partial(self._days.load, undelivered(keyed(weather)))
+        run_together(weather.sparkSession, [store_days, partial(self._totals.load, totals)])
         self._folder.mark(_BUILT)
 
-    def refresh(self, weather: DataFrame, feed: DataFrame) -> None:
-        """Redo the location-months that ``feed`` touches, from ``weather`` with the feed applied.
+    def refresh(self, feed: DataFrame) -> None:
+        """Apply a feed and redo the location-months that it touches. Feeds may come in any order.
 
-        ``feed`` must hold every delivery that ``weather`` does not reflect yet.
+        Totals are rebuilt rather than adjusted, so a repeat changes nothing.
         """
-        deliveries = materialize(current_deliveries(feed.select(*TOTALS_INPUT, *VERSION)))
-        months = _months_of(deliveries)
-        affected = materialize(self._readings_in(months, weather))
-        self._replace(months, apply_deliveries(affected, deliveries))
-
-    def redo(self, touched: DataFrame, readings: DataFrame) -> None:
-        """Redo the location-months that occur in ``touched`` from readings that are current."""
-        months = _months_of(touched)
-        self._replace(months, self._readings_in(months, readings))
+        deliveries = materialize(current_deliveries(keyed(feed).select(*_DAY_COLUMNS)))
+        self._days.upsert(deliveries)
+        months = materialize(deliveries.select(*MONTH_KEY).distinct())
+        figures = location_month_totals(self._days.read_matching(months))
+        # A month that is left without readings gets null figures, which hide its earlier ones.
+        redone = months.join(figures, MONTH_KEY, "left")
+        self._totals.upsert(redone.withColumn("refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _readings_in(self, months: DataFrame, readings: DataFrame) -> DataFrame:
-        """The months' readings. If those are stored by year, the other years are not read."""
-        in_their_years = self._table.within(self._table.periods_of(months))
-        nearby = keyed(readings).where(in_their_years)
-        return lookup_join(nearby, months, MONTH_KEY, "left_semi").select(*TOTALS_INPUT, "obs_date")
-
-    def _replace(self, months: DataFrame, readings: DataFrame) -> None:
-        """Rebuild rather than adjust: a repeat changes nothing, and an emptied month disappears."""
-        redone = location_month_totals(readings).withColumn("refreshed", F.lit(True))
-        self._table.update(
-            self._table.periods_of(months),
-            lambda stored: stored.join(months, MONTH_KEY, "left_anti").unionByName(redone),
-        )
-
-
-def _months_of(readings: DataFrame) -> DataFrame:
-    return materialize(readings.select(*MONTH_KEY).distinct())
+        return self._totals.read().dropna(subset="readings")

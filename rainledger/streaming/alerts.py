@@ -2,15 +2,13 @@
 
 Spark's streaming ``dropDuplicates`` would send all copies of a key to one task and keep every key
 in its state for good. Here copies are merged within the batch, before the shuffle, and the table
-itself tells which keys are known.
+itself tells which keys are known; of the table, a batch reads only the months that it names.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType
 
 from rainledger.analyses.corrections import VERSION, current_deliveries
 from rainledger.analyses.readings import DAY_KEY, in_month, label_locations
@@ -18,13 +16,12 @@ from rainledger.functions.weather import is_extreme
 from rainledger.models.cases import FEATURES, MAY, PREDICTION, with_features
 from rainledger.models.estimators import predict
 from rainledger.operators.columns import complete_cases
-from rainledger.operators.joins import lookup_join
 from rainledger.schemas import struct_of
-from rainledger.sinks.partitioned import BatchLog
+from rainledger.sinks.keyed import KeyedTable
 from rainledger.streaming.job import StreamJob
 from rainledger.thresholds import LOW_ET_MM
-from rainledger.workspace import materialize
 
+_MONTH = {"year": IntegerType(), "month": IntegerType()}
 ALERTS = struct_of(
     location_id=LongType(),
     obs_date=DateType(),
@@ -32,6 +29,7 @@ ALERTS = struct_of(
     delivery_id=LongType(),
     precipitation_sum=DoubleType(),
     wind_gusts=DoubleType(),
+    **_MONTH,
 )
 PREDICTIONS = struct_of(
     delivery_id=LongType(),
@@ -39,6 +37,7 @@ PREDICTIONS = struct_of(
     obs_date=DateType(),
     predicted_et=DoubleType(),
     below_target=BooleanType(),
+    **_MONTH,
 )
 
 
@@ -48,18 +47,17 @@ class ExtremeDayAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, locations: DataFrame):
         super().__init__(spark, folder)
         self.locations = locations
-        self.alerts = BatchLog(spark, f"{folder}/alerts", ALERTS)
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", ALERTS, DAY_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         measures = ("precipitation_sum", "wind_gusts")
         return stream.where(is_extreme()).select(*VERSION, "location_id", "date_str", *measures)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new_days = _unlogged(current_deliveries(batch), DAY_KEY, self.alerts, batch_id)
-        self.alerts.append(label_locations(new_days, self.locations), batch_id)
+        self.alerts.insert_new(label_locations(current_deliveries(batch), self.locations))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop(*_MONTH)
 
 
 class DeliveryScoring(StreamJob):
@@ -77,34 +75,16 @@ class DeliveryScoring(StreamJob):
         self.model = model
         self.month = month
         self.target = target
-        self.predictions = BatchLog(spark, f"{folder}/predictions", PREDICTIONS)
+        self.predictions = KeyedTable(spark, f"{folder}/predictions", PREDICTIONS, ["delivery_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         complete = in_month(complete_cases(with_features(stream), FEATURES), self.month)
-        return complete.select("delivery_id", *DAY_KEY, *FEATURES)
+        return complete.select("delivery_id", *DAY_KEY, *_MONTH, *FEATURES)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.dropDuplicates(["delivery_id"])
-        scored = predict(
-            self.model, _unlogged(distinct, ["delivery_id"], self.predictions, batch_id)
-        )
+        scored = predict(self.model, batch)
         flagged = scored.withColumn("below_target", F.col(PREDICTION) < self.target)
-        self.predictions.append(flagged, batch_id)
+        self.predictions.insert_new(flagged)
 
     def result(self) -> DataFrame:
-        return self.predictions.read()
-
-
-def _unlogged(rows: DataFrame, keys: Sequence[str], log: BatchLog, batch_id: int) -> DataFrame:
-    """Those rows, unique by key, that no earlier batch has logged.
-
-    A key always comes with the same day, so only the log's rows within the batch's days are read,
-    and only those that match a key of the batch are shuffled.
-    """
-    if batch_id == 0:
-        return rows
-    rows = materialize(rows)
-    first_day, last_day = rows.agg(F.min("obs_date"), F.max("obs_date")).first()
-    earlier = log.read(before_batch=batch_id).where(F.col("obs_date").between(first_day, last_day))
-    known = lookup_join(earlier.select(*keys), rows.select(*keys), keys, "left_semi")
-    return rows.join(known, list(keys), "left_anti")
+        return self.predictions.read().drop(*_MONTH)

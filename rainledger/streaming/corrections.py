@@ -1,68 +1,55 @@
 """Tables that follow a stream of late, resent and corrected deliveries.
 
-The stored readings are the state. They grow with the data, so they live in a Parquet table of
-which a batch rewrites only the periods it touches, and not in Spark's state store.
+The stored readings are the state. They grow with the data, so they live in a Parquet table to which
+a batch appends its changes, and not in Spark's state store.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructType
 
 from rainledger.analyses.corrections import VERSION, current_deliveries, keyless
 from rainledger.analyses.monthly import TOTALS_INPUT
-from rainledger.analyses.readings import label_locations
-from rainledger.schemas import FEED, WEATHER, extended
-from rainledger.sinks.partitioned import BatchLog, Period, PeriodTable
+from rainledger.analyses.readings import DAY_KEY, label_locations
+from rainledger.schemas import DATED_FEED, FEED, WEATHER
+from rainledger.sinks.keyed import KeyedTable
+from rainledger.sinks.partitioned import BatchLog
 from rainledger.stores.monthly_totals import MonthlyTotals
 from rainledger.streaming.job import StreamJob
-from rainledger.workspace import materialize
 
 
 class LatestReadings(StreamJob):
     """Keeps the current delivery of every location and day, and quarantines keyless ones."""
 
-    columns: Sequence[str] = FEED.names
-
-    def __init__(self, spark: SparkSession, folder: str, period: Sequence[str] = ("year", "month")):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        delivered = StructType([FEED[name] for name in self.columns])
-        stored = extended(delivered, obs_date=DateType(), year=IntegerType(), month=IntegerType())
-        self.readings = PeriodTable(spark, f"{folder}/readings", stored, period)
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", delivered)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.columns)
+        self.readings = KeyedTable(spark, f"{folder}/readings", DATED_FEED, DAY_KEY, VERSION)
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", FEED)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(keyless(batch), batch_id)
-        deliveries = materialize(current_deliveries(batch))
-        self._apply(deliveries, self.readings.periods_of(deliveries))
+        self.readings.upsert(current_deliveries(batch))
 
     def result(self) -> DataFrame:
         return self.readings.read().select(*WEATHER.names, "obs_date", "delivery_id")
 
-    def _apply(self, deliveries: DataFrame, periods: set[Period]) -> None:
-        # Stored and new versions compete on equal terms, so the order of arrival does not matter.
-        self.readings.update(
-            periods, lambda stored: current_deliveries(stored.unionByName(deliveries))
-        )
-
 
-class DistrictMonthly(LatestReadings):
+class DistrictMonthly(StreamJob):
     """Keeps monthly precipitation hours and mean temperature per location current.
 
     A touched month is recomputed from its current readings, which withdraws whatever a corrected
     reading had contributed.
     """
 
-    columns = [*VERSION, *TOTALS_INPUT]
-
     def __init__(self, spark: SparkSession, folder: str, locations: DataFrame):
         super().__init__(spark, folder)
         self.locations = locations
-        self.totals = MonthlyTotals(spark, f"{folder}/totals")
+        self.totals = MonthlyTotals(spark, folder)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*VERSION, *TOTALS_INPUT)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.totals.refresh(batch)
 
     def result(self) -> DataFrame:
         figures = self.totals.read().select(
@@ -74,7 +61,3 @@ class DistrictMonthly(LatestReadings):
             "mean_temperature",
         )
         return label_locations(figures, self.locations)
-
-    def _apply(self, deliveries: DataFrame, periods: set[Period]) -> None:
-        super()._apply(deliveries, periods)
-        self.totals.redo(deliveries, self.readings.read(periods))

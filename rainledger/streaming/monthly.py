@@ -1,11 +1,11 @@
 """Figures per calendar month, all locations pooled, kept current as readings stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rainledger.analyses.monthly import high_radiation_share
 from rainledger.analyses.temperature import weekly_temperatures, weeks_of_hottest_months
+from rainledger.session import session_with
 from rainledger.sinks.partitioned import PeriodTable
 from rainledger.streaming.job import StreamJob
 
@@ -17,25 +17,18 @@ class _CalendarFigures(StreamJob):
     """A streaming aggregation whose state the calendar bounds.
 
     Each batch writes the whole result anew; the last one stays readable until that is done.
+    Every partition has a state store to commit after each batch, so open the stream in the job's
+    own session, ``spark``, which has few.
     """
 
     output_mode = "complete"
     schema: str
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        few = min(int(spark.conf.get(_PARTITIONS)), STATE_PARTITIONS)
+        super().__init__(session_with(spark, {_PARTITIONS: few}), folder)
         self.figures = PeriodTable(spark, f"{folder}/figures", StructType.fromDDL(self.schema))
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start with few partitions, since each has a state store to commit after every batch."""
-        settings = stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, min(int(usual), STATE_PARTITIONS))
-        try:
-            return super().start(stream, interval)
-        finally:
-            settings.set(_PARTITIONS, usual)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.figures.load(batch)
 

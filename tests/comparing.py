@@ -4,6 +4,7 @@ import io
 import math
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,7 @@ SPARK_TYPES = {
     "DOUBLE": "double",
     "VARCHAR": "string",
     "DATE": "date",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
     "BOOLEAN": "boolean",
 }
 
@@ -40,7 +42,7 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as bags of rows, allowing doubles to differ by rounding noise."""
-    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
+    actual, expected = (sorted(map(_plain, rows), key=_order) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         same = len(got) == len(wanted) and all(map(_same_value, got, wanted))
@@ -53,6 +55,11 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def _plain(row: Sequence) -> tuple:
+    """Spark gives instants in local time, and DuckDB with a zone."""
+    return tuple(v.astimezone(timezone.utc) if isinstance(v, datetime) else v for v in row)
+
+
 def _same_value(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))

@@ -86,6 +86,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             for i in [*range(18), 77, 7_000_000_000_001]
         ],
         "weather_feed": feed + rng.choices(feed, k=40) + feed[:1] * 150,
+        "gauge_daily": [
+            {**row, "gauge_id": i % 2, "date_str": day or row["date_str"]}
+            for i, row in enumerate(daily[:100] + daily[1600:1900])
+            for day in (None, "12/31/2018", "1/1/2019", f"1/{i % 5}/2019")
+        ],
         "district_months": [_month(rng) for _ in range(500)] + [month("Lone", 1999, 6)],
         "weather_lines": lines(weather_files(rng)),
         "location_lines": lines(location_files(rng)),

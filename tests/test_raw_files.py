@@ -20,6 +20,7 @@ from rainledger.schemas import LOCATIONS
 from rainledger.sinks.files import write_raw_files
 from rainledger.sources.raw_csv import LineTable, TextFiles
 from rainledger.sources.tables import read_table
+from rainledger.workspace import shared_folder
 from tests.building import (
     WEATHER_HEADER,
     frame,
@@ -78,7 +79,7 @@ def test_text_files_read_like_their_line_table(spark, configure, inputs, view, s
             reports_sql.HOTTEST_MONTH_WEEKLY_MAX,
         ),
         (loading.validate_weather_files, ["weather_lines"], loading_sql.WEATHER_LINE_VALIDATION),
-        (dashboard.publish_dashboard, ["overview_lines"], dashboard_sql.DASHBOARD_REFRESH),
+        (dashboard.publish_unquoted_dashboard, ["overview_lines"], dashboard_sql.DASHBOARD_REFRESH),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -87,6 +88,40 @@ def test_jobs_on_folders_of_text(spark, inputs, tmp_path, job, folders, sql):
     assert_matches_sql(result, sql, str(inputs / "tables"))
 
 
+def test_headers_are_read_from_the_start_of_a_file_alone(spark, tmp_path):
+    # Cut off on purpose: whoever reads this file to its end fails.
+    packed = gzip.compress(b"id,date\n" + (b"1," + b"x" * 1000 + b"\n") * 100_000, compresslevel=1)
+    (tmp_path / "long.csv.gz").write_bytes(packed[:-1000])
+    files = TextFiles(spark, write_files(tmp_path, {"short.csv": ["a,b", "1,2"], "empty.csv": []}))
+    assert_same_rows(files.headers().collect(), [("long.csv.gz", "id,date"), ("short.csv", "a,b")])
+
+
+def test_numbering_stores_no_text_and_outlasts_a_change_of_splits(spark, configure, tmp_path):
+    def checkpoint_files():
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*/part-*"))
+
+    earlier = checkpoint_files()
+    text = [random.Random(number).randbytes(100).hex() for number in range(2000)]
+    configure("spark.sql.files.maxPartitionBytes", 100_000)
+    numbered = TextFiles(spark, write_files(tmp_path, {"a.csv": text})).numbered_lines()
+    assert sum(path.stat().st_size for path in checkpoint_files() - earlier) < 20_000
+    configure("spark.sql.files.maxPartitionBytes", 70_000)
+    assert_same_rows(numbered.select("line_no", "line").collect(), enumerate(text, start=1))
+
+
+def test_quoted_summaries_keep_their_names_and_their_own_column_order(spark, tmp_path):
+    files = {
+        "a.csv": ["district,year,month,extreme_weather_days\r", '" Birch, ""N""\nS",2020,1,2\r'],
+        "b.csv": ['"note, long",month,"year",district', "x,2,2020,Alder ", "x,13,2020,Alder "],
+    }
+    folder = write_files(tmp_path / "in", files)
+    headlines = dashboard.publish_dashboard(spark, folder, str(tmp_path / "out"))
+    assert_same_rows(
+        headlines.select("district", "months", "extreme_days").collect(),
+        [(' Birch, "N"\nS', 1, 2), ("Alder ", 1, 0), (None, 2, 2)],
+    )
+
+
 @pytest.fixture
 def small_export(tmp_path):
     # Lines corrupted on purpose for the test.
@@ -219,8 +254,11 @@ def test_inferred_types_are_offered_as_a_view(spark, tmp_path):
     files = {
         "a.csv": ["id,date,code,max,min", "1,1/1/2020,,3,NaN", "id, date,code,max,min", "02,x,,3.5"]
     }
-    loading.weather_csv_schema_inference(spark, write_tables(tmp_path, weather_lines=lines(files)))
+    data_dir = write_tables(tmp_path, weather_lines=lines(files))
+    loading.weather_csv_schema_inference(spark, data_dir, str(tmp_path), "inferred")
     view = spark.table(loading.INFERRED_VIEW)
+    lasting = spark.newSession().table(f"inferred.{loading.INFERRED_VIEW}")
+    assert_same_rows(lasting.collect(), view.collect())
     assert view.schema.simpleString() == (
         "struct<location_id:bigint,date_str:string,weather_code:string,"
         "temp_max:double,temp_min:double>"

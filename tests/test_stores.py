@@ -13,9 +13,11 @@ from rainledger.schemas import WEATHER
 from rainledger.sinks.partitioned import PeriodTable
 from rainledger.sources.tables import read_table
 from rainledger.stores.archive import WeatherArchive
+from rainledger.stores.history import ReadingHistory
 from rainledger.stores.monthly_totals import MonthlyTotals
 from tests.building import delivery, frame, place, reading, write_tables, written_lines
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.odd_tables import odd_tables
 
 
 def rain(location_id, date_str, amount):
@@ -85,12 +87,79 @@ def test_catalog_jobs_follow_relative_changed_and_missing_paths(
         warehouse.temperate_cities_table(spark, str(tmp_path / "nowhere"), output)
 
 
-def test_the_season_view_holds_the_dated_readings_of_listed_places(spark, tmp_path):
-    weather = [reading(1, "9/1/2020"), reading(1, "?"), reading(2, "9/1/2020")]
+def test_a_table_that_exists_keeps_its_location(spark, empty_dir, odd_dir, tmp_path):
+    rows = warehouse.weather_with_season_table(spark, odd_dir, str(tmp_path), "kept").count()
+    warehouse.temperate_cities_table(spark, empty_dir, str(tmp_path), "kept")
+    assert spark.table("kept.weather_daily").count() > rows > 0
+
+
+def test_a_second_catalog_setup_leaves_every_file_as_it_was(spark, odd_dir, tmp_path):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}
+
+    first = warehouse.weather_catalog_setup(spark, odd_dir, str(tmp_path)).first()
+    (tmp_path / "weather" / "added.csv").write_text("header\n5,1/1/2020\n")
+    before = files()
+    second = warehouse.weather_catalog_setup(spark, odd_dir, str(tmp_path)).first()
+    assert files() == before
+    assert second.row_count == first.row_count + 1
+
+
+def test_a_new_session_finds_the_season_view_which_splits_the_busy_id(spark, tmp_path):
+    weather = [reading(1, f"9/{day}/2020") for day in range(1, 32)] + [reading(2, "9/1/2020")]
     data_dir = write_tables(tmp_path, weather_daily=weather, locations=[place(1, "Alder")])
-    warehouse.seasonal_evapotranspiration_table(spark, data_dir)
-    view = spark.table(warehouse.SEASON_VIEW).select("city_name", "year", "month", "season")
-    assert view.collect() == [("Alder", 2020, 9, "September-March")]
+    warehouse.seasonal_evapotranspiration_table(spark, data_dir, database="seasons")
+    later = spark.newSession()
+    later.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    later.conf.set("spark.sql.adaptive.enabled", False)
+    view = later.table("seasons.weather_with_season")
+    rows = view.selectExpr("city_name", "year", "month", "season", "spark_partition_id()").collect()
+    assert [row[:4] for row in rows] == [("Alder", 2020, 9, "September-March")] * 31
+    assert len({row[4] for row in rows}) > 2
+
+
+def test_feeds_give_the_same_archive_in_either_order(spark, tmp_path):
+    weather = [rain(1, f"1/1/{year}", 1.0) for year in (2018, 2019, 2019, 2020)]
+    feeds = [
+        [(1, 0, 1, "1/1/2019", 100.0), (2, 0, 1, "1/1/2020", 5.0), (3, 0, None, "1/1/2019", 0.25)],
+        [(4, 1, 1, "1/1/2020", 7.0), (5, 1, 1, "?", 0.5)],
+    ]
+    data_dirs = [
+        write_tables(
+            tmp_path / f"feed_{i}",
+            weather_daily=weather,
+            weather_feed=[delivery(*key, precipitation_sum=amount) for *key, amount in feed],
+        )
+        for i, feed in enumerate(feeds)
+    ]
+    for name, (first, second) in {"forward": data_dirs, "backward": data_dirs[::-1]}.items():
+        output = tmp_path / name
+        upkeep.weather_archive_corrections(spark, first, str(output))
+        files = set(output.glob("readings/year=*/*"))
+        years = upkeep.weather_archive_corrections(spark, second, str(output))
+        assert_same_rows(
+            years.select("year", "row_count", "total_precipitation_mm").collect(),
+            [(2018, 1, 1.0), (2019, 1, 100.0), (2020, 1, 7.0), (None, 2, 0.75)],
+        )
+        assert files and files == set(output.glob("readings/year=*/*"))
+
+
+def test_a_history_loaded_in_overlapping_portions_is_the_whole_one(spark, odd_dir, tmp_path):
+    feed = odd_tables()["weather_feed"]
+    history = ReadingHistory(spark, str(tmp_path))
+    for portion in (feed[200:], feed[:250]):
+        history.add(frame(spark, "weather_feed", portion))
+    assert_matches_sql(history.read(), upkeep_sql.READING_VERSION_HISTORY, odd_dir)
+    keyed_ids = {row[0] for row in run_sql(upkeep_sql.READING_VERSION_HISTORY, odd_dir).fetchall()}
+    quarantined = sorted(row.delivery_id for row in history.quarantine.read().collect())
+    assert quarantined == sorted({row["delivery_id"] for row in feed} - keyed_ids)
+
+    instant = "2025-01-01 01:00:00+00:00"
+    holding = f"""
+    SELECT delivery_id FROM ({upkeep_sql.READING_VERSION_HISTORY})
+    WHERE valid_from <= '{instant}' AND (is_current OR valid_to > '{instant}')"""
+    as_of = upkeep.readings_as_of(spark, str(tmp_path), instant)
+    assert_matches_sql(as_of.select("delivery_id"), holding, odd_dir)
 
 
 def test_reloading_a_year_leaves_the_other_years_files_alone(spark, archive, tmp_path):
@@ -110,15 +179,16 @@ def test_a_stop_that_drops_a_partition_loses_no_rows(spark, archive, monkeypatch
         shutil.rmtree(Path(table.path) / "year=2019")
         raise KeyboardInterrupt
 
+    archive.apply(feed)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(PeriodTable, "_publish", drop_partition_and_stop)
-        archive.apply(feed, "first")
-    archive.apply(feed, "first")
+        archive.settle()
+    archive.apply(feed)
     assert rainfall(archive) == [(2018, 1, 1.0), (2019, 1, 7.0), (2019, 2, 3.0)]
 
     for location_id in (3, 4):
         later = frame(spark, "weather_feed", [delivery(2, 0, location_id, "1/1/2019")])
-        archive.apply(later, f"later_{location_id}")
+        archive.apply(later)
     assert archive.read([2019]).count() == 4
 
 
@@ -143,7 +213,7 @@ def test_totals_can_be_refreshed_from_the_archive(spark, odd_dir, tmp_path):
     archive.load(read_table(spark, odd_dir, "weather_daily"))
     totals = MonthlyTotals(spark, str(tmp_path / "totals"))
     totals.build(archive.read())
-    totals.refresh(archive.read(), read_table(spark, odd_dir, "weather_feed"))
+    totals.refresh(read_table(spark, odd_dir, "weather_feed"))
     assert_matches_sql(totals.read(), upkeep_sql.SUMMARY_INCREMENTAL_REFRESH, odd_dir)
 
 
@@ -154,16 +224,10 @@ def test_a_refresh_inserts_and_deletes_only_what_the_feed_touches(spark, tmp_pat
     )
     totals = MonthlyTotals(spark, str(tmp_path))
     totals.build(weather)
-    files = set(tmp_path.glob("year=2018/*"))
-    totals.refresh(
-        weather,
-        frame(
-            spark,
-            "weather_feed",
-            [delivery(1, 0, 1, "1/1/2019"), delivery(2, 0, 1, "1/1/2020", **measures)],
-        ),
-    )
+    files = set(tmp_path.glob("totals/year=2018/*"))
+    feed = [delivery(1, 0, 1, "1/1/2019"), delivery(2, 0, 1, "1/1/2020", **measures)]
+    totals.refresh(frame(spark, "weather_feed", feed))
     assert_same_rows(
         totals.read().select("year", "refreshed").collect(), [(2018, False), (2020, True)]
     )
-    assert files and files == set(tmp_path.glob("year=2018/*"))
+    assert files and files == set(tmp_path.glob("totals/year=2018/*"))

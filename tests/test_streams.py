@@ -138,6 +138,15 @@ def test_a_month_that_loses_the_lead_leaves_nothing_behind(spark, tmp_path):
     ]
 
 
+def test_a_stream_with_few_partitions_leaves_the_shared_session_alone(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 500)
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    own = RadiationShare(spark, str(tmp_path)).spark.conf
+    assert own.get("spark.sql.shuffle.partitions") == "8"
+    assert own.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_keyless_deliveries_are_quarantined_and_other_months_are_not_rewritten(spark, tmp_path):
     job = LatestReadings(spark, str(tmp_path / "out"))
     arrive(tmp_path, "weather_feed", [delivery(1, 0, 7, "1/1/2020"), delivery(2, 0, 7, "2/1/2020")])

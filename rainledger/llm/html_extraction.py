@@ -25,6 +25,7 @@ from rainledger.llm.html_tokens import (
     INLINE_TAGS,
     LAYOUT_TAGS,
     OUTSIDE,
+    TAG_IN_ARTICLE,
     TEXT_TAGS,
     UNMARKED,
     Token,
@@ -38,6 +39,7 @@ PRIOR_CHANCES = {
     **{f"<{tag}>": 0.1 for tag in LAYOUT_TAGS},
     **{f"<{kind}>": 0.3 for kind in FURNITURE},
     **{f"{zone}{link}": 0.001 for zone in (OUTSIDE, *FURNITURE) for link in ("", " link")},
+    TAG_IN_ARTICLE: 0.99,
     ARTICLE: 0.99,
     f"{ARTICLE} link": 0.7,
     UNMARKED: 0.8,
@@ -58,7 +60,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     marked = pages.where((F.regexp_count("html", opening) == 1) & F.regexp_like("html", closing))
     return marked.select(
         "page_id",
-        F.length(F.split("html", opening, 2)[0]).alias("content_start"),
+        (F.length(F.split("html", opening, 2)[0]) + 1).alias("content_start"),
         F.length(F.split("html", closing, 2)[0]).alias("content_end"),
     )
 
@@ -121,23 +123,26 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
 
 
 def _size(token: Token) -> int:
-    return len(token.text.split()) if token.text else 1
+    return 1 if token.tag else len(token.text.split())
 
 
 def _rendered(token: Token) -> str:
-    if not token.text:
-        return "" if token.name in INLINE_TAGS else " "
-    return "" if token.name in FURNITURE else unescape(_LONG_REFERENCE.sub(r"&#\1", token.text))
+    if token.tag:
+        return "" if token.tag in INLINE_TAGS else " "
+    return "" if token.zone in FURNITURE else unescape(_LONG_REFERENCE.sub(r"&#\1", token.text))
 
 
 def _count_features(batch: pa.RecordBatch) -> Columns:
     content, total = Counter(), Counter()
     for page in batch.to_pylist():
         for token in tokenize(page["text"]):
-            is_furniture = token.text and token.name in FURNITURE
-            total[token.feature] += _size(token)
-            if page["content_start"] < token.position < page["content_end"] and not is_furniture:
-                content[token.feature] += _size(token)
+            is_within = page["content_start"] <= token.position < page["content_end"]
+            # Tags in marked articles also teach what their names are worth on unmarked pages.
+            features = {token.feature, f"<{token.tag}>"} if token.tag else {token.feature}
+            sizes = dict.fromkeys(features, _size(token))
+            total.update(sizes)
+            if is_within and token.zone not in FURNITURE:
+                content.update(sizes)
     return {
         "feature": list(total),
         "content": [content[feature] for feature in total],

@@ -1,8 +1,9 @@
 """A web page as a sequence of tags and runs of words, each with the feature that scores it.
 
-A tag's feature is its name. A run's feature is its *zone*, which is what the enclosing elements
-say that they are, and whether it is a link. Broken markup is tolerated the way browsers do: an end
-tag closes whatever was left open inside its element, and one without a start is ignored.
+A run's feature is its *zone*, which is what the enclosing elements say that they are, and whether
+it is a link. A tag's feature is its name, unless it lies within a marked article. Broken markup is
+tolerated much as browsers do: an end tag closes whatever was left open inside its element, one
+without a start is ignored, and a new block ends an open paragraph.
 """
 
 import re
@@ -13,6 +14,12 @@ from typing import NamedTuple
 
 # Zones: inside an element marked as the article, outside it, and on a page that marks none.
 ARTICLE, OUTSIDE, UNMARKED = "article", "outside", "unmarked"
+# Weaker marks, which count as the article on a page without a stronger one.
+_MAIN, _CONTENT = "main", "content"
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
+
+TAG_IN_ARTICLE = "<any> in article"
 
 # The other zones are page furniture. These tag names, roles, classes and ids mark each kind.
 FURNITURE = {
@@ -37,6 +44,10 @@ TEXT_TAGS = frozenset(
 )
 LAYOUT_TAGS = frozenset("html head body main article section div center".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements that end where their next sibling starts.
+_ITEM_TAGS = frozenset("li dt dd td th".split())
+_ENDING_PARAGRAPHS = TEXT_TAGS - {"br"} | LAYOUT_TAGS | {"aside", "footer", "form", "header", "nav"}
+_KNOWN_TAGS = INLINE_TAGS | TEXT_TAGS | LAYOUT_TAGS
 
 _KIND_OF = {word: kind for kind, words in FURNITURE.items() for word in words.split()}
 
@@ -56,26 +67,33 @@ _DESCRIBES_PAGE = ("has-", "with-", "no-", "tag-", "category-")
 
 
 class Token(NamedTuple):
-    """A run of raw ``text`` in a zone, or with no text a tag. ``name`` is the zone or the tag."""
+    """A ``tag`` or a run of raw ``text``, with its zone and its offset in the page."""
 
-    name: str
+    zone: str
+    position: int
+    tag: str = ""
     text: str = ""
     is_link: bool = False
-    position: int = 0
 
     @property
     def feature(self) -> str:
-        if not self.text:
-            return f"<{self.name}>"
-        return f"{self.name} link" if self.is_link else self.name
+        if self.tag:
+            return TAG_IN_ARTICLE if self.zone == ARTICLE else f"<{self.tag}>"
+        return f"{self.zone} link" if self.is_link else self.zone
 
 
 def tokenize(html: str) -> list[Token]:
     """A piece of furniture counts as one tag, named for its kind, however much markup it holds."""
-    tokens = list(_walk(html))
-    if any(token.name == ARTICLE and token.text.strip() for token in tokens):
-        return [token._replace(name=OUTSIDE) if token.name == UNMARKED else token for token in tokens]
-    return tokens
+    tokens, sizes = list(_walk(html)), Counter()
+    for token in tokens:
+        sizes[token.zone] += len(token.text.strip())
+    # A class name is believed only if most of the text agrees.
+    if sizes[_CONTENT] <= sizes[UNMARKED]:
+        sizes[_CONTENT] = 0
+    mark = next((zone for zone in (ARTICLE, _MAIN, _CONTENT) if sizes[zone]), None)
+    zones = dict.fromkeys((ARTICLE, _MAIN, _CONTENT, UNMARKED), OUTSIDE if mark else UNMARKED)
+    zones[mark] = ARTICLE
+    return [Token(zones.get(token.zone, token.zone), *token[1:]) for token in tokens]
 
 
 def _walk(html: str) -> Iterator[Token]:
@@ -83,51 +101,55 @@ def _walk(html: str) -> Iterator[Token]:
     depths: Counter[str] = Counter()
     zone, in_link, done = UNMARKED, False, 0
     for match in _MARKUP.finditer(html):
-        if match.start() > done:
-            yield Token(zone, html[done : match.start()], in_link, done)
+        start = match.start()
+        if start > done:
+            yield Token(zone, done, "", html[done:start], in_link)
         done = match.end()
         _, closing, name, attributes = match.groups()
         if not name:
             continue
 
         name, before = name.lower(), zone
-        if closing:
-            while depths[name]:
-                closed, zone = stack.pop()
-                depths[closed] -= 1
-        elif name not in _VOID_TAGS:
-            stack.append((name, zone))
+        ends_own_kind = closing or (name in _ITEM_TAGS and stack and stack[-1][0] == name)
+        ending = name if ends_own_kind else "p" if name in _ENDING_PARAGRAPHS else None
+        while depths[ending]:
+            closed, zone = stack.pop()
+            depths[closed] -= 1
+        outer = zone
+        if not closing and name not in _VOID_TAGS:
+            stack.append((name, outer))
             depths[name] += 1
-            zone = _zone_inside(name, attributes, zone)
+            zone = _zone_inside(name, attributes, outer)
         in_link = not closing if name == "a" else in_link and depths["a"] > 0
 
-        if zone in FURNITURE:
-            if before not in FURNITURE:
-                yield Token(zone, position=match.start())
-        elif before not in FURNITURE:
-            is_known = name in INLINE_TAGS or name in TEXT_TAGS or name in LAYOUT_TAGS
-            yield Token(name if is_known else "section", position=match.start())
+        if outer in FURNITURE or (closing and before in FURNITURE):
+            continue
+        tag = zone if zone in FURNITURE else name if name in _KNOWN_TAGS else "section"
+        yield Token(outer, start, tag)
     if done < len(html):
-        yield Token(zone, html[done:], in_link, done)
+        yield Token(zone, done, "", html[done:], in_link)
 
 
 @lru_cache(maxsize=1024)
 def _zone_inside(name: str, attributes: str, outer: str) -> str:
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+    if name in ("html", "body"):
+        return outer
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         return "notice"
     if name == "main" or values.get("role") == "main":
-        return UNMARKED if outer != ARTICLE else ARTICLE
-    if name in ("html", "body"):
-        return outer
+        return ARTICLE if outer == ARTICLE else _MAIN
 
     # The id of a heading is made from its words, so it says nothing about the page's layout.
-    marking = ("role", "class") if name in TEXT_TAGS else ("role", "class", "id")
+    marking = ("role", "class") if re.fullmatch("h[1-6]", name) else ("role", "class", "id")
     labels = " ".join(values.get(key, "") for key in marking).split()
     described = " ".join(label for label in labels if not label.startswith(_DESCRIBES_PAGE))
-    kinds = [_KIND_OF[word] for word in re.findall("[a-z]+", f"{name} {described}") if word in _KIND_OF]
+    words = re.findall("[a-z]+", f"{name} {described}")
+    kind = next((_KIND_OF[word] for word in words if word in _KIND_OF), None)
     # An article's own header holds its headline.
-    if kinds and (kinds[0], outer) != ("header", ARTICLE):
-        return kinds[0]
+    if kind and not (kind == "header" and (outer == ARTICLE or _ARTICLE_WORDS.intersection(words))):
+        return kind
     # Some sites wrap the whole page in a form, but an article in other furniture is a teaser.
-    return ARTICLE if name == "article" and outer in (UNMARKED, "form") else outer
+    if name == "article" and (outer == "form" or outer not in FURNITURE):
+        return ARTICLE
+    return _CONTENT if outer == UNMARKED and _CONTENT_WORDS.intersection(words) else outer

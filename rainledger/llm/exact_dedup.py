@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from rainledger.errors import UsageError
 from rainledger.llm.batches import Columns, as_bytes, map_groups, map_partitions, map_texts
 from rainledger.llm.corpus import document_texts, with_unique_ids
-from rainledger.llm.grouping import shuffle_partitions, stored, with_group_values
+from rainledger.llm.grouping import stored, with_group_values
 from rainledger.llm.quotient_filter import QuotientFilter
 from rainledger.llm.words import WHITE_SPACE
-from rainledger.operators.joins import lookup_join
+from rainledger.operators.joins import lookup_join, shuffle_partitions
 
 # About the most fingerprints that a task holds, while building filters or while merging them.
 FILTER_ENTRIES = 2_000_000

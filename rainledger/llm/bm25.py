@@ -9,14 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rainledger.llm.batches import (
-    Columns,
-    as_bytes,
-    map_groups,
-    map_partitions,
-    offsets_of,
-    text_slices,
-)
+from rainledger.llm.batches import Columns, as_bytes, map_groups, map_partitions, text_slices
 from rainledger.llm.words import Words, hash_each, tally
 
 # The usual constants: how fast a term's repeats saturate, and how much length is discounted.
@@ -25,6 +18,8 @@ B = 0.75
 
 # Document frequencies are kept per hash bucket of terms, which fixes their size for any corpus.
 TERM_BUCKETS = 1 << 20
+
+_LONG_LIST_SHARE = 0.1
 _STRIPES = 64
 _STRIPE = "stripe int, counts binary"
 
@@ -73,26 +68,32 @@ class Bm25Index:
         self._weights = idf * uses * (K1 + 1) / (uses + damping[self._holders])
 
         starts_list = np.diff(terms, prepend=-1) != 0
-        self._list_of = np.cumsum(starts_list) - 1
+        list_of = np.cumsum(starts_list) - 1
         self._list_starts = np.append(np.flatnonzero(starts_list), len(terms))
-        # A term that only one text holds leads nowhere, so it is no use in that text's query.
-        shared = np.flatnonzero((np.diff(self._list_starts) > 1)[self._list_of])
-        by_text = np.sort(self._holders[shared] << 32 | shared)
-        self._own_postings = by_text & 0xFFFFFFFF
+        sizes = np.diff(self._list_starts)
+
+        # The long lists of common terms are quicker to add up as rows with an entry for every text.
+        is_long = sizes > max(_LONG_LIST_SHARE * self._size, 1)
+        common = np.flatnonzero(is_long[list_of])
+        self._rows = np.zeros((np.count_nonzero(is_long), self._size), np.float32)
+        row_of = np.cumsum(is_long) - 1
+        self._rows[row_of[list_of[common]], self._holders[common]] = self._weights[common]
+
+        # A term that only one text holds leads to no other, so its query can do without it.
+        shared = np.flatnonzero((~is_long & (sizes > 1))[list_of])
+        by_text = np.sort(self._holders[shared] << 32 | list_of[shared])
+        self._own_lists = by_text & 0xFFFFFFFF
         self._own_starts = np.searchsorted(by_text, np.arange(self._size + 1) << 32)
 
-    def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
-        """Every text's score for a query of the seed's weightiest terms, or of all its terms."""
-        own = self._own_postings[self._own_starts[seed] : self._own_starts[seed + 1]]
-        if query_terms and len(own) > query_terms:
-            own = own[self._weights[own].argpartition(-query_terms)[-query_terms:]]
-        lists = self._list_of[own]
+    def scores(self, seed: int) -> np.ndarray:
+        """Every other text's score for a query of all the seed's terms."""
+        lists = self._own_lists[self._own_starts[seed] : self._own_starts[seed + 1]]
         ends = self._list_starts[lists + 1]
         sizes = ends - self._list_starts[lists]
         postings = (ends - sizes.cumsum()).repeat(sizes)
         postings += np.arange(len(postings))
-        scores = np.bincount(self._holders[postings], self._weights[postings], self._size)
-        return scores.astype(float, copy=False)
+        by_rare_terms = np.bincount(self._holders[postings], self._weights[postings], self._size)
+        return by_rare_terms + self._rows[self._rows[:, seed] > 0].sum(axis=0)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -7,16 +7,18 @@ held-out examples, and of the candidates that reach it the best that do not over
 The fitted trees are evaluated where the text is read, so redacting needs no shuffle.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from operator import and_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ from rainledger.workspace import materialize
 
 # One text in so many is held out to calibrate the thresholds.
 _HOLD_OUT_EVERY = 3
+_SCORE_LEVELS = 1000
+_EVEN_ODDS = 0.5
 
 _CANDIDATES = "origin long, start long, kind string, label double, features array<double>"
 _RESULT = f"doc_id long, text string, base_spans {SPANS_TYPE}, spans {SPANS_TYPE}"
@@ -68,27 +72,25 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn from at most ``max_candidates`` candidates of ``text`` rows with their true ``spans``.
 
-    Each threshold is the lowest that gives ``min_precision`` on the held-out candidates of its
+    Each threshold is the lowest that gives ``min_precision`` on all held-out candidates of its
     kind, but never below even odds. Null spans mean none. Without examples nothing is selected.
     """
     labelled = examples.select(text_or_empty(), "spans", F.xxhash64("text").alias("origin"))
     candidates = materialize(map_texts(labelled, _labelled_candidates, _CANDIDATES))
-    candidates = materialize(bounded_sample(candidates, "origin", max_candidates))
+    candidates = candidates.withColumn("features", array_to_vector(F.col("features")))
     is_held_out = F.pmod("origin", F.lit(_HOLD_OUT_EVERY)) == 0
-    training = candidates.where(~is_held_out).withColumn("features", array_to_vector("features"))
+    training = materialize(bounded_sample(candidates.where(~is_held_out), "origin", max_candidates))
     if training.isEmpty():
         return SpanModel([], {})
+    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, seed=0).fit(training)
 
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, seed=0)
-    model = SpanModel(leaves_of(booster.fit(training), FEATURES), {})
-    held_out = candidates.where(is_held_out).toArrow().to_pydict()
-    scores = model.probabilities(held_out["features"])
-    kinds, labels = np.array(held_out["kind"], str), np.array(held_out["label"])
-    thresholds = {
-        kind: calibrate(scores[kinds == kind], labels[kinds == kind], min_precision)
-        for kind in KINDS
-    }
-    return replace(model, thresholds={kind: value for kind, value in thresholds.items() if value})
+    score = F.floor(vector_to_array(F.col("probability"))[1] * _SCORE_LEVELS) / _SCORE_LEVELS
+    held_out = booster.transform(candidates.where(is_held_out))
+    levels = defaultdict(list)
+    for kind, *level in held_out.groupBy("kind", score).agg(F.count("*"), F.sum("label")).collect():
+        levels[kind].append(level)
+    thresholds = {kind: calibrate(levels[kind], min_precision) for kind in levels}
+    return SpanModel(leaves_of(booster, FEATURES), thresholds)
 
 
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -101,15 +103,17 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     return map_texts(docs.select("doc_id", text_or_empty()), partial(_redact, model), _RESULT)
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, min_precision: float) -> float | None:
-    """The threshold that selects most while precise enough, midway to the best score left out."""
-    levels, level_of = np.unique(-scores, return_inverse=True)
-    precision = np.bincount(level_of, labels).cumsum() / np.bincount(level_of).cumsum()
-    usable = np.flatnonzero((precision >= min_precision) & (-levels >= 0.5))
-    if not len(usable):
-        return None
-    lowest_in, highest_out = np.append(-levels, 0)[usable[-1] : usable[-1] + 2]
-    return max(float(lowest_in + highest_out) / 2, 0.5)
+def calibrate(levels: Iterable[Sequence[float]], min_precision: float) -> float:
+    """The threshold that selects most while precise enough, midway to the best score left out.
+
+    A level is a score, its number of candidates, and how many of those are right.
+    """
+    threshold, selected, correct = math.inf, 0, 0
+    for (score, count, right), (lower, *_) in pairwise([*sorted(levels, reverse=True), [0.0]]):
+        selected, correct = selected + count, correct + right
+        if score >= _EVEN_ODDS and correct >= min_precision * selected:
+            threshold = max((score + lower) / 2, _EVEN_ODDS)
+    return threshold
 
 
 def _feature_row(text: str, span: Span) -> list[float]:
@@ -136,7 +140,7 @@ def _redact(model: SpanModel, batch: pa.RecordBatch) -> Columns:
     scores = model.probabilities([_feature_row(texts[row], span) for row, span in proposed])
     likely = defaultdict(list)
     for score, (row, span) in sorted(zip(scores.tolist(), proposed), reverse=True):
-        if score >= model.thresholds.get(span.kind, np.inf):
+        if score >= model.thresholds.get(span.kind, math.inf):
             likely[row].append(span)
 
     certain = [base_spans(text) for text in texts]

@@ -1,10 +1,10 @@
 """Personal data. Every address, number and credential here is made up for the tests."""
 
+import math
 import re
 from hashlib import sha256
 from random import Random
 
-import numpy as np
 import pytest
 
 from rainledger.llm import jobs
@@ -61,11 +61,11 @@ def test_long_runs_do_not_stall_the_search(unit):
 
 
 def test_a_threshold_selects_as_much_as_the_precision_allows():
-    scores, labels = np.array([0.9, 0.8, 0.7, 0.7, 0.6, 0.1]), np.array([1, 1, 1, 0, 0, 1])
-    assert calibrate(scores, labels, 0.9) == pytest.approx(0.75)
-    assert calibrate(scores, labels, 0.75) == pytest.approx(0.65)
-    assert calibrate(scores, labels, 0.1) == 0.5
-    assert calibrate(scores, 1 - labels, 0.9) is calibrate(scores[:0], labels[:0], 0.9) is None
+    levels = [(0.7, 2, 1), (0.9, 1, 1), (0.8, 1, 1), (0.6, 1, 0), (0.1, 1, 1)]
+    assert calibrate(levels, 0.9) == pytest.approx(0.75)
+    assert calibrate(levels, 0.75) == pytest.approx(0.65)
+    assert calibrate(levels, 0.1) == 0.5
+    assert calibrate([(0.9, 2, 1)], 0.9) == calibrate([], 0.9) == math.inf
 
 
 def test_context_and_format_decide_what_is_redacted(spark, model):

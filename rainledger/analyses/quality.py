@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.analyses.readings import (
+    CONSOLIDATION,
     DAY_KEY,
     MONTH_KEY,
     city_names,
@@ -115,6 +116,33 @@ def _reported_days() -> Column:
     return F.bit_or(F.expr("shiftleft(1L, dayofmonth(obs_date))"))
 
 
+def find_stuck_runs(gauge_readings: DataFrame, min_days: int = 2) -> DataFrame:
+    """The runs of consecutive days on which one gauge showed the same in all ten main measures.
+
+    Missing values equal each other, but a row with nothing else is no reading. Other readings on
+    the same days do not end a run. Repeats are merged first, so a window holds one row per day.
+    """
+    measures = list(CONSOLIDATION)
+    gauge = ["location_id", "gauge_id"]
+    days_so_far = F.row_number().over(Window.partitionBy(*gauge, *measures).orderBy("obs_date"))
+    figures = {
+        "start_date": F.min("obs_date"),
+        "end_date": F.max("obs_date"),
+        "day_count": F.count("*").cast("int"),
+        "row_count": F.sum("count"),
+    }
+    return (
+        keyed(without_nan(gauge_readings).dropna(how="all", subset=measures))
+        .groupBy(*gauge, *measures, "obs_date")
+        .count()
+        .withColumn("run", F.unix_date("obs_date") - days_so_far)
+        .groupBy(*gauge, *measures, "run")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .where(F.col("day_count") >= min_days)
+        .select(*gauge, *figures, *measures)
+    )
+
+
 def audit_readings(weather: DataFrame) -> DataFrame:
     """Per location and broken rule, how many readings were checked and how many broke it."""
     tallies = {

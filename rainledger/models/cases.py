@@ -1,6 +1,6 @@
 """The cases that evapotranspiration models learn from, and their split."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.analyses.readings import city_names, in_month, with_location
@@ -35,6 +35,7 @@ TRAINING, VALIDATION = "training", "validation"
 
 _DRAWS = 1_000_000
 _COPIES_PER_CHUNK = 65_536
+_LABEL_SHELVES = 4096
 
 
 def with_features(weather: DataFrame) -> DataFrame:
@@ -51,6 +52,12 @@ def month_cases(weather: DataFrame, month: int = MAY) -> DataFrame:
     return in_month(complete_readings(weather), month).select("location_id", "obs_date", *MEASURES)
 
 
+def delivered_cases(feed: DataFrame, month: int = MAY) -> DataFrame:
+    """Day, features and label of a month's complete deliveries, once however often they came."""
+    complete = in_month(complete_readings(feed), month)
+    return complete.select("delivery_id", "obs_date", *MEASURES).dropDuplicates(["delivery_id"])
+
+
 def training_table(weather: DataFrame, locations: DataFrame, month: int = MAY) -> DataFrame:
     """:func:`month_cases` with their year and, where it is known, their city."""
     named = with_location(month_cases(weather, month), city_names(locations), "left")
@@ -71,31 +78,51 @@ def is_training() -> Column:
 def split_cases(cases: DataFrame, share: float = TRAINING_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``dataset``: 'training' for a random ``share`` of the cases, else 'validation'.
 
-    A case's lot is a hash of the seed, its columns other than the label, and its number among
-    its identical copies. Unlike ``randomSplit``, that does not depend on how rows are ordered or
-    stored, and a heavily repeated case is divided like the rest. If there are so few cases that
-    none is drawn, all of them train. The result is checkpointed, since fitting reads it often.
+    A case's lot is a hash of the seed, its columns other than the label, and its number among the
+    cases that share those columns. Unlike ``randomSplit``, that does not depend on how rows are
+    ordered or stored, and a heavily repeated case is divided like the rest.
+
+    The result is checkpointed, since fitting reads it often. It is sorted by lot, so that a second
+    run draws the same bootstrap samples from it.
     """
     identity = [name for name in cases.columns if name != LABEL]
-    lot = F.pmod(F.xxhash64(F.lit(seed), *identity, "_copy"), _DRAWS)
-    dataset = F.when(lot < share * _DRAWS, TRAINING).otherwise(VALIDATION)
-    split = materialize(_number_copies(cases).select(*cases.columns, dataset.alias("dataset")))
-    if split.where(is_training()).isEmpty():
-        return split.withColumn("dataset", F.lit(TRAINING))
-    return split
+    lot = F.xxhash64(F.lit(seed), *identity, "_copy")
+    dataset = F.when(F.pmod(lot, _DRAWS) < share * _DRAWS, TRAINING).otherwise(VALIDATION)
+    numbered = _number_copies(cases, identity).sortWithinPartitions(lot)
+    return materialize(numbered.select(*cases.columns, dataset.alias("dataset")))
 
 
-def _number_copies(df: DataFrame) -> DataFrame:
-    """Number identical rows from 0 in ``_copy`` without gathering them in one task.
+def _number_copies(cases: DataFrame, identity: list[str]) -> DataFrame:
+    """Number the cases of each ``identity`` from 0 in ``_copy``, without gathering them in a task.
 
-    Copies are counted and then expanded again. A large count is first cut into chunks, which
-    are dealt out over the cluster.
+    Identical cases are counted, given a range of numbers, and expanded again. A long range is
+    first cut into chunks, which are dealt out over the cluster.
     """
-    counted = df.groupBy(*df.columns).agg((F.count("*") - 1).alias("_last"))
-    is_large = F.col("_last") >= _COPIES_PER_CHUNK
-    chunk_starts = F.sequence(F.lit(0), "_last", F.lit(_COPIES_PER_CHUNK))
-    large = counted.where(is_large).withColumn("_first", F.explode(chunk_starts))
-    small = counted.where(~is_large).withColumn("_first", F.lit(0))
-    chunks = small.union(large.repartition(*df.columns, "_first"))
+    ranges = _number_ranges(cases.groupBy(*cases.columns).count(), identity)
+    is_long = F.col("count") > _COPIES_PER_CHUNK
+    chunk_starts = F.sequence("_first", "_last", F.lit(_COPIES_PER_CHUNK))
+    long = ranges.where(is_long).withColumn("_first", F.explode(chunk_starts))
+    chunks = ranges.where(~is_long).union(long.repartition(*cases.columns, "_first"))
     chunk_end = F.least("_last", F.col("_first") + _COPIES_PER_CHUNK - 1)
-    return chunks.select(*df.columns, F.explode(F.sequence("_first", chunk_end)).alias("_copy"))
+    return chunks.select(*cases.columns, F.explode(F.sequence("_first", chunk_end)).alias("_copy"))
+
+
+def _number_ranges(counted: DataFrame, identity: list[str]) -> DataFrame:
+    """Give the labels of one identity consecutive ranges, ``_first`` to ``_last``.
+
+    An identity may have any number of labels, so they are hashed onto shelves, and the running
+    count is taken within each shelf and then over the shelves.
+    """
+    keys = {"_identity": F.xxhash64(*identity), "_shelf": F.pmod(F.hash(LABEL), _LABEL_SHELVES)}
+    on_shelf = F.sum("count").over(Window.partitionBy(*keys).orderBy(LABEL, *identity))
+    shelved = counted.withColumns(keys).withColumn("_end", on_shelf)
+    so_far = F.sum("_size").over(Window.partitionBy("_identity").orderBy("_shelf"))
+    shelf_starts = (
+        shelved.groupBy(*keys)
+        .agg(F.max("_end").alias("_size"))
+        .select(*keys, (so_far - F.col("_size")).alias("_start"))
+        .where(F.col("_start") > 0)
+    )
+    end = F.zeroifnull("_start") + F.col("_end")
+    placed = shelved.join(shelf_starts, list(keys), "left")
+    return placed.withColumns({"_first": end - F.col("count"), "_last": end - 1})

@@ -4,30 +4,21 @@ Each ``fit_`` function returns a ``PipelineModel`` that scores plain feature col
 saved, or ``None`` if there is no case to learn from.
 """
 
-import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    LinearRegression,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.numbers import exact_mean, finite
+from rainledger.functions.numbers import finite
 from rainledger.models.cases import FEATURES, LABEL, PREDICTION, SEED
-from rainledger.models.moments import Moments
+from rainledger.models.moments import LinearFit, Moments
 from rainledger.operators.columns import all_finite
-from rainledger.operators.joins import lookup_join
 from rainledger.session import run_together
-from rainledger.workspace import materialize
 
 LINEAR = "Linear Regression"
 FOREST = "Random Forest"
@@ -35,10 +26,7 @@ BOOSTED = "Gradient Boosted Trees"
 
 PENALTY = 0.01
 MIX = 0.5
-# Trees split a feature only between this many bins, which is also MLlib's default.
-TREE_BINS = 32
 
-_BINS = [f"_{name}_bin" for name in FEATURES]
 _RAW_VECTOR = "_raw_features"
 _VECTOR = "_features"
 _COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION}
@@ -81,9 +69,10 @@ def fit_linear(
 def fit_least_squares(training: DataFrame) -> PipelineModel | None:
     """An unpenalised linear model that is fitted in one pass and scores as plain arithmetic."""
     moments = Moments.of(training)
-    if not moments.count:
-        return None
-    fit = moments.least_squares()
+    return linear_model(moments.least_squares()) if moments.count else None
+
+
+def linear_model(fit: LinearFit) -> PipelineModel:
     terms = (f"{slope!r}D * {feature}" for slope, feature in zip(fit.slopes, FEATURES))
     return PipelineModel([_deriving({PREDICTION: " + ".join([f"{fit.intercept!r}D", *terms])})])
 
@@ -91,7 +80,7 @@ def fit_least_squares(training: DataFrame) -> PipelineModel | None:
 def fit_forest(
     training: DataFrame, trees: int = 100, depth: int = 10, seed: int = SEED
 ) -> PipelineModel | None:
-    """A random forest. Each tree's bootstrap sample draws whole cells of alike cases."""
+    """A random forest, each tree on its own bootstrap sample of the cases."""
     forest = RandomForestRegressor(
         **_COLUMNS, numTrees=trees, maxDepth=depth, seed=seed, cacheNodeIds=True
     )
@@ -128,21 +117,6 @@ def predict(model: Transformer | None, df: DataFrame, name: str = PREDICTION) ->
     return model.transform(df).select(*df.columns, prediction.alias(name))
 
 
-def predict_by_cell(model: Transformer | None, cases: DataFrame) -> DataFrame:
-    """:func:`predict` for many complete cases that fall into few cells, as with pinned features.
-
-    Walking a hundred trees costs far more than a lookup, so an ensemble scores each cell once.
-    """
-    *preparation, last = getattr(model, "stages", [model])
-    if not isinstance(last, RandomForestRegressionModel | GBTRegressionModel):
-        return predict(model, cases)
-    binner, assembler = preparation
-    binned = binner.transform(cases)
-    cells = last.transform(assembler.transform(binned.select(*_BINS).distinct()))
-    scores = materialize(cells.select(*_BINS, PREDICTION))
-    return lookup_join(binned, scores, _BINS).select(*cases.columns, PREDICTION)
-
-
 def store_model(model: PipelineModel | None, path: str) -> None:
     """Keep a model at ``path`` for ``PipelineModel.load``, in place of an earlier one."""
     if model is not None:
@@ -182,46 +156,8 @@ def _scaling_stages() -> list[Estimator | Transformer]:
     return [_assembler(FEATURES, _RAW_VECTOR), scaler]
 
 
-def _fit_trees(
-    training: DataFrame, estimator: RandomForestRegressor | GBTRegressor
-) -> PipelineModel | None:
-    """Fit a tree ensemble to cells of cases rather than to the cases themselves.
-
-    Trees cannot tell apart cases that share every bin, and under squared error such a cell acts
-    as one row with the cases' count and mean label. There are at most 32^5 cells, so the cases are
-    read twice and the hundreds of passes that follow cost the same for any size of table.
-    """
-    edges = _bin_edges(training)
-    if not edges:
+def _fit_trees(training: DataFrame, ensemble: Estimator) -> PipelineModel | None:
+    """Trees take the features as they are, since scaling cannot change a split."""
+    if training.isEmpty():
         return None
-
-    binner = _deriving({b: _bin_number(name, edges[name]) for b, name in zip(_BINS, FEATURES)})
-    cells = materialize(
-        binner.transform(training)
-        .groupBy(*_BINS)
-        .agg(F.count("*").alias("_weight"), exact_mean(LABEL).cast("double").alias(LABEL))
-        .dropna()
-    )
-    # Every task sends a full set of histograms, so tasks should grow slower than the cells.
-    tasks = math.ceil(math.sqrt(cells.count()) / 16)
-    # A fixed layout gives a retried task, and a second run, the same bootstrap samples.
-    laid_out = cells.repartition(tasks, *_BINS).sortWithinPartitions(*_BINS)
-
-    assembler = _assembler(_BINS, _VECTOR)
-    vectors = materialize(assembler.transform(laid_out))
-    ensemble = estimator.setWeightCol("_weight").setMaxBins(TREE_BINS).fit(vectors)
-    return PipelineModel([binner, assembler, ensemble])
-
-
-def _bin_edges(training: DataFrame) -> dict[str, list[float]]:
-    """Quantiles of each feature's distinct values, so that a much repeated one uses up no bins."""
-    values = training.unpivot([], list(FEATURES), "feature", "value").distinct()
-    shares = [i / TREE_BINS for i in range(1, TREE_BINS)]
-    return dict(values.groupBy("feature").agg(F.percentile_approx("value", shares)).collect())
-
-
-def _bin_number(feature: str, edges: Sequence[float]) -> str:
-    """SQL for the number of distinct edges that lie below the feature's value."""
-    distinct = sorted(set(edges))
-    branches = (f"WHEN {feature} <= {edge!r}D THEN {i}" for i, edge in enumerate(distinct))
-    return f"CASE {' '.join(branches)} ELSE {len(distinct)} END"
+    return Pipeline(stages=[_assembler(FEATURES, _VECTOR), ensemble]).fit(training)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.numbers import rounded
 from rainledger.models.cases import FEATURES, LABEL, PREDICTION
 from rainledger.models.estimators import predict
+from rainledger.models.moments import LinearFit
 from rainledger.operators.profiling import correlations
 from rainledger.session import run_together, small_frame
 
@@ -79,15 +80,17 @@ def comparison_table(spark: SparkSession, scores: Mapping[str, Row], cases: int)
     return table.withColumns({metric: rounded(metric, 4) for metric in ("rmse", "r2", "mae")})
 
 
-def linear_coefficients(spark: SparkSession, model: PipelineModel | None) -> DataFrame:
+def standardized_fit(model: PipelineModel | None) -> LinearFit | None:
+    """What a model of ``fit_linear`` has learned about the standardised features."""
+    if model is None:
+        return None
+    regression = model.stages[-1]
+    return LinearFit(regression.intercept, tuple(regression.coefficients.toArray()))
+
+
+def linear_coefficients(spark: SparkSession, fit: LinearFit | None) -> DataFrame:
     """The coefficient and direction of each standardised feature, then the intercept."""
-    rows = []
-    if model is not None:
-        regression = model.stages[-1]
-        rows = [
-            *zip(FEATURES, regression.coefficients.toArray()),
-            (INTERCEPT, regression.intercept),
-        ]
+    rows = [*zip(FEATURES, fit.slopes), (INTERCEPT, fit.intercept)] if fit else []
     impact = (
         F.when(F.col("feature") == INTERCEPT, "-")
         .when(F.col("coefficient") > 0, "Increases ET")

@@ -1,8 +1,12 @@
 """Many linear fits from one pass over the cases.
 
-A linear regression depends on its cases only through the sums of products of a constant, the
-features and the label. Those 28 sums add up across any grouping, so one aggregation serves every
-district, every held-out year and every penalty, and no group of cases is ever gathered.
+A linear regression depends on its cases only through their count, their means and their *scatter*,
+the sums of products of deviations from the means. These moments can be pooled across any grouping,
+so one aggregation serves every district, every held-out year and every penalty, and no group of
+cases is ever gathered.
+
+Centred sums keep their precision over any number of cases. Whether a measure is constant is told
+from its least and greatest value, which no rounding touches.
 """
 
 from collections.abc import Iterable
@@ -13,55 +17,86 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.models.cases import FEATURES, LABEL
+from rainledger.models.cases import FEATURES, MEASURES
+from rainledger.operators.joins import lookup_join
+from rainledger.workspace import materialize
 
-_TERMS = ("1D", *FEATURES, LABEL)
-_PREDICTORS = range(len(_TERMS) - 1)
-_LABEL = len(_TERMS) - 1
-_PAIRS = list(combinations_with_replacement(range(len(_TERMS)), 2))
+_INDEXES = range(len(MEASURES))
+_PREDICTORS = range(len(FEATURES))
+_LABEL = len(FEATURES)
+_PAIRS = list(combinations_with_replacement(_INDEXES, 2))
 
-# A feature is redundant if the terms before it leave less than this share of its sum of squares.
+# A feature is redundant if those before it leave less than this share of its variance.
 _REDUNDANT_BELOW = 1e-10
+# The descent ends when no weight moves by more than this share of the label's deviation.
 _DESCENT_TOLERANCE = 1e-10
-_DESCENT_SWEEPS = 10_000
-
-
-def _sum_name(i: int, j: int) -> str:
-    return f"sum_{min(i, j)}_{max(i, j)}"
-
-
-def product_sums() -> list[Column]:
-    """Aggregates over cases: the sum of products for each pair of terms."""
-    return [F.expr(f"sum({_TERMS[i]} * {_TERMS[j]}) AS {_sum_name(i, j)}") for i, j in _PAIRS]
-
-
-def pooled_sums() -> list[Column]:
-    """Aggregates over rows of :func:`product_sums` that pool their groups."""
-    return [F.expr(f"sum({_sum_name(i, j)}) AS {_sum_name(i, j)}") for i, j in _PAIRS]
-
-
-def solve_least_squares(sums: DataFrame, keys: list[str]) -> DataFrame:
-    """Per row of sums: ``cases``, ``intercept``, a ``b_<feature>`` each, and ``rmse``.
+_DESCENT_SWEEPS = 1_000_000
+
+
+def _scatter(i: int, j: int) -> str:
+    return f"scatter_{min(i, j)}_{max(i, j)}"
+
+
+def moments_of(cases: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per group: ``cases``, each measure's mean, least and greatest value, and the scatter."""
+    aggregates = [
+        "count(*) AS cases",
+        # Sharing one count keeps the buffers below the 100 up to which Spark compiles a stage.
+        *(f"sum({MEASURES[i]}) / count(*) AS avg_{i}" for i in _INDEXES),
+        *(f"{f}({MEASURES[i]}) AS {f}_{i}" for f in ("min", "max") for i in _INDEXES),
+        *(
+            f"var_pop({MEASURES[i]}) * count(*) AS {_scatter(i, j)}"
+            if i == j
+            else f"regr_sxy({MEASURES[i]}, {MEASURES[j]}) AS {_scatter(i, j)}"
+            for i, j in _PAIRS
+        ),
+    ]
+    return cases.groupBy(*keys).agg(*map(F.expr, aggregates))
+
+
+def pool_moments(moments: DataFrame, keys: list[str]) -> DataFrame:
+    """Pool rows of :func:`moments_of`: the scatter within them plus that of their means."""
+    moments = materialize(moments)
+    means = (F.expr(f"sum(cases * avg_{i}) / sum(cases) AS mean_{i}") for i in _INDEXES)
+    centred = lookup_join(moments, moments.groupBy(*keys).agg(*means), keys)
+    aggregates = [
+        "sum(cases) AS cases",
+        *(f"first(mean_{i}) AS avg_{i}" for i in _INDEXES),
+        *(f"{f}({f}_{i}) AS {f}_{i}" for f in ("min", "max") for i in _INDEXES),
+        *(
+            f"sum({_scatter(i, j)} + cases * (avg_{i} - mean_{i}) * (avg_{j} - mean_{j})) "
+            f"AS {_scatter(i, j)}"
+            for i, j in _PAIRS
+        ),
+    ]
+    return centred.groupBy(*keys).agg(*map(F.expr, aggregates))
+
+
+def solve_least_squares(moments: DataFrame, keys: list[str]) -> DataFrame:
+    """Per row of moments: ``cases``, ``intercept``, a ``b_<feature>`` each, and ``rmse``.
 
     The predictors are eliminated one projection at a time with the sweep operator (Goodnight,
-    1979), which leaves the coefficients in the label's column and the squared error in its
-    corner. A redundant feature makes its pivot null, and with it the whole fit.
+    1979), which leaves the slopes in the label's column and the squared error in its corner.
+    A constant or redundant feature makes its pivot null, and with it the whole fit.
     """
-    squares = [f"square_{k}" for k in _PREDICTORS]
-    swept = sums.withColumns({name: F.col(_sum_name(k, k)) for k, name in enumerate(squares)})
+    floors = {
+        f"floor_{k}": F.expr(f"if(min_{k} < max_{k}, {_REDUNDANT_BELOW} * {_scatter(k, k)}, null)")
+        for k in _PREDICTORS
+    }
+    carried = [*keys, "cases", *floors, *(f"avg_{i}" for i in _INDEXES)]
+    swept = moments.withColumns(floors)
     for k in _PREDICTORS:
-        diagonal = _sum_name(k, k)
-        pivot = f"if({diagonal} > {_REDUNDANT_BELOW} * {squares[k]}, {diagonal}, null)"
-        entries = (f"{_swept_entry(i, j, k, pivot)} AS {_sum_name(i, j)}" for i, j in _PAIRS)
-        swept = swept.selectExpr(*keys, *squares, *entries)
-
-    cases, squared_error = F.col(squares[0]), F.col(_sum_name(_LABEL, _LABEL))
-    names = ["intercept", *(f"b_{feature}" for feature in FEATURES)]
-    return swept.select(
+        pivot = f"if({_scatter(k, k)} > floor_{k}, {_scatter(k, k)}, null)"
+        entries = (f"{_swept_entry(i, j, k, pivot)} AS {_scatter(i, j)}" for i, j in _PAIRS)
+        swept = swept.selectExpr(*carried, *entries)
+
+    explained = " - ".join(f"{_scatter(k, _LABEL)} * avg_{k}" for k in _PREDICTORS)
+    return swept.selectExpr(
         *keys,
-        cases.cast("long").alias("cases"),
-        *(F.col(_sum_name(k, _LABEL)).alias(name) for k, name in enumerate(names)),
-        F.sqrt(F.abs(squared_error) / cases).alias("rmse"),
+        "cases",
+        f"avg_{_LABEL} - {explained} AS intercept",
+        *(f"{_scatter(k, _LABEL)} AS b_{FEATURES[k]}" for k in _PREDICTORS),
+        f"sqrt(abs({_scatter(_LABEL, _LABEL)}) / cases) AS rmse",
     )
 
 
@@ -69,8 +104,8 @@ def _swept_entry(i: int, j: int, k: int, pivot: str) -> str:
     if i == j == k:
         return f"-1 / {pivot}"
     if k in (i, j):
-        return f"{_sum_name(i, j)} / {pivot}"
-    return f"{_sum_name(i, j)} - {_sum_name(i, k)} * {_sum_name(k, j)} / {pivot}"
+        return f"{_scatter(i, j)} / {pivot}"
+    return f"{_scatter(i, j)} - {_scatter(i, k)} * {_scatter(k, j)} / {pivot}"
 
 
 @dataclass(frozen=True)
@@ -81,19 +116,23 @@ class LinearFit:
 
 @dataclass(frozen=True)
 class Moments:
-    """The sums of products of a set of cases, as a symmetric matrix."""
+    """The moments of one set of cases; ``scatter`` is a symmetric matrix."""
 
-    sums: np.ndarray
+    count: int
+    means: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    scatter: np.ndarray
 
     @classmethod
     def by(cls, cases: DataFrame, key: Column) -> dict[int, "Moments"]:
         """The moments for each value of a key with few values, such as the year."""
         collected = {}
-        for value, *sums in cases.groupBy(key).agg(*product_sums()).collect():
-            matrix = np.zeros((len(_TERMS), len(_TERMS)))
-            for (i, j), total in zip(_PAIRS, sums):
-                matrix[i, j] = matrix[j, i] = total
-            collected[value] = cls(matrix)
+        for value, count, *figures in moments_of(cases, key).collect():
+            scatter = np.zeros((len(MEASURES), len(MEASURES)))
+            for (i, j), total in zip(_PAIRS, figures[-len(_PAIRS) :]):
+                scatter[i, j] = scatter[j, i] = total
+            collected[value] = cls(count, *np.reshape(figures[: -len(_PAIRS)], (3, -1)), scatter)
         return collected
 
     @classmethod
@@ -102,20 +141,30 @@ class Moments:
 
     @classmethod
     def pooled(cls, parts: Iterable["Moments"]) -> "Moments":
-        return cls(sum((part.sums for part in parts), np.zeros((len(_TERMS), len(_TERMS)))))
-
-    @property
-    def count(self) -> int:
-        return int(self.sums[0, 0])
+        zeros = np.zeros(len(MEASURES))
+        return sum(parts, cls(0, zeros, zeros + np.inf, zeros - np.inf, np.outer(zeros, zeros)))
+
+    def __add__(self, other: "Moments") -> "Moments":
+        count, shift = self.count + other.count, other.means - self.means
+        between = np.outer(shift, shift) * (self.count * other.count / count)
+        return Moments(
+            count,
+            self.means + shift * (other.count / count),
+            np.minimum(self.lows, other.lows),
+            np.maximum(self.highs, other.highs),
+            self.scatter + other.scatter + between,
+        )
 
     def determines_one_fit(self) -> bool:
         """Whether there are enough cases, and no feature is constant or follows from others."""
-        design = self.sums[:-1, :-1]
+        if self.count <= len(FEATURES):
+            return False
+        gram, *_ = self._standardized()
         try:
-            pivots = np.diag(np.linalg.cholesky(design)) ** 2
+            pivots = np.diag(np.linalg.cholesky(gram)) ** 2
         except np.linalg.LinAlgError:
             return False
-        return bool(np.all(pivots > _REDUNDANT_BELOW * np.diag(design)))
+        return bool(np.all(pivots > _REDUNDANT_BELOW))
 
     def least_squares(self) -> LinearFit:
         """A fit with the least squared error; where several exist, they predict the cases alike."""
@@ -123,32 +172,32 @@ class Moments:
         return self._unscaled(np.linalg.lstsq(gram, target, rcond=_REDUNDANT_BELOW)[0])
 
     def elastic_net(self, penalty: float, mix: float) -> LinearFit:
-        """The fit that ``estimators.fit_linear`` finds, by coordinate descent."""
+        """The fit that ``estimators.fit_linear`` finds, for the features as they are."""
+        return self._unscaled(np.array(self.standardized_elastic_net(penalty, mix).slopes))
+
+    def standardized_elastic_net(self, penalty: float, mix: float) -> LinearFit:
+        """The same fit for standardised features, by coordinate descent."""
         gram, target, label_deviation = self._standardized()
         weights = np.zeros(len(FEATURES))
-        if not label_deviation:
-            return self._unscaled(weights)
-        lasso, ridge = penalty * mix, penalty * (1 - mix) / label_deviation
+        lasso, ridge = penalty * mix, penalty * (1 - mix) / (label_deviation or 1)
         for _ in range(_DESCENT_SWEEPS):
             before = weights.copy()
             for j in np.flatnonzero(np.diag(gram)):
                 pull = target[j] - gram[j] @ weights + gram[j, j] * weights[j]
                 weights[j] = np.sign(pull) * max(abs(pull) - lasso, 0) / (gram[j, j] + ridge)
-            if np.abs(weights - before).max() < _DESCENT_TOLERANCE:
-                break
-        return self._unscaled(weights)
+            if np.abs(weights - before).max() <= _DESCENT_TOLERANCE * label_deviation:
+                return LinearFit(float(self.means[_LABEL]), tuple(weights.tolist()))
+        raise ArithmeticError(f"the elastic net did not converge in {_DESCENT_SWEEPS} sweeps")
 
     def squared_error(self, fit: LinearFit) -> float:
         """The sum of the fit's squared errors over these cases."""
-        residual = np.array([fit.intercept, *fit.slopes, -1.0])
-        return max(float(residual @ self.sums @ residual), 0.0)
+        residual = np.array([*fit.slopes, -1.0])
+        bias = fit.intercept + residual @ self.means
+        return max(float(residual @ self.scatter @ residual + self.count * bias**2), 0.0)
 
     def _covariance(self) -> np.ndarray:
-        """The covariances of features and label, cleared of rounding noise for constant ones."""
-        means, products = self.sums[0, 1:] / self.count, self.sums[1:, 1:] / self.count
-        covariance = products - np.outer(means, means)
-        varies = np.diag(covariance) > _REDUNDANT_BELOW * np.diag(products)
-        return covariance * np.outer(varies, varies)
+        varies = self.lows < self.highs
+        return self.scatter / self.count * np.outer(varies, varies)
 
     def _scales(self) -> np.ndarray:
         """One over each feature's sample deviation; 0 for a constant feature."""
@@ -161,5 +210,5 @@ class Moments:
         return gram, covariance[:-1, -1] * scales, float(np.sqrt(covariance[-1, -1]))
 
     def _unscaled(self, weights: np.ndarray) -> LinearFit:
-        means, slopes = self.sums[0, 1:] / self.count, weights * self._scales()
-        return LinearFit(float(means[-1] - means[:-1] @ slopes), tuple(map(float, slopes)))
+        slopes = weights * self._scales()
+        return LinearFit(float(self.means[-1] - self.means[:-1] @ slopes), tuple(slopes.tolist()))

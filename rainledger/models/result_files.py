@@ -1,7 +1,8 @@
-"""The layouts of the evapotranspiration study's CSV files."""
+"""The evapotranspiration study's CSV files. Each has one layout, whichever job writes it."""
 
 from collections.abc import Mapping
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from rainledger.functions.numbers import percentage, rounded
 from rainledger.models.cases import FREE_FEATURES, PREDICTION, is_training
 from rainledger.operators.columns import stack
-from rainledger.session import small_frame
+from rainledger.session import run_together, small_frame
+from rainledger.sinks.files import write_csv, write_single_csv
+from rainledger.workspace import output_path
 
 # Headers that are not simply the column's name in title case.
 HEADERS = {"rmse": "RMSE", "mae": "MAE", PREDICTION: "Predicted_ET"}
@@ -18,9 +21,18 @@ METRICS = {"Mean": "mean_value", "Std Dev": "stddev_value", "Min": "min_value",
 NO_VALUE = "-"
 
 
-def titled(df: DataFrame) -> DataFrame:
-    """The table under the headers that the result files use."""
-    return df.toDF(*(HEADERS.get(name, name.title()) for name in df.columns))
+def write(spark: SparkSession, output: str | None, **tables: DataFrame) -> None:
+    """Write each table as the CSV folder of its name, under the headers that all results use.
+
+    The valid combinations grow with the data and are written in parallel; the others are one file.
+    """
+
+    def write_one(name: str, table: DataFrame) -> None:
+        titled = table.toDF(*(HEADERS.get(column, column.title()) for column in table.columns))
+        writer = write_csv if name == "valid_combinations" else write_single_csv
+        writer(titled, output_path(spark, output, name))
+
+    run_together(spark, [partial(write_one, *entry) for entry in tables.items()])
 
 
 def number_text(value: float | None, places: int = 2) -> str:
@@ -43,15 +55,15 @@ def split_sizes(split: DataFrame) -> DataFrame:
         name: {"records": size, "percentage": percentage(size, "total", places=1)}
         for name, size in sizes.items()
     }
-    return titled(counts.select(stack("dataset", rows)))
+    return counts.select(stack("dataset", rows))
 
 
 def model_comparison(comparison: DataFrame) -> DataFrame:
-    return titled(comparison.select("model", "rmse", "r2", "mae"))
+    return comparison.select("model", "rmse", "r2", "mae")
 
 
 def importances(all_importances: DataFrame, model: str) -> DataFrame:
-    return titled(all_importances.where(F.col("model") == model).select("feature", "importance"))
+    return all_importances.where(F.col("model") == model).select("feature", "importance")
 
 
 def fixed_values(
@@ -68,7 +80,7 @@ def fixed_values(
 def valid_combinations(scored: DataFrame) -> DataFrame:
     """Every what-if row below the target, repeats included. It grows with the data."""
     shown = (rounded(name, 4).alias(name) for name in (*FREE_FEATURES, PREDICTION))
-    return titled(scored.where("below_target").select(*shown))
+    return scored.where("below_target").select(*shown)
 
 
 def what_if_statistics(profile: DataFrame) -> DataFrame:
@@ -80,7 +92,7 @@ def what_if_statistics(profile: DataFrame) -> DataFrame:
         for metric, column in METRICS.items()
     ]
     schema = ", ".join(f"{name} string" for name in ("metric", *places))
-    return titled(small_frame(profile.sparkSession, rows, schema))
+    return small_frame(profile.sparkSession, rows, schema)
 
 
 def final_report(

@@ -3,18 +3,25 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rainledger.models import evaluation, result_files, scenarios
-from rainledger.models.cases import FREE_FEATURES, LABEL, PREDICTION, is_training, split_cases
-from rainledger.models.estimators import CANDIDATES, FOREST, LINEAR, Fit, fit_all
-from rainledger.models.result_files import number_text, success_rate, titled
-from rainledger.session import run_together, small_frame
-from rainledger.sinks.files import write_csv, write_single_csv
+from rainledger.models.cases import (
+    FEATURES,
+    FREE_FEATURES,
+    LABEL,
+    PINNED_FEATURES,
+    PREDICTION,
+    is_training,
+    split_cases,
+)
+from rainledger.models.estimators import CANDIDATES, FOREST, LINEAR, Fit, fit_all, predict
+from rainledger.models.result_files import number_text, success_rate
+from rainledger.models.stored import RatedModel
+from rainledger.session import small_frame
 from rainledger.thresholds import LOW_ET_MM
 from rainledger.workspace import materialize
 
@@ -36,26 +43,34 @@ class Comparison:
         return cls(split, models, evaluation.evaluate_all(models, split.where(~is_training())))
 
     @property
-    def best_name(self) -> str | None:
-        return evaluation.best_of(self.scores)
-
-    @property
-    def best_model(self) -> PipelineModel | None:
-        return self.models.get(self.best_name)
-
-    @property
-    def best_r2(self) -> float | None:
-        return self.scores[self.best_name].r2 if self.scores else None
+    def best(self) -> RatedModel:
+        name = evaluation.best_of(self.scores)
+        return RatedModel(self.models.get(name), name, self.scores[name].r2 if name else None)
 
     def table(self) -> DataFrame:
         return evaluation.comparison_table(self.split.sparkSession, self.scores, self.split.count())
 
+    def files(self) -> dict[str, DataFrame]:
+        """The five result files on the cases and the models."""
+        spark = self.split.sparkSession
+        forests = {name: model for name, model in self.models.items() if name == FOREST}
+        importances = evaluation.feature_importances(spark, forests)
+        linear_fit = evaluation.standardized_fit(self.models.get(LINEAR))
+        return {
+            "feature_correlations": evaluation.feature_correlations(self.split),
+            "split_sizes": result_files.split_sizes(self.split),
+            "model_comparison": result_files.model_comparison(self.table()),
+            "linear_coefficients": evaluation.linear_coefficients(spark, linear_fit),
+            "forest_importances": result_files.importances(importances, FOREST),
+        }
+
 
 @dataclass(frozen=True)
-class Study:
-    """Everything that one run of the study found."""
+class Findings:
+    """What the baseline, what-if and recommendation steps gave with one model."""
 
-    comparison: Comparison
+    cases: DataFrame
+    rated: RatedModel
     target: float
     low_cases: int
     fixed: Mapping[str, float | None]
@@ -64,26 +79,20 @@ class Study:
     advice: DataFrame
 
     @classmethod
-    def run(
-        cls,
-        cases: DataFrame,
-        target: float = LOW_ET_MM,
-        candidates: Mapping[str, Fit] = CANDIDATES,
-    ) -> "Study":
-        comparison = Comparison.run(cases, candidates)
-        cases, model = comparison.split, comparison.best_model
+    def of(cls, cases: DataFrame, rated: RatedModel, target: float = LOW_ET_MM) -> "Findings":
         fixed = scenarios.fixed_values(cases, target)
-        scored = materialize(scenarios.what_if(cases, model, fixed, target))
-        baseline = scenarios.baseline(cases, model, target).first()
-        log.info("best model: %s; baseline scenario: %s", comparison.best_name, baseline)
+        scored = materialize(scenarios.what_if(cases, rated.model, fixed, target))
+        baseline = scenarios.baseline(cases, rated.model, target).first()
+        log.info("baseline scenario with %s: %s", rated.name, baseline)
         return cls(
-            comparison=comparison,
+            cases=cases,
+            rated=rated,
             target=target,
             low_cases=cases.where(F.col(LABEL) < target).count(),
             fixed=fixed,
             baseline=baseline,
             scored=scored,
-            advice=materialize(scenarios.recommend(scored, model, target)),
+            advice=materialize(scenarios.recommend(scored, rated.model, target)),
         )
 
     def outcome(self) -> DataFrame:
@@ -93,8 +102,8 @@ class Study:
             F.lit(self.low_cases).cast("long").alias("low_cases"),
             "fixed_temp",
             "fixed_radiation",
-            F.lit(self.comparison.best_name).cast("string").alias("best_model"),
-            F.lit(self.comparison.best_r2).cast("double").alias("r2"),
+            F.lit(self.rated.name).cast("string").alias("best_model"),
+            F.lit(self.rated.r2).cast("double").alias("r2"),
             "valid_cases",
             *FREE_FEATURES,
             PREDICTION,
@@ -103,7 +112,7 @@ class Study:
 
     def steps(self) -> DataFrame:
         """The seven steps in words, each with the result of this run."""
-        model = self.comparison.best_name or "the best model"
+        model = self.rated.name or "the best model"
         descriptions = [
             f"Find the cases whose observed ET is below {self.target} mm",
             "Score their mean rain, sunshine and wind under typical temperature and radiation",
@@ -119,32 +128,54 @@ class Study:
         schema = "step int, description string, result string"
         return small_frame(self.scored.sparkSession, rows, schema)
 
-    def write(self, folder: str) -> None:
-        """Write the ten result files, each as a CSV folder below ``folder``."""
-        spark, comparison = self.scored.sparkSession, self.comparison
-        forests = {name: model for name, model in comparison.models.items() if name == FOREST}
-        coefficients = evaluation.linear_coefficients(spark, comparison.models.get(LINEAR))
-        tables = {
-            "feature_correlations": titled(evaluation.feature_correlations(comparison.split)),
-            "split_sizes": result_files.split_sizes(comparison.split),
-            "model_comparison": result_files.model_comparison(comparison.table()),
-            "linear_coefficients": titled(coefficients),
-            "forest_importances": result_files.importances(
-                evaluation.feature_importances(spark, forests), FOREST
-            ),
+    def predictions(self) -> DataFrame:
+        """Each case as 'observed' and as 'what_if', and the 'baseline', beside the recommendation.
+
+        There are no rows if no case was observed below the target.
+        """
+        columns = [*FEATURES, PREDICTION]
+        shown = [f"typical_{name}" if name in PINNED_FEATURES else name for name in columns]
+        baseline = small_frame(
+            self.cases.sparkSession,
+            [[self.baseline[name] for name in shown]] if self.baseline else [],
+            ", ".join(f"{name} double" for name in columns),
+        )
+        advice = self.advice.first()
+        advised = {**{name: name for name in FREE_FEATURES}, "et": PREDICTION}
+        recommendation = [
+            F.lit(advice and advice[column]).cast("double").alias(f"recommended_{name}")
+            for name, column in advised.items()
+        ]
+
+        def rows(scenario: str, scored: DataFrame) -> DataFrame:
+            label = F.col(LABEL) if scenario == "observed" else F.lit(None).cast("double")
+            return scored.select(
+                F.lit(scenario).alias("scenario"),
+                F.lit(self.rated.name).cast("string").alias("model"),
+                *FEATURES,
+                label.alias(LABEL),
+                PREDICTION,
+                (F.col(PREDICTION) < self.target).alias("below_target"),
+                *recommendation,
+            )
+
+        observed = predict(self.rated.model, self.cases.where(F.lit(self.low_cases > 0)))
+        imagined = rows("what_if", self.scored).union(rows("baseline", baseline))
+        return rows("observed", observed).union(imagined)
+
+    def files(self) -> dict[str, DataFrame]:
+        """The five result files on the scenarios."""
+        spark, rated = self.cases.sparkSession, self.rated
+        profile = scenarios.what_if_profile(self.scored)
+        return {
             "fixed_values": result_files.fixed_values(spark, self.fixed, self.target),
-            "what_if_statistics": result_files.what_if_statistics(
-                scenarios.what_if_profile(self.scored)
-            ),
+            "valid_combinations": result_files.valid_combinations(self.scored),
+            "what_if_statistics": result_files.what_if_statistics(profile),
             "final_report": result_files.final_report(
-                spark, self.advice.first(), comparison.best_name, comparison.best_r2, self.target
+                spark, self.advice.first(), rated.name, rated.r2, self.target
             ),
-            "step_summary": titled(self.steps()),
+            "step_summary": self.steps(),
         }
-        writes = [partial(write_single_csv, df, f"{folder}/{name}") for name, df in tables.items()]
-        combinations = result_files.valid_combinations(self.scored)
-        writes.append(partial(write_csv, combinations, f"{folder}/valid_combinations"))
-        run_together(spark, writes)
 
     def _step_results(self) -> list[str]:
         """What each step gave, as far as the study got."""
@@ -167,3 +198,26 @@ class Study:
                 f"{number_text(advice.predicted_et, 4)} mm: {advice.status}",
             ]
         return results
+
+
+@dataclass(frozen=True)
+class Study:
+    """Everything that one run of the study found."""
+
+    comparison: Comparison
+    findings: Findings
+
+    @classmethod
+    def run(
+        cls,
+        cases: DataFrame,
+        target: float = LOW_ET_MM,
+        candidates: Mapping[str, Fit] = CANDIDATES,
+    ) -> "Study":
+        comparison = Comparison.run(cases, candidates)
+        return cls(comparison, Findings.of(comparison.split, comparison.best, target))
+
+    def write(self, folder: str) -> None:
+        """Write the ten result files, each as a CSV folder below ``folder``."""
+        spark = self.comparison.split.sparkSession
+        result_files.write(spark, folder, **self.comparison.files(), **self.findings.files())

@@ -12,7 +12,7 @@ from rainledger.functions.dates import season
 from rainledger.models.cases import FEATURES, PREDICTION, complete_readings
 from rainledger.models.estimators import fit_least_squares, predict
 from rainledger.models.evaluation import error_metrics
-from rainledger.models.moments import Moments, pooled_sums, product_sums, solve_least_squares
+from rainledger.models.moments import Moments, moments_of, pool_moments, solve_least_squares
 from rainledger.session import small_frame
 
 PENALTIES = (0.001, 0.01, 0.1)
@@ -79,12 +79,7 @@ def cross_validate(
 
 def fit_by_district(weather: DataFrame, locations: DataFrame, min_cases: int = 50) -> DataFrame:
     """A least-squares model of its own for every district and season with enough cases."""
-    sums = (
-        dated(complete_readings(weather))
-        .groupBy("location_id", season("month").alias("season"))
-        .agg(*product_sums())
-        .join(districts(locations), "location_id")
-        .groupBy("district", "season")
-        .agg(*pooled_sums())
-    )
-    return solve_least_squares(sums, ["district", "season"]).where(F.col("cases") >= min_cases)
+    cases, keys = dated(complete_readings(weather)), ["district", "season"]
+    by_location = moments_of(cases, "location_id", season("month").alias("season"))
+    by_district = pool_moments(by_location.join(districts(locations), "location_id"), keys)
+    return solve_least_squares(by_district.where(F.col("cases") >= min_cases), keys)

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.analyses import climate, monthly, temperature, water
+from rainledger.models.forecast import forecast_months, forecast_skill
 from rainledger.models.zones import assign_zones
+from rainledger.sinks.files import write_csv, write_single_csv
 from rainledger.sources.tables import read_table, weather_and_locations
 from rainledger.thresholds import HOT_CELSIUS
+from rainledger.workspace import new_folder
 
 
 def district_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +77,17 @@ def district_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_zones(spark: SparkSession, data_dir: str, zones: int = 4) -> DataFrame:
     """Group the districts into climate zones by their long-run means."""
     return assign_zones(read_table(spark, data_dir, "district_months"), zones)
+
+
+def district_monthly_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None, coverage: float = 0.9
+) -> DataFrame:
+    """Forecast each district's months for the coming year, and for every past year as a test.
+
+    Writes the coming year's forecasts, and per measure how well the past ones did, as CSV.
+    """
+    output = output or new_folder(spark, "forecast")
+    forecasts = forecast_months(read_table(spark, data_dir, "district_months"), coverage)
+    write_csv(forecasts.where("observed IS NULL").drop("observed"), f"{output}/coming_year")
+    write_single_csv(forecast_skill(forecasts), f"{output}/skill", order=["measure"])
+    return forecasts

@@ -5,8 +5,9 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.models import cases, estimators, evaluation, result_files, validation
-from rainledger.models.estimators import BOOSTED, CANDIDATES, FOREST
+from rainledger.models import cases, drift, estimators, evaluation, result_files, validation
+from rainledger.models.estimators import BOOSTED, CANDIDATES, FOREST, MIX, PENALTY
+from rainledger.models.moments import Moments
 from rainledger.models.study import Comparison
 from rainledger.sinks.files import read_csv, write_parquet, write_single_csv
 from rainledger.sources.tables import read_table, weather_and_locations
@@ -29,10 +30,10 @@ def feature_correlations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Correlate each feature with May evapotranspiration and write the result as CSV."""
-    path = output_path(spark, output, "feature_correlations")
+    output = output or new_folder(spark, "correlations")
     table = evaluation.feature_correlations(_may_cases(spark, data_dir))
-    write_single_csv(table, path)
-    return read_csv(spark, path, table.schema)
+    result_files.write(spark, output, feature_correlations=table)
+    return read_csv(spark, f"{output}/feature_correlations", table.schema)
 
 
 def train_validation_split(
@@ -40,7 +41,7 @@ def train_validation_split(
 ) -> DataFrame:
     """Split the May cases 80 to 20, repeatably, and write the sizes as CSV."""
     split = cases.split_cases(_may_cases(spark, data_dir))
-    write_single_csv(result_files.split_sizes(split), output_path(spark, output, "split_sizes"))
+    result_files.write(spark, output, split_sizes=result_files.split_sizes(split))
     return split
 
 
@@ -61,10 +62,10 @@ def linear_et_coefficients(
 
     Fewer than two cases have no deviation to standardise by, and give no rows.
     """
-    may = materialize(_may_cases(spark, data_dir))
-    model = estimators.fit_linear(may) if len(may.take(2)) == 2 else None
-    table = evaluation.linear_coefficients(spark, model)
-    write_single_csv(table, output_path(spark, output, "linear_coefficients"))
+    moments = Moments.of(_may_cases(spark, data_dir))
+    fit = moments.standardized_elastic_net(PENALTY, MIX) if moments.count >= 2 else None
+    table = evaluation.linear_coefficients(spark, fit)
+    result_files.write(spark, output, linear_coefficients=table)
     return table
 
 
@@ -89,8 +90,7 @@ def tree_feature_importances(
     training = cases.split_cases(_may_cases(spark, data_dir)).where(cases.is_training())
     models = estimators.fit_all(training, {name: CANDIDATES[name] for name in (FOREST, BOOSTED)})
     table = evaluation.feature_importances(spark, models)
-    path = output_path(spark, output, "forest_importances")
-    write_single_csv(result_files.importances(table, FOREST), path)
+    result_files.write(spark, output, forest_importances=result_files.importances(table, FOREST))
     return table
 
 
@@ -99,8 +99,8 @@ def et_model_comparison(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "model-comparison")
     comparison = Comparison.run(_may_cases(spark, data_dir))
     table = comparison.table()
-    write_single_csv(table, f"{output}/model_comparison")
-    estimators.store_model(comparison.best_model, f"{output}/best_model")
+    result_files.write(spark, output, model_comparison=result_files.model_comparison(table))
+    comparison.best.save(spark, f"{output}/best_model")
     return table
 
 
@@ -149,6 +149,24 @@ def et_gap_filling(spark: SparkSession, data_dir: str, output: str | None = None
     return write_parquet(shown, f"{output}/filled")
 
 
+def et_model_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write how far each year's delivered May readings have drifted from a stored model's data.
+
+    There are no rows unless the daily May readings determine one least-squares fit.
+    """
+    output = output or new_folder(spark, "drift")
+    training = _may_cases(spark, data_dir)
+    moments = Moments.of(training)
+    model = None
+    if moments.determines_one_fit():
+        fitted = estimators.linear_model(moments.least_squares())
+        model = estimators.stored_copy(fitted, f"{output}/model")
+    delivered = cases.delivered_cases(read_table(spark, data_dir, "weather_feed"))
+    report = drift.drift_by_year(model, training, delivered)
+    write_single_csv(report, f"{output}/drift_report")
+    return report
+
+
 def _may_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.month_cases(read_table(spark, data_dir, "weather_daily"))
 

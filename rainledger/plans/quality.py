@@ -1,9 +1,12 @@
-"""Audits of the daily readings."""
+"""Audits of the daily readings, and filling the gaps that they show."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.analyses import quality
+from rainledger.analyses.neighbours import NEIGHBOUR_KM, complete_from_neighbours
+from rainledger.sinks.files import write_parquet
 from rainledger.sources.tables import read_table, weather_and_locations
+from rainledger.workspace import output_path
 
 
 def yearly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +37,18 @@ def location_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per reported month how often deliveries were resent or corrected, and how late."""
     return quality.audit_feed(read_table(spark, data_dir, "weather_feed"))
+
+
+def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:
+    """List the runs of days on which a gauge repeated the very same measures."""
+    return quality.find_stuck_runs(read_table(spark, data_dir, "gauge_daily"), min_days)
+
+
+def neighbour_gap_filling(
+    spark: SparkSession, data_dir: str, output: str | None = None, distance_km: float = NEIGHBOUR_KM
+) -> DataFrame:
+    """Write every location's daily series completed from its neighbours, and list the gaps."""
+    series = complete_from_neighbours(*weather_and_locations(spark, data_dir), distance_km)
+    stored = write_parquet(series, output_path(spark, output, "completed_series"))
+    gaps = stored.where("origin <> 'observed'").withColumnRenamed("value", "estimate")
+    return gaps.select("location_id", "obs_date", "measure", "donor_count", "estimate")

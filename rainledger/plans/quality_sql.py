@@ -1,5 +1,6 @@
 """SQL definitions of the results of :mod:`rainledger.plans.quality`."""
 
+from rainledger.analyses.readings import CONSOLIDATION
 from rainledger.plans.common_sql import DATED, KEYED, READINGS, with_date
 
 YEARLY_COVERAGE = f"""
@@ -55,3 +56,46 @@ SELECT year(reported)::INT AS year, month(reported)::INT AS month,
        count(*) FILTER (is_first AND versions > 1) AS corrected_days,
        avg(delay) FILTER (is_first) AS mean_first_delay_days, max(delay) AS max_delay_days
 FROM compared GROUP BY 1, 2"""
+
+_GAUGE_MEASURES = ", ".join(CONSOLIDATION)
+STUCK_SENSOR_RUNS = f"""
+WITH readings AS (
+    SELECT location_id, gauge_id, obs_date,
+           {", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in CONSOLIDATION)}
+    FROM {with_date("gauge_daily")} WHERE location_id IS NOT NULL AND obs_date IS NOT NULL),
+numbered AS (
+    SELECT *, obs_date - (dense_rank() OVER alike)::INT AS run
+    FROM readings WHERE coalesce({_GAUGE_MEASURES}) IS NOT NULL
+    WINDOW alike AS (PARTITION BY location_id, gauge_id, {_GAUGE_MEASURES} ORDER BY obs_date))
+SELECT location_id, gauge_id, min(obs_date) AS start_date, max(obs_date) AS end_date,
+       count(DISTINCT obs_date)::INT AS day_count, count(*) AS row_count, {_GAUGE_MEASURES}
+FROM numbered GROUP BY location_id, gauge_id, {_GAUGE_MEASURES}, run HAVING day_count >= 2"""
+
+ESTIMATES_FROM_NEIGHBOURS = f"""
+WITH days AS (
+    SELECT location_id, obs_date, avg(temp_mean) AS temp_mean,
+           avg(precipitation_sum) AS precipitation_sum,
+           avg(precipitation_hours) AS precipitation_hours
+    FROM {KEYED} GROUP BY ALL),
+observed AS (
+    UNPIVOT days ON temp_mean, precipitation_sum, precipitation_hours
+    INTO NAME measure VALUE amount),
+calendar AS (
+    SELECT location_id,
+           unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date
+    FROM days GROUP BY location_id),
+gaps AS (
+    SELECT *, unnest(['temp_mean', 'precipitation_sum', 'precipitation_hours']) AS measure
+    FROM calendar EXCEPT SELECT location_id, obs_date, measure FROM observed),
+sites AS (
+    SELECT location_id, radians(latitude) AS lat, radians(longitude) AS lon
+    FROM locations WHERE isfinite(latitude + longitude)),
+offers AS (
+    SELECT a.location_id, obs_date, measure, amount,
+           2 * 6371 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ^ 2
+               + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ^ 2))) AS km
+    FROM sites a JOIN sites b ON a.location_id <> b.location_id
+    JOIN observed ON observed.location_id = b.location_id WHERE km <= 50)
+SELECT location_id, obs_date, measure, count(amount) AS donor_count,
+       sum(amount / greatest(km, 1) ^ 2) / sum(1 / greatest(km, 1) ^ 2) AS estimate
+FROM gaps LEFT JOIN offers USING (location_id, obs_date, measure) GROUP BY ALL"""

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rainledger.analyses.readings import in_month
 from rainledger.models import cases, estimators, evaluation, result_files, scenarios
 from rainledger.models.cases import FREE_FEATURES, LABEL, MAY, MEASURES, PREDICTION
-from rainledger.models.study import Study
-from rainledger.sinks.files import write_csv, write_single_csv
+from rainledger.models.stored import RatedModel
+from rainledger.models.study import Comparison, Findings, Study
 from rainledger.sources.raw_csv import open_csv
 from rainledger.sources.tables import read_table, table_path, weather_and_locations
 from rainledger.sources.weather_csv import read_weather_by_header
 from rainledger.thresholds import LOW_ET_MM
-from rainledger.workspace import materialize, new_folder, output_path
+from rainledger.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def run_study(
 
     study = Study.run(cases.month_cases(readings, month), target)
     study.write(output)
-    return study.outcome()
+    return study.findings.outcome()
 
 
 def evapotranspiration_study(
@@ -43,9 +43,37 @@ def evapotranspiration_study(
     return run_study(spark, table_path(data_dir, "weather_lines"), output)
 
 
-def methodology_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the study on the daily readings and tell its seven steps, each with its result."""
-    return Study.run(cases.month_cases(read_table(spark, data_dir, "weather_daily"))).steps()
+def methodology_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the study on the daily readings and write its seven steps, each with its result."""
+    may = cases.month_cases(read_table(spark, data_dir, "weather_daily"))
+    steps = Study.run(may).findings.steps()
+    result_files.write(spark, output, step_summary=steps)
+    return steps
+
+
+def run_scenarios(
+    spark: SparkSession, data_dir: str, model_path: str, output: str, target: float = LOW_ET_MM
+) -> DataFrame:
+    """Run the baseline, what-if and recommendation steps on any stored model; train nothing."""
+    rated = RatedModel.load(spark, model_path)
+    may = materialize(cases.month_cases(read_table(spark, data_dir, "weather_daily")))
+    return _write_scenarios(Findings.of(may, rated, target), output)
+
+
+def stored_model_scenarios(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the scenario steps on the best model that et-model-comparison stored in ``output``.
+
+    Only if there is none yet are the models compared, and the winner stored, first.
+    """
+    output = output or new_folder(spark, "scenarios")
+    model_path = f"{output}/best_model"
+    if RatedModel.is_stored(spark, model_path):
+        return run_scenarios(spark, data_dir, model_path, output)
+    comparison = Comparison.run(cases.month_cases(read_table(spark, data_dir, "weather_daily")))
+    stored = comparison.best.stored_copy(spark, model_path)
+    return _write_scenarios(Findings.of(comparison.split, stored), output)
 
 
 def low_et_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,8 +81,8 @@ def low_et_profile(spark: SparkSession, data_dir: str, output: str | None = None
     may = cases.month_cases(read_table(spark, data_dir, "weather_daily"))
     profile = materialize(scenarios.low_profile(may))
     means = dict(profile.select("measure", "mean_value").collect())
-    path = output_path(spark, output, "fixed_values")
-    write_single_csv(result_files.fixed_values(spark, means, LOW_ET_MM), path)
+    fixed_values = result_files.fixed_values(spark, means, LOW_ET_MM)
+    result_files.write(spark, output, fixed_values=fixed_values)
     return profile
 
 
@@ -75,8 +103,7 @@ def what_if_predictions(spark: SparkSession, data_dir: str, output: str | None =
     forest = estimators.fit_forest(split.where(cases.is_training()))
     fitted = estimators.predict(forest, split, "fitted_et")
     scored = materialize(scenarios.what_if(fitted, forest, scenarios.fixed_values(split)))
-    path = output_path(spark, output, "valid_combinations")
-    write_csv(result_files.valid_combinations(scored), path)
+    result_files.write(spark, output, valid_combinations=result_files.valid_combinations(scored))
     return scored.withColumnsRenamed(scenarios.FIXED_NAMES).select(
         "location_id",
         "obs_date",
@@ -94,7 +121,7 @@ def what_if_profile(spark: SparkSession, data_dir: str, output: str | None = Non
     may, model = _cases_and_linear_model(spark, data_dir)
     scored = scenarios.what_if(may, model, scenarios.fixed_values(may))
     profile = materialize(scenarios.what_if_profile(scored))
-    write_single_csv(profile, output_path(spark, output, "what_if_statistics"))
+    result_files.write(spark, output, what_if_statistics=result_files.what_if_statistics(profile))
     return profile
 
 
@@ -110,10 +137,15 @@ def recommended_conditions(
     advice = materialize(scenarios.recommend(scored, model))
     r2 = evaluation.evaluate(model, may).r2
     report = result_files.final_report(spark, advice.first(), estimators.LINEAR, r2, LOW_ET_MM)
-    write_single_csv(report, output_path(spark, output, "final_report"))
+    result_files.write(spark, output, final_report=report)
     return advice
 
 
+def _write_scenarios(findings: Findings, output: str) -> DataFrame:
+    result_files.write(findings.cases.sparkSession, output, **findings.files())
+    return findings.predictions()
+
+
 def _cases_and_linear_model(
     spark: SparkSession, data_dir: str
 ) -> tuple[DataFrame, PipelineModel | None]:

@@ -10,14 +10,14 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from rainledger.functions.numbers import finite
-from rainledger.models import cases, estimators, evaluation
+from rainledger.models import cases, estimators, evaluation, moments, validation
 from rainledger.models.cases import FEATURES, FREE_FEATURES, LABEL, MEASURES, PINNED_FEATURES
 from rainledger.models.moments import Moments
 from rainledger.plans import modelling, scenarios, streams
 from rainledger.plans.common_sql import IN_DISTRICTS, IS_COMPLETE, READINGS, SEASON
 from rainledger.sources.tables import read_table
 from tests import fitting
-from tests.building import place, reading, write_tables, written_lines, written_rows
+from tests.building import frame, place, reading, write_tables, written_lines, written_rows
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -60,6 +60,19 @@ def test_very_many_copies_of_one_case_are_divided_too(spark):
     assert sizes["training"] == pytest.approx(160_000, rel=0.01)
 
 
+def test_cases_that_differ_only_in_their_label_are_divided_too(spark):
+    alike = spark.range(5000).select(F.lit(1.0).alias("x"), (F.col("id") / 1000).alias(LABEL))
+    rows = cases.split_cases(alike).toPandas()
+    assert rows[LABEL].nunique() == len(rows) == 5000
+    for group in (rows, rows[rows[LABEL] < 1.5]):
+        assert (group.dataset == "training").mean() == pytest.approx(0.8, abs=0.03)
+
+
+def test_held_out_cases_stay_held_out_even_if_none_trains(spark):
+    few = spark.range(3).select(F.col("id").alias("x"), F.lit(2.0).alias(LABEL))
+    assert [row.dataset for row in cases.split_cases(few, share=0).collect()] == ["validation"] * 3
+
+
 def test_a_stored_scaler_scales_later_rows_alike(spark, sample_dir, tmp_path):
     modelling.standardized_features(spark, sample_dir, str(tmp_path))
     later = spark.range(1).select(*(F.lit(10.0).alias(name) for name in FEATURES))
@@ -76,7 +89,7 @@ def test_coefficients_minimise_the_elastic_net_objective(spark, filled_dir, tmp_
     impacts = ["Increases ET" if row.coefficient > 0 else "Decreases ET" for row in rows[:-1]]
     assert [row.impact for row in rows] == [*impacts, "-"]
     written = written_rows(tmp_path / "linear_coefficients")
-    assert [row["feature"] for row in written] == [*FEATURES, "Intercept"]
+    assert [row["Feature"] for row in written] == [*FEATURES, "Intercept"]
 
 
 def test_both_elastic_net_solvers_agree_on_nearly_collinear_features(spark, sample_dir):
@@ -172,6 +185,27 @@ def test_a_redundant_feature_determines_no_single_fit(spark, tmp_path, flaw):
     assert modelling.et_errors_by_district(spark, data_dir).first().rmse == pytest.approx(rmse)
 
 
+@pytest.mark.slow
+def test_a_feature_that_is_constant_over_millions_of_cases_determines_no_fit(spark):
+    varying = (name for name in cases.INPUT_COLUMNS[2:] if name != "wind_speed")
+    weather = spark.range(5_000_001, numPartitions=1).selectExpr(
+        "1L AS location_id",
+        "if(id = 0, date'2019-05-01', date'2020-05-01') AS obs_date",
+        "12.3D AS wind_speed",
+        *(f"id % {cycle} / 3 AS {name}" for cycle, name in zip((7, 11, 13, 17, 19), varying)),
+    )
+    by_district = validation.fit_by_district(weather, frame(spark, "locations", [place(1, "Alder")]))
+    assert by_district.first()[2:] == (5_000_001, *[None] * 7)
+    by_year = validation.hold_out_years(cases.with_features(weather))
+    assert by_year.where("year = 2019").first() == (2019, 5_000_000, 1, None, None, None)
+
+
+def test_a_descent_that_runs_out_of_sweeps_fails(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(moments, "_DESCENT_SWEEPS", 2)
+    with pytest.raises(ArithmeticError):
+        modelling.linear_et_coefficients(spark, sample_dir)
+
+
 def test_a_constant_feature_has_no_correlation_coefficient_or_spread(spark, tmp_path):
     data_dir = write_tables(
         tmp_path, weather_daily=[may_reading(i, wind_speed=0.1) for i in range(30)]

@@ -3,13 +3,12 @@
 from functools import partial
 
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from rainledger.models import cases, estimators, evaluation
-from rainledger.models.cases import FEATURES, FREE_FEATURES, LABEL
+from rainledger.models.cases import FEATURES, FREE_FEATURES, LABEL, MEASURES
 from rainledger.models.estimators import BOOSTED, FOREST, LINEAR
 from rainledger.models.study import Study
 from rainledger.plans import modelling, scenarios
@@ -18,7 +17,7 @@ from rainledger.plans.reports_sql import DATED_LINES
 from rainledger.session import run_together
 from rainledger.sources.tables import read_table
 from tests import fitting
-from tests.building import frame, reading, written_rows
+from tests.building import frame, reading, written_lines, written_rows
 from tests.comparing import assert_same_rows, run_sql
 
 SMALL_MODELS = {
@@ -26,6 +25,18 @@ SMALL_MODELS = {
     FOREST: partial(estimators.fit_forest, trees=3, depth=3),
     BOOSTED: partial(estimators.fit_boosted, trees=3, depth=3),
 }
+FILE_HEADERS = {
+    "feature_correlations": "Feature,Correlation,Strength,Direction",
+    "split_sizes": "Dataset,Records,Percentage",
+    "model_comparison": "Model,RMSE,R2,MAE",
+    "linear_coefficients": "Feature,Coefficient,Impact",
+    "forest_importances": "Feature,Importance",
+    "fixed_values": "Parameter,Value,Unit,Source",
+    "valid_combinations": "Precipitation_Hours,Sunshine_Hours,Wind_Speed,Predicted_ET",
+    "what_if_statistics": "Metric,Precipitation_Hours,Sunshine_Hours,Wind_Speed,Predicted_ET",
+    "final_report": "Parameter,Value,Unit",
+    "step_summary": "Step,Description,Result",
+}
 
 
 @pytest.fixture
@@ -146,15 +157,96 @@ def test_the_study_from_lines_to_ten_files(spark, sample_dir, full_runs):
     }
 
 
-def test_boosting_on_cells_equals_boosting_on_the_cases(spark, odd_dir):
-    training = cases.month_cases(read_table(spark, odd_dir, "weather_daily"))
-    model = SMALL_MODELS[BOOSTED](training)
-    binned = PipelineModel(model.stages[:-1]).transform(training)
-    plain = GBTRegressor(
-        featuresCol=model.stages[-1].getFeaturesCol(), labelCol=LABEL, maxIter=3, maxDepth=3
+@pytest.mark.slow
+def test_scenarios_run_on_the_stored_winner_without_training(
+    spark, sample_dir, full_runs, monkeypatch
+):
+    comparison, output = full_runs[modelling.et_model_comparison]
+    best = comparison.where("is_best").first()
+    monkeypatch.delattr(Estimator, "fit")
+    rows = scenarios.stored_model_scenarios(spark, sample_dir, str(output)).toPandas()
+
+    may = fitting.may_cases(sample_dir)
+    typical, low = may[list(FEATURES)].mean(), may[may[LABEL] < 1.5][list(FEATURES)].mean()
+    baseline, observed, what_if = (group for _, group in rows.groupby("scenario"))
+    assert set(rows.model) == {best.model} and len(what_if) == len(may)
+    assert_same_rows(observed[list(MEASURES)].values, may[list(MEASURES)].values)
+    assert fitting.metrics(observed[LABEL], observed.predicted_et)[2] > linear_r2(may, may) - 0.05
+    assert_same_rows(baseline[list(FEATURES)].values, [[*low[:3], *typical[3:]]])
+    assert_same_rows(what_if[list(FEATURES[3:])].drop_duplicates().values, [low[3:]])
+    valid = what_if[what_if.below_target]
+    assert list(rows.recommended_wind_speed.unique()) == pytest.approx([valid.wind_speed.mean()])
+    report = {row["Parameter"]: row["Value"] for row in written_rows(output / "final_report")}
+    assert (report["Best Model Used"], float(report["Model R² Score"])) == (best.model, best.r2)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("fit", [estimators.fit_forest, estimators.fit_boosted])
+def test_rare_spikes_do_not_make_more_cases_a_worse_model(spark, fit):
+    def spiked_cases(count, seed):
+        level = f"round(rand({seed}) * 20, 1)"
+        spike = "if(rand({}) < 0.003, 100 + id, level) AS {}"
+        features = (spike.format(seed + 1000 * (i + 1), name) for i, name in enumerate(FEATURES))
+        levels = spark.range(count, numPartitions=4).selectExpr("id", f"{level} AS level")
+        return levels.selectExpr(*features, f"level / 4 AS {LABEL}")
+
+    few, many = (
+        evaluation.evaluate(fit(spiked_cases(count, 0), trees=2, depth=5), spiked_cases(5000, 100))
+        for count in (10_000, 400_000)
     )
-    expected = plain.fit(binned).transform(binned).select(*training.columns, "prediction")
-    assert_same_rows(estimators.predict(model, training).collect(), expected.collect())
+    assert many.mae < 1.1 * few.mae
+
+
+def test_the_ten_files_hold_what_the_study_found(spark, sample_dir, may, tmp_path):
+    study = Study.run(may, candidates={name: SMALL_MODELS[name] for name in (LINEAR, FOREST)})
+    study.write(str(tmp_path))
+    split = study.comparison.split.toPandas()
+    training, held_out = split[split.dataset == "training"], split[split.dataset != "training"]
+    coefficients, linear = fitting.elastic_net(training)
+    fixed = split[split[LABEL] < 1.5][["shortwave_radiation", "temp_mean"]].mean()
+    what_if = split.assign(predicted_et=linear(split.assign(**fixed)))
+    valid = what_if[what_if.predicted_et < 1.5]
+
+    def written(name, column, rows=None):
+        return [float(row[column]) for row in written_rows(tmp_path / name)[:rows]]
+
+    def near(values, places):
+        return pytest.approx(list(values), abs=10**-places)
+
+    assert {folder.name: written_lines(folder)[0] for folder in tmp_path.iterdir()} == FILE_HEADERS
+    correlations = split[list(FEATURES)].corrwith(split[LABEL])
+    assert written("feature_correlations", "Correlation") == near(correlations, 4)
+    assert written("split_sizes", "Records") == [len(training), len(held_out), len(split)]
+    errors = [written("model_comparison", name)[0] for name in ("RMSE", "MAE", "R2")]
+    assert errors == near(fitting.metrics(held_out[LABEL], linear(held_out)), 3)
+    assert written("linear_coefficients", "Coefficient", 5) == near(coefficients, 3)
+    importances = study.comparison.models[FOREST].stages[-1].featureImportances.toArray()
+    assert written("forest_importances", "Importance") == near(sorted(importances)[::-1], 4)
+    assert written("fixed_values", "Value") == near(fixed, 2)
+    combinations = spark.read.csv(str(tmp_path / "valid_combinations"), header=True).toPandas()
+    assert sorted(combinations.Predicted_ET.astype(float)) == near(sorted(valid.predicted_et), 3)
+    statistics = valid.wind_speed.agg(["mean", "std", "min", "max"])
+    assert written("what_if_statistics", "Wind_Speed") == near(statistics, 2)
+    assert written("final_report", "Value", 3) == near(valid[list(FREE_FEATURES)].mean(), 2)
+    steps = written_rows(tmp_path / "step_summary")
+    assert steps[4]["Result"].startswith(f"{len(valid):,} combinations kept")
+
+
+def test_single_jobs_write_their_files_as_the_study_does(spark, empty_dir, tmp_path):
+    plans = [
+        modelling.feature_correlations,
+        modelling.train_validation_split,
+        modelling.et_model_comparison,
+        modelling.linear_et_coefficients,
+        modelling.tree_feature_importances,
+        scenarios.low_et_profile,
+        scenarios.what_if_predictions,
+        scenarios.what_if_profile,
+        scenarios.recommended_conditions,
+        scenarios.methodology_summary,
+    ]
+    run_together(spark, [partial(plan, spark, empty_dir, str(tmp_path)) for plan in plans])
+    assert {folder.name: written_lines(folder)[0] for folder in tmp_path.iterdir()} == FILE_HEADERS
 
 
 @pytest.mark.parametrize("name", [FOREST, BOOSTED])
@@ -166,13 +258,6 @@ def test_a_second_fit_and_a_stored_copy_predict_alike(may, tmp_path, name):
     )
 
 
-@pytest.mark.parametrize("name", SMALL_MODELS)
-def test_scoring_by_cell_equals_scoring_each_case(may, name):
-    model = SMALL_MODELS[name](may)
-    by_cell = estimators.predict_by_cell(model, may)
-    assert_same_rows(by_cell.collect(), estimators.predict(model, may).collect())
-
-
 def test_labels_have_no_say_in_the_split(may):
     relabelled = may.withColumn(LABEL, -F.col(LABEL))
     assert_same_rows(*(cases.split_cases(df).drop(LABEL).collect() for df in (may, relabelled)))
@@ -189,7 +274,7 @@ def test_the_earliest_model_wins_ties(r2, best):
 
 def test_the_steps_tell_the_results_of_this_run(may):
     study = Study.run(may, candidates={FOREST: partial(estimators.fit_forest, trees=5)})
-    outcome, steps = study.outcome().first(), study.steps().collect()
+    outcome, steps = study.findings.outcome().first(), study.findings.steps().collect()
     assert [step.step for step in steps] == list(range(1, 8))
     assert steps[0].result.startswith(f"{outcome.low_cases} cases")
     assert FOREST in steps[4].description
@@ -205,8 +290,8 @@ def test_the_study_copes_with_next_to_no_cases(spark, tmp_path, labels, outcomes
         cases.month_cases(frame(spark, "weather_daily", weather)), candidates=SMALL_MODELS
     )
     study.write(str(tmp_path))
-    assert study.outcome().count() == outcomes
-    assert (study.steps().collect()[-1].result == "Not reached") == (not outcomes)
+    assert study.findings.outcome().count() == outcomes
+    assert (study.findings.steps().collect()[-1].result == "Not reached") == (not outcomes)
 
 
 @pytest.mark.parametrize(
@@ -218,6 +303,7 @@ def test_the_study_copes_with_next_to_no_cases(spark, tmp_path, labels, outcomes
         (modelling.et_model_comparison, 0),
         (scenarios.what_if_predictions, 0),
         (scenarios.evapotranspiration_study, 0),
+        (scenarios.stored_model_scenarios, 0),
         (scenarios.methodology_summary, 7),
     ],
 )

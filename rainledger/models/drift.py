@@ -22,9 +22,9 @@ _REPORT = (
 
 
 def drift_by_year(model: Transformer | None, training: DataFrame, new: DataFrame) -> DataFrame:
-    """Per year of the new cases, and per measure and residual: the shift of the mean and the
-    Kolmogorov-Smirnov ``distance`` from all training cases. No rows without a model.
+    """Compare each year's new cases with all training cases, in every measure and the residual.
 
+    Gives the shift of the mean and the Kolmogorov-Smirnov ``distance``; no rows without a model.
     Each set of cases is read once, and only sketches leave the tasks.
     """
     rows = []

@@ -96,15 +96,17 @@ def _widths(points: DataFrame, coverage: float) -> DataFrame:
     """The ``width`` per measure and year. The calendar and the bins bound what is collected."""
     error = F.abs(F.col("observed") - F.col("forecast")) / F.col("scale")
     error_bin = F.ceil(F.log(_BIN_RATIO, error + _SMALLEST_ERROR))
+    counted = points.groupBy("measure", "year", error_bin).count()
     histograms = defaultdict(Counter)
-    for measure, year, index, count in points.groupBy("measure", "year", error_bin).count().collect():
+    for measure, year, index, count in counted.collect():
         histograms[measure, year].update({} if index is None else {index: count})
 
     rows, earlier = [], defaultdict(Counter)
     for measure, year in sorted(histograms):
         known = earlier[measure]
         enough = known.total() >= _FEWEST_ERRORS
-        rows.append((measure, year, _quantile(known, coverage) if enough else FIRST_WIDTHS[measure]))
+        width = _quantile(known, coverage) if enough else FIRST_WIDTHS[measure]
+        rows.append((measure, year, width))
         known.update(histograms[measure, year])
     return small_frame(points.sparkSession, rows, "measure string, year int, width double")
 

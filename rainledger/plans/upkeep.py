@@ -80,7 +80,8 @@ def readings_as_of(spark: SparkSession, history: str, instant: str) -> DataFrame
         moment = datetime.fromisoformat(instant)
     except ValueError as error:
         raise UsageError(f"not an ISO date and time: {instant}") from error
-    return ReadingHistory(spark, history).as_of(moment.replace(tzinfo=moment.tzinfo or timezone.utc))
+    zoned = moment.replace(tzinfo=moment.tzinfo or timezone.utc)
+    return ReadingHistory(spark, history).as_of(zoned)
 
 
 def weather_corrections_merge(

@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from rainledger.sources.tables import TABLES, table_path
-
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -26,10 +24,9 @@ SPARK_TYPES = {
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run SQL with the data folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = table_path(data_dir, name)
-        if Path(path).exists():
-            connection.read_parquet(path).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
+            connection.read_parquet(str(path)).create_view(path.stem)
     return connection.sql(sql)
 
 

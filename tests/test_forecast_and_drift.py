@@ -47,7 +47,8 @@ def test_forecasts_hold_up_and_never_look_ahead(spark, sample_dir, tmp_path):
         reported = [float(skill[measure][name]) for name in ("forecast_rmse", "in_range")]
         assert reported == pytest.approx([error, in_range])
 
-    until_2019 = forecast_months(read_table(spark, sample_dir, "district_months").where("year < 2020"))
+    summary = read_table(spark, sample_dir, "district_months")
+    until_2019 = forecast_months(summary.where("year < 2020"))
     assert_same_rows(*(df.where("year = 2019").collect() for df in (until_2019, forecasts)))
 
 
@@ -55,7 +56,8 @@ def test_drift_equals_that_of_the_whole_distributions(spark, filled_dir):
     training = fitting.may_cases(filled_dir)
     sql = f"""
     SELECT DISTINCT *, sunshine_duration / 3600 AS sunshine_hours, year(obs_date) AS year
-    FROM {with_date("weather_feed")} WHERE month(obs_date) = 5 AND isfinite({" + ".join(MEASURES)})"""
+    FROM {with_date("weather_feed")}
+    WHERE month(obs_date) = 5 AND isfinite({" + ".join(MEASURES)})"""
     delivered = run_sql(sql, filled_dir).df()
     for cases in (training, delivered):
         predicted = fitting.design(cases) @ fitting.least_squares(training)

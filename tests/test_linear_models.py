@@ -194,7 +194,8 @@ def test_a_feature_that_is_constant_over_millions_of_cases_determines_no_fit(spa
         "12.3D AS wind_speed",
         *(f"id % {cycle} / 3 AS {name}" for cycle, name in zip((7, 11, 13, 17, 19), varying)),
     )
-    by_district = validation.fit_by_district(weather, frame(spark, "locations", [place(1, "Alder")]))
+    locations = frame(spark, "locations", [place(1, "Alder")])
+    by_district = validation.fit_by_district(weather, locations)
     assert by_district.first()[2:] == (5_000_001, *[None] * 7)
     by_year = validation.hold_out_years(cases.with_features(weather))
     assert by_year.where("year = 2019").first() == (2019, 5_000_000, 1, None, None, None)

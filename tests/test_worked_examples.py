@@ -83,12 +83,14 @@ def test_a_day_reported_twice_adds_no_rain(run):
         reading(None, "1/2/2020", temp_max=99.0),
     ]
     days = run(upkeep.daily_consolidation, weather)
-    check(days.select("readings", "temp_max", "temp_min", "precipitation_sum"), (2, 31.0, 20.0, 5.0))
+    figures = days.select("readings", "temp_max", "temp_min", "precipitation_sum")
+    check(figures, (2, 31.0, 20.0, 5.0))
 
 
 def test_cities_with_equal_means_are_ranked_by_name(run):
     maxima = [(1, 0.1), (2, 0.5), (3, 0.3), (3, math.nan), (4, 0.3), (9, -5.0)]
-    ranking = run(climate.city_temperature_ranking, [reading(i, None, temp_max=t) for i, t in maxima])
+    weather = [reading(i, None, temp_max=value) for i, value in maxima]
+    ranking = run(climate.city_temperature_ranking, weather)
     check(ranking, ("Alder", 2, 0.3, 1), ("Birch", 1, 0.3, 2), (None, 1, 0.3, 3))
 
 
@@ -112,7 +114,8 @@ def test_the_earlier_of_two_equally_hot_months_wins(run):
 
 
 def test_each_district_has_its_own_hottest_month(run):
-    maxima = [(1, "3/7", 30.0), (2, "3/8", 34.0), (1, "4/1", 31.0), (3, "3/1", 20.0), (3, "4/29", 21.0)]
+    maxima = [(1, "3/7", 30.0), (2, "3/8", 34.0), (1, "4/1", 31.0)]
+    maxima += [(3, "3/1", 20.0), (3, "4/29", 21.0)]
     weather = [reading(i, f"{day}/2020", temp_max=value) for i, day, value in maxima]
     check(
         run(climate.district_hottest_month_weeks, weather),
@@ -145,16 +148,18 @@ def test_a_spell_runs_over_new_year_and_ends_on_the_threshold(run):
 
 
 def test_a_season_belongs_to_the_year_it_began_in(run):
-    weather = [water("9/1/2019", 5.0, 1.0), water("3/31/2020", 1.0, 2.0), water("4/1/2020", 0.0, 4.0)]
+    weather = [water("9/1/2019", 5.0, 1.0), water("3/31/2020", 1.0, 2.0)]
+    weather += [water("4/1/2020", 0.0, 4.0), water("4/2/2020", 9.0, None)]
     check(
-        run(climate.seasonal_water_balance, [*weather, water("4/2/2020", 9.0, None)]),
+        run(climate.seasonal_water_balance, weather),
         (1, 2019, WINTER, 2, 6.0, 3.0, 3.0),
         (1, 2020, SUMMER, 1, 0.0, 4.0, -4.0),
     )
 
 
 def test_a_thirty_day_window_counts_calendar_days_and_not_rows(run):
-    weather = [water("1/1/2020", 6.0, 0.0), water("1/30/2020", 2.0, 4.0), water("1/31/2020", 1.0, 2.0)]
+    days = [("1/1/2020", 6.0, 0.0), ("1/30/2020", 2.0, 4.0), ("1/31/2020", 1.0, 2.0)]
+    weather = [water(*day) for day in days]
     check(
         run(climate.rolling_water_balance, weather),
         (1, date(2020, 1, 1), 1, 6.0, 0.0, None),
@@ -195,7 +200,8 @@ def test_a_hot_month_seen_only_late_is_no_warming(run):
 
 
 def test_the_wettest_month_is_not_decided_by_rounding_noise(run):
-    weather = [water("1/1/2020", 0.3, None), water("2/1/2020", 0.1, None), water("2/2/2020", 0.2, None)]
+    amounts = {"1/1/2020": 0.3, "2/1/2020": 0.1, "2/2/2020": 0.2}
+    weather = [water(day, rain, None) for day, rain in amounts.items()]
     check(run(climate.wettest_month_by_volume, weather), (2020, 1, 0.3))
 
 
@@ -276,9 +282,10 @@ def test_a_resent_delivery_is_no_correction(run):
 
 
 def test_a_district_month_pools_readings_and_not_the_means_of_its_places(run):
+    gusty = {"temp_mean": 20.0, "wind_gusts": 60.0}
     weather = [
-        reading(1, "5/1/2020", temp_min=15.0, temp_mean=20.0, precipitation_sum=50.0, wind_gusts=60.0),
-        reading(1, "5/2/2020", temp_max=33.0, temp_mean=20.0, precipitation_sum=50.1, wind_gusts=60.0),
+        reading(1, "5/1/2020", temp_min=15.0, precipitation_sum=50.0, **gusty),
+        reading(1, "5/2/2020", temp_max=33.0, precipitation_sum=50.1, **gusty),
         reading(2, "5/1/2020", temp_mean=26.0),
         reading(3, "6/1/2020", temp_mean=31.0),
         reading(4, "5/1/2020", temp_mean=99.0),
@@ -392,7 +399,8 @@ def test_gaps_are_filled_across_the_date_line_from_observed_values_only(run):
 
     places = [at(1, 0), at(2, 0.5), at(3, 2), at(4, 2), at(5, 50.01), at(6, -49.99), place(7, None)]
     ends = [reading(i, f"1/{day}/2020", temp_mean=0.0) for i in (1, 6, 7) for day in (1, 3)]
-    donors = [reading(i, "1/2/2020", temp_mean=t) for i, t in {2: 9.0, 3: 20.0, 4: 34.0, 5: 99.0}.items()]
+    observed = {2: 9.0, 3: 20.0, 4: 34.0, 5: 99.0}
+    donors = [reading(i, "1/2/2020", temp_mean=value) for i, value in observed.items()]
     gaps = run(quality.neighbour_gap_filling, ends + donors, locations=places)
     check(
         gaps.where("measure = 'temp_mean'").select("location_id", "donor_count", "estimate"),

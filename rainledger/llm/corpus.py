@@ -82,7 +82,7 @@ def _documents(docs: DataFrame) -> DataFrame:
         rows.select(keys).distinct(), ["given_id"], "derived_id", owner=(F.min, "derived_id")
     )
     is_displaced = (F.col("given_id") == "") | (F.col("derived_id") != F.col("owner"))
-    renamed = stored(versions.where(is_displaced).select(*keys, F.col("derived_id").alias("new_id")))
+    renamed = stored(versions.where(is_displaced).selectExpr(*keys, "derived_id AS new_id"))
 
     # Rows of one document may differ in other columns; the hash makes the choice repeatable.
     chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string")))

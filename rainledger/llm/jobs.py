@@ -1,4 +1,4 @@
-"""The corpus jobs. Each applies one operator to a whole table of a data folder and reports on it."""
+"""The corpus jobs. Each applies one operator to a whole table of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +42,8 @@ def quality_scores(spark: SparkSession, data_dir: str, max_examples: int = 20_00
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     scored = fit_rule_ensemble(docs, labels.where(~held_out), max_examples).score(docs)
-    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def near_duplicates(

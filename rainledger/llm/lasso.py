@@ -15,8 +15,8 @@ def fit_lasso(
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimise mean log loss + ``penalty`` * sum(abs(weights)).
 
-    Row ``i`` of ``features`` stands for ``examples[i]`` examples, ``positives[i]`` of them positive.
-    The method is accelerated proximal gradient descent with restarts.
+    Row ``i`` of ``features`` stands for ``examples[i]`` examples, of which ``positives[i]`` are
+    positive. The method is accelerated proximal gradient descent with restarts.
     """
     shares, positive_shares = examples / examples.sum(), positives / examples.sum()
     means = shares @ features

@@ -30,28 +30,89 @@ _CLASSES = {
 }
 
 # Each entry is a kind, or None for harmless values, then what may stand before one, then shapes.
+_UNANNOUNCED = ("", "")
 _PLANTS = (
-    ("email", "||mail |contact: |write to ", "~~~~@~~~~~.~~~|~~~.~~~~##@~~~~#.~~~~~.~~|~é~~@~~ü~.~~"),
-    ("email", "||mail |reach me: ", "~~~~ [at] ~~~~ [dot] ~~~|~~~(at)~~~~~.~~|~~~~ at ~~~~ dot ~~~"),
-    ("ip", "||host |client ip ", "%%%%:%%%:%%%%:%:%%%%:%%:%%%%:%%%%|2001:%%%::%%%%|fe80::%%%:%%%%"),
-    ("card", "||card |paid with ", "4###############|5###-####-####-####|37## ###### #####"),
-    ("card", "||amex |visa: ", "37#############|4### #### #### ####|5###############"),
-    ("phone", "||call |tel. |phone: ", "(###) ###-####|###-###-####|###.###.####|0# ## ## ## ##"),
-    ("phone", "call |mobile |fax: |phone number ", "##########|0### #######|0## #### ####|###-####"),
-    ("ssn", "||SSN |social security no. ", "###-##-####"),
-    ("ssn", "SSN: |taxpayer number ", "#########|### ## ####"),
-    ("iban", "||IBAN |account ", "DE## #### #### #### #### ##|GB##^^^^##############"),
-    ("secret", 'password=|password: |token = "|api_key=|Bearer ', f"{'%' * 18}|{'%' * 40}|{'*' * 32}"),
-    ("secret", "password=|pwd: |secret = '", "^~~~~~##!|~~~~####|**********"),
-    ("secret", "||key ", f"AKIA{'&' * 16}|ghp_{'*' * 36}|sk-{'*' * 32}"),
-    (None, "||on |date: ", "20##-0#-1#|1#.0#.19##|19##-20##|1#:3#:0#|0#-1#-20##"),
-    (None, "||total |price: |pages ", "## ### ###|###.###.###|####.##|###-###|## ## ##|##.######"),
-    (None, "|order |invoice no. |tracking id: ", f"#######|#########|##########|{'#' * 13}|{'#' * 16}"),
-    (None, "order |serial |part no. |ref: ", "###-###-####|####-####-####-####|###-##-####"),
-    (None, "|ISBN |item ", "978-#-###-#####-#|^^##^^^^########|^^## #### ####"),
-    (None, "|commit |checksum: |id=", f"{'%' * 32}|{'%' * 40}|%%%%%%%%-%%%%-%%%%-%%%%-{'%' * 12}"),
-    (None, 'note: |name=|class="|see http:', "~~~~~~~|^~~~~~~~~|//~~~~.~~~/~~~~|~~~~-~~~~~"),
-    (None, "|", "~~~~ at ~~~~~.~~~|~~~~~~-~~~~~~-20##|~~~~~_~~~~~~_v#_~~~|%%:%%:%%"),
+    (
+        "email",
+        (*_UNANNOUNCED, "mail ", "contact: ", "write to "),
+        ("~~~~@~~~~~.~~~", "~~~.~~~~##@~~~~#.~~~~~.~~", "~é~~@~~ü~.~~"),
+    ),
+    (
+        "email",
+        (*_UNANNOUNCED, "mail ", "reach me: "),
+        ("~~~~ [at] ~~~~ [dot] ~~~", "~~~(at)~~~~~.~~", "~~~~ at ~~~~ dot ~~~"),
+    ),
+    (
+        "ip",
+        (*_UNANNOUNCED, "host ", "client ip "),
+        ("%%%%:%%%:%%%%:%:%%%%:%%:%%%%:%%%%", "2001:%%%::%%%%", "fe80::%%%:%%%%"),
+    ),
+    (
+        "card",
+        (*_UNANNOUNCED, "card ", "paid with "),
+        ("4###############", "5###-####-####-####", "37## ###### #####"),
+    ),
+    (
+        "card",
+        (*_UNANNOUNCED, "amex ", "visa: "),
+        ("37#############", "4### #### #### ####", "5###############"),
+    ),
+    (
+        "phone",
+        (*_UNANNOUNCED, "call ", "tel. ", "phone: "),
+        ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"),
+    ),
+    (
+        "phone",
+        ("call ", "mobile ", "fax: ", "phone number "),
+        ("##########", "0### #######", "0## #### ####", "###-####"),
+    ),
+    ("ssn", (*_UNANNOUNCED, "SSN ", "social security no. "), ("###-##-####",)),
+    ("ssn", ("SSN: ", "taxpayer number "), ("#########", "### ## ####")),
+    (
+        "iban",
+        (*_UNANNOUNCED, "IBAN ", "account "),
+        ("DE## #### #### #### #### ##", "GB##^^^^##############"),
+    ),
+    (
+        "secret",
+        ("password=", "password: ", 'token = "', "api_key=", "Bearer "),
+        ("%" * 18, "%" * 40, "*" * 32),
+    ),
+    ("secret", ("password=", "pwd: ", "secret = '"), ("^~~~~~##!", "~~~~####", "*" * 10)),
+    ("secret", (*_UNANNOUNCED, "key "), ("AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32)),
+    (
+        None,
+        (*_UNANNOUNCED, "on ", "date: "),
+        ("20##-0#-1#", "1#.0#.19##", "19##-20##", "1#:3#:0#", "0#-1#-20##"),
+    ),
+    (
+        None,
+        (*_UNANNOUNCED, "total ", "price: ", "pages "),
+        ("## ### ###", "###.###.###", "####.##", "###-###", "## ## ##", "##.######"),
+    ),
+    (None, ("", "order ", "invoice no. ", "tracking id: "), ["#" * n for n in (7, 9, 10, 13, 16)]),
+    (
+        None,
+        ("order ", "serial ", "part no. ", "ref: "),
+        ("###-###-####", "####-####-####-####", "###-##-####"),
+    ),
+    (None, ("", "ISBN ", "item "), ("978-#-###-#####-#", "^^##^^^^########", "^^## #### ####")),
+    (
+        None,
+        ("", "commit ", "checksum: ", "id="),
+        ("%" * 32, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
+    ),
+    (
+        None,
+        ("note: ", "name=", 'class="', "see http:"),
+        ("~~~~~~~", "^~~~~~~~~", "//~~~~.~~~/~~~~", "~~~~-~~~~~"),
+    ),
+    (
+        None,
+        _UNANNOUNCED,
+        ("~~~~ at ~~~~~.~~~", "~~~~~~-~~~~~~-20##", "~~~~~_~~~~~~_v#_~~~", "%%:%%:%%"),
+    ),
 )
 
 _PLANTS_PER_TEXT = 10
@@ -64,16 +125,16 @@ def planted_examples(docs: DataFrame, texts: int = 1000) -> DataFrame:
     """So many examples, each a ``text`` with the words of one document and its true ``spans``."""
     chosen = F.broadcast(bounded_sample(docs.select("doc_id"), "doc_id", texts))
     slot = F.pmod(F.hash("doc_id"), F.lit(texts)).alias("id")
-    lenders = docs.join(chosen, "doc_id", "left_semi").groupBy(slot).agg(F.max("text").alias("text"))
-    slots = docs.sparkSession.range(texts).join(lenders, "id", "left")
-    return map_texts(slots.select("id", text_or_empty()), _plant, f"text string, spans {SPANS_TYPE}")
+    lent = docs.join(chosen, "doc_id", "left_semi").groupBy(slot).agg(F.max("text").alias("text"))
+    slots = docs.sparkSession.range(texts).join(lent, "id", "left").select("id", text_or_empty())
+    return map_texts(slots, _plant, f"text string, spans {SPANS_TYPE}")
 
 
 def plant_values(words: list[str], random: Random) -> tuple[str, list[Span]]:
     text, spans = "", []
     for kind, leads, shapes in random.choices(_PLANTS, k=_PLANTS_PER_TEXT):
-        lead = random.choice(leads.split("|"))
-        value = _value(kind, random.choice(shapes.split("|")), random)
+        lead = random.choice(leads)
+        value = _value(kind, random.choice(shapes), random)
         text += " ".join([*random.choices(words, k=_WORDS_BETWEEN), lead])
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))

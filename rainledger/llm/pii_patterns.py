@@ -1,4 +1,4 @@
-"""Spans that are personal data for certain, spans that may be, and what is known about the latter."""
+"""Spans that are personal data for certain, spans that may be, and the features of the latter."""
 
 import re
 from collections.abc import Callable, Iterator

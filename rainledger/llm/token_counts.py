@@ -23,9 +23,8 @@ from rainledger.llm.tokenization import ByteEncoder
 # last character, or each section by its share of the token's characters.
 CROSSING_RULES = ("first", "last", "proportional")
 
-# What ends a section, together with the white space that follows it.
+# What ends a sentence, together with the white space that follows it.
 SENTENCE_END = r"[.!?]\s+|\n\s*"
-PARAGRAPH_END = r"\n\s*"
 
 _SECTIONS = "array<struct<name: string, start: long, end: long>>"
 _RESULT = (
@@ -90,7 +89,7 @@ def count_field_tokens(
 
 def _split(texts: list[str], boundary: re.Pattern) -> pa.ListArray:
     """Unnamed sections that cover each text, one ending at every match."""
-    cuts = [sorted({0, len(text), *(end.end() for end in boundary.finditer(text))}) for text in texts]
+    cuts = [sorted({0, len(text), *(m.end() for m in boundary.finditer(text))}) for text in texts]
     starts = pa.array([cut for own in cuts for cut in own[:-1]], pa.int64())
     ends = pa.array([cut for own in cuts for cut in own[1:]], pa.int64())
     return _nested(
@@ -137,7 +136,7 @@ def _attribute(encoder: ByteEncoder, texts: list[str], sections: pa.Array, rule:
 
 
 def _straddling(tokens: Spans, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The interval join: the indices of each edge and token where the edge lies inside the token."""
+    """The interval join: the indices of every edge and token with the edge inside the token."""
     starts, ends = tokens
     first = np.searchsorted(ends, edges, side="right")
     counts = np.searchsorted(starts, edges) - first

@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from rainledger.errors import UsageError
-from rainledger.llm.batches import offsets_of, text_function
+from rainledger.llm.batches import text_function
 from rainledger.llm.corpus import text_or_empty
 from rainledger.llm.words import Words
 

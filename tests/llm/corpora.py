@@ -5,14 +5,12 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from rainledger.session import small_frame
-from tests.comparing import SPARK_TYPES, assert_same_rows
 
 # Names that operators use for their own columns, and one that needs quoting.
 CLASHING_COLUMNS = (
@@ -30,9 +28,8 @@ def prose(seed: int, words: int = 120) -> str:
 
 
 def junk(seed: int) -> str:
-    words = prose(seed).split()
-    spoilers = [lambda word: f"{word}###", lambda word: f"{word.upper()}!!", lambda word: f"{word} |"]
-    return " ".join(map(spoilers[seed % 3], words))
+    spoilers = [lambda w: f"{w}###", lambda w: f"{w.upper()}!!", lambda w: f"{w} |"]
+    return " ".join(map(spoilers[seed % 3], prose(seed).split()))
 
 
 LONG_TEXT = prose(1, 60_000)
@@ -78,11 +75,3 @@ def vocabulary_path(name: str) -> str:
 
 def tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(vocabulary_path(name))
-
-
-def assert_matches_corpus_sql(df: DataFrame, sql: str, data_dir: str) -> None:
-    connection = duckdb.connect()
-    connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-    expected = connection.sql(sql)
-    assert df.dtypes == [(n, SPARK_TYPES[str(t)]) for n, t in zip(expected.columns, expected.types)]
-    assert_same_rows(df.collect(), expected.fetchall())

@@ -9,7 +9,8 @@ from rainledger.llm import jobs, jobs_sql
 from rainledger.llm.corpus import read_table
 from rainledger.llm.exact_dedup import find_exact_duplicates
 from rainledger.llm.quotient_filter import QuotientFilter
-from tests.llm.corpora import assert_matches_corpus_sql, prose, write_corpus
+from tests.comparing import assert_matches_sql
+from tests.llm.corpora import prose, write_corpus
 
 
 @pytest.mark.parametrize("bits", [1, 6, 20, 60])
@@ -24,7 +25,7 @@ def test_filters_of_any_sizes_merge_without_loss(bits):
 
 def test_sample_documents(spark, sample_dir):
     groups = jobs.exact_duplicates(spark, sample_dir)
-    assert_matches_corpus_sql(groups, jobs_sql.EXACT_DUPLICATES, sample_dir)
+    assert_matches_sql(groups, jobs_sql.EXACT_DUPLICATES, sample_dir)
 
 
 def test_colliding_fingerprints_merge_no_different_texts(spark, configure, tmp_path):
@@ -33,7 +34,7 @@ def test_colliding_fingerprints_merge_no_different_texts(spark, configure, tmp_p
     data_dir = write_corpus(tmp_path, texts + [prose(i % 40, 5) for i in range(60)] + ["hot"] * 200)
     docs = read_table(spark, data_dir, "documents").repartition(3)
     groups = find_exact_duplicates(docs, fingerprint_bits=3)
-    assert_matches_corpus_sql(groups, jobs_sql.EXACT_DUPLICATES, data_dir)
+    assert_matches_sql(groups, jobs_sql.EXACT_DUPLICATES, data_dir)
 
 
 def test_odd_and_empty_corpora(odd_docs, no_docs):

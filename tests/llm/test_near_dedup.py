@@ -10,7 +10,8 @@ from rainledger.llm import jobs, jobs_sql, near_dedup
 from rainledger.llm.minhash import MinHasher
 from rainledger.llm.star_components import star_components
 from rainledger.session import small_frame
-from tests.llm.corpora import assert_matches_corpus_sql, prose, write_corpus
+from tests.comparing import assert_matches_sql
+from tests.llm.corpora import prose, write_corpus
 
 
 def numbered(label, first, end):
@@ -34,7 +35,7 @@ def test_stars_form_from_a_shuffled_chain_and_around_a_hub(spark):
 
 def test_sample_documents(spark, sample_dir):
     groups = jobs.near_duplicates(spark, sample_dir)
-    assert_matches_corpus_sql(groups, jobs_sql.NEAR_DUPLICATES, sample_dir)
+    assert_matches_sql(groups, jobs_sql.NEAR_DUPLICATES, sample_dir)
 
 
 def test_no_link_is_lost_in_buckets_of_many_blocks(spark, tmp_path, monkeypatch):
@@ -53,7 +54,7 @@ def test_no_link_is_lost_in_buckets_of_many_blocks(spark, tmp_path, monkeypatch)
     texts = near_copies + one_template + chain + around_the_threshold + short + [edited(5)] * 150
     data_dir = write_corpus(tmp_path, texts)
     groups = jobs.near_duplicates(spark, data_dir)
-    assert_matches_corpus_sql(groups, jobs_sql.NEAR_DUPLICATES, data_dir)
+    assert_matches_sql(groups, jobs_sql.NEAR_DUPLICATES, data_dir)
 
 
 def test_odd_and_empty_corpora(odd_docs, no_docs):

@@ -47,7 +47,8 @@ def model(odd_docs):
 
 def test_certain_spans_are_those_of_the_plain_patterns():
     random = Random(2)
-    pieces = [*"a@.+- (é٣", "0", "0255.", "256", "1.2", "x@y.z", "4111111111111111", "+1 555", "5555"]
+    pieces = [*"a@.+- (é٣", "0", "0255.", "256", "1.2", "x@y.z", "+1 555", "5555"]
+    pieces.append("4111111111111111")
     texts = ["".join(random.choices(pieces, k=12)) for _ in range(4000)]
     found = [base_spans(text) for text in texts]
     assert found == [plain_base_spans(text) for text in texts]
@@ -87,7 +88,8 @@ def test_context_and_format_decide_what_is_redacted(spark, model):
 
 
 def test_unseen_planted_values_are_found_precisely(spark, model):
-    examples = [plant_values(prose(i).replace(".", "").split(), Random(5000 + i)) for i in range(200)]
+    words = [prose(i).replace(".", "").split() for i in range(200)]
+    examples = [plant_values(own, Random(5000 + i)) for i, own in enumerate(words)]
     rows = redact(corpus(spark, [text for text, _ in examples]), model).collect()
     found = {(row.doc_id, *span) for row in rows for span in row.spans}
     planted = {(i, *span) for i, (_, spans) in enumerate(examples) for span in spans}
@@ -109,7 +111,8 @@ def test_sample_documents_keep_their_certain_spans(spark, sample_dir, model, mon
 def test_odd_and_empty_corpora(spark, odd_docs, no_docs, model):
     expected = [(doc_id, text or "", [], []) for doc_id, text, *_ in ODD_ROWS]
     assert redact(odd_docs, model).collect() == expected
-    untrained = fit_span_model(small_frame(spark, [(None, None)], f"text string, spans {SPANS_TYPE}"))
+    no_examples = small_frame(spark, [(None, None)], f"text string, spans {SPANS_TYPE}")
+    untrained = fit_span_model(no_examples)
     assert redact(corpus(spark, ["call 2025550143"]), untrained).first().spans == []
     assert redact(no_docs, model).collect() == []
     assert planted_examples(no_docs, texts=3).count() == 3

@@ -9,14 +9,8 @@ from rainledger.llm import jobs, jobs_sql
 from rainledger.llm.corpus import read_table
 from rainledger.llm.quality_rules import binomial_cdf, binomial_upper_bound, screen_documents
 from rainledger.session import small_frame
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import (
-    ODD_ROWS,
-    assert_matches_corpus_sql,
-    labels_of,
-    prose,
-    write_corpus,
-)
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.llm.corpora import ODD_ROWS, labels_of, prose, write_corpus
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -31,19 +25,19 @@ def test_binomial_tails_and_bounds_are_exact(events, trials):
 def test_sample_documents(spark, sample_dir):
     verdicts = jobs.quality_verdicts(spark, sample_dir)
     base = verdicts.select(*BASE, "base_failed")
-    assert_matches_corpus_sql(base, jobs_sql.BASE_QUALITY_RULES, sample_dir)
+    assert_matches_sql(base, jobs_sql.BASE_QUALITY_RULES, sample_dir)
     outcomes = verdicts.select("base_failed", "kept").distinct().collect()
     assert_same_rows(outcomes, [(True, False), (False, False), (False, True)])
 
 
 def test_base_rules_at_their_edges(spark, tmp_path):
     distinct = [f"w{i}" for i in range(50)]
-    texts = [" ".join(distinct[:size] + ["a"] * rest) for size, rest in [(49, 0), (25, 25), (25, 26)]]
+    texts = [" ".join(distinct[:n] + ["a"] * rest) for n, rest in [(49, 0), (25, 25), (25, 26)]]
     texts += ["a a a", "a a a a", "x\nx\r\n \n \nx\nx ", "<é\xa0&>", *(row[1] for row in ODD_ROWS)]
     docs = read_table(spark, write_corpus(tmp_path, texts), "documents")
     verdicts = screen_documents(docs.withColumn("lang", F.lit("en")), labels_of(spark, [])).verdicts
     base = verdicts.select(*BASE, (~F.col("kept")).alias("base_failed"))
-    assert_matches_corpus_sql(base, jobs_sql.BASE_QUALITY_RULES, str(tmp_path))
+    assert_matches_sql(base, jobs_sql.BASE_QUALITY_RULES, str(tmp_path))
 
 
 def test_each_stratum_gets_the_cutoffs_that_its_own_labels_support(spark):

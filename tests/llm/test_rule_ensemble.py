@@ -62,7 +62,7 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
     for doc_id, row in rows.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
-    labels = [label for label in stored_rows(sample_dir, "labels") if rows[label["doc_id"]].held_out]
+    labels = [row for row in stored_rows(sample_dir, "labels") if rows[row["doc_id"]].held_out]
     assert np.mean([rows[label["doc_id"]].predicted == label["quality"] for label in labels]) > 0.93
 
 

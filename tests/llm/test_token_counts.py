@@ -51,7 +51,8 @@ def test_a_token_with_a_leading_space_goes_to_the_sentence_of_its_word(spark):
 
 
 def test_fields_are_counted_within_the_joined_text(spark):
-    records = small_frame(spark, [(1, "A title", None, "The body")], "doc_id long, a string, b string, c string")
+    schema = "doc_id long, a string, b string, c string"
+    records = small_frame(spark, [(1, "A title", None, "The body")], schema)
     (row,) = count_field_tokens(records, ["a", "b", "c"]).collect()
     assert row == (1, 6, 0, 2, [("a", 0, 7, 2), ("b", 8, 8, 0), ("c", 9, 17, 2)])
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions import ColumnOrName
+from rainledger.operators.joins import shuffle_partitions
 from rainledger.workspace import new_folder
 
 # The most keys that are ever broadcast, and the number of rows below which no key is worth it.
@@ -13,8 +14,9 @@ MOST_HOT_KEYS = 100_000
 FEWEST_HOT_ROWS = 100
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def hot_limit(total_rows: int) -> int:
+    """The number of rows above which a key is hot. At most ``MOST_HOT_KEYS`` keys can be."""
+    return max(total_rows // MOST_HOT_KEYS, FEWEST_HOT_ROWS)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -53,13 +55,12 @@ def with_group_values(
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs more than once, with its least ``doc_id`` as ``first_id``.
 
-    The counts show which keys are hot. Those are broadcast, so their rows never move; a hot key
-    has more than a ``MOST_HOT_KEYS``-th of the rows, which bounds their number.
+    The counts show which keys are hot. Those are broadcast, so their rows never move.
     """
     counts = rows.groupBy(key).agg(F.count("*").alias("_rows"), F.min("doc_id").alias("first_id"))
     repeated = stored(counts.where(F.col("_rows") > 1))
     total = repeated.agg(F.sum("_rows")).first()[0] or 0
-    is_hot = F.col("_rows") > max(total // MOST_HOT_KEYS, FEWEST_HOT_ROWS)
+    is_hot = F.col("_rows") > hot_limit(total)
     hot = F.broadcast(repeated.where(is_hot))
     others = rows.join(hot, key, "left_anti").join(repeated.where(~is_hot), key)
     return rows.join(hot, key).unionByName(others).drop("_rows")

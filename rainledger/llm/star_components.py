@@ -2,14 +2,17 @@
 
 The method is that of Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected components
 in MapReduce and beyond" (SoCC 2014). Both steps keep components connected and never add to the
-edges, and together they turn each component into a star around its least node. Neighbourhoods are
-never gathered: a step needs only their minimum, so a node may have any number of edges.
+edges, and together they turn each component into a star around its least node.
+
+A step is one shuffle by node. The edges of a *hub*, a node with very many, are cut into parts
+first, so that no task gets them all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from rainledger.llm.grouping import with_group_values
+from rainledger.llm.grouping import hot_limit
+from rainledger.session import small_frame
 from rainledger.workspace import materialize
 
 
@@ -20,29 +23,46 @@ def star_components(links: DataFrame) -> DataFrame:
     """
     downward = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = materialize(downward.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    hub_degree = hot_limit(2 * edges.count())
+    while (shape := _inspect(edges, hub_degree)).is_tangled:
+        hubs = small_frame(edges.sparkSession, shape.hubs, "centre long, parts long, nearest long")
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _inspect(edges: DataFrame, hub_degree: int) -> Row:
+    """Whether a node with a root has another edge, and the hubs with their least neighbours."""
+    degree, nearest = F.count("*").alias("degree"), F.min("neighbour").alias("nearest")
+    nodes = _both_ways(edges).groupBy("centre").agg(degree, nearest)
+    is_tangled = (F.col("nearest") < F.col("centre")) & (F.col("degree") > 1)
+    hub = F.struct("centre", F.ceil(F.col("degree") / hub_degree), "nearest")
+    hubs = F.collect_list(F.when(F.col("degree") > hub_degree, hub))
+    return nodes.agg(F.bool_or(is_tangled).alias("is_tangled"), hubs.alias("hubs")).first()
+
+
+def _large_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Connect every node's larger neighbours to the least of its neighbourhood."""
-    both_ways = edges.union(edges.select("root", "node")).toDF("centre", "neighbour")
-    around = with_group_values(both_ways, ["centre"], "neighbour", least=(F.min, "neighbour"))
-    return around.where(F.col("neighbour") > F.col("centre")).select(
-        F.col("neighbour").alias("node"), F.least("centre", "least").alias("root")
-    )
+    larger = _with_least(_both_ways(edges), hubs).where(F.col("neighbour") > F.col("centre"))
+    return larger.select("neighbour", F.least("centre", "least", "nearest")).toDF("node", "root")
+
+
+def _small_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Connect every node and its smaller neighbours to the least of them.
+
+    A hub is left with one edge per part, and the next pass joins those.
+    """
+    around = _with_least(edges.toDF("centre", "neighbour"), hubs)
+    moved = F.expr("if(neighbour = least, centre, neighbour)")
+    return around.select(moved, "least").toDF("node", "root").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect every node and its smaller neighbours to the least of them."""
-    around = with_group_values(edges, ["node"], "root", least=(F.min, "root"))
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return around.select(moved.alias("node"), F.col("least").alias("root")).distinct()
+def _both_ways(edges: DataFrame) -> DataFrame:
+    ends = "array((node AS centre, root AS neighbour), (root AS centre, node AS neighbour))"
+    return edges.selectExpr(f"inline({ends})")
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a root has no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    degrees = ends.groupBy("end").agg(F.count("*").alias("edges"), F.max("has_root").alias("leaf"))
-    return degrees.where((F.col("leaf") == 1) & (F.col("edges") > 1)).isEmpty()
+def _with_least(neighbours: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Add the ``least`` neighbour of the centre or, for a hub, of this part of its neighbours."""
+    part = Window.partitionBy("centre", F.pmod(F.xxhash64("neighbour"), "parts"))
+    marked = neighbours.join(F.broadcast(hubs), "centre", "left")
+    return marked.withColumn("least", F.min("neighbour").over(part))

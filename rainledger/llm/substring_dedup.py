@@ -46,7 +46,8 @@ def remove_repeated_passages(
     A chunk is a duplicate if it occurs in a document with a smaller id or earlier in its own.
     Unbroken runs of duplicates of ``min_run_bytes`` or more are removed, without splitting a word;
     shorter ones are stock phrases and stay. The defaults find passages of about 50 words and more,
-    and leave a few words at either end, where the chunks take in the surrounding text.
+    and leave a few words at either end, where the chunks take in the surrounding text. One short
+    word said over and over forms a single chunk; it is no passage and is left to the quality rules.
 
     Gives every document's remaining ``text``, its ``removed_spans`` and ``removed_chars`` in code
     points, and ``repeated_bytes``, the size of its repeated runs whether or not they came first.

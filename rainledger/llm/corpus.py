@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.llm.grouping import stored, with_group_values
-from rainledger.operators.joins import lookup_join
+from rainledger.operators.joins import broadcast_limit, lookup_join, measured_bytes
 from rainledger.sources.tables import table_path
+from rainledger.workspace import materialize
 
 # Ids made from a row's content start here, so that they lose ties against ordinary ones.
 DERIVED_IDS = 1 << 62
+# A text is hundreds of times the size of its id, so ids are worth broadcasting up to this size.
+ID_BROADCAST_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +50,18 @@ def counted_texts(docs: DataFrame) -> DataFrame:
     return _documents(texts).select("row.*", "copies")
 
 
+def join_by_id(wide: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts, or rows as large, to a few numbers per ``doc_id``.
+
+    The numbers are measured first. If they can be broadcast the texts do not move; otherwise both
+    sides are shuffled by id.
+    """
+    narrow, limit = materialize(narrow), broadcast_limit(wide.sparkSession)
+    if limit >= 0 and measured_bytes(narrow) <= max(limit, ID_BROADCAST_BYTES):
+        narrow = F.broadcast(narrow)
+    return wide.join(narrow, "doc_id", how)
+
+
 def quality_labels(labels: DataFrame) -> DataFrame:
     """One ``quality`` of 0 or 1 per ``doc_id``; missing and contradictory labels are left out."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))

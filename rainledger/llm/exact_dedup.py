@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rainledger.errors import UsageError
 from rainledger.llm.batches import Columns, as_bytes, map_groups, map_partitions, map_texts
-from rainledger.llm.corpus import document_texts, with_unique_ids
+from rainledger.llm.corpus import document_texts, join_by_id, with_unique_ids
 from rainledger.llm.grouping import stored, with_group_values
 from rainledger.llm.quotient_filter import QuotientFilter
 from rainledger.llm.words import WHITE_SPACE
@@ -53,8 +53,8 @@ def find_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 48) -> DataFr
 def drop_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
     """The documents that :func:`find_exact_duplicates` keeps, with all their columns."""
     _, verified = _digest_and_verify(document_texts(docs), fingerprint_bits)
-    copies = stored(verified.where(F.col("keep_id") != F.col("doc_id")).select("doc_id"))
-    return with_unique_ids(docs).join(copies, "doc_id", "left_anti")
+    copies = verified.where(F.col("keep_id") != F.col("doc_id")).select("doc_id")
+    return join_by_id(with_unique_ids(docs), copies, "left_anti")
 
 
 def _digest_and_verify(texts: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
@@ -65,8 +65,8 @@ def _digest_and_verify(texts: DataFrame, bits: int) -> tuple[DataFrame, DataFram
     leading = F.conv(F.substring(F.hex("digest"), 1, _HEX_DIGITS), 16, 10).cast("long")
     prints = digests.select("doc_id", F.shiftright(leading, 4 * _HEX_DIGITS - bits).alias("print"))
     repeated = stored(_repeated_fingerprints(prints.select("print"), bits))
-    suspects = stored(lookup_join(prints, repeated, ["print"], "left_semi"))
-    return digests, _compare_bytes(texts.join(suspects, "doc_id"))
+    suspects = lookup_join(prints, repeated, ["print"], "left_semi")
+    return digests, _compare_bytes(join_by_id(texts, suspects))
 
 
 def _normalised(texts: pa.Array) -> list[bytes]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rainledger.errors import UsageError
 from rainledger.llm.bisection import least_where
-from rainledger.llm.corpus import group_key, with_unique_ids
+from rainledger.llm.corpus import group_key, join_by_id, with_unique_ids
 from rainledger.llm.grouping import stored
 from rainledger.operators.joins import lookup_join
 from rainledger.workspace import materialize
@@ -69,7 +69,7 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, uses: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`mix_sources` uses it."""
-    return with_unique_ids(docs).join(stored(uses.select("doc_id")), "doc_id")
+    return join_by_id(with_unique_ids(docs), uses.select("doc_id"))
 
 
 def choose_exponent(

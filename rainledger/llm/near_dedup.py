@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rainledger.llm.batches import Columns, as_bytes, gathered, list_array, map_groups, map_texts
-from rainledger.llm.corpus import document_texts, with_unique_ids
+from rainledger.llm.corpus import document_texts, join_by_id, with_unique_ids
 from rainledger.llm.grouping import repeated_keys, stored, with_group_values
 from rainledger.llm.minhash import MinHasher
 from rainledger.llm.star_components import star_components
@@ -61,7 +61,7 @@ def find_near_duplicates(
     twins = stored(equal_sets.where(F.col("first_id") < F.col("doc_id")).drop("set_digest"))
 
     circles = stored(_circles(worded.join(twins, "doc_id", "left_anti")))
-    candidates = texts.join(circles, "doc_id", "left_semi")
+    candidates = join_by_id(texts, circles.select("doc_id"), "left_semi")
     sets = stored(map_texts(candidates, partial(_full_sets, hasher), _SETS))
     first = star_components(_compare(hasher, _random_seats(circles), sets))
     members = materialize(_relabel(circles, first))
@@ -80,8 +80,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that :func:`find_near_duplicates` keeps, with all their columns."""
     groups = find_near_duplicates(docs, shingle_words, threshold, hashes)
-    copies = stored(groups.where(~F.col("kept")).select("doc_id"))
-    return with_unique_ids(docs).join(copies, "doc_id", "left_anti")
+    copies = groups.where(~F.col("kept")).select("doc_id")
+    return join_by_id(with_unique_ids(docs), copies, "left_anti")
 
 
 def _sketch(hasher: MinHasher, batch: pa.RecordBatch) -> Columns:
@@ -184,7 +184,7 @@ def _with_prospects(hasher: MinHasher, members: DataFrame, sets: DataFrame) -> D
 
 
 def _compare(hasher: MinHasher, seats: DataFrame, sets: DataFrame) -> DataFrame:
-    filled = seats.select(*_TILE, "block", "doc_id", "label").join(sets, "doc_id")
+    filled = join_by_id(sets, seats.select(*_TILE, "block", "doc_id", "label"))
     return map_groups(filled, _TILE, partial(_compare_tile, hasher), "a long, b long")
 
 

@@ -28,7 +28,8 @@ def map_partitions(
     layout = _prepare(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(columns, layout) for columns in function(batches))
+        yield from (pa.RecordBatch.from_pydict(columns, layout) for columns in function(batches))
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -57,9 +58,10 @@ def map_groups(
 
 def text_function(function: Callable[[pa.Array], pa.Array], text: Column, result: str) -> Column:
     """A column computed from arrays of non-null texts, with the SQL type ``result``."""
-    _make_importable(SparkSession.active())
+    _configure_workers(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
+        release_memory()
         parts = text_slices([pa.record_batch({"text": texts})])
         return pa.concat_arrays([function(part["text"]) for part in parts])
 
@@ -94,14 +96,21 @@ def list_array(lists: Sequence[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(lists))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system; a reused worker would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _make_importable(spark)
+    _configure_workers(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _make_importable(spark: SparkSession) -> None:
-    """Let workers on this machine import the package from where it is. Others get --py-files."""
+def _configure_workers(spark: SparkSession) -> None:
     environment = spark.sparkContext.environment
+    # With one allocator, numpy can reuse what Arrow has freed, and the other way about.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
+    # Workers on this machine import the package from where it is. Others get it by --py-files.
     root = str(Path(rainledger.__file__).resolve().parents[1])
     paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), root]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))

@@ -67,12 +67,12 @@ class TextEncoder:
         return tokenizer
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        ids = []
+        parts = [pa.array([], _IDS)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += (encoding.ids for encoding in encodings)
-        return pa.array(ids, _IDS)
+            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.concat_arrays(parts)
 
 
 class WordEncoder(TextEncoder):
@@ -84,8 +84,9 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], _IDS)
+        # What is remembered grows by whole chunks, so it is never copied.
+        self._words = pa.chunked_array([], pa.string())
+        self._ids = pa.chunked_array([], _IDS)
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         parts = _split_off_marks(words.vocabulary.cast(pa.string())).dictionary_encode()
@@ -96,19 +97,22 @@ class WordEncoder(TextEncoder):
 
     def _spell(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each of these words, from memory where possible."""
-        wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        wanted = pc.index_in(self._words, distinct)
+        known, known_ids = wanted.drop_null().to_numpy(), self._ids.filter(wanted.is_valid())
+        is_new = np.ones(len(distinct), bool)
+        is_new[known] = False
 
         is_plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
-        plain, mixed = (np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain))
-        plain_ids = self._encode_plain(distinct.take(plain).to_pylist())
-        mixed_ids = self._encode_each(distinct.take(mixed).to_pylist())
-        ids, new = pa.concat_arrays([self._ids, plain_ids, mixed_ids]), np.append(plain, mixed)
-        places[new] = np.arange(len(self._words), len(ids))
-        if len(self._words) < REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, distinct.take(new)]), ids
-        return ids.take(places)
+        plain, mixed = (np.flatnonzero(is_new & kind) for kind in (is_plain, ~is_plain))
+        new = [distinct.take(plain), distinct.take(mixed)]
+        new_ids = [self._encode_plain(new[0].to_pylist()), self._encode_each(new[1].to_pylist())]
+        if len(self._words) < REMEMBERED_WORDS and is_new.any():
+            self._words = pa.chunked_array(self._words.chunks + new)
+            self._ids = pa.chunked_array(self._ids.chunks + new_ids)
+
+        places = np.empty(len(distinct), np.int32)
+        places[np.concatenate([known, plain, mixed])] = np.arange(len(distinct))
+        return pa.concat_arrays(known_ids.chunks + new_ids).take(places)
 
     def _encode_plain(self, words: list[str]) -> pa.ListArray:
         """Encode words of letters in lines, which halves the cost, and cut at the word ends.

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 # Zones: inside an element marked as the article, outside it, and on a page that marks none.
@@ -61,6 +62,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_ARTICLE_OR_HEADLINE = re.compile(r"<(/?article|h1)[\s>]", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 # Classes such as 'has-sidebar' describe the page around an element and not the element.
 _DESCRIBES_PAGE = ("has-", "with-", "no-", "tag-", "category-")
@@ -84,9 +86,14 @@ class Token(NamedTuple):
 
 def tokenize(html: str) -> list[Token]:
     """A piece of furniture counts as one tag, named for its kind, however much markup it holds."""
-    tokens, sizes = list(_walk(html)), Counter()
-    for token in tokens:
-        sizes[token.zone] += len(token.text.strip())
+    tokens = list(_walk(html))
+    sizes = _zone_sizes(tokens)
+    # A wrapper such as <div class="sidebar-left"> makes furniture of the article inside it. One
+    # with a top headline and more text than the rest of the page is the article all the same.
+    if not sizes[ARTICLE] and (start := _headlined_article(html)) is not None:
+        freed = list(_walk(html, start))
+        if _zone_sizes(freed)[ARTICLE] > sizes[_MAIN] + sizes[_CONTENT] + sizes[UNMARKED]:
+            tokens, sizes = freed, _zone_sizes(freed)
     # A class name is believed only if most of the text agrees.
     if sizes[_CONTENT] <= sizes[UNMARKED]:
         sizes[_CONTENT] = 0
@@ -96,7 +103,20 @@ def tokenize(html: str) -> list[Token]:
     return [Token(zones.get(token.zone, token.zone), *token[1:]) for token in tokens]
 
 
-def _walk(html: str) -> Iterator[Token]:
+def _zone_sizes(tokens: list[Token]) -> Counter[str]:
+    sizes = Counter()
+    for token in tokens:
+        sizes[token.zone] += len(token.text.strip())
+    return sizes
+
+
+def _headlined_article(html: str) -> int | None:
+    """Where the first ``<article>`` that holds an ``<h1>`` starts."""
+    pairs = pairwise(_ARTICLE_OR_HEADLINE.finditer(html))
+    return next((a.start() for a, b in pairs if f"{a[1]} {b[1]}".lower() == "article h1"), None)
+
+
+def _walk(html: str, article_start: int | None = None) -> Iterator[Token]:
     stack: list[tuple[str, str]] = []
     depths: Counter[str] = Counter()
     zone, in_link, done = UNMARKED, False, 0
@@ -117,9 +137,13 @@ def _walk(html: str) -> Iterator[Token]:
             depths[closed] -= 1
         outer = zone
         if not closing and name not in _VOID_TAGS:
+            if start == article_start:
+                zone = ARTICLE
+            # In a listing, classes such as 'comment' only colour the source code.
+            elif name != "span" or not (depths["pre"] or depths["code"]):
+                zone = _zone_inside(name, attributes, outer)
             stack.append((name, outer))
             depths[name] += 1
-            zone = _zone_inside(name, attributes, outer)
         in_link = not closing if name == "a" else in_link and depths["a"] > 0
 
         if outer in FURNITURE or (closing and before in FURNITURE):

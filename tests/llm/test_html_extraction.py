@@ -57,6 +57,14 @@ def test_words_score_positive_and_tags_negative_as_the_labels_show(weights):
             f"Head {STORY} {MORE}",
         ),
         (f'<body class="sidebar"><div class="has-sidebar"><main>{STORY}</main></div>', STORY),
+        (
+            f'<div class="page sidebar-left"><article><h1>Go</h1><p>{STORY}</p></article>'
+            f"<div>{OTHER}</div></div><div>Imprint</div>",
+            f"Go {STORY}",
+        ),
+        (f'<article class="comments-open"><h1>Go</h1>{STORY}<p class="comment">No', f"Go {STORY}"),
+        (f"<aside><article><h1>Next</h1><p>Read on</p></article></aside><p>{STORY}</p>", STORY),
+        (f'<article>{STORY}<pre>x <span class="comment"># one</span></pre>', f"{STORY} x # one"),
         (f"<div>{OTHER}</div><main><p>{STORY}</p></main><div>{OTHER}</div>", STORY),
         (f"<form><nav><ul><li>Home</nav><article>{STORY}</article><button>Send</button>", STORY),
         (f'<div class="cookie-notice">{OTHER}</div><p hidden>{OTHER}</p><p>{STORY}', STORY),

@@ -1,4 +1,9 @@
-"""BM25 over one shard of a corpus, with the statistics of the whole corpus."""
+"""BM25 over one shard of a corpus, with the statistics of the whole corpus.
+
+Which texts share a shard is decided by their *topics*. A topic is a weighted MinHash (Moulton and
+Jiang, "Maximally consistent sampling and the Jaccard index of probability distributions", 2018):
+the more BM25 weight two texts have in common, the likelier their topics begin alike.
+"""
 
 import string
 from collections.abc import Iterator
@@ -9,7 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rainledger.llm.batches import Columns, as_bytes, map_groups, map_partitions, text_slices
+from rainledger.llm.batches import (
+    Columns,
+    as_bytes,
+    map_groups,
+    map_partitions,
+    offsets_of,
+    text_slices,
+)
+from rainledger.llm.grouping import stored
 from rainledger.llm.words import Words, hash_each, tally
 
 # The usual constants: how fast a term's repeats saturate, and how much length is discounted.
@@ -19,29 +32,55 @@ B = 0.75
 # Document frequencies are kept per hash bucket of terms, which fixes their size for any corpus.
 TERM_BUCKETS = 1 << 20
 
+# Until the weights are known, a text is represented by its terms with the lowest hashes.
+SAMPLED_TERMS = 16
+TOPIC_TERMS = 4
+
+_TERM_BITS = 31
 _LONG_LIST_SHARE = 0.1
 _STRIPES = 64
 _STRIPE = "stripe int, counts binary"
+_SAMPLE = "doc_id long, copies long, text_bytes long, terms array<int>, uses array<int>"
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
     documents: int
     words: int
-    text_bytes: int
     idf: np.ndarray
 
 
-def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
-    """Count over every ``text``. Each task fills one vector, and these are summed in stripes."""
-    partial_counts = map_partitions(texts.select("text"), _count_terms, _STRIPE)
+def profile_corpus(texts: DataFrame) -> tuple[CorpusStatistics, DataFrame]:
+    """In one pass over ``counted_texts``, the corpus's statistics and a sample of each text.
+
+    Each task fills one vector of counts, and these are summed in stripes. A sample is a row with
+    the ``doc_id``, ``copies`` and ``text_bytes``, and the ``terms`` and ``uses`` for a topic.
+    """
+    schema = f"stripe struct<{_STRIPE}>, sample struct<{_SAMPLE}>"
+    scanned = stored(map_partitions(texts, _scan, schema))
+    partial_counts, samples = (
+        scanned.dropna(subset=kind).select(f"{kind}.*") for kind in scanned.columns
+    )
     stripes = sorted(map_groups(partial_counts, ["stripe"], _add_stripes, _STRIPE).collect())
     counts = np.frombuffer(b"".join(data for _, data in stripes), np.int64)
-    documents, words, text_bytes = counts[TERM_BUCKETS:].tolist() or (0, 0, 0)
+    documents, words = counts[TERM_BUCKETS:].tolist() or (0, 0)
     # Terms of one document can share a bucket, which may thus be counted too often.
-    holders = np.minimum(counts[:TERM_BUCKETS], documents)
-    idf = np.log1p((documents - holders + 0.5) / (holders + 0.5))
-    return CorpusStatistics(documents, words, text_bytes, idf.astype(np.float32))
+    idf = _idf(np.minimum(counts[:TERM_BUCKETS], documents), documents)
+    return CorpusStatistics(documents, words, idf.astype(np.float32)), samples
+
+
+def topics_of(samples: pa.RecordBatch, statistics: CorpusStatistics) -> pa.ListArray:
+    """The winners of a race among each text's terms, in which the weightier ones run faster.
+
+    A term that only one text holds leads to no other, so it comes last.
+    """
+    terms, uses = (samples[name].flatten().to_numpy() for name in ("terms", "uses"))
+    sizes = samples["terms"].value_lengths().to_numpy()
+    idf = statistics.idf[terms % TERM_BUCKETS]
+    times = -np.log1p(-(terms + 0.5) / 2**_TERM_BITS) * (uses + K1) / (idf * uses)
+    times[idf > _idf(1.5, statistics.documents)] = np.inf
+    order = np.lexsort((times, np.arange(len(sizes)).repeat(sizes)))
+    return pc.list_slice(_lists(terms[order], sizes), 0, TOPIC_TERMS)
 
 
 def postings_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,7 +89,7 @@ def postings_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A term is the 31-bit hash of a word in lower case without the punctuation around it.
     """
     plain = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
-    terms = (hash_each(as_bytes(plain)) >> np.uint64(33)).view(np.int64)
+    terms = (hash_each(as_bytes(plain)) >> np.uint64(64 - _TERM_BITS)).view(np.int64)
     holders = np.arange(len(words.lengths)).repeat(words.lengths)
     pairs, uses = tally((terms << 32)[words.codes] | holders)
     return pairs >> 32, pairs & 0xFFFFFFFF, uses
@@ -96,17 +135,44 @@ class Bm25Index:
         return by_rare_terms + self._rows[self._rows[:, seed] > 0].sum(axis=0)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The documents per term bucket, followed by the numbers of documents, words and bytes."""
-    counts = np.zeros(TERM_BUCKETS + 3, np.int64)
+def _idf(holders: np.ndarray | float, documents: int) -> np.ndarray:
+    return np.log1p((documents - holders + 0.5) / (holders + 0.5))
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values.astype(np.int32))
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The samples, then the documents per term bucket followed by all documents and words."""
+    counts = np.zeros(TERM_BUCKETS + 2, np.int64)
     for batch in text_slices(batches):
         words = Words.of(batch["text"])
-        np.add.at(counts, postings_of(words)[0] % TERM_BUCKETS, 1)
-        text_bytes = pc.sum(pc.binary_length(batch["text"])).as_py()
-        counts[TERM_BUCKETS:] += len(batch), len(words.codes), text_bytes
+        terms, holders, uses = postings_of(words)
+        np.add.at(counts, terms % TERM_BUCKETS, 1)
+        counts[TERM_BUCKETS:] += len(batch), len(words.codes)
+        yield {"stripe": [None] * len(batch), "sample": _samples(batch, terms, holders, uses)}
     if counts[TERM_BUCKETS]:
         stripes = [stripe.tobytes() for stripe in np.array_split(counts, _STRIPES)]
-        yield {"stripe": list(range(_STRIPES)), "counts": stripes}
+        yield {"stripe": list(enumerate(stripes)), "sample": [None] * _STRIPES}
+
+
+def _samples(
+    batch: pa.RecordBatch, terms: np.ndarray, holders: np.ndarray, uses: np.ndarray
+) -> pa.StructArray:
+    by_text = np.sort(holders << 32 | np.arange(len(holders))) & 0xFFFFFFFF
+    distinct = np.bincount(holders, minlength=len(batch))
+    sizes = np.minimum(distinct, SAMPLED_TERMS)
+    skipped = offsets_of(distinct - sizes)[:-1].repeat(sizes)
+    lowest = by_text[np.arange(len(skipped)) + skipped]
+    fields = {
+        "doc_id": batch["doc_id"].cast(pa.int64()),
+        "copies": batch["copies"],
+        "text_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
+        "terms": _lists(terms[lowest], sizes),
+        "uses": _lists(uses[lowest], sizes),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Columns:

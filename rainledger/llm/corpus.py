@@ -47,7 +47,7 @@ def counted_texts(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty())
     if _has_sound_ids(texts):
         return texts.withColumn("copies", F.lit(1).cast("long"))
-    return _documents(texts).select("row.*", "copies")
+    return stored(_documents(texts).select("row.*", "copies"))
 
 
 def join_by_id(wide: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:

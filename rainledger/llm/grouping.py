@@ -1,12 +1,14 @@
 """Giving rows a figure of their whole group, where one group may hold a third of all rows."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions import ColumnOrName
 from rainledger.operators.joins import shuffle_partitions
+from rainledger.session import small_frame
 from rainledger.workspace import new_folder
 
 # The most keys that are ever broadcast, and the number of rows below which no key is worth it.
@@ -52,6 +54,20 @@ def with_group_values(
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
+def with_total_before(df: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows, in an ``order`` that has no ties.
+
+    The order is cut into ranges that are summed apart; one total per range is collected.
+    """
+    ranged = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = dict(sorted(ranged.groupBy("_range").sum(value).collect()))
+    starts = zip(totals, accumulate(totals.values(), initial=0))
+    ranges = F.broadcast(small_frame(df.sparkSession, starts, "_range int, _start long"))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("_start") + F.sum(value).over(so_far) - F.col(value)
+    return ranged.join(ranges, "_range").select(*df.columns, before.alias(name))
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs more than once, with its least ``doc_id`` as ``first_id``.
 

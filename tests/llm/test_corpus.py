@@ -7,7 +7,7 @@ import rainledger.llm
 from rainledger.cli import build_parser
 from rainledger.llm import jobs
 from rainledger.llm.corpus import DERIVED_IDS, bounded_sample, document_texts, with_unique_ids
-from rainledger.llm.grouping import repeated_keys, with_group_values
+from rainledger.llm.grouping import repeated_keys, with_group_values, with_total_before
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS
 
@@ -52,3 +52,11 @@ def test_repeated_keys_are_found_whether_hot_or_not(spark):
 def test_every_job_is_a_command():
     arguments = build_parser(rainledger.llm, [jobs]).parse_args(["source-mixture", "data"])
     assert (arguments.plan, arguments.max_epochs) == (jobs.source_mixture, 4.0)
+
+
+def test_running_totals_carry_over_from_range_to_range(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = skewed(spark).withColumn("size", F.col("doc_id") % 7)
+    before = F.sum("size").over(Window.orderBy("key", "doc_id")) - F.col("size")
+    summed = with_total_before(rows, ["key", "doc_id"], "size", "start")
+    assert sorted(summed.collect()) == sorted(rows.withColumn("start", before).collect())

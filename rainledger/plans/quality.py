@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.analyses import quality
+from rainledger.analyses.gauges import FEWEST_DAYS, STEADY_PERCENT, compare_gauges
 from rainledger.analyses.neighbours import NEIGHBOUR_KM, complete_from_neighbours
 from rainledger.sinks.files import write_parquet
 from rainledger.sources.tables import read_table, weather_and_locations
@@ -44,6 +45,17 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_days: int = 2) ->
     return quality.find_stuck_runs(read_table(spark, data_dir, "gauge_daily"), min_days)
 
 
+def gauge_disagreement(
+    spark: SparkSession,
+    data_dir: str,
+    min_days: int = FEWEST_DAYS,
+    steady_percent: int = STEADY_PERCENT,
+) -> DataFrame:
+    """Show which gauges read steadily higher or lower than the others at their location."""
+    gauge_readings = read_table(spark, data_dir, "gauge_daily")
+    return compare_gauges(gauge_readings, min_days=min_days, steady_percent=steady_percent)
+
+
 def neighbour_gap_filling(
     spark: SparkSession, data_dir: str, output: str | None = None, distance_km: float = NEIGHBOUR_KM
 ) -> DataFrame:

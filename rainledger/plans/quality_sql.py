@@ -1,5 +1,6 @@
 """SQL definitions of the results of :mod:`rainledger.plans.quality`."""
 
+from rainledger.analyses.gauges import COMPARED_MEASURES
 from rainledger.analyses.readings import CONSOLIDATION
 from rainledger.plans.common_sql import DATED, KEYED, READINGS, with_date
 
@@ -71,6 +72,23 @@ SELECT location_id, gauge_id, min(obs_date) AS start_date, max(obs_date) AS end_
        count(DISTINCT obs_date)::INT AS day_count, count(*) AS row_count, {_GAUGE_MEASURES}
 FROM numbered GROUP BY location_id, gauge_id, {_GAUGE_MEASURES}, run HAVING day_count >= 2"""
 
+GAUGE_DISAGREEMENT = f"""
+WITH days AS (
+    SELECT location_id, gauge_id, obs_date, measure, avg(amount) AS amount
+    FROM {with_date("gauge_daily")} UNPIVOT (amount FOR measure IN ({", ".join(COMPARED_MEASURES)}))
+    WHERE isfinite(amount) GROUP BY ALL),
+compared AS (
+    SELECT location_id, own.gauge_id, obs_date, measure, avg(own.amount - other.amount) AS excess
+    FROM days own JOIN days other USING (location_id, obs_date, measure)
+    WHERE own.gauge_id <> other.gauge_id GROUP BY ALL)
+SELECT location_id, gauge_id, measure, count(*) AS compared_days,
+       count(*) FILTER (excess > 1e-7) AS days_above,
+       count(*) FILTER (excess < -1e-7) AS days_below, avg(excess) AS mean_difference,
+       CASE WHEN compared_days < 30 THEN NULL
+            WHEN 10 * days_above >= 9 * compared_days THEN 'high'
+            WHEN 10 * days_below >= 9 * compared_days THEN 'low' END AS bias
+FROM compared GROUP BY location_id, gauge_id, measure"""
+
 ESTIMATES_FROM_NEIGHBOURS = f"""
 WITH days AS (
     SELECT location_id, obs_date, avg(temp_mean) AS temp_mean,

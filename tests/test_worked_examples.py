@@ -392,6 +392,26 @@ def test_stuck_runs_overlap_and_ignore_empty_readings(run):
     )
 
 
+def test_a_gauge_is_compared_with_the_mean_of_the_others_on_shared_days(run):
+    def shown(gauge, day):
+        """Gauge 1 is 3 too high on exactly 90% of the days; gauge 3 has no value on the first."""
+        return 23.1 if gauge == 1 and day <= 27 else math.nan if (gauge, day) == (3, 1) else 20.1
+
+    rows = [
+        reading(1, f"4/{day}/2020", gauge_id=gauge, temp_mean=shown(gauge, day))
+        for gauge in (1, 2, 2, 3)
+        for day in range(1, 31)
+    ]
+    alone = [(1, "5/1/2020", 1), (2, "4/1/2020", 4), (None, "4/1/2020", 5), (None, "4/1/2020", 6)]
+    rows += [reading(*key, gauge_id=gauge, temp_mean=0.0) for *key, gauge in alone]
+    check(
+        run(quality.gauge_disagreement, gauge_daily=rows),
+        (1, 1, "temp_mean", 30, 27, 0, 27 * 3 / 30, "high"),
+        (1, 2, "temp_mean", 30, 0, 27, -(3 + 26 * 1.5) / 30, "low"),
+        (1, 3, "temp_mean", 29, 0, 26, -26 * 1.5 / 29, None),
+    )
+
+
 def test_gaps_are_filled_across_the_date_line_from_observed_values_only(run):
     def at(location_id, km):
         longitude = (math.degrees(km / 6371) + 359.99) % 360 - 180

@@ -1,9 +1,4 @@
-"""BM25 over one shard of a corpus, with the statistics of the whole corpus.
-
-Which texts share a shard is decided by their *topics*. A topic is a weighted MinHash (Moulton and
-Jiang, "Maximally consistent sampling and the Jaccard index of probability distributions", 2018):
-the more BM25 weight two texts have in common, the likelier their topics begin alike.
-"""
+"""BM25: the statistics and terms of a corpus, and an index of texts that fit in memory."""
 
 import string
 from collections.abc import Iterator
@@ -32,15 +27,16 @@ B = 0.75
 # Document frequencies are kept per hash bucket of terms, which fixes their size for any corpus.
 TERM_BUCKETS = 1 << 20
 
-# Until the weights are known, a text is represented by its terms with the lowest hashes.
-SAMPLED_TERMS = 16
-TOPIC_TERMS = 4
+# A term that more than this share of some texts hold counts as common among them.
+LONG_LIST_SHARE = 0.1
+
+# About the score for one term that nine in ten texts hold. A text with less is no neighbour.
+LEAST_SCORE = 0.1
 
 _TERM_BITS = 31
-_LONG_LIST_SHARE = 0.1
 _STRIPES = 64
 _STRIPE = "stripe int, counts binary"
-_SAMPLE = "doc_id long, copies long, text_bytes long, terms array<int>, uses array<int>"
+_BAG = "doc_id long, words long, terms binary, uses binary"
 
 
 @dataclass(frozen=True)
@@ -51,14 +47,14 @@ class CorpusStatistics:
 
 
 def profile_corpus(texts: DataFrame) -> tuple[CorpusStatistics, DataFrame]:
-    """In one pass over ``counted_texts``, the corpus's statistics and a sample of each text.
+    """In one pass over ``counted_texts``, the corpus's statistics and the bag of each text.
 
-    Each task fills one vector of counts, and these are summed in stripes. A sample is a row with
-    the ``doc_id``, ``copies`` and ``text_bytes``, and the ``terms`` and ``uses`` for a topic.
+    Each task fills one vector of counts, and these are summed in stripes. A bag is a row with the
+    ``doc_id``, its number of ``words``, and all its ``terms`` and their ``uses`` for ``unpacked``.
     """
-    schema = f"stripe struct<{_STRIPE}>, sample struct<{_SAMPLE}>"
+    schema = f"stripe struct<{_STRIPE}>, bag struct<{_BAG}>"
     scanned = stored(map_partitions(texts, _scan, schema))
-    partial_counts, samples = (
+    partial_counts, bags = (
         scanned.dropna(subset=kind).select(f"{kind}.*") for kind in scanned.columns
     )
     stripes = sorted(map_groups(partial_counts, ["stripe"], _add_stripes, _STRIPE).collect())
@@ -66,21 +62,20 @@ def profile_corpus(texts: DataFrame) -> tuple[CorpusStatistics, DataFrame]:
     documents, words = counts[TERM_BUCKETS:].tolist() or (0, 0)
     # Terms of one document can share a bucket, which may thus be counted too often.
     idf = _idf(np.minimum(counts[:TERM_BUCKETS], documents), documents)
-    return CorpusStatistics(documents, words, idf.astype(np.float32)), samples
+    return CorpusStatistics(documents, words, idf.astype(np.float32)), bags
 
 
-def topics_of(samples: pa.RecordBatch, statistics: CorpusStatistics) -> pa.ListArray:
-    """The winners of a race among each text's terms, in which the weightier ones run faster.
+def term_weights(
+    terms: np.ndarray, uses: np.ndarray, lengths: np.ndarray, statistics: CorpusStatistics
+) -> np.ndarray:
+    """What each term adds to the score of a text of that length that uses it so often."""
+    damping = K1 * (1 - B + B * (lengths * statistics.documents / max(statistics.words, 1)))
+    return statistics.idf[terms % TERM_BUCKETS] * uses * (K1 + 1) / (uses + damping)
 
-    A term that only one text holds leads to no other, so it comes last.
-    """
-    terms, uses = (samples[name].flatten().to_numpy() for name in ("terms", "uses"))
-    sizes = samples["terms"].value_lengths().to_numpy()
-    idf = statistics.idf[terms % TERM_BUCKETS]
-    times = -np.log1p(-(terms + 0.5) / 2**_TERM_BITS) * (uses + K1) / (idf * uses)
-    times[idf > _idf(1.5, statistics.documents)] = np.inf
-    order = np.lexsort((times, np.arange(len(sizes)).repeat(sizes)))
-    return pc.list_slice(_lists(terms[order], sizes), 0, TOPIC_TERMS)
+
+def unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit numbers in these binary values, and how many each holds."""
+    return np.frombuffer(b"".join(as_bytes(lists)), "<i4"), pc.binary_length(lists).to_numpy() // 4
 
 
 def postings_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,10 +96,7 @@ class Bm25Index:
     def __init__(self, words: Words, statistics: CorpusStatistics):
         terms, self._holders, uses = postings_of(words)
         self._size = len(words.lengths)
-        relative_lengths = words.lengths * statistics.documents / max(statistics.words, 1)
-        damping = K1 * (1 - B + B * relative_lengths)
-        idf = statistics.idf[terms % TERM_BUCKETS]
-        self._weights = idf * uses * (K1 + 1) / (uses + damping[self._holders])
+        self._weights = term_weights(terms, uses, words.lengths[self._holders], statistics)
 
         starts_list = np.diff(terms, prepend=-1) != 0
         list_of = np.cumsum(starts_list) - 1
@@ -112,7 +104,7 @@ class Bm25Index:
         sizes = np.diff(self._list_starts)
 
         # The long lists of common terms are quicker to add up as rows with an entry for every text.
-        is_long = sizes > max(_LONG_LIST_SHARE * self._size, 1)
+        is_long = sizes > max(LONG_LIST_SHARE * self._size, 1)
         common = np.flatnonzero(is_long[list_of])
         self._rows = np.zeros((np.count_nonzero(is_long), self._size), np.float32)
         row_of = np.cumsum(is_long) - 1
@@ -139,38 +131,36 @@ def _idf(holders: np.ndarray | float, documents: int) -> np.ndarray:
     return np.log1p((documents - holders + 0.5) / (holders + 0.5))
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values.astype(np.int32))
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    buffers = map(pa.py_buffer, (offsets_of(4 * sizes).astype(np.int32), values.astype("<i4")))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, *buffers])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The samples, then the documents per term bucket followed by all documents and words."""
+    """The bags, then the documents per term bucket followed by all documents and words."""
     counts = np.zeros(TERM_BUCKETS + 2, np.int64)
     for batch in text_slices(batches):
         words = Words.of(batch["text"])
         terms, holders, uses = postings_of(words)
         np.add.at(counts, terms % TERM_BUCKETS, 1)
         counts[TERM_BUCKETS:] += len(batch), len(words.codes)
-        yield {"stripe": [None] * len(batch), "sample": _samples(batch, terms, holders, uses)}
+        bags = _bags(batch["doc_id"], words.lengths, terms, holders, uses)
+        yield {"stripe": [None] * len(batch), "bag": bags}
     if counts[TERM_BUCKETS]:
         stripes = [stripe.tobytes() for stripe in np.array_split(counts, _STRIPES)]
-        yield {"stripe": list(enumerate(stripes)), "sample": [None] * _STRIPES}
+        yield {"stripe": list(enumerate(stripes)), "bag": [None] * _STRIPES}
 
 
-def _samples(
-    batch: pa.RecordBatch, terms: np.ndarray, holders: np.ndarray, uses: np.ndarray
+def _bags(
+    doc_ids: pa.Array, lengths: np.ndarray, terms: np.ndarray, holders: np.ndarray, uses: np.ndarray
 ) -> pa.StructArray:
     by_text = np.sort(holders << 32 | np.arange(len(holders))) & 0xFFFFFFFF
-    distinct = np.bincount(holders, minlength=len(batch))
-    sizes = np.minimum(distinct, SAMPLED_TERMS)
-    skipped = offsets_of(distinct - sizes)[:-1].repeat(sizes)
-    lowest = by_text[np.arange(len(skipped)) + skipped]
+    sizes = np.bincount(holders, minlength=len(doc_ids))
     fields = {
-        "doc_id": batch["doc_id"].cast(pa.int64()),
-        "copies": batch["copies"],
-        "text_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-        "terms": _lists(terms[lowest], sizes),
-        "uses": _lists(uses[lowest], sizes),
+        "doc_id": doc_ids.cast(pa.int64()),
+        "words": pa.array(lengths),
+        "terms": _packed(terms[by_text], sizes),
+        "uses": _packed(uses[by_text], sizes),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

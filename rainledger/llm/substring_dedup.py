@@ -3,13 +3,14 @@
 A gear rolling hash runs over each text, and the text is cut wherever that hash is the least of
 some ``chunk_bytes`` consecutive ones. A cut thus depends only on the bytes around it: an insertion
 moves the cuts nearby, and the others shift along with the text. Cutting at local minima, rather
-than where the hash matches a mask, keeps chunks short enough that no long passage slips through.
+than where the hash matches a mask, keeps chunks short. Where words are so short that 51 of them
+might still hold no whole chunk, overlapping chunks of 20 words are chosen by the same rule.
 
-Chunks are compared by digest. Only digests and offsets are shuffled to find the repeats.
+Chunks are compared by digest. Only digests and offsets are shuffled to find the repeats. Every
+repeat, however short, is then extended against its first occurrence before its length is judged.
 """
 
 import re
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from rainledger.errors import UsageError
 from rainledger.llm.batches import Columns, as_bytes, list_array, map_texts
-from rainledger.llm.corpus import document_texts
+from rainledger.llm.corpus import document_texts, join_by_id
 from rainledger.llm.grouping import repeated_keys, stored
+from rainledger.llm.match_extension import extended_matches, merged
 from rainledger.llm.words import WHITE_SPACE, hash_each
 
 # One random value per byte. The hash has 16 bits, so it forgets a byte 16 bytes later.
@@ -30,6 +32,12 @@ GEAR = hash_each([bytes([value]) for value in range(256)]).astype(np.uint16)
 # How far the edge of a removed passage moves inwards in search of a gap between words.
 _LONGEST_WORD_BYTES = 40
 _GAP = re.compile(b"[%s]" % WHITE_SPACE)
+_IS_GAP = bytes(value in WHITE_SPACE for value in range(256))
+
+# A passage has room for 32 chunks of words. One that spans so many windows of bytes needs none.
+_PASSAGE_WORDS = 51
+_CHUNK_WORDS = 20
+_AMPLE_WINDOWS = 4.5
 
 _CHUNKS = "doc_id long, digest array<long>, start array<int>, size array<int>"
 _RESULT = (
@@ -44,10 +52,11 @@ def remove_repeated_passages(
     """Keep only the first occurrence of passages that repeat, across documents or within one.
 
     A chunk is a duplicate if it occurs in a document with a smaller id or earlier in its own.
-    Unbroken runs of duplicates of ``min_run_bytes`` or more are removed, without splitting a word;
-    shorter ones are stock phrases and stay. The defaults find passages of about 50 words and more,
-    and leave a few words at either end, where the chunks take in the surrounding text. One short
-    word said over and over forms a single chunk; it is no passage and is left to the quality rules.
+    Duplicates are extended byte by byte for as long as they match their first occurrence. What then
+    has ``min_run_bytes`` or more is removed, without splitting a word, and so are unbroken runs of
+    duplicates of that size; shorter ones are stock phrases and stay. By default every passage of
+    over 50 words holds a chunk, and shorter ones often do. One short word said over and over forms
+    a single chunk; it is no passage and is left to the quality rules.
 
     Gives every document's remaining ``text``, its ``removed_spans`` and ``removed_chars`` in code
     points, and ``repeated_bytes``, the size of its repeated runs whether or not they came first.
@@ -59,16 +68,30 @@ def remove_repeated_passages(
     chunk_lists = stored(map_texts(texts, partial(_chunk, chunk_bytes), _CHUNKS))
     chunks = chunk_lists.select("doc_id", F.inline(F.arrays_zip("digest", "start", "size")))
 
-    seen_elsewhere = (F.col("first_id") < F.col("doc_id")).alias("seen")
-    repeat = F.struct("start", "size", "digest", seen_elsewhere)
-    repeats = (
-        repeated_keys(chunks, "digest")
+    repeated = stored(repeated_keys(chunks, "digest"))
+    origins = repeated.where("doc_id = first_id").groupBy("digest").agg(F.min("start").alias("at"))
+    duplicates = (
+        repeated.join(stored(origins), "digest")
+        .where("doc_id != first_id OR start != at")
+        .selectExpr("doc_id", "start", "start + size AS end", "first_id", "at - start AS shift")
+    )
+    matches = extended_matches(texts, duplicates, min_run_bytes)
+    edges = ("start", "end", "low", "high")
+    laters = matches.selectExpr("doc_id", *edges, "true AS seen")
+    firsts = matches.selectExpr("first_id", *(f"{edge} + shift" for edge in edges), "false")
+    repeats = stored(
+        laters.union(firsts.distinct())
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(repeat)).alias("repeats"), F.sum("size").alias("size"))
+        .agg(
+            F.collect_list(F.struct(*edges, "seen")).alias("repeats"),
+            F.expr("sum(high - low) AS size"),
+        )
         .where(F.col("size") >= min_run_bytes)
         .drop("size")
     )
-    return map_texts(texts.join(repeats, "doc_id", "left"), partial(_cut, min_run_bytes), _RESULT)
+    touched, others = (join_by_id(texts, repeats.select("doc_id"), how) for how in ("semi", "anti"))
+    marked = touched.join(repeats, "doc_id").unionByName(others, allowMissingColumns=True)
+    return map_texts(marked, partial(_cut, min_run_bytes), _RESULT)
 
 
 def gear_hashes(data: bytes) -> np.ndarray:
@@ -102,14 +125,36 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _word_chunks(data: bytes, chunk_bytes: int) -> list[tuple[int, int]]:
+    """For every 51 short words in a row, the 20 among them that end on the least hash."""
+    is_gap = np.frombuffer(b"\1" + data.translate(_IS_GAP) + b"\1", bool)
+    starts, ends = (is_gap[1:] != is_gap[:-1]).nonzero()[0].reshape(-1, 2).T
+    spans = ends[_PASSAGE_WORDS - 1 :] - starts[: 1 - _PASSAGE_WORDS]
+    is_tight = spans < _AMPLE_WINDOWS * chunk_bytes
+    if not is_tight.any():
+        return []
+    width = _PASSAGE_WORDS - _CHUNK_WORDS + 1
+    hashes = gear_hashes(data)[ends[_CHUNK_WORDS - 2 :] - 1].astype(np.int32)
+    # A word that is said over and over keeps ending on the same hash, and is never chosen.
+    is_new = hashes[1:] != hashes[:-1]
+    hashes = np.where(is_new, hashes[1:], 1 << 16)
+    least = np.full(len(hashes) + width - 1, -1, np.int32)
+    least[width - 1 : len(hashes)] = np.where(is_tight, _sliding(np.minimum, hashes, width), -1)
+    chosen = (is_new & (hashes == _sliding(np.maximum, least, width))).nonzero()[0]
+    return list(zip(starts[chosen].tolist(), ends[chosen + _CHUNK_WORDS - 1].tolist()))
+
+
 def _chunk(chunk_bytes: int, batch: pa.RecordBatch) -> Columns:
     digests, starts, sizes = [], [], []
     for data in as_bytes(batch["text"]):
-        bounds = chunk_bounds(data, chunk_bytes).astype(np.int32)
-        pieces = [data[start:end] for start, end in pairwise(bounds.tolist())]
+        bounds = chunk_bounds(data, chunk_bytes)
+        spans = np.array([bounds[:-1], bounds[1:]], np.int32)
+        if further := _word_chunks(data, chunk_bytes):
+            spans = np.hstack([spans, np.array(further, np.int32).T])
+        pieces = [data[start:end] for start, end in zip(*spans.tolist())]
         digests.append(hash_each(pieces).view(np.int64))
-        starts.append(bounds[:-1])
-        sizes.append(bounds[1:] - bounds[:-1])
+        starts.append(spans[0])
+        sizes.append(spans[1] - spans[0])
     return {
         "doc_id": batch["doc_id"],
         "digest": list_array(digests),
@@ -121,17 +166,13 @@ def _chunk(chunk_bytes: int, batch: pa.RecordBatch) -> Columns:
 def _cut(min_run_bytes: int, batch: pa.RecordBatch) -> Columns:
     texts, repeated_bytes, removed_spans = [], [], []
     for data, repeats in zip(as_bytes(batch["text"]), batch["repeats"].to_pylist()):
-        repeated, duplicates, digests = [], [], set()
-        for chunk in repeats or ():
-            repeated.append((chunk["start"], chunk["start"] + chunk["size"]))
-            if chunk["seen"] or chunk["digest"] in digests:
-                duplicates.append(repeated[-1])
-            digests.add(chunk["digest"])
+        repeats = repeats or []
+        duplicates = [match for match in repeats if match["seen"]]
         passages = [_whole_words(data, *run) for run in _runs(duplicates, min_run_bytes)]
         text, spans = _without(data, [(start, end) for start, end in passages if start < end])
         texts.append(text)
         removed_spans.append(spans)
-        repeated_bytes.append(sum(end - start for start, end in _runs(repeated, min_run_bytes)))
+        repeated_bytes.append(sum(end - start for start, end in _runs(repeats, min_run_bytes)))
     return {
         "doc_id": batch["doc_id"],
         "text": texts,
@@ -141,22 +182,18 @@ def _cut(min_run_bytes: int, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _runs(chunks: list[tuple[int, int]], min_bytes: int) -> Iterator[list[int]]:
-    """The stretches of ``min_bytes`` or more that these ordered chunks cover without a break."""
-    runs = []
-    for start, end in chunks:
-        if runs and runs[-1][1] == start:
-            runs[-1][1] = end
-        else:
-            runs.append([start, end])
-    return (run for run in runs if run[1] - run[0] >= min_bytes)
+def _runs(matches: list[dict], min_bytes: int) -> list[list[int]]:
+    """The stretches that extended matches, or unbroken runs of chunks, of ``min_bytes`` cover."""
+    spans = merged((match["start"], match["end"]) for match in matches)
+    spans += [(match["low"], match["high"]) for match in matches]
+    return merged((start, end) for start, end in spans if end - start >= min_bytes)
 
 
 def _whole_words(data: bytes, start: int, end: int) -> tuple[int, int]:
     """Shrink a run to whole words or, in a script without spaces, to whole characters."""
     if start and (gap := _GAP.search(data, start - 1, start + _LONGEST_WORD_BYTES)):
         start = gap.end()
-    if end < len(data):
+    if end < len(data) and not _IS_GAP[data[end]]:
         gaps = _GAP.finditer(data, end - _LONGEST_WORD_BYTES, end)
         end = max((gap.end() for gap in gaps), default=end)
     while start < end and data[start] & 0xC0 == 0x80:

@@ -1,10 +1,14 @@
 """Chunking against its definition, and planted passages."""
 
 from itertools import accumulate, pairwise
+from random import Random
+from string import ascii_lowercase
 
 import pytest
 
+from rainledger.llm.match_extension import extended_matches, merged
 from rainledger.llm.substring_dedup import GEAR, chunk_bounds, gear_hashes, remove_repeated_passages
+from rainledger.session import small_frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import LONG_TEXT, corpus, prose
 
@@ -57,6 +61,26 @@ def test_repeated_passages_go_and_first_occurrences_and_stock_phrases_stay(spark
     assert rows[-2].text.startswith(f"{prose(98)} {prose(97)}")
 
 
+def test_every_passage_of_51_words_goes_whole_however_short_its_words(spark):
+    def passage(seed):
+        random, letters = Random(seed), 2 + seed % 4
+        return " ".join("".join(random.choices(ascii_lowercase, k=letters)) for _ in range(51))
+
+    firsts = [f"{prose(i, 30)} A {passage(i)} B {prose(300 + i, 30)}" for i in range(200)]
+    laters = [f"{prose(600 + i, 30)} C {passage(i)} D {prose(900 + i, 30)}" for i in range(200)]
+    rows = sorted(remove_repeated_passages(corpus(spark, firsts + laters)).collect())
+    expected = [text.replace(f"{passage(i)} ", "") for i, text in enumerate(laters)]
+    assert [row.text for row in rows] == firsts + expected
+    assert all(row.repeated_bytes >= len(passage(row.doc_id % 200)) for row in rows)
+
+
+def test_a_match_is_extended_to_its_ends_however_far_they_are(spark):
+    texts = corpus(spark, [f"A{prose(1)}B", f"CC{prose(1)}D"])
+    schema = "doc_id long, start int, end int, first_id long, shift int"
+    matches = extended_matches(texts, small_frame(spark, [(1, 400, 420, 0, -1)], schema), 120)
+    assert merged(matches.select("low", "high").collect()) == [[2, 2 + len(prose(1).encode())]]
+
+
 def test_odd_and_empty_corpora(odd_docs, no_docs):
     rows = sorted(remove_repeated_passages(odd_docs).collect())
     assert [row.text for row in rows[:5]] == ["", "", " \t\n\x0b\x0c\r", LONG_TEXT, "x" * 50_000]

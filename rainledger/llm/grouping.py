@@ -15,6 +15,9 @@ from rainledger.workspace import new_folder
 MOST_HOT_KEYS = 100_000
 FEWEST_HOT_ROWS = 100
 
+# The share of rows that is looked at where hot keys need not be counted exactly.
+_HOT_SAMPLE = 0.02
+
 
 def hot_limit(total_rows: int) -> int:
     """The number of rows above which a key is hot. At most ``MOST_HOT_KEYS`` keys can be."""
@@ -80,3 +83,22 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     hot = F.broadcast(repeated.where(is_hot))
     others = rows.join(hot, key, "left_anti").join(repeated.where(~is_hot), key)
     return rows.join(hot, key).unionByName(others).drop("_rows")
+
+
+def with_first_values(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add each column of ``order`` from the first row of the non-null ``key``, as ``first_<name>``.
+
+    Rows are shuffled once at most. A sample shows which keys are hot, and so only which way a row
+    takes: the first rows of those keys are broadcast, and their other rows never move.
+    """
+    counts = rows.sample(_HOT_SAMPLE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    frequent = counts.where(F.col("_rows") > _HOT_SAMPLE * FEWEST_HOT_ROWS)
+    hot = F.broadcast(stored(frequent.orderBy(F.desc("_rows")).limit(MOST_HOT_KEYS).select(key)))
+    least = rows.join(hot, key).groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
+    firsts = least.select(key, *(F.col("_first")[name].alias(f"first_{name}") for name in order))
+
+    so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    others = rows.join(hot, key, "left_anti").withColumns(
+        {f"first_{name}": F.first(name).over(so_far) for name in order}
+    )
+    return rows.join(F.broadcast(firsts), key).unionByName(others)

@@ -1,18 +1,20 @@
 """Extending repeated chunks, byte by byte, against the place where they first occur.
 
-Only the bytes on either side of a match are moved. If they all agree, a further pass takes more.
+A pass moves only the texts that still hold an open match, and compares the bytes on either side of
+each match. If they all agree, a further pass takes more.
 """
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.llm.batches import Columns, map_partitions
+from rainledger.llm.batches import SLICE_BYTES, Columns, map_partitions
 from rainledger.llm.corpus import join_by_id
 from rainledger.llm.grouping import stored
 
@@ -23,6 +25,7 @@ _MATCHES = (
     "doc_id long, matches array<struct<first_id: long, shift: int, start: int, end: int, "
     "low: int, high: int, resume: array<struct<at: int, way: int>>>>"
 )
+_MATCHES_PER_BATCH = 10_000
 
 
 def extended_matches(texts: DataFrame, duplicates: DataFrame, min_bytes: int) -> DataFrame:
@@ -40,9 +43,12 @@ def extended_matches(texts: DataFrame, duplicates: DataFrame, min_bytes: int) ->
         .groupBy(*origin, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.lit(0).alias("way"))
     )
+    encoded = texts.select("doc_id", F.col("text").cast("binary").alias("data"))
+    involved = stored(_involved(encoded, duplicates))
     found, reach = [], max(min_bytes, 1)
     while not found or not probes.isEmpty():
-        surroundings = _surroundings(texts, probes, reach)
+        needed = _involved(involved, probes) if found else involved
+        surroundings = _surroundings(needed, probes, reach)
         matches = map_partitions(surroundings, partial(_extend, reach), _MATCHES)
         found.append(stored(matches.select("doc_id", F.inline("matches"))))
         resumed = found[-1].select(*origin, F.inline("resume")).distinct()
@@ -61,8 +67,17 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
     return runs
 
 
+def _involved(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """The texts that hold either place of a match."""
+    ids = matches.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id"))
+    return join_by_id(texts, ids.distinct(), "semi")
+
+
 def _surroundings(texts: DataFrame, probes: DataFrame, reach: int) -> DataFrame:
-    """For each document, the bytes before and after its matches, in both places of each."""
+    """The bytes before and after both places of each match, in the order of documents and matches.
+
+    They are cut out as soon as a place meets its text, so that no sort holds a text per place.
+    """
     is_first = F.col("is_first")
     places = (
         probes.select("doc_id", *_PROBE, F.explode(F.lit([False, True])).alias("is_first"))
@@ -71,31 +86,42 @@ def _surroundings(texts: DataFrame, probes: DataFrame, reach: int) -> DataFrame:
         .drop("first_id")
     )
     start, end = (F.col(edge) + is_first.cast("int") * F.col("shift") for edge in ("start", "end"))
-    data, room = F.col("text").cast("binary"), F.least(start, F.lit(reach))
-    side = F.struct(
-        F.when(is_first, F.col("doc_id")).otherwise(F.col("other_id")).alias("first_id"),
-        *_PROBE[1:],
-        F.substring(data, start - room + 1, room).alias("before"),
-        F.substring(data, end + 1, reach).alias("after"),
-    )
+    room = F.least(start, F.lit(reach))
     return (
-        join_by_id(texts, places)
-        .where((start >= 0) & (end <= F.octet_length("text")))
-        .groupBy(F.when(is_first, F.col("other_id")).otherwise(F.col("doc_id")).alias("doc_id"))
-        .agg(F.collect_list(side).alias("sides"))
+        texts.hint("merge")
+        .join(places, "doc_id")
+        .where((start >= 0) & (end <= F.octet_length("data")))
+        .select(
+            F.when(is_first, F.col("other_id")).otherwise(F.col("doc_id")).alias("doc_id"),
+            F.when(is_first, F.col("doc_id")).otherwise(F.col("other_id")).alias("first_id"),
+            *_PROBE[1:],
+            F.substring("data", start - room + 1, room).alias("before"),
+            F.substring("data", end + 1, reach).alias("after"),
+        )
+        .repartition("doc_id")
+        .sortWithinPartitions("doc_id", *_PROBE)
     )
 
 
 def _extend(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        matches = [_matches(sides.as_py(), reach) for sides in batch["sides"]]
-        yield {"doc_id": batch["doc_id"], "matches": matches}
-
-
-def _matches(sides: list[dict], reach: int) -> list[tuple]:
+    step = max(SLICE_BYTES // (2 * reach), 1)
+    slices = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
+    rows = (row for part in slices for row in zip(*part.to_pydict().values()))
+    doc_ids, matches, count = [], [], 0
+    for doc_id, sides in groupby(rows, itemgetter(0)):
+        doc_ids.append(doc_id)
+        matches.append(_matches((side[1:] for side in sides), reach))
+        count += len(matches[-1])
+        if count >= _MATCHES_PER_BATCH:
+            yield {"doc_id": doc_ids, "matches": matches}
+            doc_ids, matches, count = [], [], 0
+    yield {"doc_id": doc_ids, "matches": matches}
+
+
+def _matches(sides: Iterable[tuple], reach: int) -> list[tuple]:
     """One document's matches, with the places from which those that may go on are to resume."""
     found = []
-    for one, other in pairwise(sorted(tuple(side.values()) for side in sides)):
+    for one, other in pairwise(sides):
         if one[:-2] == other[:-2]:
             left, right = _shared(one[-2][::-1], other[-2][::-1]), _shared(one[-1], other[-1])
             found.append((*one[:-2], one[2] - left, one[3] + right))

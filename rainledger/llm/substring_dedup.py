@@ -6,11 +6,13 @@ moves the cuts nearby, and the others shift along with the text. Cutting at loca
 than where the hash matches a mask, keeps chunks short. Where words are so short that 51 of them
 might still hold no whole chunk, overlapping chunks of 20 words are chosen by the same rule.
 
-Chunks are compared by digest. Only digests and offsets are shuffled to find the repeats. Every
-repeat, however short, is then extended against its first occurrence before its length is judged.
+Chunks are compared by digest. Only digests and offsets are shuffled to find the repeats. A repeat
+is then extended against its first occurrence before its length is judged. Its text is not needed
+where hashes of the bytes on either side already prove that it stays too short.
 """
 
 import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -20,11 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.errors import UsageError
-from rainledger.llm.batches import Columns, as_bytes, list_array, map_texts
+from rainledger.llm.batches import (
+    Columns,
+    as_bytes,
+    list_array,
+    map_partitions,
+    map_texts,
+    offsets_of,
+)
 from rainledger.llm.corpus import document_texts, join_by_id
-from rainledger.llm.grouping import repeated_keys, stored
+from rainledger.llm.grouping import stored, with_first_values
 from rainledger.llm.match_extension import extended_matches, merged
-from rainledger.llm.words import WHITE_SPACE, hash_each
+from rainledger.llm.words import ODD_MULTIPLIER, WHITE_SPACE, hash_each
 
 # One random value per byte. The hash has 16 bits, so it forgets a byte 16 bytes later.
 GEAR = hash_each([bytes([value]) for value in range(256)]).astype(np.uint16)
@@ -39,7 +48,11 @@ _PASSAGE_WORDS = 51
 _CHUNK_WORDS = 20
 _AMPLE_WINDOWS = 4.5
 
-_CHUNKS = "doc_id long, digest array<long>, start array<int>, size array<int>"
+# A chunk carries 16-bit hashes of so many bytes before it and after it, in one number.
+_MARGIN_BYTES = 16
+
+_CHUNKS = "doc_id long, digest array<long>, start array<int>, size array<int>, margins array<int>"
+_RUNS = "doc_id long, repeated_bytes long, runs array<array<int>>"
 _RESULT = (
     "doc_id long, text string, repeated_bytes long, removed_chars long, "
     "removed_spans array<struct<start: long, end: long>>"
@@ -66,20 +79,14 @@ def remove_repeated_passages(
         raise UsageError("chunk_bytes must be a power of two, and at least 8")
     texts = document_texts(docs)
     chunk_lists = stored(map_texts(texts, partial(_chunk, chunk_bytes), _CHUNKS))
-    chunks = chunk_lists.select("doc_id", F.inline(F.arrays_zip("digest", "start", "size")))
-
-    repeated = stored(repeated_keys(chunks, "digest"))
-    origins = repeated.where("doc_id = first_id").groupBy("digest").agg(F.min("start").alias("at"))
-    duplicates = (
-        repeated.join(stored(origins), "digest")
-        .where("doc_id != first_id OR start != at")
-        .selectExpr("doc_id", "start", "start + size AS end", "first_id", "at - start AS shift")
-    )
-    matches = extended_matches(texts, duplicates, min_run_bytes)
+    duplicates = stored(_duplicates(chunk_lists, min_run_bytes))
+    short = duplicates.where("stays_short").selectExpr("*", "start AS low", "end AS high")
+    extended = extended_matches(texts, duplicates.where("NOT stays_short"), min_run_bytes)
+    matches = extended.unionByName(short.drop("stays_short"))
     edges = ("start", "end", "low", "high")
     laters = matches.selectExpr("doc_id", *edges, "true AS seen")
     firsts = matches.selectExpr("first_id", *(f"{edge} + shift" for edge in edges), "false")
-    repeats = stored(
+    repeats = (
         laters.union(firsts.distinct())
         .groupBy("doc_id")
         .agg(
@@ -89,9 +96,11 @@ def remove_repeated_passages(
         .where(F.col("size") >= min_run_bytes)
         .drop("size")
     )
-    touched, others = (join_by_id(texts, repeats.select("doc_id"), how) for how in ("semi", "anti"))
-    marked = touched.join(repeats, "doc_id").unionByName(others, allowMissingColumns=True)
-    return map_texts(marked, partial(_cut, min_run_bytes), _RESULT)
+    runs = map_partitions(repeats, partial(_long_runs, min_run_bytes), _RUNS)
+    runs = stored(runs.where("repeated_bytes > 0"))
+    touched, others = (join_by_id(texts, runs.select("doc_id"), how) for how in ("semi", "anti"))
+    marked = touched.join(runs, "doc_id").unionByName(others, allowMissingColumns=True)
+    return map_texts(marked, _cut, _RESULT)
 
 
 def gear_hashes(data: bytes) -> np.ndarray:
@@ -145,8 +154,8 @@ def _word_chunks(data: bytes, chunk_bytes: int) -> list[tuple[int, int]]:
 
 
 def _chunk(chunk_bytes: int, batch: pa.RecordBatch) -> Columns:
-    digests, starts, sizes = [], [], []
-    for data in as_bytes(batch["text"]):
+    texts, digests, starts, sizes = as_bytes(batch["text"]), [], [], []
+    for data in texts:
         bounds = chunk_bounds(data, chunk_bytes)
         spans = np.array([bounds[:-1], bounds[1:]], np.int32)
         if further := _word_chunks(data, chunk_bytes):
@@ -160,23 +169,69 @@ def _chunk(chunk_bytes: int, batch: pa.RecordBatch) -> Columns:
         "digest": list_array(digests),
         "start": list_array(starts),
         "size": list_array(sizes),
+        "margins": _margins(texts, starts, sizes),
     }
 
 
-def _cut(min_run_bytes: int, batch: pa.RecordBatch) -> Columns:
-    texts, repeated_bytes, removed_spans = [], [], []
-    for data, repeats in zip(as_bytes(batch["text"]), batch["repeats"].to_pylist()):
-        repeats = repeats or []
-        duplicates = [match for match in repeats if match["seen"]]
-        passages = [_whole_words(data, *run) for run in _runs(duplicates, min_run_bytes)]
+def _margins(texts: np.ndarray, starts: list[np.ndarray], sizes: list[np.ndarray]) -> pa.Array:
+    """For each text's chunks, a hash of the bytes before in the upper half, and of those after."""
+    data, counts = bytes(_MARGIN_BYTES).join([b"", *texts, b""]), list(map(len, starts))
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    firsts = offsets_of([_MARGIN_BYTES + len(text) for text in texts])[:-1]
+    before = firsts.repeat(counts) + np.concatenate(starts)
+    after = before + _MARGIN_BYTES + np.concatenate(sizes)
+
+    def hashed(at: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(at), np.uint64)
+        for step in range(0, _MARGIN_BYTES, 8):
+            hashes = (hashes + eights[at + step]) * ODD_MULTIPLIER
+        return (hashes >> 48).astype(np.int32)
+
+    margins = hashed(before) << 16 | hashed(after)
+    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), margins)
+
+
+def _duplicates(chunk_lists: DataFrame, min_bytes: int) -> DataFrame:
+    """Every chunk that occurred before, where, and whether its match ``stays_short`` for sure."""
+    chunks = chunk_lists.select("doc_id", F.inline(F.arrays_zip(*chunk_lists.columns[1:])))
+    changed = F.col("margins").bitwiseXOR(F.col("first_margins"))
+    ends_on_both_sides = (F.shiftright(changed, 16) != 0) & (changed.bitwiseAND(0xFFFF) != 0)
+    stays_short = ends_on_both_sides & (F.col("size") + 2 * _MARGIN_BYTES <= min_bytes)
+    return (
+        with_first_values(chunks, "digest", ["doc_id", "start", "margins"])
+        .where("doc_id != first_doc_id OR start != first_start")
+        .select(
+            "doc_id",
+            "start",
+            F.expr("start + size AS end"),
+            F.expr("first_doc_id AS first_id"),
+            F.expr("first_start - start AS shift"),
+            stays_short.alias("stays_short"),
+        )
+    )
+
+
+def _long_runs(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The size of each document's repeated runs, and the ``runs`` that were seen before."""
+    for batch in batches:
+        repeated_bytes, runs = [], []
+        for repeats in (matches.as_py() for matches in batch["repeats"]):
+            repeated_bytes.append(sum(end - start for start, end in _runs(repeats, min_bytes)))
+            runs.append(_runs([match for match in repeats if match["seen"]], min_bytes))
+        yield {"doc_id": batch["doc_id"], "repeated_bytes": repeated_bytes, "runs": runs}
+
+
+def _cut(batch: pa.RecordBatch) -> Columns:
+    texts, removed_spans = [], []
+    for data, runs in zip(as_bytes(batch["text"]), batch["runs"].to_pylist()):
+        passages = [_whole_words(data, *run) for run in runs or []]
         text, spans = _without(data, [(start, end) for start, end in passages if start < end])
         texts.append(text)
         removed_spans.append(spans)
-        repeated_bytes.append(sum(end - start for start, end in _runs(repeats, min_run_bytes)))
     return {
         "doc_id": batch["doc_id"],
         "text": texts,
-        "repeated_bytes": repeated_bytes,
+        "repeated_bytes": batch["repeated_bytes"].fill_null(0),
         "removed_chars": [sum(end - start for start, end in spans) for spans in removed_spans],
         "removed_spans": removed_spans,
     }

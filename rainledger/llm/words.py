@@ -13,7 +13,7 @@ from rainledger.llm.batches import offsets_of
 # The characters that separate words, which are also those that bytes.split() splits at.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def hash_each(pieces: Sequence[bytes]) -> np.ndarray:
@@ -25,7 +25,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     count = max(len(hashes) - width + 1, 0)
     windows = hashes[:count]
     for step in range(1, width):
-        windows = windows * _ODD_MULTIPLIER + hashes[step : step + count]
+        windows = windows * ODD_MULTIPLIER + hashes[step : step + count]
     return windows
 
 

@@ -7,7 +7,12 @@ import rainledger.llm
 from rainledger.cli import build_parser
 from rainledger.llm import jobs
 from rainledger.llm.corpus import DERIVED_IDS, bounded_sample, document_texts, with_unique_ids
-from rainledger.llm.grouping import repeated_keys, with_group_values, with_total_before
+from rainledger.llm.grouping import (
+    repeated_keys,
+    with_first_values,
+    with_group_values,
+    with_total_before,
+)
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS
 
@@ -60,3 +65,10 @@ def test_running_totals_carry_over_from_range_to_range(spark, configure):
     before = F.sum("size").over(Window.orderBy("key", "doc_id")) - F.col("size")
     summed = with_total_before(rows, ["key", "doc_id"], "size", "start")
     assert sorted(summed.collect()) == sorted(rows.withColumn("start", before).collect())
+
+
+def test_first_values_are_the_same_for_hot_and_other_keys(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1, id % 700) AS key", "id % 7 AS a", "id")
+    firsts = {key: order for key, *order in sorted(rows.collect(), reverse=True)}
+    expected = [(*row, *firsts[row.key]) for row in rows.collect()]
+    assert_same_rows(with_first_values(rows, "key", ["a", "id"]).collect(), expected)

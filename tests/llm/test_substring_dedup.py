@@ -6,6 +6,7 @@ from string import ascii_lowercase
 
 import pytest
 
+from rainledger.llm import substring_dedup
 from rainledger.llm.match_extension import extended_matches, merged
 from rainledger.llm.substring_dedup import GEAR, chunk_bounds, gear_hashes, remove_repeated_passages
 from rainledger.session import small_frame
@@ -81,6 +82,30 @@ def test_a_match_is_extended_to_its_ends_however_far_they_are(spark):
     assert merged(matches.select("low", "high").collect()) == [[2, 2 + len(prose(1).encode())]]
 
 
+def test_repeats_that_must_stay_short_are_settled_without_their_texts(spark, monkeypatch):
+    def recorded(texts, duplicates, min_bytes):
+        extended.append({row[:5] for row in duplicates.collect()})
+        return extended_matches(texts, duplicates, min_bytes)
+
+    def may_grow(doc_id, start, end, first_id, shift):
+        one, other = (bytes(16) + texts[i].encode() + bytes(16) for i in (doc_id, first_id))
+        agree = (one[at:][:16] == other[at + shift :][:16] for at in (start, end + 16))
+        return any(agree) or end - start + 32 > 120
+
+    phrases = [prose(i, 40)[: 80 + i] for i in range(60)]
+    texts = [f"{prose(200 + i, 60)} {phrases[i % 60]} {prose(400 + i, 60)}" for i in range(120)]
+    docs, extended = corpus(spark, texts), []
+    monkeypatch.setattr(substring_dedup, "extended_matches", recorded)
+    rows = sorted(remove_repeated_passages(docs, chunk_bytes=32).collect())
+    assert all(may_grow(*repeat) for repeat in extended[0])
+
+    # Margins as wide as a passage prove nothing, so every repeat is extended.
+    monkeypatch.setattr(substring_dedup, "_MARGIN_BYTES", 120)
+    assert sorted(remove_repeated_passages(docs, chunk_bytes=32).collect()) == rows
+    assert {repeat for repeat in extended[1] if may_grow(*repeat)} == extended[0] < extended[1]
+    assert any(row.removed_chars for row in rows)
+
+
 def test_odd_and_empty_corpora(odd_docs, no_docs):
     rows = sorted(remove_repeated_passages(odd_docs).collect())
     assert [row.text for row in rows[:5]] == ["", "", " \t\n\x0b\x0c\r", LONG_TEXT, "x" * 50_000]

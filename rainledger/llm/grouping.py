@@ -18,6 +18,9 @@ FEWEST_HOT_ROWS = 100
 # The share of rows that is looked at where hot keys need not be counted exactly.
 _HOT_SAMPLE = 0.02
 
+# Salts fall on tasks at random, so it takes several for each task to share a key out evenly.
+_SALTS_PER_TASK = 16
+
 
 def hot_limit(total_rows: int) -> int:
     """The number of rows above which a key is hot. At most ``MOST_HOT_KEYS`` keys can be."""
@@ -88,17 +91,24 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 def with_first_values(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add each column of ``order`` from the first row of the non-null ``key``, as ``first_<name>``.
 
-    Rows are shuffled once at most. A sample shows which keys are hot, and so only which way a row
-    takes: the first rows of those keys are broadcast, and their other rows never move.
+    Each row is looked up once and shuffled once, however large its group. A sample shows which keys
+    are hot, and so only which way a row takes: the first rows of those keys are broadcast, and
+    their other rows are spread over all tasks.
     """
-    counts = rows.sample(_HOT_SAMPLE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    place, sampled = F.struct(*order), rows.sample(_HOT_SAMPLE, seed=0)
+    counts = sampled.groupBy(key).agg(F.count("*").alias("_rows"), F.min(place).alias("_bound"))
     frequent = counts.where(F.col("_rows") > _HOT_SAMPLE * FEWEST_HOT_ROWS)
-    hot = F.broadcast(stored(frequent.orderBy(F.desc("_rows")).limit(MOST_HOT_KEYS).select(key)))
-    least = rows.join(hot, key).groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
-    firsts = least.select(key, *(F.col("_first")[name].alias(f"first_{name}") for name in order))
-
-    so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    others = rows.join(hot, key, "left_anti").withColumns(
-        {f"first_{name}": F.first(name).over(so_far) for name in order}
-    )
-    return rows.join(F.broadcast(firsts), key).unionByName(others)
+    hot = stored(frequent.orderBy(F.desc("_rows")).limit(MOST_HOT_KEYS).select(key, "_bound"))
+    # Only the rows up to a key's first sampled one can be its first: about 50, whatever its size.
+    early = rows.join(F.broadcast(hot), key).where(place <= F.col("_bound"))
+    firsts = early.groupBy(key).agg(F.min(place).alias("_first"))
+
+    known = F.col("_first")
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salt = F.when(known.isNotNull(), F.pmod(F.xxhash64(*order), F.lit(salts)))
+    so_far = Window.partitionBy(key, salt).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    values = {
+        f"first_{name}": F.when(known.isNull(), F.first(name).over(so_far)).otherwise(known[name])
+        for name in order
+    }
+    return rows.join(F.broadcast(firsts), key, "left").withColumns(values).drop("_first")

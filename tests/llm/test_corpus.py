@@ -1,5 +1,7 @@
 """Telling documents apart, sampling them, and group figures under a hot key."""
 
+from collections import Counter
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -72,3 +74,23 @@ def test_first_values_are_the_same_for_hot_and_other_keys(spark):
     firsts = {key: order for key, *order in sorted(rows.collect(), reverse=True)}
     expected = [(*row, *firsts[row.key]) for row in rows.collect()]
     assert_same_rows(with_first_values(rows, "key", ["a", "id"]).collect(), expected)
+
+
+def joined_rows(plan):
+    """How many rows the joins of a plan gave when it ran."""
+    children = plan.children()
+    own = plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0
+    return own + sum(joined_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_rows_of_a_large_group_are_looked_up_once_and_stay_spread_out(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(20_000, numPartitions=8).selectExpr(
+        "IF(id < 19000, -1, id) AS key", "IF(id = 777, NULL, id % 7) AS a", "id"
+    )
+    result = with_first_values(rows, "key", ["a", "id"]).withColumn("task", F.spark_partition_id())
+    found = result.collect()
+    expected = [(*row, *((None, 777) if row.key < 0 else row[1:])) for row in rows.collect()]
+    assert Counter(row[:-1] for row in found) == Counter(expected)
+    assert joined_rows(result._jdf.queryExecution().executedPlan()) < 1.05 * len(found)
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
